@@ -21,6 +21,12 @@ def build_penalty_analysis(draft: Draft) -> None:
     draft.replace(PENALTY_ANALYSIS, views.penalty_analysis(draft.portfolio()))
 
 
+def build_aggregates(draft: Draft) -> None:
+    """Compute both aggregates."""
+    build_daily_balance(draft)
+    build_penalty_analysis(draft)
+
+
 def maintain_daily_balance(
     draft: Draft, before: Portfolio, loans: RowChanges, entries: RowChanges
 ) -> None:

@@ -53,17 +53,20 @@ _MONTHS_TO_DEFAULT = 3
 _PRIOR_CASES = 25
 # Used until the book has a default of its own: the Basel foundation value for unsecured claims.
 _UNOBSERVED_LOSS_SHARE = 0.45
-# A default says something about recoveries only after it had this long to be worked out.
-_WORKOUT_MONTHS = 6
 
 
-def expected_credit_loss(book: Portfolio, as_of: datetime, history_months: int = 24) -> DataFrame:
+def expected_credit_loss(
+    book: Portfolio, as_of: datetime, history_months: int = 24, workout_months: int = 6
+) -> DataFrame:
     """One row per running loan, with its expected loss and the figures behind it.
 
     exposure is the present value of the unpaid installments. pd_12m and pd_lifetime are chances
     of default, and lgd is the share lost on one. stage is 1 up to 30 days past due, 2 up to 90
-    days, and 3 in default.
+    days, and 3 in default. The model learns from the last ``history_months``, and takes recoveries
+    from defaults that are at least ``workout_months`` old.
     """
+    if not 0 <= workout_months < history_months:
+        raise ValueError("the history must be longer than the workout period")
     today = as_of.date()
     last_whole_month = month_start(today + timedelta(days=1), -1)
     months = month_range(month_start(last_whole_month, -history_months), last_whole_month)
@@ -73,7 +76,7 @@ def expected_credit_loss(book: Portfolio, as_of: datetime, history_months: int =
     counts, loss_shares, unpaid = together(
         paths.sparkSession,
         lambda: _count_moves(paths, months),
-        lambda: _loss_shares(book, paths, months, today),
+        lambda: _loss_shares(book, paths, months[: len(months) - workout_months], today),
         lambda: materialize(_unpaid_by_month(book, running, today)),
     )
     longest = unpaid.agg(F.max("months_ahead")).first()[0] or 0
@@ -167,7 +170,6 @@ def _loss_shares(book: Portfolio, paths: DataFrame, months: list[date], today: d
     defaults = (
         _monthly_moves(paths, months)
         .where(F.col("state") == DEFAULTED)
-        .where(F.col("closed") <= month_end(months[-1], -_WORKOUT_MONTHS))
         .groupBy("loan_id", "product", "settled_on")
         .agg(F.min("closed").alias("defaulted_on"))
     )

@@ -1,6 +1,6 @@
 """Data-quality reports over the stored tables and the rows that wait to join them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,12 +73,12 @@ def check_foreign_keys(
     return dangling_references(book, tables)
 
 
-def table_rule_violations(book: Portfolio) -> DataFrame:
-    """(table_name, row_id, column_name, rule, value) for every broken rule of the core tables.
+def table_rule_violations(book: Portfolio, tables: Sequence[Table] = CORE_TABLES) -> DataFrame:
+    """(table_name, row_id, column_name, rule, value) for every rule that stored ``tables`` break.
 
     A repeated value is reported once, without a row_id.
     """
-    columns = [column_violations(table, book.table(table)) for table in CORE_TABLES]
+    columns = [column_violations(table, book.table(table)) for table in tables]
     repeats = [
         repeated_values(field.name, book.table(table)).select(
             F.lit(table.name).alias("table_name"),
@@ -86,11 +86,11 @@ def table_rule_violations(book: Portfolio) -> DataFrame:
             F.lit("unique").alias("rule"),
             F.col("key_value").alias("value"),
         )
-        for table in CORE_TABLES
+        for table in tables
         for field in table.fields
         if field.unique
     ]
-    orphans = dangling_references(book, CORE_TABLES).withColumns(
+    orphans = dangling_references(book, tables).withColumns(
         {"rule": F.lit("foreign_key"), "value": F.col("missing_value").cast("string")}
     )
     return stack([*columns, *repeats, orphans.drop("missing_value")])

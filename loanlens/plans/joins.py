@@ -1,6 +1,7 @@
 """Row-level joins for the cases where aggregating first is not possible."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from loanlens.plans.sizing import is_small, shuffle_partitions
 _SAMPLE_FRACTION = 0.01
 _HOT_SAMPLE_ROWS = 50
 _MAX_HOT_KEYS = 1000
+_SALTS_PER_PARTITION = 32
 
 
 def prune(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -39,7 +41,7 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key, however skewed ``rows`` are.
 
-    Unless one side is small, the rows of each hot key (null included) are salted over all
+    Unless one side is small, the rows of each hot key (null included) are salted over many
     partitions, and the table's rows for those keys are copied to match. The salt is a hash of
     the row, so a retried task repeats it; ``rows`` should therefore include their id.
 
@@ -52,11 +54,13 @@ def lookup(
     wanted = (rows if keys_from is None else keys_from).select(keys)
     if is_small(wanted):
         return rows.join(prune(table, wanted, keys[0]), keys, how)
-    hot_hashes = _hot_key_hashes(wanted)
-    if not hot_hashes:
+    salts_by_hash = _salts_of_hot_keys(wanted)
+    if not salts_by_hash:
         return rows.join(table, keys, how)
 
-    salts = F.when(F.xxhash64(*keys).isin(hot_hashes), shuffle_partitions(rows)).otherwise(1)
+    key_hash = F.xxhash64(*keys)
+    hot_salts = F.create_map(*map(F.lit, chain.from_iterable(salts_by_hash.items())))[key_hash]
+    salts = F.when(key_hash.isin(*salts_by_hash), hot_salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     same_types = {key: F.col(key).cast(wanted.schema[key].dataType) for key in keys}
     copies = table.withColumns(same_types).withColumn(
@@ -65,13 +69,18 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_key_hashes(keys: DataFrame) -> list[int]:
+def _salts_of_hot_keys(keys: DataFrame) -> dict[int, int]:
+    """For the hash of each hot key, a number of salts in proportion to its share of the rows."""
     hottest = (
         keys.sample(_SAMPLE_FRACTION, seed=0)
-        .groupBy(F.xxhash64(*keys.columns).alias("key_hash"))
+        .rollup(F.xxhash64(*keys.columns))
         .count()
         .where(F.col("count") >= _HOT_SAMPLE_ROWS)
         .orderBy(F.desc("count"))
-        .limit(_MAX_HOT_KEYS)
+        .limit(_MAX_HOT_KEYS + 1)
     )
-    return [row.key_hash for row in hottest.collect()]
+    counts = dict(hottest.collect())
+    sampled = counts.pop(None, 0)
+    all_salts = _SALTS_PER_PARTITION * shuffle_partitions(keys)
+    salts = {key_hash: count * all_salts // sampled for key_hash, count in counts.items()}
+    return {key_hash: n for key_hash, n in salts.items() if n > 1}

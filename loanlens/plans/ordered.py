@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from loanlens.plans.lineage import checkpoint
 from loanlens.plans.sizing import is_small, shuffle_partitions
 
-_SLICES_PER_PARTITION = 8
+_MOST_CUTS_PER_PARTITION = 16
 
 
 @dataclass(frozen=True)
@@ -79,10 +79,12 @@ def _scan(
     if is_small(rows):
         return rows.withColumns(within(*keys))
 
-    sliced = _with_slices(rows, keys, order)
     position = F.struct(*order)
+    most_cuts = _MOST_CUTS_PER_PARTITION * shuffle_partitions(rows)
+    cuts = F.broadcast(_choose_cuts(rows, keys, position, most_cuts))
+    hashed = rows.withColumn("_group", F.xxhash64(*keys))
     summaries = (
-        sliced.where(F.col("_slice").isNotNull())
+        _with_slice(hashed.join(cuts, "_group"), position, most_cuts)
         .groupBy(F.struct(*keys).alias("_group"), "_slice")
         .agg(*(scan.over_slice(value, position).alias(name) for name, value in values.items()))
     )
@@ -92,7 +94,8 @@ def _scan(
     carried = [scan.over_sorted(F.col(name)).over(earlier_slices).alias(name) for name in values]
     carries = summaries.select("_group", "_slice", F.struct(*carried).alias("_carried"))
     return (
-        sliced.withColumns(within(*keys, "_slice"))
+        _with_slice(hashed.join(cuts, "_group", "left"), position, most_cuts)
+        .withColumns(within(*keys, "_slice"))
         .withColumn("_group", F.struct(*keys))
         .join(F.broadcast(carries), ["_group", "_slice"], "left")
         .withColumns({n: scan.continued(F.col(n), F.col("_carried")[n]) for n in values})
@@ -100,31 +103,26 @@ def _scan(
     )
 
 
-def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, which rises along a group's order and is null in groups that stay whole.
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], position: Column, most: int) -> DataFrame:
+    """(_group, _cuts): sorted positions at which to cut, for each hash of the keys that has any.
 
     Rows picked by their hash become cuts, so a group gets slices in proportion to its size.
     Any choice of cuts gives the same results.
     """
-    expected_cuts = _SLICES_PER_PARTITION * shuffle_partitions(rows)
-    most_cuts = 2 * expected_cuts
-    rows_per_slice = rows.count() // expected_cuts + 1
-    position = F.struct(*order)
-    cuts = checkpoint(
-        rows.where(F.pmod(F.xxhash64(*keys, *order), F.lit(rows_per_slice)) == 0)
-        .limit(most_cuts)
+    rows_per_slice = 2 * rows.count() // most + 1
+    return checkpoint(
+        rows.where(F.pmod(F.xxhash64(*keys, position), F.lit(rows_per_slice)) == 0)
+        .limit(most)
         .groupBy(F.xxhash64(*keys).alias("_group"))
         .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
     )
 
-    sliced = (
-        rows.withColumn("_group", F.xxhash64(*keys))
-        .join(F.broadcast(cuts), "_group", "left")
-        .withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
-    )
-    # A binary search for the number of cuts at or before the row.
+
+def _with_slice(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
+    """Replace ``_cuts`` by ``_slice``: how many cuts lie at or before the row, by binary search."""
+    rows = rows.withColumns({"_slice": F.lit(0), "_position": position})
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col("_slice") + (1 << bit)
-        reached = F.try_element_at("_cuts", further) <= position
-        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return sliced.drop("_group", "_cuts")
+        reached = F.try_element_at("_cuts", further) <= F.col("_position")
+        rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+    return rows.drop("_group", "_cuts", "_position")

@@ -11,6 +11,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs are made of many short queries, which share generated code if it stays in one cache.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Capturing a Python call site for every column expression dominates short queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -250,6 +250,7 @@ CUSTOMER_DECISIONS = Table(
 LOAN_DECISIONS = Table("loan_intake_decisions", (_INTAKE_ID, _OUTCOME, *LOANS.fields))
 PAYMENT_DECISIONS = Table("repayment_feed_decisions", (REPAYMENTS.fields[0], _OUTCOME))
 STATUS_UPDATES = Table("loan_status_updates", (*STATUS_PERIODS.fields[:3], _CHANGED_AT))
+STARTING_STATUSES = Table("loan_starting_statuses", STATUS_PERIODS.fields[1:3])
 
 BY_NAME = {table.name: table for table in (*CORE_TABLES, *INCOMING_TABLES, *OUTPUT_TABLES)}
 

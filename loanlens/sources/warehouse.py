@@ -195,6 +195,23 @@ class Warehouse:
             commit["streams"][stream] = batch_id
             self._publish_after({**commit, "tables": draft.parts})
 
+    def superseded_folders(self, keep_commits: int = 1) -> list[str]:
+        """The warehouse's own folders that the last ``keep_commits`` commits no longer use.
+
+        They can be removed once nobody reads an older snapshot. That is left to the operator.
+        """
+        if keep_commits < 1:
+            raise ValueError("the latest commit must be kept")
+        latest = self._latest_commit()["number"]
+        last_used = {
+            path: number
+            for number in range(1, latest + 1)
+            for parts in self._read_commit(number)["tables"].values()
+            for path, _period in parts
+            if path.startswith(f"{self.root}/")
+        }
+        return sorted(path for path, number in last_used.items() if number <= latest - keep_commits)
+
     def _snapshot_of(self, commit: dict) -> Snapshot:
         listed = commit["tables"].items()
         return Snapshot(self.spark, {name: [Part(*p) for p in parts] for name, parts in listed})
@@ -212,6 +229,9 @@ class Warehouse:
                 step //= 2
         if number == 0:
             return {"number": 0, "tables": {}, "runs": {}, "streams": {}}
+        return self._read_commit(number)
+
+    def _read_commit(self, number: int) -> dict:
         return json.loads(self._files.read_text(self._commit_path(number)))
 
     def _publish_after(self, commit: dict) -> None:

@@ -2,15 +2,19 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from loanlens.sources.files import Files
 from loanlens.sources.tables import CORE_TABLES, INCOMING_TABLES
 
 EXTRACT_TABLES = CORE_TABLES + INCOMING_TABLES
@@ -92,3 +96,38 @@ def _close(value, wanted):
     if isinstance(value, float) and isinstance(wanted, float):
         return math.isclose(value, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return value == wanted
+
+
+@contextmanager
+def settings(spark, values):
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def large_data_plans(spark):
+    """Treat every table as too large to broadcast, or to hand to one task."""
+    return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stopping_after(publications):
+    """Expect the enclosed job to die after that many commits, with its next files all written."""
+    publish, allowed = Files.publish, iter(range(publications))
+
+    def publish_or_stop(files, finished, path):
+        if next(allowed, None) is None:
+            raise OSError("the job was stopped")
+        publish(files, finished, path)
+
+    with patch.object(Files, "publish", publish_or_stop), pytest.raises(Exception, match="stopped"):
+        yield
