@@ -25,21 +25,29 @@ from loanlens.queries.catalog import all_queries
 from loanlens.session import build_session
 from loanlens.sources import tables
 from loanlens.sources.parquet import read_table, stream_table
-from loanlens.sources.portfolio import Portfolio
 from loanlens.sources.schema import Table
-from loanlens.sources.warehouse import Job, Warehouse
-from loanlens.sql import register_all
-from loanlens.streaming.aggregates import start_daily_balance_stream, start_penalty_analysis_stream
+from loanlens.sources.warehouse import Job, Snapshot, Warehouse
+from loanlens.sql import register_stored
+from loanlens.streaming.aggregates import (
+    start_daily_balance_stream,
+    start_ledger_change_stream,
+    start_penalty_analysis_stream,
+)
 from loanlens.streaming.alerts import start_penalty_alert_stream
 from loanlens.streaming.payments import start_repayment_stream
 from loanlens.streaming.status_periods import start_status_period_stream
 
-_LOGS = {"loan": tables.LOAN_CHANGES, "ledger": tables.LEDGER_CHANGES, "penalty": tables.PENALTY_CHANGES}
+_LOGS = {
+    "loan": tables.LOAN_CHANGES,
+    "ledger": tables.LEDGER_CHANGES,
+    "penalty": tables.PENALTY_CHANGES,
+}
 _STREAMS = {
     "repayments": (tables.REPAYMENT_FEED, start_repayment_stream),
     "penalty-alerts": (tables.PENALTY_CHANGES, start_penalty_alert_stream),
     "penalty-analysis": (tables.PENALTY_CHANGES, start_penalty_analysis_stream),
     "daily-balance": (tables.LEDGER, start_daily_balance_stream),
+    "ledger-changes": (tables.LEDGER_CHANGES, start_ledger_change_stream),
     "status-periods": (tables.LOAN_CHANGES, start_status_period_stream),
 }
 _A_DAY = {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
@@ -86,11 +94,9 @@ class Call:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.arguments.warehouse)
 
-    def book(self) -> Portfolio:
+    def stored_book(self) -> Snapshot:
         stored = Warehouse(self.spark, self.arguments.book).snapshot()
-        if stored.has(tables.LOANS):
-            return stored.portfolio()
-        return Portfolio.from_folder(self.spark, self.arguments.book)
+        return stored if stored.parts else Snapshot.of_extract(self.spark, self.arguments.book)
 
     def incoming(self, table: Table) -> DataFrame:
         return read_table(self.spark, self.arguments.incoming, table)
@@ -136,14 +142,14 @@ def query(call: Call) -> DataFrame:
 @_command("statement", "--book", "--as-of")
 def sql(call: Call) -> DataFrame:
     """Run a SQL statement."""
-    register_all(call.book(), call.as_of)
+    register_stored(call.stored_book(), call.as_of)
     return call.spark.sql(call.arguments.statement)
 
 
 @_command("--book", "--to", "--as-of")
 def report_pack(call: Call) -> DataFrame:
     """Publish the standard reports."""
-    return publish_reports(call.book(), call.arguments.to, call.as_of)
+    return publish_reports(call.stored_book().portfolio(), call.arguments.to, call.as_of)
 
 
 @_command("--warehouse", "--extract")
@@ -161,7 +167,7 @@ def load_csv(call: Call) -> DataFrame:
 @_command("--book", "--to")
 def export_csv(call: Call) -> None:
     """Export the core tables as CSV files."""
-    loading.export_portfolio_files(call.book(), call.arguments.to)
+    loading.export_portfolio_files(call.stored_book().portfolio(), call.arguments.to)
 
 
 @_job("--incoming", "--as-of")
@@ -179,7 +185,8 @@ def book_loans(call: Call) -> DataFrame:
 @_job("--incoming", "--as-of", "--whole-batches")
 def post_repayments(call: Call) -> DataFrame:
     """Post the payment feed."""
-    job = payments.post_repayment_batches if call.arguments.whole_batches else payments.post_repayments
+    whole_batches = call.arguments.whole_batches
+    job = payments.post_repayment_batches if whole_batches else payments.post_repayments
     return call.run(job, call.incoming(tables.REPAYMENT_FEED), call.as_of)
 
 
@@ -266,10 +273,16 @@ def build_aggregates(call: Call) -> None:
 
 @_job()
 def cluster(call: Call) -> None:
-    """Compact and arrange the loans, payments and ledger for lookups."""
+    """Arrange the loans, payments and ledger for lookups."""
     call.run(loading.write_clustered_tables)
 
 
+@_job()
+def compact(call: Call) -> None:
+    """Merge the many small folders that appends and streams leave."""
+    call.run(loading.compact_tables)
+
+
 @_command("stream", "--warehouse", "--incoming", "--interval")
 def stream(call: Call) -> None:
     """Follow incoming files until caught up, or for good with --interval."""
@@ -293,7 +306,7 @@ def list_superseded(call: Call) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, and show its result or write it as Parquet."""
     parser = argparse.ArgumentParser(prog="loanlens", description=__doc__)
-    parser.add_argument("--output", help="write the result to this new folder instead of showing it")
+    parser.add_argument("--output", help="write the whole result to this new folder, as Parquet")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (command, argument_names) in _COMMANDS.items():
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)

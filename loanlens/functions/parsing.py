@@ -9,6 +9,7 @@ _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_MAYBE_BARE_NUMBER = r":\s*-?[0-9]"
 _NEXT_BARE_NUMBER = rf'\G((?:{_JSON_STRING}|[^"0-9-]++)*+)({_JSON_NUMBER})(?!\s*:)'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -35,8 +36,12 @@ def parse_json_object(text: Column) -> Column:
     lose cents. The reader also stops after the first value, so the text is read as the first of
     two array items, which turns anything that trails the object into an error.
     """
-    quoted = F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"')
+    quoted = F.when(
+        text.rlike(_MAYBE_BARE_NUMBER), F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"')
+    ).otherwise(text)
     items = F.from_json(
         F.concat(F.lit("["), quoted, F.lit(",null]")), "array<map<string,string>>", _STRICT_JSON
     )
-    return F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
+    # Going through a one-element array lets the test refer to the items without parsing again.
+    whole = F.filter(F.array(items), lambda read: (F.size(read) == 2) & F.get(read, 1).isNull())
+    return F.get(F.get(whole, 0), 0)

@@ -1,13 +1,8 @@
 """Store the dashboard aggregates, and keep them current when their inputs change."""
 
-from pyspark.sql import functions as F
-
 from loanlens.operators import incremental, views
-from loanlens.operators.changes import RowChanges
-from loanlens.plans.joins import prune
-from loanlens.plans.unions import stack
-from loanlens.sources.portfolio import Portfolio
-from loanlens.sources.tables import DAILY_BALANCE, LOANS, PENALTY_ANALYSIS
+from loanlens.operators.incremental import BookChanges
+from loanlens.sources.tables import DAILY_BALANCE, PENALTY_ANALYSIS
 from loanlens.sources.warehouse import Draft, periods_of
 
 
@@ -27,43 +22,25 @@ def build_aggregates(draft: Draft) -> None:
     build_penalty_analysis(draft)
 
 
-def maintain_daily_balance(
-    draft: Draft, before: Portfolio, loans: RowChanges, entries: RowChanges
-) -> None:
-    """Follow changes to loans and ledger entries, rewriting only the months that they reach.
+def maintain_aggregates(draft: Draft, changes: BookChanges) -> None:
+    """Update each aggregate that is stored and that depends on a changed table."""
+    if draft.has(DAILY_BALANCE) and (changes.loans or changes.ledger):
+        maintain_daily_balance(draft, changes)
+    if draft.has(PENALTY_ANALYSIS) and (changes.loans or changes.penalties):
+        totals = incremental.refresh_penalty_analysis(draft.read(PENALTY_ANALYSIS), changes)
+        draft.replace(PENALTY_ANALYSIS, totals)
 
-    ``before`` is the book without the changes; the draft's loans must already have them.
-    """
-    new_loans = loans.inserted.join(loans.deleted, "loan_id", "left_anti")
-    # Entries that were stored ahead of their loan start to count when the loan arrives.
-    signed = stack([entries.signed(), incremental.facts_of(before.ledger, new_loans)])
-    delta = draft.stage(incremental.daily_balance_delta(signed, draft.read(LOANS)))
 
-    owners = incremental.reassignments(loans, "customer_id").where(F.col("weight") > 0)
+def maintain_daily_balance(draft: Draft, changes: BookChanges) -> None:
+    """Update the daily balance, rewriting only the months that the changes reach."""
+    delta = incremental.daily_balance_delta(changes)
+    if not draft.has(DAILY_BALANCE):
+        draft.replace(DAILY_BALANCE, delta)
+        return
+    delta, owners = draft.stage(delta), incremental.new_owners(changes)
     handed_over = draft.read(DAILY_BALANCE).join(owners, "loan_id", "left_semi")
-    periods = periods_of(DAILY_BALANCE, delta.unionByName(handed_over))
     draft.rewrite(
-        DAILY_BALANCE, periods, lambda rows: incremental.refresh_daily_balance(rows, delta, owners)
-    )
-
-
-def maintain_penalty_analysis(
-    draft: Draft, before: Portfolio, loans: RowChanges, penalties: RowChanges
-) -> None:
-    """Follow changes to loans and penalties. A loan that changes type takes its penalties along.
-
-    ``before`` is the book without the changes; the draft's loans must already have them.
-    """
-    changed = penalties.signed()
-    current_types = prune(draft.read(LOANS).select("loan_id", "loan_type"), changed, "loan_id")
-    retyped = incremental.reassignments(loans, "loan_type")
-    delta = stack(
-        [
-            incremental.penalty_analysis_delta(changed, current_types.withColumn("weight", F.lit(1))),
-            incremental.penalty_analysis_delta(
-                incremental.facts_of(before.penalties, retyped), retyped
-            ),
-        ]
+        DAILY_BALANCE,
+        periods_of(DAILY_BALANCE, delta.unionByName(handed_over)),
+        lambda stored: incremental.refresh_daily_balance(stored, delta, owners),
     )
-    stored = draft.read(PENALTY_ANALYSIS)
-    draft.replace(PENALTY_ANALYSIS, incremental.refresh_penalty_analysis(stored, delta))

@@ -1,25 +1,20 @@
 """Merge change logs into the stored tables, together with everything that depends on them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.money import or_zero
-from loanlens.jobs.aggregates import maintain_daily_balance, maintain_penalty_analysis
+from loanlens.jobs.aggregates import maintain_aggregates
 from loanlens.jobs.statuses import log_transitions
 from loanlens.jobs.writes import apply_row_changes
 from loanlens.operators.changes import DELETE, RowChanges, latest_changes, status_transitions
+from loanlens.operators.incremental import BookChanges
 from loanlens.plans.concurrency import together
 from loanlens.plans.joins import lookup, prune
 from loanlens.sources.schema import Table
-from loanlens.sources.tables import (
-    DAILY_BALANCE,
-    LEDGER,
-    LOANS,
-    PENALTIES,
-    PENALTY_ANALYSIS,
-    STATUS_HISTORY,
-    versions_of,
-)
+from loanlens.sources.tables import LEDGER, LOANS, PENALTIES, STATUS_HISTORY, versions_of
 from loanlens.sources.warehouse import Draft, Snapshot
 
 
@@ -34,46 +29,30 @@ def apply_change_logs(
     The highest change_id decides each row. It is remembered, also for deleted rows, so an older
     change that comes in a later delivery has no effect.
     """
+    given = {LOANS: loan_log, LEDGER: ledger_log, PENALTIES: penalty_log}
+    logs = {table: log for table, log in given.items() if log is not None}
     before = draft.portfolio()
-    loans, entries, penalties = together(
-        draft.spark,
-        lambda: _merge_loans(draft, loan_log),
-        lambda: _merge(draft, LEDGER, ledger_log),
-        lambda: _merge(draft, PENALTIES, penalty_log),
-    )
-    if draft.has(DAILY_BALANCE) and (loan_log is not None or ledger_log is not None):
-        maintain_daily_balance(draft, before, loans, entries)
-    if draft.has(PENALTY_ANALYSIS) and (loan_log is not None or penalty_log is not None):
-        maintain_penalty_analysis(draft, before, loans, penalties)
-
-
-def _merge_loans(draft: Draft, log: DataFrame | None) -> RowChanges:
-    if log is None:
-        return RowChanges.none(draft.spark, LOANS)
-    unapplied = _unapplied(draft, LOANS, log.dropDuplicates(["change_id"]), log)
-    transitions = status_transitions(draft.read(LOANS), unapplied)
-    changes, _ = together(
-        draft.spark,
-        lambda: _merge(draft, LOANS, log),
-        lambda: log_transitions(draft, transitions),
-    )
-    return changes
-
-
-def _merge(draft: Draft, table: Table, log: DataFrame | None) -> RowChanges:
-    if log is None:
-        return RowChanges.none(draft.spark, table)
-    latest = draft.stage(_unapplied(draft, table, latest_changes(log, table.key), log))
-    keys = latest.select(table.key)
+    resolved = together(draft.spark, *(partial(_resolve, draft, *item) for item in logs.items()))
+
+    effects, writes = {}, []
+    for table, (deciding, effect) in zip(logs, resolved):
+        effects[table] = effect
+        writes.append(partial(apply_row_changes, draft, table, effect))
+        writes.append(partial(draft.append, versions_of(table), deciding))
+    if loan_log is not None:
+        unapplied = _unapplied(draft, LOANS, loan_log.distinct(), loan_log)
+        writes.append(partial(log_transitions, draft, status_transitions(before.loans, unapplied)))
+    changes = BookChanges(before, effects.get(LOANS), effects.get(LEDGER), effects.get(PENALTIES))
+    together(draft.spark, partial(maintain_aggregates, draft, changes), *writes)
+
+
+def _resolve(draft: Draft, table: Table, log: DataFrame) -> tuple[DataFrame, RowChanges]:
+    """The changes in ``log`` that decide a row, and their net effect on the stored table."""
+    deciding = draft.stage(_unapplied(draft, table, latest_changes(log, table.key), log))
+    keys = deciding.select(table.key)
     replaced = prune(draft.read(table), keys, table.key).join(keys, table.key, "left_semi")
-    kept = latest.where(F.col("op") != DELETE) if "op" in latest.columns else latest
-    changes = RowChanges(draft.stage(replaced), table.conform(kept))
-    together(
-        draft.spark,
-        lambda: apply_row_changes(draft, table, changes),
-        lambda: draft.append(versions_of(table), latest),
-    )
-    return changes
+    surviving = deciding.where(F.col("op") != DELETE) if "op" in log.columns else deciding
+    return deciding, RowChanges(draft.stage(replaced), table.conform(surviving))
 
 
 def _last_applied(versions: DataFrame, key: str) -> DataFrame:

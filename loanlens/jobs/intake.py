@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.parsing import parse_date
+from loanlens.jobs.aggregates import maintain_aggregates
 from loanlens.jobs.writes import not_yet_stored, quarantine, with_new_ids
+from loanlens.operators.changes import RowChanges
+from loanlens.operators.incremental import BookChanges
 from loanlens.operators.screening import BOOKED, INSERTED, screen_customers, screen_loan_requests
 from loanlens.plans.concurrency import together
 from loanlens.plans.joins import prune
@@ -50,9 +53,11 @@ def book_new_loans(draft: Draft, intake: DataFrame) -> None:
     rejected = screened.where(F.col("outcome") != BOOKED)
     booked = with_new_ids(draft, LOANS, screened.where(F.col("outcome") == BOOKED), ["intake_id"])
     decisions = stack([booked, rejected.select("intake_id", "outcome")])
+    changes = BookChanges(draft.portfolio(), loans=RowChanges.inserting(LOANS.conform(booked)))
     together(
         draft.spark,
         lambda: draft.append(LOANS, booked),
+        lambda: maintain_aggregates(draft, changes),
         lambda: quarantine(draft, LOAN_INTAKE, rejected),
         lambda: _keep_and_report(draft, LOAN_DECISIONS, decisions, intake),
     )

@@ -9,17 +9,15 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.dates import month_label, month_of
 from loanlens.functions.money import TOTAL
-from loanlens.jobs.aggregates import (
-    build_daily_balance,
-    build_penalty_analysis,
-    maintain_daily_balance,
-)
+from loanlens.jobs import aggregates
 from loanlens.jobs.writes import with_new_ids
 from loanlens.operators.changes import RowChanges
+from loanlens.operators.incremental import BookChanges
 from loanlens.operators.quality import table_rule_violations
 from loanlens.plans.concurrency import together
 from loanlens.plans.unions import stack
 from loanlens.sources.delimited import read_csv, write_csv
+from loanlens.sources.layout import Spread
 from loanlens.sources.portfolio import Portfolio
 from loanlens.sources.schema import Table
 from loanlens.sources.tables import (
@@ -29,6 +27,7 @@ from loanlens.sources.tables import (
     LOANS,
     PENALTY_ANALYSIS,
     REPAYMENTS,
+    WAREHOUSE_TABLES,
 )
 from loanlens.sources.warehouse import Draft
 
@@ -48,9 +47,9 @@ def load_portfolio_files(draft: Draft, folder: str, **dialect: str) -> None:
     together(draft.spark, *(partial(load, table) for table in CORE_TABLES))
     draft.record(table_rule_violations(draft.portfolio()))
     if draft.has(DAILY_BALANCE):
-        build_daily_balance(draft)
+        aggregates.build_daily_balance(draft)
     if draft.has(PENALTY_ANALYSIS):
-        build_penalty_analysis(draft)
+        aggregates.build_penalty_analysis(draft)
 
 
 def export_portfolio_files(book: Portfolio, folder: str, **dialect: str) -> None:
@@ -76,15 +75,23 @@ def append_ledger_entries(draft: Draft, batches: Sequence[DataFrame], as_of: dat
     filled = stack(LEDGER.with_defaults(batch, as_of) for batch in batches)
     entries = LEDGER.conform(with_new_ids(draft, LEDGER, filled, LEDGER_NUMBERING))
     draft.append(LEDGER, entries)
-    if draft.has(DAILY_BALANCE):
-        added = RowChanges(LEDGER.empty(draft.spark), entries)
-        maintain_daily_balance(draft, before, RowChanges.none(draft.spark, LOANS), added)
+    aggregates.maintain_aggregates(draft, BookChanges(before, ledger=RowChanges.inserting(entries)))
 
 
 def write_clustered_tables(draft: Draft, tables: Sequence[Table] = LOOKUP_TABLES) -> None:
     """Rewrite ``tables`` in their declared layout, which also compacts what was appended since."""
-    rewrites = [partial(draft.replace, table, draft.read(table), clustered=True) for table in tables]
-    together(draft.spark, *rewrites)
+
+    def cluster(table: Table) -> None:
+        draft.replace(table, draft.read(table), Spread.BY_RANGE)
+
+    together(draft.spark, *(partial(cluster, table) for table in tables))
+
+
+def compact_tables(draft: Draft, most_appends: int = 32) -> None:
+    """Merge the appended folders of each table that has too many. Streams add one per batch."""
+    for table in WAREHOUSE_TABLES:
+        if sum(part.period is None for part in draft.parts.get(table.name, [])) > most_appends:
+            draft.rewrite(table, periods=(), change=lambda rows: rows.hint("rebalance"))
 
 
 def contents_by_month(book: Portfolio) -> DataFrame:

@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.jobs.aggregates import build_penalty_analysis, maintain_penalty_analysis
+from loanlens.jobs.aggregates import build_penalty_analysis, maintain_aggregates
 from loanlens.jobs.writes import append_with_defaults, not_yet_stored, quarantine
 from loanlens.operators.changes import RowChanges
+from loanlens.operators.incremental import BookChanges
 from loanlens.operators.rules import high_penalty_alerts
 from loanlens.operators.screening import POSTED, screen_penalties
 from loanlens.plans.concurrency import together
@@ -33,17 +34,17 @@ def post_penalties(draft: Draft, log: DataFrame, as_of: datetime) -> None:
 
 def add_penalties(draft: Draft, penalties: DataFrame, as_of: datetime) -> DataFrame:
     """Append valid ``penalties`` and bring the monthly totals up to date. Returns their alerts."""
-    before = draft.portfolio()
-    added = RowChanges(PENALTIES.empty(draft.spark), PENALTIES.conform(penalties))
+    penalties = PENALTIES.conform(penalties)
+    changes = BookChanges(draft.portfolio(), penalties=RowChanges.inserting(penalties))
 
     def store() -> None:
-        draft.append(PENALTIES, added.inserted)
+        draft.append(PENALTIES, penalties)
         if draft.has(PENALTY_ANALYSIS):
-            maintain_penalty_analysis(draft, before, RowChanges.none(draft.spark, LOANS), added)
+            maintain_aggregates(draft, changes)
         else:
             build_penalty_analysis(draft)
 
-    alerts, _ = together(draft.spark, lambda: raise_alerts(draft, added.inserted, as_of), store)
+    alerts, _ = together(draft.spark, lambda: raise_alerts(draft, penalties, as_of), store)
     return alerts
 
 

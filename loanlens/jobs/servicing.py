@@ -11,7 +11,7 @@ from loanlens.functions.dates import month_end, month_range, month_start
 from loanlens.functions.lending import PREPAYMENT_FEE
 from loanlens.jobs.penalties import add_penalties
 from loanlens.jobs.statuses import set_statuses
-from loanlens.jobs.writes import with_new_ids
+from loanlens.jobs.writes import highest_stored_id, with_new_ids
 from loanlens.operators.rules import status_changed
 from loanlens.operators.servicing import (
     PREPAYMENT_FEE_RATE,
@@ -19,11 +19,15 @@ from loanlens.operators.servicing import (
     monthly_statements,
     prepayment_decisions,
 )
+from loanlens.plans.numbering import assign_surrogate_keys
+from loanlens.sources.layout import Spread
 from loanlens.sources.tables import LEDGER, LOANS, MONTHLY_SUMMARY, PENALTIES, REPAYMENTS
 from loanlens.sources.warehouse import Draft, Snapshot, Warehouse
 
 
-def close_fully_paid_loans(draft: Draft, as_of: datetime, loan_ids: DataFrame | None = None) -> None:
+def close_fully_paid_loans(
+    draft: Draft, as_of: datetime, loan_ids: DataFrame | None = None
+) -> None:
     """Close the loans whose payments cover their schedule, and report the decision on each loan."""
     decisions = draft.record(closure_decisions(draft.portfolio(), loan_ids))
     set_statuses(draft, decisions.where(status_changed()), as_of)
@@ -55,15 +59,24 @@ def apply_prepayment_penalty(
 
 def write_monthly_statements(draft: Draft, months: Sequence[date], as_of: datetime) -> None:
     """Store every loan's statement for the month of each date, replacing only those months."""
+    labels = sorted({f"{month:%Y-%m}" for month in months})
     ledger = draft.read_between(LEDGER, month_start(min(months)), month_end(max(months)))
-    statements = monthly_statements(draft.read(LOANS), draft.read(REPAYMENTS), ledger, months)
-    numbered = with_new_ids(draft, MONTHLY_SUMMARY, statements, ["report_month", "loan_id"])
-    fresh = MONTHLY_SUMMARY.with_defaults(numbered, as_of)
-    replaced = F.col("report_month").isin([f"{month:%Y-%m}" for month in months])
+    # Each loan takes a block of ids, so only the loans are sorted and not their statements.
+    principals = draft.read(LOANS).select("loan_id", "loan_amount")
+    loans = assign_surrogate_keys(principals, "block", ["loan_id"], after=-1)
+    summary_id = (
+        highest_stored_id(draft, MONTHLY_SUMMARY)
+        + F.col("block") * len(labels)
+        + F.array_position(F.lit(labels), F.col("report_month"))
+    )
+    statements = monthly_statements(loans, draft.read(REPAYMENTS), ledger, months)
+    fresh = MONTHLY_SUMMARY.with_defaults(statements, as_of).withColumn("summary_id", summary_id)
+    replaced = F.col("report_month").isin(labels)
     draft.rewrite(
         MONTHLY_SUMMARY,
         {MONTHLY_SUMMARY.layout.period_of(month) for month in months},
-        lambda stored: stored.where(~replaced).unionByName(fresh),
+        lambda stored: stored.where(~replaced).unionByName(fresh.drop("block")),
+        Spread.AS_COMPUTED,
     )
 
 

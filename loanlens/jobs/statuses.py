@@ -5,7 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.jobs.writes import append_with_defaults, apply_row_changes, not_yet_stored, with_new_ids
+from loanlens.jobs.writes import (
+    append_with_defaults,
+    apply_row_changes,
+    not_yet_stored,
+    with_new_ids,
+)
 from loanlens.operators import rules
 from loanlens.operators.changes import RowChanges, status_transitions
 from loanlens.plans.concurrency import together

@@ -18,6 +18,7 @@ from loanlens.sources.tables import (
 )
 from loanlens.sources.warehouse import Snapshot
 
+_TABLES_WITH_RULES = (*CORE_TABLES, MONTHLY_SUMMARY, STATUS_HISTORY, ALERTS)
 _AGGREGATES = ((DAILY_BALANCE, views.daily_balance), (PENALTY_ANALYSIS, views.penalty_analysis))
 
 
@@ -28,7 +29,7 @@ def verify_warehouse(stored: Snapshot) -> DataFrame:
     it, which also catches a repeated key.
     """
     book = stored.portfolio()
-    findings = [table_rule_violations(book, (*CORE_TABLES, MONTHLY_SUMMARY, STATUS_HISTORY, ALERTS))]
+    findings = [table_rule_violations(book, _TABLES_WITH_RULES)]
     findings += [
         _differences(table, stored.read(table), recompute(book))
         for table, recompute in _AGGREGATES

@@ -4,20 +4,27 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanlens.operators.changes import RowChanges
 from loanlens.plans.joins import prune
-from loanlens.plans.numbering import assign_surrogate_keys, highest_id
+from loanlens.plans.numbering import assign_surrogate_keys
 from loanlens.plans.unions import stack
 from loanlens.sources.schema import Table
 from loanlens.sources.tables import quarantine_of
 from loanlens.sources.warehouse import Draft, periods_of
 
 
+def highest_stored_id(draft: Draft, table: Table) -> int:
+    """The highest key in ``table``, or 0 without rows."""
+    if not draft.has(table):
+        return 0
+    return draft.read(table).agg(F.max(table.key)).first()[0] or 0
+
+
 def with_new_ids(draft: Draft, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """``rows`` with the key of ``table``, continuing without gaps from the highest stored one."""
-    highest = highest_id(draft.read(table), table.key) if draft.has(table) else 0
-    return assign_surrogate_keys(rows, table.key, order, after=highest)
+    return assign_surrogate_keys(rows, table.key, order, after=highest_stored_id(draft, table))
 
 
 def append_with_defaults(
@@ -56,12 +63,8 @@ def quarantine(draft: Draft, incoming: Table, rejected: DataFrame) -> None:
 
 def apply_row_changes(draft: Draft, table: Table, changes: RowChanges) -> None:
     """Remove the deleted rows and add the inserted ones, rewriting only periods that lose a row."""
-    inserted = table.conform(changes.inserted)
     periods = periods_of(table, changes.deleted)
     if periods:
-        gone = changes.deleted.select(table.key)
-        draft.rewrite(
-            table, periods, lambda rows: rows.join(gone, table.key, "left_anti").unionByName(inserted)
-        )
-    elif not inserted.isEmpty():
-        draft.append(table, inserted)
+        draft.rewrite(table, periods, lambda rows: changes.applied_to(rows, table.key))
+    elif not changes.inserted.isEmpty():
+        draft.append(table, changes.inserted)

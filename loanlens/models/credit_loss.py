@@ -96,7 +96,7 @@ def outcome_curves(counts: np.ndarray, horizon: int) -> np.ndarray:
     monthly = np.tile(np.eye(N_STATES), (len(counts), 1, 1))
     monthly[:, :N_BANDS] = blended / blended.sum(axis=2, keepdims=True)
 
-    chances = [np.broadcast_to(np.eye(DEFAULTED + 1, N_STATES), (len(counts), DEFAULTED + 1, N_STATES))]
+    chances = [np.tile(np.eye(DEFAULTED + 1, N_STATES), (len(counts), 1, 1))]
     for _ in range(horizon):
         chances.append(chances[-1] @ monthly)
     return np.clip(chances, 0, 1)
@@ -145,12 +145,13 @@ def _monthly_moves(paths: DataFrame, months: list[date]) -> DataFrame:
     """One row per loan and month that it began alive and not in default."""
     step, opened, closed = F.col("step"), F.col("opened"), F.col("closed")
     moved_to = _band(F.get("days_past_due", step))
+    state = F.when(F.col("settled_on") <= closed, SETTLED_EARLY).otherwise(moved_to)
     return (
         paths.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(len(months) - 1))))
         .withColumn("opened", F.last_day(F.add_months(F.lit(months[0]), step - 1)))
         .withColumn("closed", F.last_day(F.add_months(F.lit(months[0]), step)))
         .withColumn("band", _band(F.get("days_past_due", step - 1)))
-        .withColumn("state", F.when(F.col("settled_on") <= closed, SETTLED_EARLY).otherwise(moved_to))
+        .withColumn("state", state)
         .where((F.col("start_date") <= opened) & (F.col("band") < DEFAULTED))
         .where((F.col("due_date") > opened) | (F.col("band") > 0))
         .where(F.col("settled_on").isNull() | (F.col("settled_on") > opened))
@@ -204,12 +205,13 @@ def _unpaid_by_month(book: Portfolio, loans: DataFrame, today: date) -> DataFram
     """(loan_id, months_ahead, unpaid): what payments so far leave open. Arrears are month 0."""
     months_ahead = F.greatest(months_apart("due_date", F.lit(today)), F.lit(0))
     so_far = Window.partitionBy("loan_id").orderBy("months_ahead")
+    paid = paid_per_loan(book.repayments.where(F.col("repayment_date") <= today))
     uncovered = F.sum("due").over(so_far) - or_zero("total_paid")
     return (
         book.schedule.groupBy("loan_id", months_ahead.alias("months_ahead"))
         .agg(F.sum("expected_amount").alias("due"))
         .join(loans, "loan_id", "left_semi")
-        .join(paid_per_loan(book.repayments.where(F.col("repayment_date") <= today)), "loan_id", "left")
+        .join(paid, "loan_id", "left")
         .select("loan_id", "months_ahead", F.least("due", uncovered).alias("unpaid"))
         .where(F.col("unpaid") > 0)
     )
@@ -220,7 +222,7 @@ def _provisions(
 ) -> DataFrame:
     curve_table = loans.sparkSession.createDataFrame(
         [
-            (group, band, *(curves[:, group, band, end].tolist() for end in (DEFAULTED, SETTLED_EARLY)))
+            (group, band, *curves[:, group, band, [DEFAULTED, SETTLED_EARLY]].T.tolist())
             for group, band in np.ndindex(curves.shape[1:3])
         ],
         "group long, band int, defaulted_by array<double>, settled_by array<double>",

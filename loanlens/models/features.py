@@ -19,7 +19,7 @@ def _share(part: Column, whole: Column, otherwise: float) -> Column:
 
 
 def with_history(loans: DataFrame, payments: DataFrame, schedule: DataFrame) -> DataFrame:
-    """``loans`` with the totals that ``loan_features`` reads. All three need a ``cutoff`` column."""
+    """``loans`` with the totals that ``loan_features`` reads. Each input needs a ``cutoff``."""
     paid_ago = F.datediff("cutoff", "repayment_date")
     recent = paid_ago < HALF_YEAR_DAYS
     paid = (

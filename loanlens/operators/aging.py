@@ -7,29 +7,25 @@ the installments add up to more than has been paid.
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.dates import month_end, month_label, month_range, month_start
 from loanlens.functions.lending import PREPAID, aging_band, is_running
-from loanlens.functions.money import TOTAL, or_zero, sum_where
+from loanlens.functions.money import TOTAL, or_zero, sum_where, to_hundredths
 from loanlens.operators.rollups import paid_per_loan
 from loanlens.sources.portfolio import Portfolio
 
 
-def _due_so_far(schedule: DataFrame, through: date) -> DataFrame:
-    """One row per loan and due date, with the amount due that day and up to that day."""
-    so_far = (
-        Window.partitionBy("loan_id")
-        .orderBy("due_date")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        schedule.where(F.col("due_date") <= through)
-        .groupBy("loan_id", "due_date")
-        .agg(F.sum("expected_amount").alias("due"))
-        .withColumn("due_so_far", F.sum("due").over(so_far))
-    )
+def _due_by_day(schedule: DataFrame, through: date) -> DataFrame:
+    """One row per loan and due date, so that the calendar bounds the running total over them."""
+    due = schedule.where(F.col("due_date") <= through).groupBy("loan_id", "due_date")
+    return due.agg(F.sum("expected_amount").alias("due"))
+
+
+def _so_far(amount: Column) -> Column:
+    days = Window.partitionBy("loan_id").orderBy("due_date")
+    return F.sum(amount).over(days.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
 def arrears_aging(book: Portfolio, as_of: datetime) -> DataFrame:
@@ -41,7 +37,8 @@ def arrears_aging(book: Portfolio, as_of: datetime) -> DataFrame:
         book.loans.where(is_running())
         .select("loan_id")
         .join(paid, "loan_id", "left")
-        .join(_due_so_far(book.schedule, today), "loan_id", "left")
+        .join(_due_by_day(book.schedule, today), "loan_id", "left")
+        .withColumn("due_so_far", _so_far(F.col("due")))
         .groupBy("loan_id")
         .agg(
             or_zero(F.sum("due")).cast(TOTAL).alias("due_to_date"),
@@ -71,7 +68,7 @@ def days_past_due_on(book: Portfolio, days: Sequence[date]) -> DataFrame:
     paid = (
         book.repayments.where(paid_on <= days[-1])
         .groupBy("loan_id", first_counted.alias("first_counted"))
-        .agg(F.sum("repayment_amount").alias("paid"))
+        .agg(to_hundredths(F.sum("repayment_amount")).alias("paid"))
         .groupBy("loan_id")
         .agg(
             *(
@@ -90,7 +87,8 @@ def days_past_due_on(book: Portfolio, days: Sequence[date]) -> DataFrame:
         for index, day in enumerate(days)
     ]
     return (
-        _due_so_far(book.schedule, days[-1])
+        _due_by_day(book.schedule, days[-1])
+        .withColumn("due_so_far", _so_far(to_hundredths(F.col("due"))))
         .join(paid, "loan_id", "left")
         .groupBy("loan_id")
         .agg(F.array(*past_due).alias("days_past_due"))

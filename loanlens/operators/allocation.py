@@ -7,9 +7,8 @@ from loanlens.functions.money import MONEY
 from loanlens.operators.rollups import due_per_loan
 from loanlens.operators.rules import partial_flag
 from loanlens.plans.joins import lookup
-from loanlens.plans.lineage import materialize
+from loanlens.plans.lineage import materialize_if_large
 from loanlens.plans.ordered import carry_forward, running_totals
-from loanlens.plans.sizing import is_small
 from loanlens.plans.unions import stack
 from loanlens.sources.portfolio import Portfolio
 
@@ -41,7 +40,7 @@ def allocate_payments(book: Portfolio) -> DataFrame:
 
     stretch = F.struct("id", "day", (F.col("start") + F.col("amount")).alias("end"))
     walked = carry_forward(
-        starts if is_small(starts) else materialize(starts),
+        materialize_if_large(starts),
         ["loan_id"],
         ["start", "is_payment"],
         payment=F.when(F.col("is_payment"), stretch),
@@ -87,7 +86,8 @@ def link_unassigned_payments(payments: DataFrame, schedule: DataFrame) -> DataFr
             F.min_by("expected_amount", "schedule_id").alias("expected_amount"),
         )
     )
-    due = F.when(F.col("schedule_id").isNotNull(), F.struct("schedule_id", "expected_amount", "day"))
+    installment = F.struct("schedule_id", "expected_amount", "day")
+    due = F.when(F.col("schedule_id").isNotNull(), installment)
     so_far = Window.partitionBy("loan_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     next_is_nearer = F.datediff("next.day", "day") < F.datediff("day", "last.day")
     nearest = (

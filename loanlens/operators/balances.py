@@ -86,10 +86,11 @@ def monthly_collections(book: Portfolio) -> DataFrame:
         F.col("repayment_amount").alias("collected"),
         F.when(F.col("is_late"), F.col("repayment_amount")).alias("collected_late"),
     )
+    loan_types = book.loans.select("loan_id", "loan_type")
     cash = ("scheduled", "collected", "collected_late")
     by_month = _so_far(Window.partitionBy("loan_type").orderBy("month"))
     return (
-        lookup(stack([installments, payments]), book.loans.select("loan_id", "loan_type"), "loan_id")
+        lookup(stack([installments, payments]), loan_types, "loan_id")
         .groupBy("loan_type", "month")
         .agg(*(or_zero(F.sum(name)).cast(TOTAL).alias(name) for name in cash))
         .withColumn("cumulative_gap", F.sum(F.col("scheduled") - F.col("collected")).over(by_month))

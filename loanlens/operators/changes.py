@@ -2,35 +2,40 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.operators.rules import status_changed
 from loanlens.plans.joins import prune
+from loanlens.plans.lineage import materialize_if_large
 from loanlens.plans.ordered import with_previous
 from loanlens.plans.unions import stack
-from loanlens.sources.schema import Table
 
 INSERT = "insert"
 DELETE = "delete"
 
 
 class RowChanges(NamedTuple):
-    """The net effect of a write. An updated row is in both: deleted as it was, inserted as it is."""
+    """The net effect of a write. An updated row is deleted as it was, and inserted as it is."""
 
     deleted: DataFrame
     inserted: DataFrame
 
     @classmethod
-    def none(cls, spark: SparkSession, table: Table) -> "RowChanges":
-        """No change to ``table``."""
-        return cls(table.empty(spark), table.empty(spark))
+    def inserting(cls, rows: DataFrame) -> "RowChanges":
+        """Only new rows."""
+        return cls(rows.limit(0), rows)
 
     def signed(self) -> DataFrame:
         """All rows, with a ``sign`` of -1 if deleted and 1 if inserted."""
         deleted = self.deleted.withColumn("sign", F.lit(-1))
         return deleted.unionByName(self.inserted.withColumn("sign", F.lit(1)))
 
+    def applied_to(self, rows: DataFrame, key: str) -> DataFrame:
+        """``rows`` without the deleted keys, and with the inserted rows."""
+        kept = rows.join(self.deleted.select(key), key, "left_anti")
+        return kept.unionByName(self.inserted.select(rows.columns))
+
 
 def latest_changes(log: DataFrame, key: str) -> DataFrame:
     """The deciding change of each ``key``: an aggregate, so a busy key shrinks before a shuffle."""
@@ -44,7 +49,8 @@ def _status_steps(loans: DataFrame, log: DataFrame) -> DataFrame:
     changes = log.select("change_id", "loan_id", "status", "changed_at").distinct()
     # A stored loan has no change_id, so it sorts ahead of its changes.
     stored = prune(loans.select("loan_id", "status"), log, "loan_id")
-    steps = with_previous(stack([changes, stored]), ["loan_id"], ["change_id"], ["status"])
+    states = materialize_if_large(stack([changes, stored]))
+    steps = with_previous(states, ["loan_id"], ["change_id"], ["status"])
     return steps.where(F.col("change_id").isNotNull())
 
 

@@ -40,7 +40,8 @@ def any_too_long(fields: Iterable[Field]) -> Column:
 def broken_rules(table: Table, rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """(table_name, row_id, column_name, rule), given the rule that each column breaks or null."""
     findings = [
-        F.struct(F.lit(name).alias("column_name"), rule.alias("rule")) for name, rule in rules.items()
+        F.struct(F.lit(name).alias("column_name"), rule.alias("rule"))
+        for name, rule in rules.items()
     ]
     return (
         rows.where(F.coalesce(*rules.values()).isNotNull())

@@ -65,3 +65,24 @@ def top_customers_by_outstanding(book: Portfolio, n: int = 10) -> DataFrame:
     """The customers with the most principal in open loans."""
     holdings = book.loans.where(is_open()).groupBy("customer_id").agg(_outstanding())
     return top_customers(holdings, book.customers, n)
+
+
+def exposure_concentration(book: Portfolio) -> DataFrame:
+    """How far each loan type's open principal depends on a few borrowers.
+
+    herfindahl is the sum of the borrowers' squared shares. Its inverse is the number of equally
+    large borrowers that would be as concentrated.
+    """
+    held = F.col("held").cast("double")
+    return (
+        book.loans.where(is_open() & (F.col("loan_amount") > 0))
+        .groupBy("loan_type", "customer_id")
+        .agg(_outstanding("held"))
+        .groupBy("loan_type")
+        .agg(
+            F.count("*").alias("n_borrowers"),
+            F.sum("held").alias("principal"),
+            (F.max(held) / F.sum(held)).alias("largest_share"),
+            (F.sum(held**2) / F.sum(held) ** 2).alias("herfindahl"),
+        )
+    )

@@ -5,6 +5,8 @@ plus the old facts joined to the changed loans, with deleted rows counting negat
 goes away when its count reaches zero, not when its sum does.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,43 +14,46 @@ from loanlens.functions.dates import month_of
 from loanlens.functions.lending import principal_movement
 from loanlens.operators.changes import RowChanges
 from loanlens.plans.joins import lookup, prune
-from loanlens.sources.tables import DAILY_BALANCE, PENALTY_ANALYSIS
+from loanlens.plans.unions import stack
+from loanlens.sources.portfolio import Portfolio
+from loanlens.sources.tables import DAILY_BALANCE
 
 
-def reassignments(loans: RowChanges, column: str) -> DataFrame:
-    """(loan_id, column, weight): -1 for the value that a loan left, 1 for the one that it took."""
-    return (
-        loans.signed()
-        .groupBy("loan_id", column)
-        .agg(F.sum("sign").alias("weight"))
-        .where(F.col("weight") != 0)
-    )
+@dataclass(frozen=True)
+class BookChanges:
+    """A book as it was ``before``, and what then changed in the tables that the views read."""
 
+    before: Portfolio
+    loans: RowChanges | None = None
+    ledger: RowChanges | None = None
+    penalties: RowChanges | None = None
 
-def facts_of(facts: DataFrame, loans: DataFrame) -> DataFrame:
-    """The ``facts`` of the given loans, signed as if they were newly inserted."""
-    loan_ids = loans.select("loan_id").distinct()
-    of_loans = lookup(prune(facts, loan_ids, "loan_id"), loan_ids, "loan_id", "left_semi")
-    return of_loans.withColumn("sign", F.lit(1))
 
-
-def daily_balance_delta(signed_entries: DataFrame, loans: DataFrame) -> DataFrame:
-    """What signed ledger entries add to the daily balance of ``loans``."""
-    movements = signed_entries.groupBy(
-        "loan_id", F.col("transaction_date").alias("balance_date")
-    ).agg(
-        F.sum(principal_movement() * F.col("sign")).alias("net_change"), F.sum("sign").alias("cnt")
+def daily_balance_delta(changes: BookChanges) -> DataFrame:
+    """What the changes add to each row of the daily balance, under the loan's current owner."""
+    loans, ledger = _loan_changes(changes), changes.before.ledger
+    new_loans = loans.inserted.join(loans.deleted, "loan_id", "left_anti")
+    # Entries that were stored ahead of their loan start to count when the loan arrives.
+    entries = stack([_or_unchanged(changes.ledger, ledger).signed(), _facts_of(ledger, new_loans)])
+    sign = F.col("sign")
+    return DAILY_BALANCE.conform(
+        entries.groupBy("loan_id", F.col("transaction_date").alias("balance_date"))
+        .agg(F.sum(principal_movement() * sign).alias("net_change"), F.sum(sign).alias("cnt"))
+        .where((F.col("net_change") != 0) | (F.col("cnt") != 0))
+        .join(_current(changes, "customer_id", entries), "loan_id")
     )
-    moved = movements.where((F.col("net_change") != 0) | (F.col("cnt") != 0))
-    owners = prune(loans.select("loan_id", "customer_id"), signed_entries, "loan_id")
-    return DAILY_BALANCE.conform(moved.join(owners, "loan_id"))
+
+
+def new_owners(changes: BookChanges) -> DataFrame:
+    """(loan_id, new_owner) for the loans that are new or passed to another customer."""
+    taken = _reassignments(changes, "customer_id").where(F.col("weight") > 0)
+    return taken.select("loan_id", F.col("customer_id").alias("new_owner"))
 
 
 def refresh_daily_balance(stored: DataFrame, delta: DataFrame, owners: DataFrame) -> DataFrame:
     """``stored`` daily balance rows, handed to their new ``owners`` and with ``delta`` added."""
-    new_owners = owners.select("loan_id", F.col("customer_id").alias("new_owner"))
     return (
-        stored.join(new_owners, "loan_id", "left")
+        stored.join(owners, "loan_id", "left")
         .withColumn("customer_id", F.coalesce("new_owner", "customer_id"))
         .drop("new_owner")
         .unionByName(delta)
@@ -58,30 +63,67 @@ def refresh_daily_balance(stored: DataFrame, delta: DataFrame, owners: DataFrame
     )
 
 
-def penalty_analysis_delta(signed_penalties: DataFrame, weighted_loans: DataFrame) -> DataFrame:
-    """What signed penalties add to the monthly totals, given (loan_id, loan_type, weight)."""
-    weight = F.col("weight")
-    delta = (
+def refresh_penalty_analysis(stored: DataFrame, changes: BookChanges) -> DataFrame:
+    """The ``stored`` monthly totals after the changes. A retyped loan takes its penalties along."""
+    penalties = changes.before.penalties
+    changed = _or_unchanged(changes.penalties, penalties).signed()
+    current_types = _current(changes, "loan_type", changed).withColumn("weight", F.lit(1))
+    retyped = _reassignments(changes, "loan_type")
+    deltas = [
+        _penalty_delta(changed, current_types),
+        _penalty_delta(_facts_of(penalties, retyped), retyped),
+    ]
+    return (
+        stack([stored, *deltas])
+        .groupBy("loan_type", "penalty_year", "penalty_month")
+        .agg(F.sum("total_penalty").alias("total_penalty"), F.sum("cnt").alias("cnt"))
+        .where(F.col("cnt") != 0)
+    )
+
+
+def _penalty_delta(signed_penalties: DataFrame, weighted_types: DataFrame) -> DataFrame:
+    sign, weight = F.col("sign"), F.col("weight")
+    return (
         signed_penalties.groupBy("loan_id", month_of("applied_date").alias("month"))
-        .agg(F.sum(F.col("penalty_amount") * F.col("sign")).alias("amount"), F.sum("sign").alias("n"))
-        .join(weighted_loans, "loan_id")
-        .withColumns(
-            {
-                "penalty_year": F.year("month"),
-                "penalty_month": F.month("month"),
-                "total_penalty": F.col("amount") * weight,
-                "cnt": F.col("n") * weight,
-            }
+        .agg(F.sum(F.col("penalty_amount") * sign).alias("amount"), F.sum(sign).alias("n"))
+        .join(weighted_types, "loan_id")
+        .select(
+            "loan_type",
+            F.year("month").alias("penalty_year"),
+            F.month("month").alias("penalty_month"),
+            (F.col("amount") * weight).alias("total_penalty"),
+            (F.col("n") * weight).alias("cnt"),
         )
     )
-    return PENALTY_ANALYSIS.conform(delta)
 
 
-def refresh_penalty_analysis(stored: DataFrame, delta: DataFrame) -> DataFrame:
-    """The ``stored`` monthly penalty totals with ``delta`` added."""
+def _or_unchanged(changes: RowChanges | None, rows: DataFrame) -> RowChanges:
+    return changes or RowChanges.inserting(rows.limit(0))
+
+
+def _loan_changes(changes: BookChanges) -> RowChanges:
+    return _or_unchanged(changes.loans, changes.before.loans)
+
+
+def _current(changes: BookChanges, column: str, wanted: DataFrame) -> DataFrame:
+    """(loan_id, column) after the changes, for at least the ``wanted`` loans."""
+    stored = prune(changes.before.loans.select("loan_id", column), wanted, "loan_id")
+    return _loan_changes(changes).applied_to(stored, "loan_id")
+
+
+def _reassignments(changes: BookChanges, column: str) -> DataFrame:
+    """(loan_id, column, weight): -1 for the value that a loan left, 1 for the one that it took."""
     return (
-        stored.unionByName(delta)
-        .groupBy("loan_type", "penalty_year", "penalty_month")
-        .agg(F.sum("total_penalty").alias("total_penalty"), F.sum("cnt").alias("cnt"))
-        .where(F.col("cnt") != 0)
+        _loan_changes(changes)
+        .signed()
+        .groupBy("loan_id", column)
+        .agg(F.sum("sign").alias("weight"))
+        .where(F.col("weight") != 0)
     )
+
+
+def _facts_of(facts: DataFrame, loans: DataFrame) -> DataFrame:
+    """The ``facts`` of the given loans, signed as if they were newly inserted."""
+    loan_ids = loans.select("loan_id").distinct()
+    of_loans = lookup(prune(facts, loan_ids, "loan_id"), loan_ids, "loan_id", "left_semi")
+    return of_loans.withColumn("sign", F.lit(1))

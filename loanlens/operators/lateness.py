@@ -29,10 +29,12 @@ def _gaps_to_all_due(book: Portfolio) -> DataFrame:
     A payment on day d has k * d - s days of gaps, where k installments were due by then and s is
     the sum of their due days. Both are running totals over at most one row per calendar day.
     """
-    installments = book.schedule.select(
+    late = book.repayments.where("is_late")
+    last_late_payment = late.agg(F.max("repayment_date")).scalar()
+    installments = book.schedule.where(F.col("due_date") <= last_late_payment).select(
         "loan_id", F.unix_date("due_date").alias("day"), F.lit(True).alias("due")
     )
-    late_payments = book.repayments.where("is_late").select(
+    late_payments = late.select(
         "loan_id", F.unix_date("repayment_date").alias("day"), F.lit(True).alias("late")
     )
     days = (

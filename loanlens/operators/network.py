@@ -21,7 +21,8 @@ def contact_links(customers: DataFrame) -> DataFrame:
     phone = F.regexp_replace("phone", "[^0-9]", "")
     email = F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase)
     contacts = customers.select(
-        F.col("customer_id").alias("b"), F.posexplode(F.array(phone, email)).alias("kind", "contact")
+        F.col("customer_id").alias("b"),
+        F.posexplode(F.array(phone, email)).alias("kind", "contact"),
     ).where(F.col("contact") != "")
     shared = (
         contacts.groupBy("contact", "kind")

@@ -13,7 +13,8 @@ from loanlens.functions.money import or_zero
 
 def interest_per_loan(ledger: DataFrame) -> DataFrame:
     """(loan_id, interest) for each loan with an interest entry."""
-    return ledger.where(is_entry(INTEREST)).groupBy("loan_id").agg(F.sum("amount").alias("interest"))
+    entries = ledger.where(is_entry(INTEREST))
+    return entries.groupBy("loan_id").agg(F.sum("amount").alias("interest"))
 
 
 def penalties_per(key: str, penalties: DataFrame) -> DataFrame:

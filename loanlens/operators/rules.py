@@ -46,7 +46,8 @@ def mark_overdue(
     ``days`` after any of its installments. Only its last late payment and first installment
     need comparing.
     """
-    last_late = payments.where("is_late").groupBy("loan_id").agg(F.max("repayment_date").alias("paid"))
+    late = payments.where("is_late")
+    last_late = late.groupBy("loan_id").agg(F.max("repayment_date").alias("paid"))
     first_due = schedule.groupBy("loan_id").agg(F.min("due_date").alias("due"))
     behind = (
         last_late.join(first_due, "loan_id")

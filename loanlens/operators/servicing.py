@@ -4,15 +4,14 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.dates import month_end, month_label, month_of, month_start
+from loanlens.functions.dates import month_start
 from loanlens.functions.lending import CLOSED, INTEREST, PENALTY, PREPAID, is_entry
-from loanlens.functions.money import MONEY, or_zero
+from loanlens.functions.money import MONEY, or_zero, sum_where
 from loanlens.operators.rollups import due_per_loan, paid_per_loan
 from loanlens.plans.joins import prune
-from loanlens.plans.unions import stack
 from loanlens.sources.portfolio import Portfolio
 from loanlens.sources.schema import Table
 from loanlens.sources.tables import LOANS
@@ -91,54 +90,48 @@ def prepayment_decisions(
 def monthly_statements(
     loans: DataFrame, repayments: DataFrame, ledger: DataFrame, months: Sequence[date]
 ) -> DataFrame:
-    """One statement per loan for the calendar month of each date, in one pass over each table.
+    """One statement per loan for the calendar month of each date.
 
     A month opens at the principal less all earlier payments. Earlier interest and penalties are
-    not carried over, so it need not open where the month before closed.
+    not carried over, so it need not open where the month before closed. Each table is read once
+    and reduced to one row per loan, which becomes one row per month only after the joins.
+    Columns that the caller has added to ``loans`` are passed on.
     """
-    months = sorted({month_start(day) for day in months})
-    first_day, last_day = months[0], month_end(months[-1])
-    blanks = loans.select(
-        "loan_id", "loan_amount", F.explode(F.array(*map(F.lit, months))).alias("month")
-    )
-    # All payments before the first statement share one month, and so one row per loan.
-    earlier = F.lit(month_start(first_day, -1))
-    payments = repayments.where(F.col("repayment_date") <= last_day).select(
-        "loan_id",
-        F.greatest(month_of("repayment_date"), earlier).alias("month"),
-        F.col("repayment_amount").alias("repayment"),
-    )
-    charges = ledger.where(
-        (is_entry(INTEREST) | is_entry(PENALTY))
-        & F.col("transaction_date").between(first_day, last_day)
-    ).select(
-        "loan_id",
-        month_of("transaction_date").alias("month"),
-        F.when(is_entry(INTEREST), F.col("amount")).alias("interest"),
-        F.when(is_entry(PENALTY), F.col("amount")).alias("penalty"),
-    )
-    movements = ("repayment", "interest", "penalty")
-    monthly = (
-        stack([blanks, payments, charges])
-        .groupBy("loan_id", "month")
-        .agg(
-            F.max("loan_amount").alias("loan_amount"),
-            *(or_zero(F.sum(name)).cast(MONEY).alias(name) for name in movements),
+    spans = sorted({(month_start(day), month_start(day, 1)) for day in months})
+    edges = sorted({edge for span in spans for edge in span})
+    paid_on, booked_on = F.col("repayment_date"), F.col("transaction_date")
+    paid = [sum_where(paid_on < edge, "repayment_amount").alias(f"paid_{edge}") for edge in edges]
+    charged = [
+        sum_where(is_entry(kind) & (booked_on >= first) & (booked_on < following), "amount").alias(
+            f"{kind}_{first}"
         )
+        for first, following in spans
+        for kind in (INTEREST, PENALTY)
+    ]
+    payments = repayments.where(paid_on < edges[-1]).groupBy("loan_id").agg(*paid)
+    charges = (
+        ledger.where((booked_on >= edges[0]) & (booked_on < edges[-1]))
+        .where(is_entry(INTEREST) | is_entry(PENALTY))
+        .groupBy("loan_id")
+        .agg(*charged)
     )
-    before = (
-        Window.partitionBy("loan_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    opening = F.col("loan_amount") - or_zero("paid_before")
-    closing = opening - F.col("repayment") + F.col("interest") + F.col("penalty")
-    return (
-        monthly.withColumn("paid_before", F.sum("repayment").over(before))
-        .where(F.col("loan_amount").isNotNull())
-        .select(
-            "loan_id",
-            month_label("month").alias("report_month"),
+
+    def statement(first: date, following: date) -> Column:
+        opening = F.col("loan_amount") - or_zero(f"paid_{first}")
+        repayment = or_zero(f"paid_{following}") - or_zero(f"paid_{first}")
+        interest, penalty = or_zero(f"{INTEREST}_{first}"), or_zero(f"{PENALTY}_{first}")
+        return F.struct(
+            F.lit(f"{first:%Y-%m}").alias("report_month"),
             opening.cast(MONEY).alias("opening_balance"),
-            *movements,
-            closing.cast(MONEY).alias("closing_balance"),
+            repayment.cast(MONEY).alias("repayment"),
+            interest.cast(MONEY).alias("interest"),
+            penalty.cast(MONEY).alias("penalty"),
+            (opening - repayment + interest + penalty).cast(MONEY).alias("closing_balance"),
         )
+
+    return (
+        loans.join(payments, "loan_id", "left")
+        .join(charges, "loan_id", "left")
+        .select(*loans.columns, F.inline(F.array(*(statement(*span) for span in spans))))
+        .drop(*LOANS.columns[1:])
     )

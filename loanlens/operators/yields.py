@@ -12,7 +12,9 @@ HIGHEST_FACTOR = 100.0
 
 _DAYS_PER_YEAR = 365
 _MAX_STEPS = 40
-_TOLERANCE = 1e-10
+# The error left after a step is about the square of that step.
+_LAST_STEP = 1e-7
+_ROUNDING_SLACK = 1 + 1e-10
 
 
 def loan_effective_yield(book: Portfolio) -> DataFrame:
@@ -39,7 +41,8 @@ def loan_effective_yield(book: Portfolio) -> DataFrame:
     )
     n_flows = F.aggregate("flows", F.lit(0).cast("long"), lambda total, flow: total + flow["n"])
     solvable = (F.col("loan_amount") > 0) & (F.size("flows") > 0)
-    factor = _solve(F.col("flows"), F.col("loan_amount").cast("double"))
+    nominal_rate = F.col("interest_rate").cast("double") / 100
+    factor = _solve(F.col("flows"), F.col("loan_amount").cast("double"), start=nominal_rate)
     return (
         book.loans.join(schedules, "loan_id", "left")
         .withColumn("flows", flows)
@@ -52,7 +55,7 @@ def loan_effective_yield(book: Portfolio) -> DataFrame:
     )
 
 
-def _solve(flows: Column, principal: Column) -> Column:
+def _solve(flows: Column, principal: Column, start: Column) -> Column:
     """Newton's method for the continuous rate at which ln(present value) is ln(principal).
 
     That function is convex and falling, so the method converges from any start, and it is nearly
@@ -64,17 +67,17 @@ def _solve(flows: Column, principal: Column) -> Column:
 
     def improve(state: Column, _step: Column) -> Column:
         rate = state["rate"]
-        return F.when(F.abs(rate - state["before"]) < _TOLERANCE, state).otherwise(
+        return F.when(F.abs(rate - state["before"]) < _LAST_STEP, state).otherwise(
             guess(rate + _newton_step(flows, principal, rate), rate)
         )
 
     def as_factor(state: Column) -> Column:
         factor = F.exp(state["rate"])
-        slack = 1 + _TOLERANCE
-        return F.when(factor.between(LOWEST_FACTOR / slack, HIGHEST_FACTOR * slack), factor)
+        lowest, highest = LOWEST_FACTOR / _ROUNDING_SLACK, HIGHEST_FACTOR * _ROUNDING_SLACK
+        return F.when(factor.between(lowest, highest), factor)
 
     steps = F.sequence(F.lit(1), F.lit(_MAX_STEPS))
-    return F.aggregate(steps, guess(F.lit(0.0), F.lit(1.0)), improve, as_factor)
+    return F.aggregate(steps, guess(start, start + 1), improve, as_factor)
 
 
 def _newton_step(flows: Column, principal: Column, rate: Column) -> Column:

@@ -5,6 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlens.plans.sizing import is_small
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -38,3 +40,8 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or new_shared_path(spark, "stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Freeze ``rows`` that will be read several times, unless they are cheap to recompute."""
+    return rows if is_small(rows) else materialize(rows)

@@ -12,11 +12,6 @@ from loanlens.plans.lineage import checkpoint
 _PLACE_BITS = 33
 
 
-def highest_id(rows: DataFrame, column: str) -> int:
-    """The highest value of ``column``, or 0 without rows."""
-    return rows.agg(F.max(column)).first()[0] or 0
-
-
 def assign_surrogate_keys(
     rows: DataFrame, column: str, order: Sequence[str], after: int = 0
 ) -> DataFrame:

@@ -19,7 +19,8 @@ def pct_on_time_loans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PCT_ON_TIME_LOANS_SQL = f"""
-SELECT {percentage("count(*) FILTER (n_on_time > 0 AND n_late = 0)", "count(*)")} AS pct_on_time_loans
+SELECT {percentage("count(*) FILTER (n_on_time > 0 AND n_late = 0)", "count(*)")}
+    AS pct_on_time_loans
 FROM {_PAYING_LOANS}
 """
 

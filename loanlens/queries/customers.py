@@ -89,7 +89,7 @@ FROM bank_customers c
 def top_late_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Register the SQL table function, and ask it for last year's ten most often late customers."""
     sql.register_top_late_customers(Portfolio.from_folder(spark, folder))
-    return spark.sql(f"SELECT * FROM top_late_customers(10, {LAST_YEAR})")
+    return spark.sql(f"SELECT * FROM fn_top_late_customers(10, {LAST_YEAR})")
 
 
 TOP_LATE_CUSTOMERS_SQL = f"""
@@ -103,7 +103,7 @@ GROUP BY ALL ORDER BY 3 DESC, customer_id LIMIT 10
 def customer_loan_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Register the view of each customer's principal, interest and penalties, and read it."""
     sql.register_customer_loan_summary(Portfolio.from_folder(spark, folder))
-    return spark.table("customer_loan_summary")
+    return spark.table("vw_customer_loan_summary")
 
 
 _OPEN_TOTALS = """
@@ -144,7 +144,7 @@ FROM (
 def overdue_loans(spark: SparkSession, folder: str) -> DataFrame:
     """Register the view of the loans that collections should follow up, and read it."""
     sql.register_overdue_loans(Portfolio.from_folder(spark, folder), AS_OF)
-    return spark.table("overdue_loans")
+    return spark.table("vw_overdue_loans")
 
 
 OVERDUE_LOANS_SQL = f"""

@@ -71,6 +71,23 @@ GROUP BY ALL ORDER BY 3 DESC, customer_id LIMIT 10
 """
 
 
+def exposure_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each loan type depends on its largest borrowers."""
+    return exposure.exposure_concentration(Portfolio.from_folder(spark, folder))
+
+
+EXPOSURE_CONCENTRATION_SQL = f"""
+SELECT loan_type, count(*) AS n_borrowers, sum(held) AS principal, max(share) AS largest_share,
+    sum(share * share) AS herfindahl
+FROM (
+    SELECT loan_type, sum(loan_amount) AS held,
+        held::DOUBLE / sum(held) OVER (PARTITION BY loan_type) AS share
+    FROM {OPEN_LOANS} WHERE loan_amount > 0 GROUP BY loan_type, customer_id
+)
+GROUP BY loan_type
+"""
+
+
 def overdue_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """How much of the running principal is overdue and over 30 days past maturity."""
     return risk.overdue_ratio(Portfolio.from_folder(spark, folder), AS_OF)
@@ -132,9 +149,9 @@ WITH RECURSIVE contacts AS (
     UNION
     SELECT customer_id, there FROM reachable JOIN links ON here = member
 ), members AS (
-    SELECT customer_id, min(member) AS group_id,
-        (SELECT coalesce(sum(loan_amount), 0) FROM {OPEN_LOANS} l WHERE l.customer_id = r.customer_id)
-            AS own_principal
+    SELECT customer_id, min(member) AS group_id, (
+        SELECT coalesce(sum(loan_amount), 0) FROM {OPEN_LOANS} l WHERE l.customer_id = r.customer_id
+    ) AS own_principal
     FROM reachable r GROUP BY customer_id
 )
 SELECT customer_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size, own_principal,

@@ -71,8 +71,8 @@ FROM {ledger} JOIN {loans} USING (loan_id) GROUP BY ALL
 def penalty_analysis_sql(loans: str, penalties: str) -> str:
     """The monthly penalty totals, recomputed from the given relations."""
     return f"""
-SELECT loan_type, year(applied_date)::INT AS penalty_year, month(applied_date)::INT AS penalty_month,
-    sum(penalty_amount) AS total_penalty, count(*) AS cnt
+SELECT loan_type, year(applied_date)::INT AS penalty_year,
+    month(applied_date)::INT AS penalty_month, sum(penalty_amount) AS total_penalty, count(*) AS cnt
 FROM {penalties} JOIN {loans} USING (loan_id) GROUP BY ALL
 """
 

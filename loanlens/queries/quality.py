@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.operators import quality, reconciliation
-from loanlens.queries.sql_fragments import LOAN_REQUESTS, PLAIN_NUMBER
+from loanlens.operators import anomalies, quality, reconciliation
+from loanlens.queries.sql_fragments import INTEREST_ENTRIES, LOAN_REQUESTS, PLAIN_NUMBER
 from loanlens.sources import tables
 from loanlens.sources.portfolio import Portfolio
 
@@ -58,7 +58,9 @@ CHECK_COLUMN_RULES_SQL = _UNION.join(
             for column, limit in limits.items()
         ),
         *(
-            _breaking("loan_intake", key, "too_long", f"length(doc ->> '{key}') > {limit}", LOAN_REQUESTS)
+            _breaking(
+                "loan_intake", key, "too_long", f"length(doc ->> '{key}') > {limit}", LOAN_REQUESTS
+            )
             for key, limit in _LOAN_LIMITS.items()
         ),
         *(
@@ -164,7 +166,8 @@ WITH charged AS (
         sum(penalty_amount) AS total
     FROM bank_penalties GROUP BY ALL
 ), booked AS (
-    SELECT loan_id, strftime(transaction_date, '%Y-%m') AS month, count(*) AS n, sum(amount) AS total
+    SELECT loan_id, strftime(transaction_date, '%Y-%m') AS month, count(*) AS n,
+        sum(amount) AS total
     FROM bank_transactions WHERE transaction_type = 'penalty' GROUP BY ALL
 )
 SELECT coalesce(c.loan_id, b.loan_id) AS loan_id, coalesce(c.month, b.month) AS month,
@@ -183,7 +186,8 @@ def reconcile_repayments(spark: SparkSession, folder: str) -> DataFrame:
 
 RECONCILE_REPAYMENTS_SQL = """
 WITH sides AS (
-    SELECT *, row_number() OVER (PARTITION BY side, loan_id, entry_date, amount ORDER BY row_id) AS turn
+    SELECT *,
+        row_number() OVER (PARTITION BY side, loan_id, entry_date, amount ORDER BY row_id) AS turn
     FROM (
         SELECT 'payment' AS side, repayment_id AS row_id, loan_id, repayment_date AS entry_date,
             repayment_amount AS amount
@@ -203,3 +207,39 @@ WITH sides AS (
 SELECT side, row_id, loan_id, entry_date, amount, if(partners > 0, 'surplus', 'unmatched') AS reason
 FROM counted WHERE turn > partners
 """
+
+
+def double_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Which payments, penalties and ledger entries seem to have been posted more than once."""
+    return anomalies.double_postings(Portfolio.from_folder(spark, folder))
+
+
+DOUBLE_POSTINGS_SQL = _UNION.join(
+    f"""
+SELECT '{table}' AS table_name, first_id, loan_id, {day} AS posted_on, {amount} AS amount, copies,
+    (total - {amount})::DECIMAL(38, 2) AS excess
+FROM (
+    SELECT * EXCLUDE ({key}), min({key}) AS first_id, count(*) AS copies, sum({amount}) AS total
+    FROM {table} GROUP BY ALL HAVING copies > 1
+)"""
+    for table, key, day, amount in (
+        ("bank_repayments", "repayment_id", "repayment_date", "repayment_amount"),
+        ("bank_penalties", "penalty_id", "applied_date", "penalty_amount"),
+        ("bank_transactions", "transaction_id", "transaction_date", "amount"),
+    )
+)
+
+
+def implausible_interest(spark: SparkSession, folder: str) -> DataFrame:
+    """Which interest entries exceed what their loan could earn in a whole year."""
+    return anomalies.implausible_interest(Portfolio.from_folder(spark, folder))
+
+
+IMPLAUSIBLE_INTEREST_SQL = f"""
+SELECT transaction_id, loan_id, amount, transaction_date, most::DECIMAL(38, 2) AS yearly_interest
+FROM {INTEREST_ENTRIES} JOIN (
+    SELECT loan_id, abs(loan_amount::DECIMAL(24, 2) * interest_rate * 0.01) AS most
+    FROM bank_loan_accounts
+) USING (loan_id)
+WHERE abs(amount) > most
+"""

@@ -91,7 +91,8 @@ WITH loan_months AS (
     SELECT *, (DATE '{TWELFTH_LAST_MONTH}' + to_months(unnest(range(12))::INT))::DATE AS first_day
     FROM bank_loan_accounts WHERE status IS DISTINCT FROM 'prepaid'
 ), checks AS (
-    SELECT loan_id, loan_amount, first_day, unnest([first_day - 1, last_day(first_day)]) AS checked_on
+    SELECT loan_id, loan_amount, first_day,
+        unnest([first_day - 1, last_day(first_day)]) AS checked_on
     FROM loan_months WHERE start_date < first_day AND due_date >= first_day
 ), moves AS (
     SELECT first_day, loan_amount, arg_min(days_past_due, checked_on) AS was,

@@ -71,7 +71,8 @@ FROM (
         {_loan_total("amount", "bank_transactions", booked_in_month + " 'interest'")} AS interest,
         {_loan_total("amount", "bank_transactions", booked_in_month + " 'penalty'")} AS penalty
     FROM (
-        SELECT *, (DATE '{first_month}' + to_months(unnest(range({n_months}))::INT))::DATE AS first_day
+        SELECT *,
+            (DATE '{first_month}' + to_months(unnest(range({n_months}))::INT))::DATE AS first_day
         FROM bank_loan_accounts
     ) l
 )
@@ -113,13 +114,15 @@ MONTH_END_CLOSE_SQL = f"""
 WITH {POSTING}, payments AS (
     FROM bank_repayments UNION ALL BY NAME FROM posted
 ), totals AS (
-    SELECT *, {_TOTAL_DUE} AS total_due, {_loan_total("repayment_amount", "payments")} AS total_paid,
+    SELECT *, {_TOTAL_DUE} AS total_due,
+        {_loan_total("repayment_amount", "payments")} AS total_paid,
         {_loan_total("repayment_amount", "payments", f"repayment_date <= {TODAY}")} AS paid_so_far,
         {_loan_total("amount", "bank_transactions", _CHARGED_THIS_MONTH)} AS charged
     FROM loans_after_posting l
 )
 SELECT loan_id, status AS old_status,
-    if(posted_status != 'prepaid' AND total_paid >= total_due, 'closed', posted_status) AS new_status,
+    if(posted_status != 'prepaid' AND total_paid >= total_due, 'closed', posted_status)
+        AS new_status,
     (status IS DISTINCT FROM posted_status)::INT + (posted_status IS DISTINCT FROM new_status)::INT
         AS n_status_changes,
     if(new_status = 'prepaid' AND due_date > {TODAY} AND loan_amount > total_paid, {_FEE}, NULL)

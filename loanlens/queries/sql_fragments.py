@@ -8,7 +8,9 @@ OPEN_LOANS = "(FROM bank_loan_accounts WHERE status != 'closed')"
 INTEREST_ENTRIES = "(FROM bank_transactions WHERE transaction_type = 'interest')"
 AGE = f"({AS_OF.year} - year(dob))"
 AGE_GROUP = f"CASE WHEN {AGE} < 30 THEN '<30' WHEN {AGE} <= 50 THEN '30-50' ELSE '>50' END"
-MOVEMENT = "amount * CASE transaction_type WHEN 'disbursement' THEN 1 WHEN 'repayment' THEN -1 ELSE 0 END"
+MOVEMENT = (
+    "amount * CASE transaction_type WHEN 'disbursement' THEN 1 WHEN 'repayment' THEN -1 ELSE 0 END"
+)
 ALERT_TEXT = (
     "'Penalty exceeds 10% of loan principal. Penalty: ' || penalty_amount"
     " || ' / Loan principal: ' || loan_amount"
@@ -91,7 +93,8 @@ STATUS_STEPS = """(
 # Each distinct loan request with its payload as an object, null if it is none.
 LOAN_REQUESTS = """(
     SELECT DISTINCT intake_id, customer_id,
-        CASE WHEN json_valid(payload) THEN if(json_type(payload) = 'OBJECT', payload, NULL) END AS doc
+        CASE WHEN json_valid(payload) THEN if(json_type(payload) = 'OBJECT', payload, NULL) END
+            AS doc
     FROM loan_intake
 )"""
 PLAIN_NUMBER = r"'-?[0-9]+(\.[0-9]+)?'"

@@ -1,5 +1,6 @@
 """Write a table's rows to a new folder, arranged for the lookups that the table serves."""
 
+from enum import Enum, auto
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,24 +18,32 @@ class Part(NamedTuple):
     period: int | None = None
 
 
+class Spread(Enum):
+    """How rows are dealt to the tasks that write them. A large period always gets many tasks."""
+
+    # No shuffle. Suits rows of only a few periods, since every task writes a file for each.
+    AS_COMPUTED = auto()
+    # One shuffle, for few files of even size.
+    BALANCED = auto()
+    # A sampling pass and a shuffle, for files with disjoint keys of which a lookup opens few.
+    BY_RANGE = auto()
+
+
 def write_plain(rows: DataFrame, folder: str) -> list[Part]:
     """Write ``rows`` as they lie, without a shuffle."""
     rows.write.parquet(folder)
     return [Part(folder)]
 
 
-def write_by_period(
-    rows: DataFrame, folder: str, layout: Layout, clustered: bool = False
-) -> list[Part]:
-    """Write one folder of sorted files per period, spreading a large period over many tasks.
-
-    With ``clustered``, the files of a period also cover disjoint key ranges, so a lookup opens
-    only one or two of them. That costs a sampling pass over ``rows``.
-    """
+def write_by_period(rows: DataFrame, folder: str, layout: Layout, spread: Spread) -> list[Part]:
+    """Write one folder of sorted files per period."""
     dated = rows.withColumn(_PERIOD, layout.period())
     order = [_PERIOD, *layout.sort_by]
-    spread = dated.repartitionByRange(*order) if clustered else dated.hint("rebalance", _PERIOD)
-    writer = spread.sortWithinPartitions(*order).write.partitionBy(_PERIOD)
+    if spread is Spread.BALANCED:
+        dated = dated.hint("rebalance", _PERIOD)
+    elif spread is Spread.BY_RANGE:
+        dated = dated.repartitionByRange(*order)
+    writer = dated.sortWithinPartitions(*order).write.partitionBy(_PERIOD)
     for column in layout.bloom_filters:
         writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True)
     writer.option("parquet.bloom.filter.adaptive.enabled", True).parquet(folder)

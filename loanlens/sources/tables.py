@@ -263,3 +263,16 @@ def quarantine_of(incoming: Table) -> Table:
 def versions_of(table: Table) -> Table:
     """Where the changes applied to each row of ``table`` are noted, deletions included."""
     return Table(f"{table.name}_versions", (table.fields[0], _CHANGE_ID))
+
+
+WAREHOUSE_TABLES = (
+    *CORE_TABLES,
+    *OUTPUT_TABLES,
+    CUSTOMER_DECISIONS,
+    LOAN_DECISIONS,
+    PAYMENT_DECISIONS,
+    STATUS_UPDATES,
+    STARTING_STATUSES,
+    *map(quarantine_of, (CUSTOMER_INTAKE, LOAN_INTAKE, REPAYMENT_FEED, PENALTY_CHANGES)),
+    *map(versions_of, (LOANS, LEDGER, PENALTIES)),
+)

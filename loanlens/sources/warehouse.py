@@ -6,8 +6,8 @@ folders of every table. A job that stops has changed nothing, and one that finis
 again. No stored file is ever overwritten or deleted.
 """
 
-import json
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection
+from dataclasses import replace
 from datetime import date
 from uuid import uuid4
 
@@ -15,16 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.plans.lineage import materialize, shared_folder
+from loanlens.sources.commits import Commit, CommitLog
 from loanlens.sources.files import Files, Scratch
-from loanlens.sources.layout import Part, write_by_period, write_plain
+from loanlens.sources.layout import Part, Spread, write_by_period, write_plain
 from loanlens.sources.parquet import table_path
 from loanlens.sources.portfolio import Portfolio
 from loanlens.sources.schema import Table
 from loanlens.sources.tables import CORE_TABLES
 
+_ATTEMPTS = 5
+
 
 class ConcurrentRunError(RuntimeError):
-    """Another job committed first. Nothing was published, and the job can be run again."""
+    """Other jobs kept committing first. Nothing was published, and the job can be run again."""
 
 
 class Snapshot:
@@ -34,6 +37,12 @@ class Snapshot:
         self.spark = spark
         self.parts = dict(parts)
 
+    @classmethod
+    def of_extract(cls, spark: SparkSession, folder: str) -> "Snapshot":
+        """The core tables of an extract, where they lie."""
+        folder = Files(spark).qualify(folder)
+        return cls(spark, {table.name: [Part(table_path(folder, table))] for table in CORE_TABLES})
+
     def has(self, table: Table) -> bool:
         """Whether ``table`` was ever written, if only without rows."""
         return table.name in self.parts
@@ -97,12 +106,16 @@ class Draft(Snapshot):
         added = write_plain(table.conform(rows), self._new_folder(table))
         self.parts[table.name] = self._parts_of(table) + added
 
-    def replace(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
+    def replace(self, table: Table, rows: DataFrame, spread: Spread = Spread.BALANCED) -> None:
         """Make ``rows`` the whole of ``table``."""
-        self.parts[table.name] = self._write(table, rows, clustered)
+        self.parts[table.name] = self._write(table, rows, spread)
 
     def rewrite(
-        self, table: Table, periods: Collection[int], change: Callable[[DataFrame], DataFrame]
+        self,
+        table: Table,
+        periods: Collection[int],
+        change: Callable[[DataFrame], DataFrame],
+        spread: Spread = Spread.BALANCED,
     ) -> None:
         """Pass the folders that may hold ``periods`` through ``change``, and keep the others.
 
@@ -110,13 +123,14 @@ class Draft(Snapshot):
         """
         touched = self._parts_of(table, periods)
         kept = [part for part in self._parts_of(table) if part not in touched]
-        self.parts[table.name] = kept + self._write(table, change(self._scan(table, touched)))
+        written = self._write(table, change(self._scan(table, touched)), spread)
+        self.parts[table.name] = kept + written
 
-    def _write(self, table: Table, rows: DataFrame, clustered: bool = False) -> list[Part]:
+    def _write(self, table: Table, rows: DataFrame, spread: Spread) -> list[Part]:
         rows, folder = table.conform(rows), self._new_folder(table)
         if table.layout is None:
             return write_plain(rows, folder)
-        return write_by_period(rows, folder, table.layout, clustered)
+        return write_by_period(rows, folder, table.layout, spread)
 
     def _new_folder(self, table: Table) -> str:
         return f"{self._root}/{table.name}/{uuid4().hex}"
@@ -135,8 +149,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self._files = Files(spark)
-        self.root = self._files.qualify(root)
+        self.root = Files(spark).qualify(root)
+        self._log = CommitLog(Files(spark), f"{self.root}/commits")
 
     @classmethod
     def over_extract(cls, spark: SparkSession, root: str, extract: str) -> "Warehouse":
@@ -145,17 +159,13 @@ class Warehouse:
         The extract is only read, and must stay in place. An existing warehouse is left as it is.
         """
         warehouse = cls(spark, root)
-        commit = warehouse._latest_commit()
-        if commit["number"] == 0:
-            for table in CORE_TABLES:
-                path = warehouse._files.qualify(table_path(extract, table))
-                commit["tables"][table.name] = [Part(path)]
-            warehouse._publish_after(commit)
+        if warehouse._log.latest().number == 0:
+            warehouse._log.try_append(Commit(tables=Snapshot.of_extract(spark, extract).parts))
         return warehouse
 
     def snapshot(self) -> Snapshot:
         """The tables as of the latest commit."""
-        return self._snapshot_of(self._latest_commit())
+        return Snapshot(self.spark, self._log.latest().tables)
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of ``table``."""
@@ -167,33 +177,37 @@ class Warehouse:
         ``run_id`` names the piece of work, such as one delivery. If it is committed already,
         the job is skipped and the report of that run is returned, so retrying is always safe.
         """
-        commit = self._latest_commit()
-        if run_id not in commit["runs"]:
+
+        def attempt(commit: Commit, scratch: Scratch) -> Commit | None:
+            if run_id in commit.reports:
+                return None
             path = f"{self.root}/reports/{uuid4().hex}"
-            with Scratch(self.spark, shared_folder(self.spark)) as scratch:
-                draft = Draft(self._snapshot_of(commit), self.root, scratch, path)
-                job(draft, *arguments, **options)
-            commit["runs"][run_id] = (
-                None if draft.report is None else [path, draft.report.schema.toDDL()]
-            )
-            self._publish_after({**commit, "tables": draft.parts})
-        if commit["runs"][run_id] is None:
+            draft = Draft(Snapshot(self.spark, commit.tables), self.root, scratch, path)
+            job(draft, *arguments, **options)
+            report = None if draft.report is None else (path, draft.report.schema.toDDL())
+            return replace(commit, tables=draft.parts, reports={**commit.reports, run_id: report})
+
+        report = self._advance(attempt).reports[run_id]
+        if report is None:
             return None
-        path, schema = commit["runs"][run_id]
+        path, schema = report
         return self.spark.read.schema(schema).parquet(path)
 
     def run_batch(self, stream: str, batch_id: int, job: Job, *arguments: object) -> None:
         """Commit one micro-batch of ``stream``, unless it is the replay of a committed one."""
-        commit = self._latest_commit()
-        committed = commit["streams"].get(stream, -1)
-        if batch_id < committed:
-            raise ValueError(f"stream {stream!r} lost its checkpoint after batch {committed}")
-        if batch_id > committed:
-            with Scratch(self.spark, shared_folder(self.spark)) as scratch:
-                draft = Draft(self._snapshot_of(commit), self.root, scratch, scratch.new_path())
-                job(draft, *arguments)
-            commit["streams"][stream] = batch_id
-            self._publish_after({**commit, "tables": draft.parts})
+
+        def attempt(commit: Commit, scratch: Scratch) -> Commit | None:
+            committed = commit.batches.get(stream, -1)
+            if batch_id < committed:
+                raise ValueError(f"stream {stream!r} lost its checkpoint after batch {committed}")
+            if batch_id == committed:
+                return None
+            base = Snapshot(self.spark, commit.tables)
+            draft = Draft(base, self.root, scratch, scratch.new_path())
+            job(draft, *arguments)
+            return replace(commit, tables=draft.parts, batches={**commit.batches, stream: batch_id})
+
+        self._advance(attempt)
 
     def superseded_folders(self, keep_commits: int = 1) -> list[str]:
         """The warehouse's own folders that the last ``keep_commits`` commits no longer use.
@@ -202,43 +216,22 @@ class Warehouse:
         """
         if keep_commits < 1:
             raise ValueError("the latest commit must be kept")
-        latest = self._latest_commit()["number"]
+        latest = self._log.latest().number
         last_used = {
-            path: number
+            part.path: number
             for number in range(1, latest + 1)
-            for parts in self._read_commit(number)["tables"].values()
-            for path, _period in parts
-            if path.startswith(f"{self.root}/")
+            for parts in self._log.read(number).tables.values()
+            for part in parts
+            if part.path.startswith(f"{self.root}/")
         }
         return sorted(path for path, number in last_used.items() if number <= latest - keep_commits)
 
-    def _snapshot_of(self, commit: dict) -> Snapshot:
-        listed = commit["tables"].items()
-        return Snapshot(self.spark, {name: [Part(*p) for p in parts] for name, parts in listed})
-
-    def _commit_path(self, number: int) -> str:
-        return f"{self.root}/commits/{number:012d}.json"
-
-    def _latest_commit(self) -> dict:
-        """Commits are numbered without gaps, so a few probes find the last without a listing."""
-        number, step = 0, 1
-        while step:
-            if self._files.exists(self._commit_path(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number == 0:
-            return {"number": 0, "tables": {}, "runs": {}, "streams": {}}
-        return self._read_commit(number)
-
-    def _read_commit(self, number: int) -> dict:
-        return json.loads(self._files.read_text(self._commit_path(number)))
-
-    def _publish_after(self, commit: dict) -> None:
-        number = commit["number"] + 1
-        try:
-            self._files.create_text(
-                self._commit_path(number), json.dumps({**commit, "number": number})
-            )
-        except FileExistsError as error:
-            raise ConcurrentRunError(f"commit {number} of {self.root} is taken") from error
+    def _advance(self, attempt: Callable[[Commit, Scratch], Commit | None]) -> Commit:
+        """Commit what ``attempt`` makes of the latest state, starting over if a rival is first."""
+        for _ in range(_ATTEMPTS):
+            latest = self._log.latest()
+            with Scratch(self.spark, shared_folder(self.spark)) as scratch:
+                changed = attempt(latest, scratch)
+            if changed is None or self._log.try_append(changed):
+                return changed or latest
+        raise ConcurrentRunError(f"other jobs changed {self.root} during {_ATTEMPTS} attempts")

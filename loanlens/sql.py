@@ -10,35 +10,46 @@ from pyspark.sql import DataFrame
 
 from loanlens.operators import measures, views
 from loanlens.sources.portfolio import Portfolio
-from loanlens.sources.tables import CORE_TABLES
+from loanlens.sources.tables import CORE_TABLES, DAILY_BALANCE, PENALTY_ANALYSIS, WAREHOUSE_TABLES
+from loanlens.sources.warehouse import Snapshot
 
 
 def register_all(book: Portfolio, as_of: datetime) -> None:
     """Register the core tables under their names, and every view and function below."""
     for table in CORE_TABLES:
         book.table(table).createOrReplaceTempView(table.name)
-    views.daily_balance(book).createOrReplaceTempView("daily_balance")
-    views.penalty_analysis(book).createOrReplaceTempView("penalty_analysis")
+    views.daily_balance(book).createOrReplaceTempView("mv_daily_balance")
+    views.penalty_analysis(book).createOrReplaceTempView("mv_penalty_analysis")
     register_customer_loan_summary(book)
     register_overdue_loans(book, as_of)
     register_measures(book)
     register_top_late_customers(book)
 
 
+def register_stored(stored: Snapshot, as_of: datetime) -> None:
+    """Register all of a warehouse. The mv_ views read their stored aggregates, where built."""
+    register_all(stored.portfolio(), as_of)
+    for table in WAREHOUSE_TABLES:
+        if table not in (DAILY_BALANCE, PENALTY_ANALYSIS):
+            stored.read(table).createOrReplaceTempView(table.name)
+        elif stored.has(table):
+            stored.read(table).createOrReplaceTempView(f"mv_{table.name}")
+
+
 def register_customer_loan_summary(book: Portfolio) -> None:
-    """The view ``customer_loan_summary``."""
-    views.customer_loan_summary(book).createOrReplaceTempView("customer_loan_summary")
+    """The view ``vw_customer_loan_summary``."""
+    views.customer_loan_summary(book).createOrReplaceTempView("vw_customer_loan_summary")
 
 
 def register_overdue_loans(book: Portfolio, as_of: datetime) -> None:
-    """The view ``overdue_loans``."""
-    views.overdue_loans(book, as_of).createOrReplaceTempView("overdue_loans")
+    """The view ``vw_overdue_loans``."""
+    views.overdue_loans(book, as_of).createOrReplaceTempView("vw_overdue_loans")
 
 
 def register_measures(book: Portfolio) -> None:
     """The five scalar functions. Each gives 0 for a customer or loan type that it does not know."""
     _register_lookup(
-        "total_interest_paid",
+        "fn_total_interest_paid",
         measures.yearly_interest_by_customer(book),
         "amount",
         "DECIMAL(18, 2)",
@@ -46,7 +57,7 @@ def register_measures(book: Portfolio) -> None:
         year="INT",
     )
     _register_lookup(
-        "total_penalty_by_type",
+        "fn_total_penalty_by_type",
         measures.yearly_penalties_by_customer(book),
         "amount",
         "DECIMAL(18, 2)",
@@ -55,21 +66,21 @@ def register_measures(book: Portfolio) -> None:
         year="INT",
     )
     _register_lookup(
-        "avg_interest_rate_by_loan_type",
+        "fn_avg_interest_rate_by_loan_type",
         measures.avg_interest_rate_by_loan_type(book),
         "avg_rate",
         "DECIMAL(5, 2)",
         loan_type="STRING",
     )
     _register_lookup(
-        "avg_days_late_customer",
+        "fn_avg_days_late_customer",
         measures.avg_days_late_customer(book),
         "avg_days_late",
         "DECIMAL(10, 2)",
         customer_id="BIGINT",
     )
     _register_lookup(
-        "repayment_on_time_ratio",
+        "fn_repayment_on_time_ratio",
         measures.repayment_on_time_ratio(book),
         "on_time_ratio",
         "DECIMAL(5, 2)",
@@ -91,14 +102,14 @@ def _register_lookup(name: str, rows: DataFrame, value: str, returns: str, **key
 
 
 def register_top_late_customers(book: Portfolio) -> None:
-    """The table function ``top_late_customers(how_many, in_year)``."""
+    """The table function ``fn_top_late_customers(how_many, in_year)``."""
     book.repayments.where("is_late").createOrReplaceTempView("late_repayments")
     book.loans.select("loan_id", "customer_id").createOrReplaceTempView("loan_owners")
     book.customers.select("customer_id", "full_name").createOrReplaceTempView("customer_names")
     # LIMIT takes no parameter, but Spark plans this filter on row_number as the same top-k.
     book.loans.sparkSession.sql(
         """
-        CREATE OR REPLACE TEMPORARY FUNCTION top_late_customers(how_many INT, in_year INT)
+        CREATE OR REPLACE TEMPORARY FUNCTION fn_top_late_customers(how_many INT, in_year INT)
         RETURNS TABLE (customer_id BIGINT, full_name STRING, late_count BIGINT)
         RETURN
         WITH per_loan AS (

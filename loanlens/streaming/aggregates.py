@@ -6,24 +6,36 @@ from pyspark.sql.streaming import StreamingQuery
 from loanlens.jobs.aggregates import build_penalty_analysis, maintain_daily_balance
 from loanlens.jobs.change_logs import apply_change_logs
 from loanlens.operators.changes import RowChanges
-from loanlens.sources.tables import LEDGER, LOANS, PENALTY_ANALYSIS
+from loanlens.operators.incremental import BookChanges
+from loanlens.sources.tables import PENALTY_ANALYSIS
 from loanlens.sources.warehouse import Draft, Warehouse
 from loanlens.streaming.runner import follow
 
 
 def start_daily_balance_stream(
-    warehouse: Warehouse, entries: DataFrame, interval: str | None = None
+    warehouse: Warehouse, ledger: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Add ledger ``entries`` to the daily balance. A backdated entry updates its own day.
+    """Sum up a ``ledger`` that is stored elsewhere. A backdated entry updates its own day.
 
     The stream must carry only entries that the stored balance does not count yet.
     """
 
     def add(draft: Draft, batch: DataFrame) -> None:
-        added = RowChanges(LEDGER.empty(draft.spark), batch)
-        maintain_daily_balance(draft, draft.portfolio(), RowChanges.none(draft.spark, LOANS), added)
+        added = BookChanges(draft.portfolio(), ledger=RowChanges.inserting(batch))
+        maintain_daily_balance(draft, added)
 
-    return follow(warehouse, "daily_balance", entries, add, interval)
+    return follow(warehouse, "daily_balance", ledger, add, interval)
+
+
+def start_ledger_change_stream(
+    warehouse: Warehouse, log: DataFrame, interval: str | None = None
+) -> StreamingQuery:
+    """Merge a ledger change ``log`` into the warehouse's own ledger and its daily balance."""
+
+    def merge(draft: Draft, batch: DataFrame) -> None:
+        apply_change_logs(draft, ledger_log=batch)
+
+    return follow(warehouse, "ledger_changes", log, merge, interval)
 
 
 def start_penalty_analysis_stream(

@@ -19,8 +19,9 @@ def start_penalty_alert_stream(
 
     Updates and deletes neither raise nor withdraw an alert.
     """
+    created_at = F.col("changed_at").alias("created_at")
     inserts = log.where(F.col("op") == INSERT).select(
-        "change_id", "penalty_id", "loan_id", "penalty_amount", F.col("changed_at").alias("created_at")
+        "change_id", "penalty_id", "loan_id", "penalty_amount", created_at
     )
     return follow(warehouse, "penalty_alerts", inserts, _raise_alerts, interval)
 

@@ -20,14 +20,20 @@ PRINCIPALS = "-1000.00 0.00 0.10 1000.00 1000.00 1200.25 5000.00 98765432109876.
 RATES = "-1.50 0.00 6.00 12.00 21.50 21.50 999.99".split()
 STATUSES = ["active"] * 3 + ["closed", "overdue", "prepaid"] * 2 + [None, "", "Closed", "closed "]
 LOAN_TYPES = ["personal", "mortgage"] * 3 + ["business", None, "", "Personal", "é" * 51]
-ENTRY_TYPES = ["disbursement", "repayment", "interest", "penalty"] * 3 + [None, "", "Interest", "😀", "ｚ"]
+ENTRY_TYPES = ["disbursement", "repayment", "interest", "penalty"] * 3
+ENTRY_TYPES += [None, "", "Interest", "😀", "ｚ"]
 PENALTY_TYPES = ["late_fee", "late_fee", "prepayment_fee", None, "Late_Fee", "x" * 51]
 NAMES = ["An", "An", "", " pad ", 'q"uo,te\\', "two\r\nlines", "😀" * 200, "😀" * 201, "é", "\\N"]
+CARDS = [None, "", "a1", "A1", "c" * 21, *map(str, range(150))]
+BIRTHS = [None, *"1900-01-01 1974-12-31 1975-01-01 1995-12-31 1996-01-01 2030-01-01".split()]
 FLAGS = [True, True, False, False, None]
 TIMES = ["2025-09-01 00:00:00", "2025-09-10 08:30:00.000001", "2025-08-31 23:59:59"]
-TYPED_DATES = ["2025-09-01"] * 12 + ["2024-02-29", "2025-02-29", "2025-9-1", "2025-09-01\n", "0000-01-01"]
-TYPED_NUMBERS = ["12.5"] * 8 + ["-0.005", "007", "999.994", "999.995", "1e3", "1,5", "5.", " 1", "9" * 45]
-BROKEN_PAYLOADS = [None, "", "null", "[]", "[{}]", "{}", "{} {}", '{"status": "a', "{'status': 1}", "{1: 2}"]
+TYPED_DATES = ["2025-09-01"] * 12 + ["2024-02-29"]
+TYPED_DATES += ["2025-02-29", "2025-9-1", "2025-09-01\n", "0000-01-01"]
+TYPED_NUMBERS = ["12.5"] * 8 + ["-0.005", "007", "999.994"]
+TYPED_NUMBERS += ["999.995", "1e3", "1,5", "5.", " 1", "9" * 45]
+BROKEN_PAYLOADS = [None, "", "null", "[]", "[{}]", "{}"]
+BROKEN_PAYLOADS += ["{} {}", '{"status": "a', "{'status': 1}", "{1: 2}"]
 
 
 def write_awkward_extract(folder, seed=7):
@@ -55,7 +61,11 @@ def write_awkward_extract(folder, seed=7):
     def contacts():
         number = draw.randrange(70)
         phone = pick([f"+{number}", f"({number})", f"{number}", None, "n/a", "5" * 21])
-        return phone, pick([f"{draw.randrange(40)}@Example.test ", f"{number}", "É", "é", " ", None])
+        address = f"{draw.randrange(40)}@Example.test "
+        return phone, pick([address, f"{number}", "É", "é", " ", None])
+
+    def applicant():
+        return pick([*NAMES, None]), pick([*TYPED_DATES, None]), pick(CARDS[:50]), *contacts()
 
     def loan_terms():
         start, due = sorted(draw.choices(DAYS, k=2))
@@ -93,16 +103,19 @@ def write_awkward_extract(folder, seed=7):
         operations = ["insert", "insert", "update", "delete", "Delete"]
         return delivered([(i, pick(TIMES), pick(operations), keys(), *terms()) for i in ids(n)])
 
-    cards = [None, "", "a1", "A1", "c" * 21, *map(str, range(150))]
-    births = [None, "1900-01-01", "1974-12-31", "1975-01-01", "1995-12-31", "1996-01-01", "2030-01-01"]
     stored_payments = [(key, *payment_terms()) for key in payments]
     stored_payments[:12] = [(key, *stored_payments[0][1:]) for key in payments[:12]]
-    mirrored = [(row[1], "repayment", row[3], row[2]) for row in draw.choices(stored_payments, k=300)]
+    mirrored = [
+        (loan_id, "repayment", amount, day)
+        for _, loan_id, day, amount, *_ in draw.choices(stored_payments, k=300)
+    ]
     changed_loan = reference_to(loans[:40], *late_loans * 2)
+    changed_entry = reference_to(entries[:100], *range(50_000, 50_050))
+    changed_penalty = reference_to(penalties[:40], *range(50_000, 50_080))
     return write_extract(
         folder,
         bank_customers=[
-            (key, pick(NAMES), pick(births), pick(cards), *contacts(), pick([*TIMES, None]))
+            (key, pick(NAMES), pick(BIRTHS), pick(CARDS), *contacts(), pick([*TIMES, None]))
             for key in customers
         ],
         bank_loan_accounts=[(key, *loan_terms()) for key in loans],
@@ -111,14 +124,13 @@ def write_awkward_extract(folder, seed=7):
         ],
         bank_repayments=stored_payments,
         bank_penalties=[(key, *penalty_terms()) for key in penalties],
-        bank_transactions=[(key, *(mirrored.pop() if mirrored else entry_terms())) for key in entries],
-        customer_intake=delivered(
-            [
-                (key, pick([*NAMES, None]), pick([*TYPED_DATES, None]), pick(cards[:50]), *contacts())
-                for key in ids(120)
-            ]
+        bank_transactions=[
+            (key, *(mirrored.pop() if mirrored else entry_terms())) for key in entries
+        ],
+        customer_intake=delivered([(key, *applicant()) for key in ids(120)]),
+        loan_intake=delivered(
+            [(key, *sometimes_null([customer()]), payload()) for key in ids(300)]
         ),
-        loan_intake=delivered([(key, *sometimes_null([customer()]), payload()) for key in ids(300)]),
         repayment_feed=delivered(
             [
                 (key, *sometimes_null(payment_terms()), draw.randrange(50), pick(TIMES))
@@ -126,6 +138,6 @@ def write_awkward_extract(folder, seed=7):
             ]
         ),
         loan_changes=delivered([(i, pick(TIMES), changed_loan(), *loan_terms()) for i in ids(150)]),
-        ledger_changes=log(300, reference_to(entries[:100], *range(50_000, 50_050)), entry_terms),
-        penalty_changes=log(250, reference_to(penalties[:40], *range(50_000, 50_080)), penalty_terms),
+        ledger_changes=log(300, changed_entry, entry_terms),
+        penalty_changes=log(250, changed_penalty, penalty_terms),
     )

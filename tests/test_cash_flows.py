@@ -11,6 +11,7 @@ from loanlens.operators.amortization import amortize_schedule
 from loanlens.operators.yields import loan_effective_yield
 from tests.support import plain, rows_of, write_extract
 
+CENT = Decimal("0.01")
 START = date(2024, 1, 1)
 
 
@@ -19,7 +20,7 @@ def book_of(spark, folder, loans):
     installments = [(loan, *flow) for loan, terms in loans.items() for flow in terms[2]]
     write_extract(
         folder,
-        bank_loan_accounts=[(key, 1, None, *terms[:2], START, START) for key, terms in loans.items()],
+        bank_loan_accounts=[(key, 1, None, *loans[key][:2], START, START) for key in loans],
         bank_loan_schedule=[
             (key, loan, 1, START + timedelta(days), amount)
             for key, (loan, days, amount) in enumerate(installments)
@@ -39,7 +40,7 @@ def amortized_by_hand(book):
     for loan, installments in schedules_of(book):
         balance = loan.loan_amount
         for row in installments:
-            interest = (balance * loan.interest_rate / 1200).quantize(Decimal("0.01"), ROUND_HALF_UP)
+            interest = (balance * loan.interest_rate / 1200).quantize(CENT, ROUND_HALF_UP)
             principal = max(min(row.expected_amount - interest, balance), 0)
             yield row.schedule_id, loan.loan_id, balance, interest, principal, balance - principal
             balance -= principal

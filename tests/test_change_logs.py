@@ -20,9 +20,10 @@ LOGS = {
 def test_shuffled_and_repeated_deliveries_end_like_one(spark, awkward_warehouse, awkward_extract):
     awkward_warehouse.run("build", aggregates.build_aggregates)
     half = F.hash("change_id") % 2 == 0
-    for run_id, delivered in {"one half": half, "the other": ~half, "all again": F.lit(True)}.items():
-        logs = {n: read_table(spark, awkward_extract, log).where(delivered) for n, log in LOGS.items()}
-        awkward_warehouse.run(run_id, apply_change_logs, **logs)
+    logs = {name: read_table(spark, awkward_extract, table) for name, table in LOGS.items()}
+    for run_id, chosen in {"one half": half, "the other": ~half, "all again": F.lit(True)}.items():
+        delivery = {name: log.where(chosen) for name, log in logs.items()}
+        awkward_warehouse.run(run_id, apply_change_logs, **delivery)
 
     stored = awkward_warehouse.snapshot()
     for rows, sql in (
@@ -43,7 +44,8 @@ def test_moving_an_entry_rewrites_only_the_months_involved(spark, example_wareho
     after = example_warehouse.snapshot()
 
     def rewritten(table):
-        return {part.period for part in set(before.parts[table.name]) - set(after.parts[table.name])}
+        replaced = set(before.parts[table.name]) - set(after.parts[table.name])
+        return {part.period for part in replaced}
 
     assert rewritten(tables.LEDGER) == {202402}
     assert rewritten(tables.DAILY_BALANCE) == {202401, 202402}
@@ -64,4 +66,5 @@ def test_auditing_a_log_and_then_applying_it_logs_each_change_once(
     history = awkward_warehouse.read(tables.STATUS_HISTORY)
     expected = run_sql(awkward_extract, maintenance.AUDIT_STATUS_CHANGES_SQL)
     assert_same_rows(history.select(expected.column_names), expected)
-    assert plain(history, "history_id", "changed_by") == [(n + 1, None) for n in range(len(expected))]
+    numbered = [(n + 1, None) for n in range(len(expected))]
+    assert plain(history, "history_id", "changed_by") == numbered

@@ -11,8 +11,9 @@ from tests.support import plain
 def test_queries_can_be_listed_and_written(spark, example_extract, tmp_path, capsys):
     main(["list-queries"])
     assert "total_outstanding" in capsys.readouterr().out
-    main(["--output", f"{tmp_path}/out", "query", "total_outstanding", "--extract", example_extract])
-    assert plain(spark.read.parquet(f"{tmp_path}/out")) == [(11000,)]
+    output = str(tmp_path / "output")
+    main(["--output", output, "query", "total_outstanding", "--extract", example_extract])
+    assert plain(spark.read.parquet(output)) == [(11000,)]
 
 
 def test_an_unknown_query_is_refused():
@@ -42,5 +43,5 @@ def test_a_day_in_a_warehouse(spark, example_extract, tmp_path, capsys):
     assert Warehouse(spark, root).read(tables.MONTHLY_SUMMARY).count() == 7
 
     capsys.readouterr()
-    main(["sql", "SELECT total_penalty_by_type(2, 'prepayment_fee', 2025)", "--book", root])
+    main(["sql", "SELECT fn_total_penalty_by_type(2, 'prepayment_fee', 2025)", "--book", root])
     assert "23.81" in capsys.readouterr().out

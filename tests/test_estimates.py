@@ -18,11 +18,12 @@ def test_borrower_counts_are_within_five_percent(spark, folder):
         folder,
         """
         SELECT strftime(paid_in, '%Y-%m'), len(payers), list_unique(payers),
-            list_unique(flatten(list(payers) OVER (ORDER BY paid_in RANGE INTERVAL 11 MONTH PRECEDING)))
+            list_unique(flatten(list(payers) OVER past_year))
         FROM (
             SELECT date_trunc('month', repayment_date) AS paid_in, list(customer_id) AS payers
             FROM bank_repayments JOIN bank_loan_accounts USING (loan_id) GROUP BY 1
-        ) ORDER BY 1
+        )
+        WINDOW past_year AS (ORDER BY paid_in RANGE INTERVAL 11 MONTH PRECEDING) ORDER BY 1
         """,
     )
     assert sorted(rows_of(approx_paying_borrowers(spark, folder))) == [

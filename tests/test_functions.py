@@ -47,7 +47,8 @@ def assert_reads(spark, parse, expected):
 
 
 def test_only_plain_numbers_that_fit_are_read(spark):
-    refused = [None, "", "1e2", "1,5", "+1", ".5", "5.", " 5", "5\n", "٣", "NaN", "999.995", "9" * 60]
+    refused = [None, "", "1e2", "1,5", "+1", ".5", "5.", " 5", "5\n", "٣", "NaN"]
+    refused += ["999.995", "9" * 60]
     accepted = {"007": "7", "-0.005": "-0.01", "999.994": "999.99", "0.004" + "9" * 60: "0"}
     expected = dict.fromkeys(refused) | {text: Decimal(value) for text, value in accepted.items()}
     assert_reads(spark, lambda text: parse_decimal(text, PERCENT), expected)

@@ -91,7 +91,10 @@ def test_a_faulty_payment_takes_its_batch_into_quarantine(warehouse, incoming):
     stored = plain(warehouse.read(tables.REPAYMENTS), "repayment_id", "is_partial")
     assert stored[5:] == [(6, True), (7, False)]
     rejected = warehouse.read(quarantine_of(tables.REPAYMENT_FEED))
-    assert plain(rejected, "repayment_id", "outcome") == [(8, "batch_rejected"), (9, "unknown_loan")]
+    assert plain(rejected, "repayment_id", "outcome") == [
+        (8, "batch_rejected"),
+        (9, "unknown_loan"),
+    ]
     assert history_of(warehouse) == [(1, 4, "closed", "overdue", STAMP, None)]
 
 
@@ -242,8 +245,9 @@ def test_appended_entries_are_numbered_by_content_and_reach_the_daily_balance(sp
 
 
 def test_a_default_does_not_reach_rows_older_than_its_column(spark, warehouse):
-    rows = frame(spark, tables.REPAYMENTS, [(key, 1, "2024-01-01", 1, None, True, 2) for key in (1, 2)])
-    old, new = rows.where("repayment_id = 1"), rows.where("repayment_id = 2").drop("is_partial")
+    terms = (1, "2024-01-01", 1, None, True, 2)
+    old = frame(spark, tables.REPAYMENTS, [(1, *terms)])
+    new = frame(spark, tables.REPAYMENTS, [(2, *terms)]).drop("is_partial")
     warehouse.run("store", loading.store_table, tables.LEGACY_REPAYMENTS, old)
     warehouse.run("append", append_with_defaults, tables.REPAYMENTS, [new], NOON)
     assert [row[4:] for row in plain(warehouse.read(tables.REPAYMENTS))] == [

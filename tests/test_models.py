@@ -1,4 +1,4 @@
-"""Models: accuracy on rows that they did not learn from, and blindness to what they must not see."""
+"""Models: accuracy on held-out rows, and blindness to what they must not see."""
 
 from datetime import date, datetime
 
@@ -80,7 +80,8 @@ def test_odd_rows_still_get_probabilities(spark, awkward_extract):
 def test_segments_are_tight_and_borrowers_lie_nearest_their_own(book):
     found = segments.borrower_segments(book).toPandas()
     principal = found.principal.astype(float).clip(lower=0)
-    points = pd.concat([np.log(found.n_loans), np.log1p(principal), found.avg_rate, found.late_share], axis=1)
+    axes = [np.log(found.n_loans), np.log1p(principal), found.avg_rate, found.late_share]
+    points = pd.concat(axes, axis=1)
     points = (points - points.mean()) / points.std(ddof=0)
     centres = points.groupby(found.segment).mean()
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
@@ -111,14 +112,17 @@ def test_default_curves_follow_competing_constant_risks():
 def test_losses_follow_what_defaulted_loans_went_on_to_pay(spark, tmp_path):
     """Three interest-free loans owe 100 a month from January. One pays, two stop after January."""
     due = [month_start(NEW_YEAR, month) for month in range(12)]
-    paid = [(1, day, 100) for day in due[:9]] + [(2, due[0], 100), (3, due[0], 100), (3, due[8], 400)]
+    paid = [(1, day, 100) for day in due[:9]]
+    paid += [(2, due[0], 100), (3, due[0], 100), (3, due[8], 400)]
     write_extract(
         tmp_path,
         bank_loan_accounts=[
             (loan, 1, "personal", 1200, 0, "2024-12-01", due[-1], "active") for loan in (1, 2, 3)
         ],
         bank_loan_schedule=[
-            (loan * 100 + n, loan, n + 1, day, 100) for loan in (1, 2, 3) for n, day in enumerate(due)
+            (loan * 100 + n, loan, n + 1, day, 100)
+            for loan in (1, 2, 3)
+            for n, day in enumerate(due)
         ],
         bank_repayments=[(key, *payment) for key, payment in enumerate(paid)],
     )

@@ -66,7 +66,7 @@ def test_one_group_is_scanned_by_many_tasks(skewed, large_plans, fixed_partition
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_join(spark, skewed, large_plans, how):
-    table = spark.range(500).select(F.col("id").cast("int").alias("key"), (-F.col("id")).alias("found"))
+    table = spark.range(500).selectExpr("int(id) AS key", "-id AS found")
     assert_same_rows(lookup(skewed, table, "key", how), skewed.join(table, "key", how))
 
 
@@ -89,7 +89,7 @@ def test_a_small_delivery_narrows_a_large_table_without_shuffling_it(spark, tmp_
 
 def test_ids_are_gap_free_ordered_and_independent_of_the_split(skewed, fixed_partitions):
     rows = skewed.select("key", "day")
-    expected = rows.withColumn("n", F.row_number().over(Window.orderBy("key", "day")) + F.lit(2**40))
+    expected = rows.withColumn("n", F.row_number().over(Window.orderBy("key", "day")) + 2**40)
     for split in (rows, rows.repartition(23)):
         assert_same_rows(assign_surrogate_keys(split, "n", ["key", "day"], after=2**40), expected)
 
@@ -114,7 +114,8 @@ def test_components_equal_a_flood_fill(spark):
 
     labels = connected_components(spark.createDataFrame(edges, "a long, b long"))
     groups = labels.groupBy("component").agg(F.collect_list("node")).collect()
-    assert sorted(sorted(nodes) for _, nodes in groups) == sorted(map(sorted, set(group_of.values())))
+    expected = sorted(map(sorted, set(group_of.values())))
+    assert sorted(sorted(nodes) for _, nodes in groups) == expected
 
 
 def test_a_failure_surfaces_after_the_other_actions_have_ended(spark):

@@ -9,7 +9,7 @@ from loanlens.queries.catalog import all_queries
 from tests.support import assert_same_rows, large_data_plans, physical_plan, run_sql
 
 QUERIES = all_queries()
-SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
+SLOW_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
 
 @pytest.fixture(scope="module", params=["sample_extract", "awkward_extract", "empty_extract"])

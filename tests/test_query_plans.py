@@ -31,7 +31,8 @@ def test_filters_reach_the_files(plan_of, name, pushed):
 
 
 @pytest.mark.parametrize(
-    "name", ["highest_rate_loan", "top_customers_by_profit", "most_late_customer", "top_late_customers"]
+    "name",
+    ["highest_rate_loan", "top_customers_by_profit", "most_late_customer", "top_late_customers"],
 )
 def test_rankings_do_not_sort_everything(plan_of, name):
     plan = plan_of(name)

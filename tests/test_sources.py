@@ -2,11 +2,12 @@
 
 from datetime import date
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
 from loanlens import Portfolio, Warehouse
-from loanlens.jobs.loading import store_table, write_clustered_tables
+from loanlens.jobs.loading import compact_tables, store_table, write_clustered_tables
 from loanlens.jobs.writes import append_with_defaults
 from loanlens.sources.delimited import read_csv, write_csv
 from loanlens.sources.tables import CUSTOMERS, LEDGER, LOANS, PENALTIES, REPAYMENTS, SCHEDULE
@@ -67,14 +68,33 @@ def test_a_stopped_run_changes_nothing_and_a_finished_one_is_not_repeated(exampl
     assert sizes(earlier) == (2, 5)
 
 
-def test_the_slower_of_two_concurrent_runs_is_refused(example_warehouse):
-    def overtaken(draft):
-        draft.replace(SCHEDULE, draft.read(SCHEDULE).limit(1))
+def test_an_overtaken_run_starts_over_from_the_newer_tables(example_warehouse):
+    def overtaken_once(draft):
+        double_two_tables(draft)
         example_warehouse.run("faster", double_two_tables)
 
+    assert plain(example_warehouse.run("slower", overtaken_once)) == [(8,)]
+    assert sizes(example_warehouse) == (8, 20)
+
+
+def test_a_run_that_is_always_overtaken_gives_up(example_warehouse):
+    def overtaken(_draft):
+        example_warehouse.run(uuid4().hex, lambda _draft: None)
+
     with pytest.raises(ConcurrentRunError):
         example_warehouse.run("slower", overtaken)
-    assert sizes(example_warehouse) == (4, 10)
+
+
+def test_compaction_merges_appended_folders_and_keeps_their_rows(example_warehouse):
+    for run_id in "ab":
+        example_warehouse.run(run_id, double_two_tables)
+    before = example_warehouse.snapshot()
+    example_warehouse.run("compact", compact_tables, most_appends=2)
+    after = example_warehouse.snapshot()
+    assert after.parts[LOANS.name] == before.parts[LOANS.name]
+    for table in (PENALTIES, SCHEDULE):
+        assert len(after.parts[table.name]) == 1
+        assert_same_rows(after.read(table), before.read(table))
 
 
 def test_a_replayed_batch_is_skipped_and_a_rewound_stream_is_refused(example_warehouse):
@@ -88,7 +108,7 @@ def test_a_replayed_batch_is_skipped_and_a_rewound_stream_is_refused(example_war
 def test_the_latest_of_many_commits_is_found(spark, tmp_path):
     ran = []
     for number in [*range(20), *range(20)]:
-        Warehouse(spark, str(tmp_path)).run(f"run {number}", lambda _draft, n: ran.append(n), number)
+        Warehouse(spark, str(tmp_path)).run(str(number), lambda _draft, n: ran.append(n), number)
     assert ran == list(range(20))
 
 
@@ -123,7 +143,8 @@ def test_clustering_keeps_every_row_and_lets_a_date_range_skip_files(awkward_war
 
 
 def test_defaults_fill_omitted_columns_but_not_explicit_nulls(spark, example_warehouse):
-    explicit = frame(spark, LOANS, [(None, 1, None, 20, 1, "2025-01-01", "2026-01-01")]).drop("loan_id")
+    loan = (None, 1, None, 20, 1, "2025-01-01", "2026-01-01", None)
+    explicit = frame(spark, LOANS, [loan]).drop("loan_id")
     omitted = explicit.drop("status")
     example_warehouse.run("append", append_with_defaults, LOANS, [omitted, explicit], NOON)
     added = example_warehouse.read(LOANS).where("loan_id > 6")

@@ -1,10 +1,9 @@
 """The views and functions that SQL callers use."""
 
-import pytest
-
 from loanlens import Portfolio
+from loanlens.jobs.aggregates import build_penalty_analysis
 from loanlens.operators import measures
-from loanlens.sql import register_all
+from loanlens.sql import register_all, register_stored
 from tests.example import NOON
 from tests.support import assert_same_rows, physical_plan, plain
 
@@ -12,9 +11,9 @@ from tests.support import assert_same_rows, physical_plan, plain
 def test_functions_take_literals_and_give_zero_for_unknown_keys(spark, example_extract):
     register_all(Portfolio.from_folder(spark, example_extract), NOON)
     call = """
-        SELECT total_interest_paid({0}, 2024), total_penalty_by_type({0}, 'late_fee', 2024),
-            avg_interest_rate_by_loan_type({1}), avg_days_late_customer({0}),
-            repayment_on_time_ratio({0})
+        SELECT fn_total_interest_paid({0}, 2024), fn_total_penalty_by_type({0}, 'late_fee', 2024),
+            fn_avg_interest_rate_by_loan_type({1}), fn_avg_days_late_customer({0}),
+            fn_repayment_on_time_ratio({0})
     """
     assert plain(spark.sql(call.format(1, "'mortgage'"))) == [(35, 200.01, 6.5, 18.5, 33.33)]
     assert plain(spark.sql(call.format(99, "NULL"))) == [(0, 0, 0, 0, 0)]
@@ -24,7 +23,8 @@ def test_year_and_type_can_be_columns(spark, example_extract):
     register_all(Portfolio.from_folder(spark, example_extract), NOON)
     asked = spark.sql(
         """
-        SELECT year, total_interest_paid(1, year), total_penalty_by_type(1, penalty_type, year)
+        SELECT year, fn_total_interest_paid(1, year),
+            fn_total_penalty_by_type(1, penalty_type, year)
         FROM VALUES (2024, 'late_fee'), (2024, 'other'), (2025, 'late_fee') AS t(year, penalty_type)
         """
     )
@@ -36,23 +36,31 @@ def test_calls_for_every_customer_plan_as_joins_and_equal_the_scorecard(spark, a
     register_all(book, NOON)
     called = spark.sql(
         """
-        SELECT customer_id, total_interest_paid(customer_id, 2024) AS interest_paid,
-            total_penalty_by_type(customer_id, 'late_fee', 2024) AS late_fees,
-            total_penalty_by_type(customer_id, 'prepayment_fee', 2024) AS prepayment_fees,
-            avg_days_late_customer(customer_id) AS avg_days_late,
-            repayment_on_time_ratio(customer_id) AS on_time_ratio
+        SELECT customer_id, fn_total_interest_paid(customer_id, 2024) AS interest_paid,
+            fn_total_penalty_by_type(customer_id, 'late_fee', 2024) AS late_fees,
+            fn_total_penalty_by_type(customer_id, 'prepayment_fee', 2024) AS prepayment_fees,
+            fn_avg_days_late_customer(customer_id) AS avg_days_late,
+            fn_repayment_on_time_ratio(customer_id) AS on_time_ratio
         FROM bank_customers
         """
     )
     assert "NestedLoop" not in physical_plan(called)
     assert_same_rows(called, measures.customer_scorecard(book, 2024))
     assert_same_rows(
-        spark.sql("SELECT * FROM top_late_customers(3, 2025)"),
+        spark.sql("SELECT * FROM fn_top_late_customers(3, 2025)"),
         measures.top_late_customers(book, 3, 2025),
     )
 
 
-def test_views_are_readable_by_name(spark, example_extract):
-    register_all(Portfolio.from_folder(spark, example_extract), NOON)
-    names = ("customer_loan_summary", "overdue_loans", "daily_balance", "penalty_analysis")
-    assert [spark.table(name).count() for name in names] == [5, 3, 7, 2]
+def test_views_and_stored_tables_are_readable_by_name(spark, example_warehouse):
+    example_warehouse.run("build", build_penalty_analysis)
+    register_stored(example_warehouse.snapshot(), NOON)
+    sizes = {
+        "vw_customer_loan_summary": 5,
+        "vw_overdue_loans": 3,
+        "mv_daily_balance": 7,
+        "mv_penalty_analysis": 2,
+        "bank_alerts": 0,
+    }
+    assert {name: spark.table(name).count() for name in sizes} == sizes
+    assert "Aggregate" not in physical_plan(spark.table("mv_penalty_analysis"))

@@ -7,11 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from loanlens import Warehouse
-from loanlens.queries import streams
+from loanlens.queries import maintenance, streams
 from loanlens.queries.postings import POST_REPAYMENTS_SQL
 from loanlens.sources import tables
 from loanlens.sources.parquet import stream_table, table_path
-from loanlens.streaming.aggregates import start_daily_balance_stream, start_penalty_analysis_stream
+from loanlens.streaming.aggregates import (
+    start_daily_balance_stream,
+    start_ledger_change_stream,
+    start_penalty_analysis_stream,
+)
 from loanlens.streaming.alerts import start_penalty_alert_stream
 from loanlens.streaming.payments import start_repayment_stream, streamed_payments_by_loan
 from loanlens.streaming.status_periods import start_status_period_stream
@@ -57,9 +61,12 @@ def test_payments(run_with_stops, awkward_extract):
     expected = run_sql(awkward_extract, streams.REPAYMENT_STREAM_SQL)
     assert_same_rows(streamed_payments_by_loan(stored), expected)
 
-    rejected = f"SELECT repayment_id, outcome FROM ({POST_REPAYMENTS_SQL}) WHERE outcome != 'posted'"
+    rejected = run_sql(
+        awkward_extract,
+        f"SELECT repayment_id, outcome FROM ({POST_REPAYMENTS_SQL}) WHERE outcome != 'posted'",
+    )
     quarantined = stored.read(tables.quarantine_of(tables.REPAYMENT_FEED))
-    assert_same_rows(quarantined.select("repayment_id", "outcome"), run_sql(awkward_extract, rejected))
+    assert_same_rows(quarantined.select("repayment_id", "outcome"), rejected)
 
 
 def test_penalty_alerts(run_with_stops, awkward_extract):
@@ -81,6 +88,12 @@ def test_daily_balance(run_with_stops, awkward_extract):
     assert_same_rows(stored.read(tables.DAILY_BALANCE), expected)
 
 
+def test_ledger_changes(run_with_stops, awkward_extract):
+    stored = run_with_stops(start_ledger_change_stream, tables.LEDGER_CHANGES)
+    expected = run_sql(awkward_extract, maintenance.MERGE_LEDGER_CHANGES_SQL)
+    assert_same_rows(stored.read(tables.LEDGER), expected.select(tables.LEDGER.columns))
+
+
 def test_penalty_analysis(run_with_stops, awkward_extract):
     stored = run_with_stops(start_penalty_analysis_stream, tables.PENALTY_CHANGES)
     expected = run_sql(awkward_extract, streams.PENALTY_ANALYSIS_STREAM_SQL)

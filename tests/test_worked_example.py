@@ -70,7 +70,11 @@ CASES = {
     ),
     "every status is in the overdue base": (
         risk.overdue_by_loan_type,
-        [("business", 3000, 3500, 85.71), ("mortgage", 5000, 9000, 55.56), ("personal", 0, 3000, 0)],
+        [
+            ("business", 3000, 3500, 85.71),
+            ("mortgage", 5000, 9000, 55.56),
+            ("personal", 0, 3000, 0),
+        ],
     ),
     "interest per customer": (
         partial(measures.total_interest_paid, year=2025),
@@ -107,7 +111,8 @@ def test_ranked_results_come_in_order(book):
 
 def test_summary_repeats_a_loan_per_penalty_unless_asked_not_to(book):
     assert plain(views.customer_loan_summary(book))[0] == (1, "An", 7000, 540, 200.01)
-    assert plain(views.customer_loan_summary(book, count_once=True))[0] == (1, "An", 6000, 420, 200.01)
+    counted_once = views.customer_loan_summary(book, count_once=True)
+    assert plain(counted_once)[0] == (1, "An", 6000, 420, 200.01)
 
 
 def test_a_loan_due_today_is_overdue_only_after_midnight(book):
