@@ -27,6 +27,9 @@ INTEREST = "interest"
 LATE_FEE = "late_fee"
 PREPAYMENT_FEE = "prepayment_fee"
 
+# Borrower age bands, youngest first.
+AGE_GROUPS = ("<30", "30-50", ">50")
+
 
 def is_open() -> Column:
     """Whether a loan has a status other than closed. Prepaid loans count as open."""
@@ -62,7 +65,8 @@ def age(as_of: date) -> Column:
 def age_group(as_of: date) -> Column:
     """A customer's age band. Customers without a birth date fall in the oldest."""
     years = age(as_of)
-    return F.when(years < 30, "<30").when(years <= 50, "30-50").otherwise(">50")
+    youngest, middle, oldest = AGE_GROUPS
+    return F.when(years < 30, youngest).when(years <= 50, middle).otherwise(oldest)
 
 
 def aging_band(days_past_due: Column) -> Column:

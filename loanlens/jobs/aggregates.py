@@ -37,10 +37,11 @@ def maintain_daily_balance(draft: Draft, changes: BookChanges) -> None:
     if not draft.has(DAILY_BALANCE):
         draft.replace(DAILY_BALANCE, delta)
         return
-    delta, owners = draft.stage(delta), incremental.new_owners(changes)
-    handed_over = draft.read(DAILY_BALANCE).join(owners, "loan_id", "left_semi")
+    if changes.loans:
+        delta = delta.union(incremental.handover_delta(draft.read(DAILY_BALANCE), changes.loans))
+    staged = draft.stage(delta)
     draft.rewrite(
         DAILY_BALANCE,
-        periods_of(DAILY_BALANCE, delta.unionByName(handed_over)),
-        lambda stored: incremental.refresh_daily_balance(stored, delta, owners),
+        periods_of(DAILY_BALANCE, staged),
+        lambda stored: incremental.refresh_daily_balance(stored, staged),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.dates import month_label, month_of
 from loanlens.functions.money import TOTAL
 from loanlens.jobs import aggregates
-from loanlens.jobs.writes import with_new_ids
+from loanlens.jobs.writes import append_with_defaults, with_new_ids
 from loanlens.operators.changes import RowChanges
 from loanlens.operators.incremental import BookChanges
 from loanlens.operators.quality import table_rule_violations
@@ -78,6 +78,15 @@ def append_ledger_entries(draft: Draft, batches: Sequence[DataFrame], as_of: dat
     aggregates.maintain_aggregates(draft, BookChanges(before, ledger=RowChanges.inserting(entries)))
 
 
+def evolve_repayments(draft: Draft, batch: DataFrame, as_of: datetime) -> None:
+    """Append to a payment table whose older files may lack is_partial and schedule_id.
+
+    Gaining the two columns rewrites nothing: old rows read as null in both, and only the rows of
+    ``batch`` get the defaults of the columns that it omits.
+    """
+    append_with_defaults(draft, REPAYMENTS, [batch], as_of)
+
+
 def write_clustered_tables(draft: Draft, tables: Sequence[Table] = LOOKUP_TABLES) -> None:
     """Rewrite ``tables`` in their declared layout, which also compacts what was appended since."""
 

@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.dates import month_end, month_range, month_start, months_apart
 from loanlens.functions.lending import (
+    AGE_GROUPS,
     BUSINESS,
     MORTGAGE,
     PERSONAL,
     PREPAID,
-    age,
+    age_group,
     aging_band,
     is_running,
 )
@@ -37,9 +38,10 @@ from loanlens.plans.joins import lookup
 from loanlens.plans.lineage import materialize
 from loanlens.sources.portfolio import Portfolio
 
+# Loans are grouped by product (these, or any other), by age band and by whether they were fined.
 PRODUCTS = (PERSONAL, MORTGAGE, BUSINESS)
 N_PRODUCTS = len(PRODUCTS) + 1
-N_GROUPS = N_PRODUCTS * 3 * 2
+N_GROUPS = N_PRODUCTS * len(AGE_GROUPS) * 2
 
 # States 0 to 3 are the aging bands up to 90 days. The other two end a loan's path.
 N_BANDS = 4
@@ -71,7 +73,7 @@ def expected_credit_loss(
     last_whole_month = month_start(today + timedelta(days=1), -1)
     months = month_range(month_start(last_whole_month, -history_months), last_whole_month)
     paths = materialize(_loan_paths(book, [month_end(month) for month in months], today))
-    running = paths.where(is_running() & (F.col("start_date") <= today))
+    running = paths.where(is_running())
 
     counts, loss_shares, unpaid = together(
         paths.sparkSession,
@@ -107,8 +109,9 @@ def _band(days_past_due: Column) -> Column:
 
 
 def _group(day: Column) -> Column:
+    """The number of the group that a loan was in on ``day``."""
     fined = or_zero((F.col("first_fined") <= day).cast("int"))
-    return (F.col("product") * 3 + F.col("age_band")) * 2 + fined
+    return (F.col("product") * len(AGE_GROUPS) + F.col("age_band")) * 2 + fined
 
 
 def _loan_paths(book: Portfolio, month_ends: list[date], today: date) -> DataFrame:
@@ -133,7 +136,7 @@ def _loan_paths(book: Portfolio, month_ends: list[date], today: date) -> DataFra
         .withColumns(
             {
                 "product": or_zero(F.array_position(F.lit(list(PRODUCTS)), F.col("loan_type"))),
-                "age_band": F.when(age(today) < 30, 0).when(age(today) <= 50, 1).otherwise(2),
+                "age_band": F.array_position(F.lit(list(AGE_GROUPS)), age_group(today)) - 1,
                 "settled_on": settled_on,
             }
         )
@@ -202,16 +205,22 @@ def _loss_shares(book: Portfolio, paths: DataFrame, months: list[date], today: d
 
 
 def _unpaid_by_month(book: Portfolio, loans: DataFrame, today: date) -> DataFrame:
-    """(loan_id, months_ahead, unpaid): what payments so far leave open. Arrears are month 0."""
-    months_ahead = F.greatest(months_apart("due_date", F.lit(today)), F.lit(0))
-    so_far = Window.partitionBy("loan_id").orderBy("months_ahead")
+    """(loan_id, months_ahead, unpaid): what payments so far leave open. Arrears are month 0.
+
+    A loan without a schedule owes its principal at maturity.
+    """
+    until_due = F.greatest(months_apart("due_date", F.lit(today)), F.lit(0))
+    scheduled = book.schedule.groupBy("loan_id", until_due.alias("months_ahead")).agg(
+        F.sum("expected_amount").alias("due")
+    )
     paid = paid_per_loan(book.repayments.where(F.col("repayment_date") <= today))
+    so_far = Window.partitionBy("loan_id").orderBy("months_ahead")
     uncovered = F.sum("due").over(so_far) - or_zero("total_paid")
     return (
-        book.schedule.groupBy("loan_id", months_ahead.alias("months_ahead"))
-        .agg(F.sum("expected_amount").alias("due"))
-        .join(loans, "loan_id", "left_semi")
+        loans.join(scheduled, "loan_id", "left")
         .join(paid, "loan_id", "left")
+        .withColumn("months_ahead", F.coalesce("months_ahead", until_due))
+        .withColumn("due", F.coalesce("due", "loan_amount"))
         .select("loan_id", "months_ahead", F.least("due", uncovered).alias("unpaid"))
         .where(F.col("unpaid") > 0)
     )
@@ -220,6 +229,7 @@ def _unpaid_by_month(book: Portfolio, loans: DataFrame, today: date) -> DataFram
 def _provisions(
     loans: DataFrame, unpaid: DataFrame, curves: np.ndarray, loss_shares: list[float], today: date
 ) -> DataFrame:
+    """Weigh each loan's unpaid amounts with the curve of its group and band."""
     curve_table = loans.sparkSession.createDataFrame(
         [
             (group, band, *curves[:, group, band, [DEFAULTED, SETTLED_EARLY]].T.tolist())

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.plans.joins import lookup
+from loanlens.plans.lineage import materialize
+from loanlens.plans.sizing import is_small
 from loanlens.plans.unions import stack
 from loanlens.sources.portfolio import Portfolio
 from loanlens.sources.schema import Field, Table
@@ -102,11 +104,20 @@ def dangling_references(book: Portfolio, children: Iterable[Table]) -> DataFrame
                     )
                 )
 
-    def orphans(parent: Table) -> DataFrame:
-        referring = stack(references[parent.name]).where(F.col("missing_value").isNotNull())
-        keys = book.table(parent).select(F.col(parent.key).alias("missing_value"))
-        return lookup(referring, keys, "missing_value", "left_anti").select(
-            "table_name", "row_id", F.lit(parent.key).alias("column_name"), "missing_value"
-        )
-
-    return stack(orphans(BY_NAME[parent]) for parent in references).distinct()
+    return stack(
+        _without_parent(stack(referring), book, BY_NAME[parent])
+        for parent, referring in references.items()
+    ).distinct()
+
+
+def _without_parent(references: DataFrame, book: Portfolio, parent: Table) -> DataFrame:
+    value = "missing_value"
+    references = references.where(F.col(value).isNotNull())
+    keys = book.table(parent).select(F.col(parent.key).alias(value))
+    if is_small(keys):
+        orphans = references.join(keys, value, "left_anti")
+    else:
+        # Only distinct values are shuffled. The few that are missing then pick out their rows.
+        missing = materialize(references.select(value).distinct().join(keys, value, "left_anti"))
+        orphans = lookup(references, missing, value, "left_semi")
+    return orphans.select("table_name", "row_id", F.lit(parent.key).alias("column_name"), value)

@@ -30,12 +30,13 @@ class BookChanges:
 
 
 def daily_balance_delta(changes: BookChanges) -> DataFrame:
-    """What the changes add to each row of the daily balance, under the loan's current owner."""
-    loans, ledger = _loan_changes(changes), changes.before.ledger
-    new_loans = loans.inserted.join(loans.deleted, "loan_id", "left_anti")
-    # Entries that were stored ahead of their loan start to count when the loan arrives.
-    entries = stack([_or_unchanged(changes.ledger, ledger).signed(), _facts_of(ledger, new_loans)])
-    sign = F.col("sign")
+    """What changed entries and new loans add to the daily balance, under the current owners."""
+    signed = [changes.ledger.signed()] if changes.ledger else []
+    if changes.loans:
+        # Entries that were stored ahead of their loan start to count when the loan arrives.
+        new_loans = changes.loans.inserted.join(changes.loans.deleted, "loan_id", "left_anti")
+        signed.append(_facts_of(changes.before.ledger, new_loans))
+    entries, sign = stack(signed), F.col("sign")
     return DAILY_BALANCE.conform(
         entries.groupBy("loan_id", F.col("transaction_date").alias("balance_date"))
         .agg(F.sum(principal_movement() * sign).alias("net_change"), F.sum(sign).alias("cnt"))
@@ -44,39 +45,39 @@ def daily_balance_delta(changes: BookChanges) -> DataFrame:
     )
 
 
-def new_owners(changes: BookChanges) -> DataFrame:
-    """(loan_id, new_owner) for the loans that are new or passed to another customer."""
-    taken = _reassignments(changes, "customer_id").where(F.col("weight") > 0)
-    return taken.select("loan_id", F.col("customer_id").alias("new_owner"))
+def handover_delta(stored: DataFrame, loans: RowChanges) -> DataFrame:
+    """What moves the ``stored`` daily balance rows of loans from their old owner to their new."""
+    weight = F.col("weight")
+    return DAILY_BALANCE.conform(
+        stored.drop("customer_id")
+        .join(_reassignments(loans, "customer_id"), "loan_id")
+        .withColumns({name: F.col(name) * weight for name in ("net_change", "cnt")})
+    )
 
 
-def refresh_daily_balance(stored: DataFrame, delta: DataFrame, owners: DataFrame) -> DataFrame:
-    """``stored`` daily balance rows, handed to their new ``owners`` and with ``delta`` added."""
-    return (
-        stored.join(owners, "loan_id", "left")
-        .withColumn("customer_id", F.coalesce("new_owner", "customer_id"))
-        .drop("new_owner")
-        .unionByName(delta)
-        .groupBy("loan_id", "customer_id", "balance_date")
-        .agg(F.sum("net_change").alias("net_change"), F.sum("cnt").alias("cnt"))
-        .where(F.col("cnt") != 0)
-    )
+def refresh_daily_balance(stored: DataFrame, delta: DataFrame) -> DataFrame:
+    """``stored`` daily balance rows with ``delta`` added."""
+    return _added_up([stored, delta], "net_change")
 
 
 def refresh_penalty_analysis(stored: DataFrame, changes: BookChanges) -> DataFrame:
     """The ``stored`` monthly totals after the changes. A retyped loan takes its penalties along."""
-    penalties = changes.before.penalties
-    changed = _or_unchanged(changes.penalties, penalties).signed()
-    current_types = _current(changes, "loan_type", changed).withColumn("weight", F.lit(1))
-    retyped = _reassignments(changes, "loan_type")
-    deltas = [
-        _penalty_delta(changed, current_types),
-        _penalty_delta(_facts_of(penalties, retyped), retyped),
-    ]
+    deltas = []
+    if changes.penalties:
+        changed = changes.penalties.signed()
+        current_types = _current(changes, "loan_type", changed).withColumn("weight", F.lit(1))
+        deltas.append(_penalty_delta(changed, current_types))
+    if changes.loans:
+        retyped = _reassignments(changes.loans, "loan_type")
+        deltas.append(_penalty_delta(_facts_of(changes.before.penalties, retyped), retyped))
+    return _added_up([stored, *deltas], "total_penalty")
+
+
+def _added_up(frames: list[DataFrame], amount: str) -> DataFrame:
+    rows = stack(frames)
     return (
-        stack([stored, *deltas])
-        .groupBy("loan_type", "penalty_year", "penalty_month")
-        .agg(F.sum("total_penalty").alias("total_penalty"), F.sum("cnt").alias("cnt"))
+        rows.groupBy(rows.drop(amount, "cnt").columns)
+        .agg(F.sum(amount).alias(amount), F.sum("cnt").alias("cnt"))
         .where(F.col("cnt") != 0)
     )
 
@@ -97,25 +98,16 @@ def _penalty_delta(signed_penalties: DataFrame, weighted_types: DataFrame) -> Da
     )
 
 
-def _or_unchanged(changes: RowChanges | None, rows: DataFrame) -> RowChanges:
-    return changes or RowChanges.inserting(rows.limit(0))
-
-
-def _loan_changes(changes: BookChanges) -> RowChanges:
-    return _or_unchanged(changes.loans, changes.before.loans)
-
-
 def _current(changes: BookChanges, column: str, wanted: DataFrame) -> DataFrame:
     """(loan_id, column) after the changes, for at least the ``wanted`` loans."""
     stored = prune(changes.before.loans.select("loan_id", column), wanted, "loan_id")
-    return _loan_changes(changes).applied_to(stored, "loan_id")
+    return changes.loans.applied_to(stored, "loan_id") if changes.loans else stored
 
 
-def _reassignments(changes: BookChanges, column: str) -> DataFrame:
+def _reassignments(loans: RowChanges, column: str) -> DataFrame:
     """(loan_id, column, weight): -1 for the value that a loan left, 1 for the one that it took."""
     return (
-        _loan_changes(changes)
-        .signed()
+        loans.signed()
         .groupBy("loan_id", column)
         .agg(F.sum("sign").alias("weight"))
         .where(F.col("weight") != 0)

@@ -249,7 +249,7 @@ def test_a_default_does_not_reach_rows_older_than_its_column(spark, warehouse):
     old = frame(spark, tables.REPAYMENTS, [(1, *terms)])
     new = frame(spark, tables.REPAYMENTS, [(2, *terms)]).drop("is_partial")
     warehouse.run("store", loading.store_table, tables.LEGACY_REPAYMENTS, old)
-    warehouse.run("append", append_with_defaults, tables.REPAYMENTS, [new], NOON)
+    warehouse.run("append", loading.evolve_repayments, new, NOON)
     assert [row[4:] for row in plain(warehouse.read(tables.REPAYMENTS))] == [
         (None, None, None),
         (None, False, 2),

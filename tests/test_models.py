@@ -138,7 +138,9 @@ def test_losses_follow_what_defaulted_loans_went_on_to_pay(spark, tmp_path):
 
 
 def test_last_years_default_chances_predict_this_years_defaults(book):
-    predicted = credit_loss.expected_credit_loss(book, datetime(2024, 9, 30, 12)).where("stage < 3")
+    a_year_ago = datetime(2024, 9, 30, 12)
+    then = altered(book, bank_loan_accounts=book.loans.where("start_date <= '2024-09-30'"))
+    predicted = credit_loss.expected_credit_loss(then, a_year_ago).where("stage < 3")
     since = days_past_due_on(book, [month_start(date(2024, 11, 1), month) for month in range(12)])
     outcomes = predicted.join(since, "loan_id").select(
         "pd_12m", (F.array_max("days_past_due") > 90).alias("defaulted")

@@ -1,10 +1,11 @@
 """Each stream, fed shuffled files and stopped at the worst moments, ends like a single batch."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
-from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from loanlens import Warehouse
 from loanlens.queries import maintenance, streams
@@ -19,82 +20,106 @@ from loanlens.streaming.aggregates import (
 from loanlens.streaming.alerts import start_penalty_alert_stream
 from loanlens.streaming.payments import start_repayment_stream, streamed_payments_by_loan
 from loanlens.streaming.status_periods import start_status_period_stream
-from tests.support import assert_same_rows, run_sql, stopping_after
+from tests.support import assert_same_rows, run_sql
 
 N_BATCHES = 3
-
-
-@pytest.fixture
-def run_with_stops(spark, awkward_warehouse, awkward_extract, tmp_path):
-    """Stream a table in three batches, stopping just after one commit and just before another."""
-    run_batch = Warehouse.run_batch
-
-    def commit_and_stop(*arguments):
-        run_batch(*arguments)
-        raise OSError("the job was stopped")
-
-    def run(start, table):
-        rows = pq.read_table(table_path(awkward_extract, table))
-        landing = Path(table_path(tmp_path, table))
-        landing.mkdir()
-        for batch in range(N_BATCHES):
-            chosen = list(range(batch, len(rows), N_BATCHES))
-            pq.write_table(rows.take(chosen), landing / f"{batch}.parquet")
-
-        def catch_up():
-            source = stream_table(spark, str(tmp_path), table, files_per_batch=1)
-            start(awkward_warehouse, source).awaitTermination()
-
-        with patch.object(Warehouse, "run_batch", commit_and_stop):
-            with pytest.raises(Exception, match="stopped"):
-                catch_up()
-        with stopping_after(1):
-            catch_up()
-        catch_up()
-        return awkward_warehouse.snapshot()
-
-    return run
-
-
-def test_payments(run_with_stops, awkward_extract):
-    stored = run_with_stops(start_repayment_stream, tables.REPAYMENT_FEED)
+STREAMS = {
+    "payments": (start_repayment_stream, tables.REPAYMENT_FEED),
+    "alerts": (start_penalty_alert_stream, tables.PENALTY_CHANGES),
+    "periods": (start_status_period_stream, tables.LOAN_CHANGES),
+    "balance": (start_daily_balance_stream, tables.LEDGER),
+    "ledger": (start_ledger_change_stream, tables.LEDGER_CHANGES),
+    "penalties": (start_penalty_analysis_stream, tables.PENALTY_CHANGES),
+}
+
+
+class StoppingWarehouse(Warehouse):
+    """Dies once just after it commits the first batch, and once just before the second."""
+
+    def __init__(self, spark, root):
+        super().__init__(spark, root)
+        self.stops = [(0, "after"), (1, "before")]
+
+    def run_batch(self, stream, batch_id, job, *arguments):
+        def stop_at(moment):
+            if (batch_id, moment) in self.stops:
+                self.stops.remove((batch_id, moment))
+                raise OSError("the job was stopped")
+
+        def write_and_stop(draft):
+            job(draft, *arguments)
+            stop_at("before")
+
+        super().run_batch(stream, batch_id, write_and_stop)
+        stop_at("after")
+
+
+def run_with_stops(spark, extract, folder, start, table):
+    rows = pq.read_table(table_path(extract, table))
+    landing = Path(table_path(folder, table))
+    landing.mkdir()
+    for batch in range(N_BATCHES):
+        chosen = list(range(batch, len(rows), N_BATCHES))
+        pq.write_table(rows.take(chosen), landing / f"{batch}.parquet")
+
+    warehouse = StoppingWarehouse.over_extract(spark, f"{folder}/warehouse", extract)
+    source = stream_table(spark, str(folder), table, files_per_batch=1)
+    while warehouse.stops:
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            start(warehouse, source).awaitTermination()
+    start(warehouse, source).awaitTermination()
+    return warehouse.snapshot()
+
+
+@pytest.fixture(scope="module")
+def outcome_of(spark, awkward_extract, tmp_path_factory):
+    """The tables that each stream left. The streams run side by side, in separate warehouses."""
+    with ThreadPoolExecutor(len(STREAMS)) as pool:
+        runs = {
+            name: pool.submit(
+                run_with_stops, spark, awkward_extract, tmp_path_factory.mktemp(name), *stream
+            )
+            for name, stream in STREAMS.items()
+        }
+    return lambda name: runs[name].result()
+
+
+def test_payments_are_posted_and_audited_once(outcome_of, awkward_extract):
     expected = run_sql(awkward_extract, streams.REPAYMENT_STREAM_SQL)
-    assert_same_rows(streamed_payments_by_loan(stored), expected)
+    assert_same_rows(streamed_payments_by_loan(outcome_of("payments")), expected)
+
 
+def test_rejected_payments_are_quarantined_once(outcome_of, awkward_extract):
     rejected = run_sql(
         awkward_extract,
         f"SELECT repayment_id, outcome FROM ({POST_REPAYMENTS_SQL}) WHERE outcome != 'posted'",
     )
-    quarantined = stored.read(tables.quarantine_of(tables.REPAYMENT_FEED))
+    quarantined = outcome_of("payments").read(tables.quarantine_of(tables.REPAYMENT_FEED))
     assert_same_rows(quarantined.select("repayment_id", "outcome"), rejected)
 
 
-def test_penalty_alerts(run_with_stops, awkward_extract):
-    alerts = run_with_stops(start_penalty_alert_stream, tables.PENALTY_CHANGES).read(tables.ALERTS)
+def test_each_oversized_insert_alerts_once(outcome_of, awkward_extract):
+    alerts = outcome_of("alerts").read(tables.ALERTS)
     expected = run_sql(awkward_extract, streams.PENALTY_ALERT_STREAM_SQL)
     assert_same_rows(alerts.select(expected.column_names), expected)
     assert alerts.select("alert_id").distinct().count() == len(expected)
 
 
-def test_status_periods(run_with_stops, awkward_extract):
-    stored = run_with_stops(start_status_period_stream, tables.LOAN_CHANGES)
+def test_late_updates_split_and_move_status_periods(outcome_of, awkward_extract):
     expected = run_sql(awkward_extract, streams.STATUS_HISTORY_STREAM_SQL)
-    assert_same_rows(stored.read(tables.STATUS_PERIODS), expected)
+    assert_same_rows(outcome_of("periods").read(tables.STATUS_PERIODS), expected)
 
 
-def test_daily_balance(run_with_stops, awkward_extract):
-    stored = run_with_stops(start_daily_balance_stream, tables.LEDGER)
+def test_each_entry_counts_once_on_its_own_day(outcome_of, awkward_extract):
     expected = run_sql(awkward_extract, streams.DAILY_BALANCE_STREAM_SQL)
-    assert_same_rows(stored.read(tables.DAILY_BALANCE), expected)
+    assert_same_rows(outcome_of("balance").read(tables.DAILY_BALANCE), expected)
 
 
-def test_ledger_changes(run_with_stops, awkward_extract):
-    stored = run_with_stops(start_ledger_change_stream, tables.LEDGER_CHANGES)
-    expected = run_sql(awkward_extract, maintenance.MERGE_LEDGER_CHANGES_SQL)
-    assert_same_rows(stored.read(tables.LEDGER), expected.select(tables.LEDGER.columns))
+def test_the_newest_change_decides_each_ledger_entry(outcome_of, awkward_extract):
+    merged = run_sql(awkward_extract, maintenance.MERGE_LEDGER_CHANGES_SQL)
+    assert_same_rows(outcome_of("ledger").read(tables.LEDGER), merged.select(tables.LEDGER.columns))
 
 
-def test_penalty_analysis(run_with_stops, awkward_extract):
-    stored = run_with_stops(start_penalty_analysis_stream, tables.PENALTY_CHANGES)
+def test_a_late_change_revives_no_deleted_penalty(outcome_of, awkward_extract):
     expected = run_sql(awkward_extract, streams.PENALTY_ANALYSIS_STREAM_SQL)
-    assert_same_rows(stored.read(tables.PENALTY_ANALYSIS), expected)
+    assert_same_rows(outcome_of("penalties").read(tables.PENALTY_ANALYSIS), expected)
