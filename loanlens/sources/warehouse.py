@@ -102,7 +102,7 @@ class Draft(Snapshot):
         return self.report
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows as one folder, however many periods they span. Rewrites file them later."""
+        """Add rows as one folder, however many periods they span. A rewrite sorts them in."""
         added = write_plain(table.conform(rows), self._new_folder(table))
         self.parts[table.name] = self._parts_of(table) + added
 
@@ -197,10 +197,7 @@ class Warehouse:
         """Commit one micro-batch of ``stream``, unless it is the replay of a committed one."""
 
         def attempt(commit: Commit, scratch: Scratch) -> Commit | None:
-            committed = commit.batches.get(stream, -1)
-            if batch_id < committed:
-                raise ValueError(f"stream {stream!r} lost its checkpoint after batch {committed}")
-            if batch_id == committed:
+            if batch_id <= commit.batches.get(stream, -1):
                 return None
             base = Snapshot(self.spark, commit.tables)
             draft = Draft(base, self.root, scratch, scratch.new_path())
@@ -209,6 +206,13 @@ class Warehouse:
 
         self._advance(attempt)
 
+    def checkpoint_location(self, stream: str) -> str:
+        """Where ``stream`` keeps its progress. Without it, batch numbers would start over."""
+        path = f"{self.root}/streams/{stream}"
+        if stream in self._log.latest().batches and not Files(self.spark).exists(path):
+            raise FileNotFoundError(f"stream {stream!r} has committed batches but no checkpoint")
+        return path
+
     def superseded_folders(self, keep_commits: int = 1) -> list[str]:
         """The warehouse's own folders that the last ``keep_commits`` commits no longer use.
 

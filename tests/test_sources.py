@@ -97,12 +97,12 @@ def test_compaction_merges_appended_folders_and_keeps_their_rows(example_warehou
         assert_same_rows(after.read(table), before.read(table))
 
 
-def test_a_replayed_batch_is_skipped_and_a_rewound_stream_is_refused(example_warehouse):
+def test_a_replayed_batch_is_skipped_and_a_lost_checkpoint_is_noticed(example_warehouse):
     for batch_id in (0, 1, 1):
         example_warehouse.run_batch("doubling", batch_id, double_two_tables)
     assert sizes(example_warehouse) == (8, 20)
-    with pytest.raises(ValueError, match="lost its checkpoint"):
-        example_warehouse.run_batch("doubling", 0, double_two_tables)
+    with pytest.raises(FileNotFoundError, match="no checkpoint"):
+        example_warehouse.checkpoint_location("doubling")
 
 
 def test_the_latest_of_many_commits_is_found(spark, tmp_path):
