@@ -217,9 +217,9 @@ def mark_overdue(call: Call) -> DataFrame:
 
 
 @_job()
-def flag_payments(call: Call) -> DataFrame:
+def flag_payments(call: Call) -> None:
     """Flag the stored payments that fall short of their installment."""
-    return call.run(payments.flag_stored_payments)
+    call.run(payments.flag_stored_payments)
 
 
 @_job()

@@ -16,7 +16,7 @@ from loanlens.operators.screening import (
 )
 from loanlens.plans.concurrency import together
 from loanlens.plans.joins import lookup, prune
-from loanlens.sources.tables import REPAYMENT_FEED, REPAYMENTS
+from loanlens.sources.tables import FLAGGED_REPAYMENTS, REPAYMENT_FEED, REPAYMENTS
 from loanlens.sources.warehouse import Draft
 
 
@@ -74,10 +74,9 @@ def post_screened(draft: Draft, screened: DataFrame, as_of: datetime) -> DataFra
 
 
 def flag_stored_payments(draft: Draft) -> None:
-    """Apply the partial-payment rule to all stored payments, and report each with newly_flagged."""
+    """Apply the partial-payment rule to all stored payments, marking those that it changes."""
     book = draft.portfolio()
-    flagged = draft.record(rules.flag_partial_repayments(book.repayments, book.schedule))
-    draft.replace(REPAYMENTS, flagged)
+    draft.replace(FLAGGED_REPAYMENTS, rules.flag_partial_repayments(book.repayments, book.schedule))
 
 
 def link_stored_payments(draft: Draft) -> None:

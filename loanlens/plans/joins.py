@@ -6,13 +6,10 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.plans.hot_keys import hot_key_shares, is_hot, key_hash
 from loanlens.plans.sizing import is_small, shuffle_partitions
 
-# A key is hot if a 1% sample shows it 50 times. Beyond the 1,000 hottest, no key can hold more
-# than a thousandth of the rows. These choose how rows are spread, never which rows are joined.
-_SAMPLE_FRACTION = 0.01
-_HOT_SAMPLE_ROWS = 50
-_MAX_HOT_KEYS = 1000
+# Salted keys are hashed to partitions, so it takes many of them to fill the partitions evenly.
 _SALTS_PER_PARTITION = 32
 
 
@@ -54,33 +51,16 @@ def lookup(
     wanted = (rows if keys_from is None else keys_from).select(keys)
     if is_small(wanted):
         return rows.join(prune(table, wanted, keys[0]), keys, how)
-    salts_by_hash = _salts_of_hot_keys(wanted)
-    if not salts_by_hash:
+    shares = hot_key_shares(wanted)
+    if not shares:
         return rows.join(table, keys, how)
 
-    key_hash = F.xxhash64(*keys)
-    hot_salts = F.create_map(*map(F.lit, chain.from_iterable(salts_by_hash.items())))[key_hash]
-    salts = F.when(key_hash.isin(*salts_by_hash), hot_salts).otherwise(1)
+    share = F.create_map(*map(F.lit, chain.from_iterable(shares.items())))[key_hash(keys)]
+    all_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows)
+    salts = F.when(is_hot(keys, shares), F.ceil(share * all_salts)).otherwise(1).cast("int")
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     same_types = {key: F.col(key).cast(wanted.schema[key].dataType) for key in keys}
     copies = table.withColumns(same_types).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def _salts_of_hot_keys(keys: DataFrame) -> dict[int, int]:
-    """For the hash of each hot key, a number of salts in proportion to its share of the rows."""
-    hottest = (
-        keys.sample(_SAMPLE_FRACTION, seed=0)
-        .rollup(F.xxhash64(*keys.columns))
-        .count()
-        .where(F.col("count") >= _HOT_SAMPLE_ROWS)
-        .orderBy(F.desc("count"))
-        .limit(_MAX_HOT_KEYS + 1)
-    )
-    counts = dict(hottest.collect())
-    sampled = counts.pop(None, 0)
-    all_salts = _SALTS_PER_PARTITION * shuffle_partitions(keys)
-    salts = {key_hash: count * all_salts // sampled for key_hash, count in counts.items()}
-    return {key_hash: n for key_hash, n in salts.items() if n > 1}

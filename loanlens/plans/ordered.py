@@ -1,10 +1,9 @@
 """Running totals and look-backs over groups of any size.
 
-A window sends a whole group to one task, and one loan can hold a third of a table. Here a large
-input is cut into consecutive slices of each group's order. Windows run within the slices, and a
-one-row summary of each slice carries the result into those that follow. The number of cuts
-depends on the number of shuffle partitions, not on the data, so cuts and summaries are broadcast
-and the rows are shuffled only once.
+A window sends a whole group to one task, and one loan can hold a third of a table. Here only
+ordinary groups go through a plain window. Hot groups are range-partitioned into consecutive slices.
+Windows run within the slices, and a one-row summary of each slice carries the result into those
+that follow. There is at most one summary per partition plus one per hot key, so they are broadcast.
 
 In every function, ``order`` must be unique within a group.
 """
@@ -15,11 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.plans.hot_keys import hot_key_shares, is_hot
 from loanlens.plans.lineage import checkpoint
 from loanlens.plans.sizing import is_small, shuffle_partitions
 
-_MOST_CUTS_PER_PARTITION = 16
-
 
 @dataclass(frozen=True)
 class _Scan:
@@ -76,53 +74,32 @@ def _scan(
         frame = window.rowsBetween(Window.unboundedPreceding, through)
         return {name: scan.over_sorted(value).over(frame) for name, value in values.items()}
 
-    if is_small(rows):
+    hot = {} if is_small(rows) else hot_key_shares(rows.select(*keys))
+    if not hot:
         return rows.withColumns(within(*keys))
 
-    position = F.struct(*order)
-    most_cuts = _MOST_CUTS_PER_PARTITION * shuffle_partitions(rows)
-    cuts = F.broadcast(_choose_cuts(rows, keys, position, most_cuts))
-    hashed = rows.withColumn("_group", F.xxhash64(*keys))
-    summaries = (
-        _with_slice(hashed.join(cuts, "_group"), position, most_cuts)
-        .groupBy(F.struct(*keys).alias("_group"), "_slice")
-        .agg(*(scan.over_slice(value, position).alias(name) for name, value in values.items()))
+    n_slices = shuffle_partitions(rows)
+    # Range boundaries come from a sample, so the slices are frozen before they are read twice.
+    sliced = checkpoint(
+        rows.where(is_hot(keys, hot))
+        .repartitionByRange(n_slices, *keys, *order)
+        .withColumn("_slice", F.spark_partition_id())
+    )
+    group, position = F.struct(*keys), F.struct(*order)
+    summaries = sliced.groupBy(group.alias("_group"), "_slice").agg(
+        *(scan.over_slice(value, position).alias(name) for name, value in values.items())
     )
     earlier_slices = (
         Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = [scan.over_sorted(F.col(name)).over(earlier_slices).alias(name) for name in values]
     carries = summaries.select("_group", "_slice", F.struct(*carried).alias("_carried"))
-    return (
-        _with_slice(hashed.join(cuts, "_group", "left"), position, most_cuts)
+    stitched = (
+        sliced.repartitionById(n_slices, "_slice")
         .withColumns(within(*keys, "_slice"))
-        .withColumn("_group", F.struct(*keys))
-        .join(F.broadcast(carries), ["_group", "_slice"], "left")
+        .withColumn("_group", group)
+        .join(F.broadcast(carries), ["_group", "_slice"])
         .withColumns({n: scan.continued(F.col(n), F.col("_carried")[n]) for n in values})
         .drop("_group", "_slice", "_carried")
     )
-
-
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], position: Column, most: int) -> DataFrame:
-    """(_group, _cuts): sorted positions at which to cut, for each hash of the keys that has any.
-
-    Rows picked by their hash become cuts, so a group gets slices in proportion to its size.
-    Any choice of cuts gives the same results.
-    """
-    rows_per_slice = 2 * rows.count() // most + 1
-    return checkpoint(
-        rows.where(F.pmod(F.xxhash64(*keys, position), F.lit(rows_per_slice)) == 0)
-        .limit(most)
-        .groupBy(F.xxhash64(*keys).alias("_group"))
-        .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
-    )
-
-
-def _with_slice(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
-    """Replace ``_cuts`` by ``_slice``: how many cuts lie at or before the row, by binary search."""
-    rows = rows.withColumns({"_slice": F.lit(0), "_position": position})
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col("_slice") + (1 << bit)
-        reached = F.try_element_at("_cuts", further) <= F.col("_position")
-        rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return rows.drop("_group", "_cuts", "_position")
+    return rows.where(~is_hot(keys, hot)).withColumns(within(*keys)).unionByName(stitched)

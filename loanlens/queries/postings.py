@@ -6,7 +6,7 @@ from loanlens.jobs import payments, penalties, statuses
 from loanlens.queries.defaults import AS_OF, trial_warehouse
 from loanlens.queries.sql_fragments import ALERT_TEXT, LATE_PAIRS, NOW, POSTING
 from loanlens.sources.parquet import read_table
-from loanlens.sources.tables import ALERTS, PENALTY_CHANGES, REPAYMENT_FEED
+from loanlens.sources.tables import ALERTS, FLAGGED_REPAYMENTS, PENALTY_CHANGES, REPAYMENT_FEED
 
 
 def post_repayments(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,8 +56,9 @@ SELECT *, coalesce(old_status != new_status, false) AS changed FROM (
 
 def flag_partial_repayments(spark: SparkSession, folder: str) -> DataFrame:
     """Flag the stored payments that fall short of their installment, and return all payments."""
-    report = trial_warehouse(spark, folder).run("flag", payments.flag_stored_payments)
-    return report.select(
+    warehouse = trial_warehouse(spark, folder)
+    warehouse.run("flag", payments.flag_stored_payments)
+    return warehouse.read(FLAGGED_REPAYMENTS).select(
         "repayment_id", "loan_id", "schedule_id", "repayment_amount", "is_partial", "newly_flagged"
     )
 

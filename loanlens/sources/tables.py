@@ -87,6 +87,10 @@ REPAYMENTS = Table(
 # The payment table before it gained the partial flag and the installment link.
 LEGACY_REPAYMENTS = Table(REPAYMENTS.name, REPAYMENTS.fields[:5])
 
+# The payment table with a marker on the rows that a bulk flagging changed. The marker lasts until
+# its rows are next rewritten.
+FLAGGED_REPAYMENTS = replace(REPAYMENTS, fields=(*REPAYMENTS.fields, Field("newly_flagged", FLAG)))
+
 PENALTIES = Table(
     "bank_penalties",
     (

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from loanlens.plans.hot_keys import MIN_ROWS_SETTING
 from loanlens.sources.files import Files
 from loanlens.sources.tables import CORE_TABLES, INCOMING_TABLES
 
@@ -100,19 +101,22 @@ def _close(value, wanted):
 
 @contextmanager
 def settings(spark, values):
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def large_data_plans(spark):
-    """Treat every table as too large to broadcast, or to hand to one task."""
-    return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    """Treat every table as too large to broadcast, and a key with 50 rows as hot."""
+    return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_ROWS_SETTING: "50"})
 
 
 def physical_plan(rows):
