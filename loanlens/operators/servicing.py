@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.dates import month_start
 from loanlens.functions.lending import CLOSED, INTEREST, PENALTY, PREPAID, is_entry
-from loanlens.functions.money import MONEY, or_zero, sum_where
+from loanlens.functions.money import MONEY, from_cents, or_zero, sum_where, to_hundredths
 from loanlens.operators.rollups import due_per_loan, paid_per_loan
 from loanlens.plans.joins import prune
 from loanlens.sources.portfolio import Portfolio
@@ -100,33 +100,39 @@ def monthly_statements(
     spans = sorted({(month_start(day), month_start(day, 1)) for day in months})
     edges = sorted({edge for span in spans for edge in span})
     paid_on, booked_on = F.col("repayment_date"), F.col("transaction_date")
-    paid = [sum_where(paid_on < edge, "repayment_amount").alias(f"paid_{edge}") for edge in edges]
+    paid = [sum_where(paid_on < edge, "cents").alias(f"paid_{edge}") for edge in edges]
     charged = [
-        sum_where(is_entry(kind) & (booked_on >= first) & (booked_on < following), "amount").alias(
+        sum_where(is_entry(kind) & (booked_on >= first) & (booked_on < following), "cents").alias(
             f"{kind}_{first}"
         )
         for first, following in spans
         for kind in (INTEREST, PENALTY)
     ]
-    payments = repayments.where(paid_on < edges[-1]).groupBy("loan_id").agg(*paid)
+    payments = (
+        repayments.where(paid_on < edges[-1])
+        .withColumn("cents", to_hundredths(F.col("repayment_amount")))
+        .groupBy("loan_id")
+        .agg(*paid)
+    )
     charges = (
         ledger.where((booked_on >= edges[0]) & (booked_on < edges[-1]))
         .where(is_entry(INTEREST) | is_entry(PENALTY))
+        .withColumn("cents", to_hundredths(F.col("amount")))
         .groupBy("loan_id")
         .agg(*charged)
     )
 
     def statement(first: date, following: date) -> Column:
-        opening = F.col("loan_amount") - or_zero(f"paid_{first}")
+        opening = to_hundredths(F.col("loan_amount")) - or_zero(f"paid_{first}")
         repayment = or_zero(f"paid_{following}") - or_zero(f"paid_{first}")
         interest, penalty = or_zero(f"{INTEREST}_{first}"), or_zero(f"{PENALTY}_{first}")
         return F.struct(
             F.lit(f"{first:%Y-%m}").alias("report_month"),
-            opening.cast(MONEY).alias("opening_balance"),
-            repayment.cast(MONEY).alias("repayment"),
-            interest.cast(MONEY).alias("interest"),
-            penalty.cast(MONEY).alias("penalty"),
-            (opening - repayment + interest + penalty).cast(MONEY).alias("closing_balance"),
+            from_cents(opening).alias("opening_balance"),
+            from_cents(repayment).alias("repayment"),
+            from_cents(interest).alias("interest"),
+            from_cents(penalty).alias("penalty"),
+            from_cents(opening - repayment + interest + penalty).alias("closing_balance"),
         )
 
     return (
