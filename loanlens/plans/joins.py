@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from itertools import chain
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,9 +59,15 @@ def lookup(
     share = F.create_map(*map(F.lit, chain.from_iterable(shares.items())))[key_hash(keys)]
     all_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows)
     salts = F.when(is_hot(keys, shares), F.ceil(share * all_salts)).otherwise(1).cast("int")
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    salt = f"_salt_{uuid4().hex}"
+    hashable = (rows[f"`{name.replace('`', '``')}`"] for name, kind in rows.dtypes if _hashes(kind))
+    salted = rows.withColumn(salt, F.pmod(F.hash(*hashable), salts))
     same_types = {key: F.col(key).cast(wanted.schema[key].dataType) for key in keys}
     copies = table.withColumns(same_types).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+        salt, F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*keys, salt], how).drop(salt)
+
+
+def _hashes(data_type: str) -> bool:
+    return "map<" not in data_type and "variant" not in data_type

@@ -1,22 +1,29 @@
 """The size checks that choose between a simple plan and one that splits hot keys."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of ``rows``.
+
+    It starts from file sizes and takes no credit for filters, so it errs on the large side.
+    """
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the planner puts ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    The estimate starts from file sizes and takes no credit for filters, so it errs on the large
-    side. Setting the threshold to -1 makes every operator take its large-data plan.
+    Setting the threshold to -1 makes every operator take its large-data plan.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= _settings(rows).autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that a shuffle of ``rows`` starts with."""
-    return _settings(rows).numShufflePartitions()
+    return sql_settings(rows.sparkSession).numShufflePartitions()
 
 
-def _settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
+def sql_settings(spark: SparkSession):
+    """The session's SQL settings, with sizes parsed and defaults filled in."""
+    return spark._jsparkSession.sessionState().conf()

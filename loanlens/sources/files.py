@@ -39,14 +39,18 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Make a small file appear whole, or raise ``FileExistsError`` if its name is taken."""
-        unfinished = f"{path}.{uuid4().hex}.unfinished"
-        stream = self._system(path).create(self._path(unfinished), False)
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small file under a name that is not taken."""
+        stream = self._system(path).create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Make a small file appear whole, or raise ``FileExistsError`` if its name is taken."""
+        unfinished = f"{path}.{uuid4().hex}.unfinished"
+        self.write_bytes(unfinished, text.encode())
         self.publish(unfinished, path)
 
     def publish(self, finished: str, path: str) -> None:
