@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm import arrays
-from loanlens.llm.frames import extend_from, for_python, stage, text_or_empty
+from loanlens.llm.frames import extend_from, for_python, named, stage, text_or_empty
 from loanlens.llm.repeats import repeated_runs
 from loanlens.llm.words import Words, window_hashes
 from loanlens.plans.lineage import shared_folder
@@ -48,8 +48,7 @@ def repeated_spans(docs: DataFrame, window_words: int = 13) -> DataFrame:
     if window_words < 2:
         raise ValueError("a window needs at least two words")
     spark = docs.sparkSession
-    named = (column.alias(name) for name, column in _document_key().items())
-    texts = for_python(docs).select(*named, text_or_empty().alias("text"))
+    texts = for_python(docs).select(*named(_document_key()), text_or_empty().alias("text"))
     texts = texts.where(F.isnotnull("doc_id"))
     with Scratch(spark, shared_folder(spark)) as scratch:
         runs = repeated_runs(texts, lambda batch: Words.of(batch).windows(window_words))

@@ -15,6 +15,8 @@ from loanlens.plans.lineage import materialize, new_shared_path
 from loanlens.plans.sizing import estimated_bytes, sql_settings
 from loanlens.sources.files import Files
 
+TEXT_KEY = ["text_high", "text_low"]
+
 # A task's arrays take about forty times the text that it works on at once.
 BATCH_BYTES = 2 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -57,6 +59,16 @@ def text_or_empty() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit("")))
 
 
+def text_key() -> dict[str, Column]:
+    """The ``TEXT_KEY`` columns: 128 bits of hash that stand for a text in joins."""
+    return {name: F.xxhash64(F.lit(name), "text") for name in TEXT_KEY}
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The expressions under their names."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def columns_of(rows: DataFrame) -> list[Column]:
     """The columns of ``rows``, whatever characters their names hold."""
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]

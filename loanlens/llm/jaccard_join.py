@@ -22,7 +22,16 @@ from xxhash import xxh3_128_digest
 
 from loanlens.llm import arrays
 from loanlens.llm.bitmaps import bitmap, reaches, screen_tiles
-from loanlens.llm.frames import extend, extend_from, for_python, stage, text_or_empty
+from loanlens.llm.frames import (
+    TEXT_KEY,
+    extend,
+    extend_from,
+    for_python,
+    named,
+    stage,
+    text_key,
+    text_or_empty,
+)
 from loanlens.llm.repeats import repeated_runs
 from loanlens.llm.words import shingle_sets
 from loanlens.plans.components import connected_components
@@ -35,7 +44,6 @@ _BAND_RATIO = 1.25
 _CROWDED = 8
 _FIRST_HOSTS = 64
 
-_TEXT_KEY = ["text_high", "text_low"]
 _DESCRIPTION = pa.struct(
     {
         "size": pa.int64(),
@@ -72,7 +80,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         labels = linked.select("digest", "group").join(smallest, "group")
         texts = join.classes().join(labels, "digest", "left")
         component_id = F.coalesce("linked_id", "class_id").alias("component_id")
-        result = stage(texts.select(*_TEXT_KEY, "size", component_id))
+        result = stage(texts.select(*TEXT_KEY, "size", component_id))
     return _extend_by_text(docs, result, "component_id")
 
 
@@ -97,27 +105,23 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Rows without words link with nothing, but of those equal in id and text only one stays.
     """
     groups = near_duplicate_groups(docs.select("doc_id", "text"), similarity)
-    key = {"id": F.struct("doc_id"), **_text_key()}
+    key = {"id": F.struct("doc_id"), **text_key()}
     keepers = (
         groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .select(*(column.alias(name) for name, column in key.items()))
+        .select(*named(key))
         .distinct()
     )
-    rows = docs.select(*(column.alias(name) for name, column in key.items()), F.struct("*"))
+    rows = docs.select(*named(key), F.struct("*"))
     unique = rows.toDF(*key, "row").dropDuplicates(list(key))
     return unique.join(keepers, list(key), "left_semi").select("row.*")
 
 
-def _text_key() -> dict[str, Column]:
-    return {name: F.xxhash64(F.lit(name), "text") for name in _TEXT_KEY}
-
-
 def _extend_by_text(docs: DataFrame, texts: DataFrame, label: str) -> DataFrame:
     def fields(match: Column) -> Column:
         own_id = F.when(match["size"] == 0, F.col("doc_id")).otherwise(match[label])
         return F.struct(match["size"].alias("n_shingles"), own_id.alias(label))
 
-    return extend_from(docs, texts, _text_key(), fields)
+    return extend_from(docs, texts, text_key(), fields)
 
 
 class _Join:
@@ -146,7 +150,7 @@ class _Join:
     def classes(self) -> DataFrame:
         """For each text its size, digest and class_id: the smallest id with the same set."""
         smallest = self.described.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
-        return self.described.select(*_TEXT_KEY, "size", "digest").distinct().join(smallest, "digest")
+        return self.described.select(*TEXT_KEY, "size", "digest").distinct().join(smallest, "digest")
 
     def all_links(self) -> DataFrame:
         """Every similar pair of sets."""
@@ -175,16 +179,15 @@ class _Join:
         return stage(rows, self._scratch.new_path())
 
     def _describe(self, docs: DataFrame, similarity: Similarity) -> DataFrame:
-        named = (column.alias(name) for name, column in _text_key().items())
-        rows = for_python(docs).select(*named, text_or_empty().alias("text"), "doc_id")
+        rows = for_python(docs).select(*named(text_key()), text_or_empty().alias("text"), "doc_id")
         runs = repeated_runs(rows.drop("doc_id"), lambda t: shingle_sets(t, similarity.shingle_words))
         n_shared = F.aggregate("sizes", F.lit(0), lambda total, size: total + size)
-        shared = self._stage(runs.select(*_TEXT_KEY, n_shared.alias("n_shared")))
+        shared = self._stage(runs.select(*TEXT_KEY, n_shared.alias("n_shared")))
         describe = F.arrow_udf(
             lambda texts, counts: _descriptions(texts, counts, similarity),
             "size long, digest binary, bitmap binary, shingles array<long>",
         )
-        described = extend(rows.join(shared, _TEXT_KEY, "left"), describe("text", "n_shared"))
+        described = extend(rows.join(shared, TEXT_KEY, "left"), describe("text", "n_shared"))
         return described.drop("text", "n_shared")
 
     def _rare_shingles(self) -> DataFrame:

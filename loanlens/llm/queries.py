@@ -11,6 +11,7 @@ from loanlens.llm.byte_cnn import ByteConvNet
 from loanlens.llm.chat import format_conversations
 from loanlens.llm.de_bruijn import remove_repeated_spans
 from loanlens.llm.jaccard_join import near_duplicate_groups
+from loanlens.llm.lm_scoring import score_documents
 from loanlens.llm.packing import pack_documents
 from loanlens.llm.piece_coding import decode_pieces, encode_pieces
 from loanlens.llm.quality_classifier import classify_quality, train_quality_classifier
@@ -23,6 +24,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 PACKING_END_ID = 2
 N_FOLDS = 5
 CLASSIFIER_TEST_FOLD = 0
+LANGUAGE_MODEL_TEST_FOLD = 1
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -110,6 +112,21 @@ def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
     return format_conversations(read_corpus_table(spark, folder, "conversations"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under models that have learned from four fifths of them."""
+    docs, held_out = read_corpus_table(spark, folder), in_fold(LANGUAGE_MODEL_TEST_FOLD)
+    return score_documents(docs, tokenizer_file(PIECE_MODEL), is_training=~held_out).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "n_subwords",
+    )
+
+
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat an earlier one, and a digest of the others."""
     single_spaced = F.regexp_replace("clean_text", r"\s{2,}|[\t-\r]", " ")
