@@ -1,4 +1,7 @@
-"""The standing views: two that are computed on demand and two that are stored for dashboards."""
+"""The standing views: two that are computed on demand and two that are stored for dashboards.
+
+A view may outlive any state of its tables, so none of these looks at the data to choose its plan.
+"""
 
 from datetime import datetime, time, timedelta
 
@@ -11,7 +14,6 @@ from loanlens.functions.lending import OVERDUE, is_open, principal_movement, yea
 from loanlens.functions.money import TOTAL
 from loanlens.operators.lateness import late_charges_per_loan
 from loanlens.operators.rollups import for_every_customer, penalties_per, sum_by_customer
-from loanlens.plans.joins import lookup
 from loanlens.sources.portfolio import Portfolio
 from loanlens.sources.tables import DAILY_BALANCE, PENALTY_ANALYSIS
 
@@ -56,7 +58,7 @@ def overdue_loans(book: Portfolio, as_of: datetime) -> DataFrame:
     listed = book.loans.drop("interest_rate").where(
         (F.col("status") == OVERDUE) | (is_open() & (F.col("due_date") <= last_matured))
     )
-    return lookup(listed, book.customers.select("customer_id", "full_name"), "customer_id").select(
+    return listed.join(book.customers.select("customer_id", "full_name"), "customer_id").select(
         "loan_id",
         "customer_id",
         "full_name",
