@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,7 +14,8 @@ _MAX_CONCURRENT_ACTIONS = 8
 
 
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run ``actions`` in the caller's job group. A failure is raised once all have ended."""
+    """Run ``actions`` in the caller's context. A failure is raised once all have ended."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
     return [action.result() for action in running]

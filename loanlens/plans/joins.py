@@ -1,10 +1,16 @@
-"""Row-level joins for the cases where aggregating first is not possible."""
+"""Row-level joins for the cases where aggregating first is not possible.
+
+These look at the keys when they are called, and put what they find into the plan. They are for
+tables that stay as they are until the plan has run, and never for standing views.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import chain
+from operator import or_
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.plans.hot_keys import hot_key_shares, is_hot, key_hash
@@ -12,22 +18,46 @@ from loanlens.plans.sizing import is_small, shuffle_partitions
 
 # Salted keys are hashed to partitions, so it takes many of them to fill the partitions evenly.
 _SALTS_PER_PARTITION = 32
+# Up to this many keys are named to the file scan, which tests them against its bloom filters.
+MAX_LISTED_KEYS = 500
 
 
-def prune(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Cheaply drop rows of a large ``table`` whose ``key`` is not in ``wanted``; some may stay.
+def prune(table: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """Cheaply drop rows of a large ``table`` that have none of their ``keys`` in ``wanted``.
 
-    This keeps the work on a delivery in proportion to the delivery. The range of wanted keys is
-    pushed to the file scan, and the keys themselves are broadcast if they pass the size check.
+    Some such rows may stay. A short list of keys is pushed to the file scan, which skips the row
+    groups without them. Of a longer list only the range is pushed, and the keys are broadcast if
+    they pass the size check; that seldom saves reading, but it saves shuffling.
     """
     if is_small(table):
         return table
-    keys = wanted.select(key)
-    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
-    in_range = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    if not is_small(keys):
-        return in_range
-    return in_range.join(F.broadcast(keys.distinct()), key, "left_semi").select(table.columns)
+    rows, pushed, matched = table, [], []
+    for key in keys:
+        values = wanted.select(key)
+        is_bounded = is_small(values)
+        condition, is_exact = _scan_filter(values, is_bounded)
+        pushed.append(condition)
+        if is_bounded and not is_exact:
+            marked = values.distinct().withColumn(f"_wanted_{key}", F.lit(True))
+            rows, condition = rows.join(F.broadcast(marked), key, "left"), F.col(f"_wanted_{key}")
+        matched.append(condition)
+    return rows.where(reduce(or_, pushed) & reduce(or_, matched)).select(columns_of(table))
+
+
+def _scan_filter(values: DataFrame, is_bounded: bool) -> tuple[Column, bool]:
+    """A condition that all ``values`` meet, and whether no other value does."""
+    [(key, kind)] = values.dtypes
+    may_list = is_bounded and kind in ("int", "bigint")
+    some = F.slice(F.collect_set(key), 1, MAX_LISTED_KEYS + 1) if may_list else F.lit(None)
+    lowest, highest, listed = values.agg(F.min(key), F.max(key), some).first()
+    if listed and len(listed) <= MAX_LISTED_KEYS:
+        return F.expr(f"{key} IN ({', '.join(map(str, listed))})"), True
+    return F.col(key).between(F.lit(lowest), F.lit(highest)), lowest is None
+
+
+def columns_of(rows: DataFrame) -> list[Column]:
+    """The columns of ``rows``, whatever characters their names hold."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
 
 
 def lookup(
@@ -60,7 +90,7 @@ def lookup(
     all_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows)
     salts = F.when(is_hot(keys, shares), F.ceil(share * all_salts)).otherwise(1).cast("int")
     salt = f"_salt_{uuid4().hex}"
-    hashable = (rows[f"`{name.replace('`', '``')}`"] for name, kind in rows.dtypes if _hashes(kind))
+    hashable = (c for c, (_, kind) in zip(columns_of(rows), rows.dtypes) if _hashes(kind))
     salted = rows.withColumn(salt, F.pmod(F.hash(*hashable), salts))
     same_types = {key: F.col(key).cast(wanted.schema[key].dataType) for key in keys}
     copies = table.withColumns(same_types).withColumn(

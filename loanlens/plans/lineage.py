@@ -1,14 +1,20 @@
 """Cut lineage in storage that outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.plans.sizing import is_small
+from loanlens.sources.files import Scratch
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_staging_area: ContextVar[Scratch | None] = ContextVar("staging_area", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may go without naming one."""
@@ -28,6 +34,23 @@ def new_shared_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Scratch]:
+    """Free all that is materialized in the block when it ends. Read or store results within it."""
+    with Scratch(spark, shared_folder(spark)) as scratch:
+        outer = _staging_area.set(scratch)
+        try:
+            yield scratch
+        finally:
+            _staging_area.reset(outer)
+
+
+def new_staging_path(spark: SparkSession, purpose: str = "stage") -> str:
+    """An unused path that lasts as long as the enclosing ``staging`` block, if there is one."""
+    area = _staging_area.get()
+    return area.new_path() if area else new_shared_path(spark, purpose)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Freeze ``rows`` in the shared folder, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
@@ -37,7 +60,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Freeze ``rows`` as Parquet. Unlike a checkpoint, this tells the planner their true size."""
     spark = rows.sparkSession
-    path = path or new_shared_path(spark, "stage")
+    path = path or new_staging_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -1,4 +1,4 @@
-"""Gap-free ids for new rows, without passing the rows through one task."""
+"""Ids for new rows, without passing the rows through one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.plans.lineage import checkpoint
+from loanlens.plans.sizing import is_small, shuffle_partitions
 
 # monotonically_increasing_id keeps a row's place within its partition in the lowest 33 bits.
 _PLACE_BITS = 33
@@ -34,3 +35,16 @@ def assign_surrogate_keys(
     first_id = F.split(F.lit(",".join(map(str, first_ids))), ",").cast("array<bigint>")[partition]
     place = F.col("_place").bitwiseAND((1 << _PLACE_BITS) - 1)
     return placed.withColumn(column, first_id + place).drop("_place")
+
+
+def assign_unique_ids(rows: DataFrame, column: str, key: str, after: int = 0) -> DataFrame:
+    """Add ``column``: distinct ids above ``after``, with few gaps. ``key`` must be unique.
+
+    Rows are hashed to partitions by ``key``, and the partitions take the ids in turn. That needs
+    no global sort and nothing frozen, since a retried task numbers the same rows alike.
+    """
+    n_partitions = 1 if is_small(rows) else shuffle_partitions(rows)
+    dealt = rows.coalesce(1) if n_partitions == 1 else rows.repartition(n_partitions, key)
+    place = F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
+    number = after + 1 + place * n_partitions + F.spark_partition_id()
+    return dealt.sortWithinPartitions(key).withColumn(column, number)

@@ -38,6 +38,11 @@ _LATEST = _Scan(
     over_slice=lambda value, position: F.max_by(value, F.when(value.isNotNull(), position)),
     continued=F.coalesce,
 )
+_MAXIMUM = _Scan(
+    over_sorted=F.max,
+    over_slice=lambda value, _position: F.max(value),
+    continued=F.greatest,
+)
 
 
 def running_totals(
@@ -54,6 +59,13 @@ def carry_forward(
     return _scan(rows, keys, order, values, _LATEST, through=Window.currentRow)
 
 
+def running_maximum(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Column
+) -> DataFrame:
+    """Add, under each given name, the group's greatest value up to and with this row."""
+    return _scan(rows, keys, order, values, _MAXIMUM, through=Window.currentRow)
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from loanlens.functions.dates import month_start
-from loanlens.plans.lineage import new_shared_path
+from loanlens.plans.lineage import new_staging_path
 from loanlens.sources.warehouse import Warehouse
 
 AS_OF = datetime(2025, 9, 30, 12)
@@ -16,4 +16,4 @@ LAST_YEAR = AS_OF.year - 1
 
 def trial_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """A new warehouse in the shared folder that starts from the extract in ``folder``."""
-    return Warehouse.over_extract(spark, new_shared_path(spark, "warehouse"), folder)
+    return Warehouse.over_extract(spark, new_staging_path(spark, "warehouse"), folder)

@@ -1,11 +1,18 @@
 """Folder operations on any file system that the session's Hadoop configuration knows."""
 
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+def path_of(uri: str) -> str:
+    """A file's location as Spark reports it, in the form that ``Files.qualify`` gives."""
+    scheme, authority, path, *_ = urlsplit(uri)
+    return f"{scheme}:{'//' if authority else ''}{authority}{unquote(path)}"
+
+
 class Files:
     """The few calls that DataFrame readers and writers lack: list, rename, small text files."""
 

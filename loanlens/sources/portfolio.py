@@ -31,6 +31,14 @@ class Portfolio:
         """The book in DataFrames keyed by table name, cast to the declared types."""
         return cls(lambda table: table.conform(frames[table.name]))
 
+    def reopened(self) -> "Portfolio":
+        """The book from the same source, with its files listed anew."""
+        return Portfolio(self._open_table.__wrapped__)
+
+    def with_table(self, replaced: Table, rows: DataFrame) -> "Portfolio":
+        """The book with ``rows`` in place of one of its tables."""
+        return Portfolio(lambda table: rows if table is replaced else self.table(table))
+
     def table(self, table: Table) -> DataFrame:
         """Any declared table from the same source."""
         return self._open_table(table)
