@@ -36,7 +36,9 @@ from loanlens.operators.rollups import due_per_loan, paid_per_loan
 from loanlens.plans.concurrency import together
 from loanlens.plans.joins import lookup
 from loanlens.plans.lineage import materialize
+from loanlens.plans.unions import stack
 from loanlens.sources.portfolio import Portfolio
+from loanlens.sources.tables import SCHEDULE
 
 # Loans are grouped by product (these, or any other), by age band and by whether they were fined.
 PRODUCTS = (PERSONAL, MORTGAGE, BUSINESS)
@@ -65,11 +67,12 @@ def expected_credit_loss(
     exposure is the present value of the unpaid installments. pd_12m and pd_lifetime are chances
     of default, and lgd is the share lost on one. stage is 1 up to 30 days past due, 2 up to 90
     days, and 3 in default. The model learns from the last ``history_months``, and takes recoveries
-    from defaults that are at least ``workout_months`` old.
+    from defaults that are at least ``workout_months`` old. A loan without a schedule owes its
+    principal at maturity, and is past due from then on.
     """
     if not 0 <= workout_months < history_months:
         raise ValueError("the history must be longer than the workout period")
-    today = as_of.date()
+    book, today = _with_maturity_installments(book), as_of.date()
     last_whole_month = month_start(today + timedelta(days=1), -1)
     months = month_range(month_start(last_whole_month, -history_months), last_whole_month)
     paths = materialize(_loan_paths(book, [month_end(month) for month in months], today))
@@ -104,6 +107,14 @@ def outcome_curves(counts: np.ndarray, horizon: int) -> np.ndarray:
     return np.clip(chances, 0, 1)
 
 
+def _with_maturity_installments(book: Portfolio) -> Portfolio:
+    """``book`` with one installment, of the whole principal, for each loan that has none."""
+    unscheduled = book.loans.join(book.schedule.select("loan_id").distinct(), "loan_id", "left_anti")
+    principal = F.col("loan_amount").alias("expected_amount")
+    at_maturity = materialize(unscheduled.select("loan_id", "due_date", principal))
+    return book.with_table(SCHEDULE, stack([book.schedule, at_maturity]))
+
+
 def _band(days_past_due: Column) -> Column:
     return F.least(F.ceil(or_zero(days_past_due) / 30), F.lit(DEFAULTED)).cast("int")
 
@@ -205,10 +216,7 @@ def _loss_shares(book: Portfolio, paths: DataFrame, months: list[date], today: d
 
 
 def _unpaid_by_month(book: Portfolio, loans: DataFrame, today: date) -> DataFrame:
-    """(loan_id, months_ahead, unpaid): what payments so far leave open. Arrears are month 0.
-
-    A loan without a schedule owes its principal at maturity.
-    """
+    """(loan_id, months_ahead, unpaid): what payments so far leave open. Arrears are month 0."""
     until_due = F.greatest(months_apart("due_date", F.lit(today)), F.lit(0))
     scheduled = book.schedule.groupBy("loan_id", until_due.alias("months_ahead")).agg(
         F.sum("expected_amount").alias("due")
@@ -217,10 +225,8 @@ def _unpaid_by_month(book: Portfolio, loans: DataFrame, today: date) -> DataFram
     so_far = Window.partitionBy("loan_id").orderBy("months_ahead")
     uncovered = F.sum("due").over(so_far) - or_zero("total_paid")
     return (
-        loans.join(scheduled, "loan_id", "left")
+        loans.join(scheduled, "loan_id")
         .join(paid, "loan_id", "left")
-        .withColumn("months_ahead", F.coalesce("months_ahead", until_due))
-        .withColumn("due", F.coalesce("due", "loan_amount"))
         .select("loan_id", "months_ahead", F.least("due", uncovered).alias("unpaid"))
         .where(F.col("unpaid") > 0)
     )
