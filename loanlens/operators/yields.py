@@ -59,22 +59,26 @@ def _solve(flows: Column, principal: Column, start: Column) -> Column:
     """Newton's method for the continuous rate at which ln(present value) is ln(principal).
 
     That function is convex and falling, so the method converges from any start, and it is nearly
-    straight, so a few steps are enough.
+    straight, so a few steps are enough. Should they ever not be, the query fails.
     """
 
     def guess(rate: Column, before: Column) -> Column:
         return F.struct(rate.alias("rate"), before.alias("before"))
 
+    def has_converged(state: Column) -> Column:
+        return F.abs(state["rate"] - state["before"]) < _LAST_STEP
+
     def improve(state: Column, _step: Column) -> Column:
         rate = state["rate"]
-        return F.when(F.abs(rate - state["before"]) < _LAST_STEP, state).otherwise(
+        return F.when(has_converged(state), state).otherwise(
             guess(rate + _newton_step(flows, principal, rate), rate)
         )
 
     def as_factor(state: Column) -> Column:
         factor = F.exp(state["rate"])
         lowest, highest = LOWEST_FACTOR / _ROUNDING_SLACK, HIGHEST_FACTOR * _ROUNDING_SLACK
-        return F.when(factor.between(lowest, highest), factor)
+        failure = F.raise_error(f"a yield was not found within {_MAX_STEPS} steps")
+        return F.when(~has_converged(state), failure).when(factor.between(lowest, highest), factor)
 
     steps = F.sequence(F.lit(1), F.lit(_MAX_STEPS))
     return F.aggregate(steps, guess(start, start + 1), improve, as_factor)
