@@ -37,15 +37,18 @@ def double_postings(book: Portfolio) -> DataFrame:
     )
 
 
-def implausible_interest(book: Portfolio) -> DataFrame:
-    """Interest entries larger than a whole year's interest on their loan's original principal.
+def implausible_interest(book: Portfolio, factor: float = 20) -> DataFrame:
+    """Interest entries that are far too large for their loan, most likely by a slipped decimal point.
 
-    Interest is booked monthly, so such an entry is most likely a slipped decimal point.
+    An entry is listed if it exceeds a whole year's interest on the original principal, or
+    ``factor`` times the loan's usual entry. The second test catches loans that book many small
+    entries. The usual entry is the geometric mean, which a few outliers hardly move.
     """
     entries = book.ledger.where(is_entry(INTEREST)).drop("transaction_type")
+    usual = entries.groupBy("loan_id").agg(F.exp(F.avg(F.ln(F.abs("amount")))).alias("usual"))
     ceilings = book.loans.select("loan_id", F.abs(yearly_interest()).alias("ceiling"))
     return (
-        lookup(entries, ceilings, "loan_id")
-        .where(F.abs("amount") > F.col("ceiling"))
+        lookup(entries, ceilings.join(usual, "loan_id"), "loan_id")
+        .where((F.abs("amount") > F.col("ceiling")) | (F.abs("amount") > factor * F.col("usual")))
         .select(*entries.columns, F.col("ceiling").cast(TOTAL).alias("yearly_interest"))
     )

@@ -231,7 +231,7 @@ FROM (
 
 
 def implausible_interest(spark: SparkSession, folder: str) -> DataFrame:
-    """Which interest entries exceed what their loan could earn in a whole year."""
+    """Which interest entries exceed their loan's yearly interest, or 20 times its usual entry."""
     return anomalies.implausible_interest(Portfolio.from_folder(spark, folder))
 
 
@@ -241,5 +241,6 @@ FROM {INTEREST_ENTRIES} JOIN (
     SELECT loan_id, abs(loan_amount::DECIMAL(24, 2) * interest_rate * 0.01) AS most
     FROM bank_loan_accounts
 ) USING (loan_id)
-WHERE abs(amount) > most
+QUALIFY abs(amount) > most
+    OR abs(amount) > 20 * exp(avg(ln(nullif(abs(amount), 0))) OVER (PARTITION BY loan_id))
 """
