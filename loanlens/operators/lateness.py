@@ -24,25 +24,29 @@ def late_gaps_per_loan(book: Portfolio, match: Match = "all_due") -> DataFrame:
 
 
 def _gaps_to_all_due(book: Portfolio) -> DataFrame:
-    """Total the gaps without forming the pairs of payments and installments.
+    late = book.repayments.where("is_late")
+    last_late_payment = late.agg(F.max("repayment_date")).scalar()
+    return total_gaps(late, book.schedule.where(F.col("due_date") <= last_late_payment), "loan_id")
+
+
+def total_gaps(late: DataFrame, schedule: DataFrame, *loan: str) -> DataFrame:
+    """Total the gaps per ``loan`` key, without forming the pairs of payments and installments.
 
     A payment on day d has k * d - s days of gaps, where k installments were due by then and s is
     the sum of their due days. Both are running totals over at most one row per calendar day.
     """
-    late = book.repayments.where("is_late")
-    last_late_payment = late.agg(F.max("repayment_date")).scalar()
-    installments = book.schedule.where(F.col("due_date") <= last_late_payment).select(
-        "loan_id", F.unix_date("due_date").alias("day"), F.lit(True).alias("due")
+    installments = schedule.select(
+        *loan, F.unix_date("due_date").alias("day"), F.lit(True).alias("due")
     )
     late_payments = late.select(
-        "loan_id", F.unix_date("repayment_date").alias("day"), F.lit(True).alias("late")
+        *loan, F.unix_date("repayment_date").alias("day"), F.lit(True).alias("late")
     )
     days = (
         stack([installments, late_payments])
-        .groupBy("loan_id", "day")
+        .groupBy(*loan, "day")
         .agg(F.count("due").alias("n_due"), F.count("late").alias("n_late"))
     )
-    so_far = Window.partitionBy("loan_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*loan).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     n_late = F.col("n_late").cast(DecimalType(18, 0))
     return (
         days.withColumns(
@@ -53,7 +57,7 @@ def _gaps_to_all_due(book: Portfolio) -> DataFrame:
         )
         .where(F.col("n_late") > 0)
         .withColumn("days_each", F.col("due_so_far") * F.col("day") - F.col("due_day_sum"))
-        .groupBy("loan_id")
+        .groupBy(*loan)
         .agg(
             F.sum(n_late * F.col("due_so_far")).alias("n_gaps"),
             F.sum(n_late * F.col("days_each")).alias("gap_days"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.dates import in_year
 from loanlens.functions.lending import INTEREST, LATE_FEE, PREPAYMENT_FEE, is_entry
 from loanlens.functions.money import MEAN_DAYS, MONEY, PERCENT, percent, rounded_quotient, sum_where
-from loanlens.operators.lateness import Match, late_gaps_per_loan
+from loanlens.operators.lateness import Match, late_gaps_per_loan, total_gaps
 from loanlens.operators.rollups import (
     for_every_customer,
     interest_per_loan,
@@ -17,7 +17,10 @@ from loanlens.operators.rollups import (
     sum_by_customer,
     top_customers,
 )
+from loanlens.plans.joins import prune
+from loanlens.plans.lineage import materialize_if_large
 from loanlens.sources.portfolio import Portfolio
+from loanlens.sources.tables import CUSTOMERS, LOANS
 
 
 def _punctuality_per_loan(repayments: DataFrame) -> DataFrame:
@@ -89,6 +92,15 @@ def customer_scorecard(book: Portfolio, year: int) -> DataFrame:
     )
 
 
+def scorecard_of(book: Portfolio, customer_id: int, year: int) -> DataFrame:
+    """One customer's row of the scorecard. Their loan ids are found first, and pushed to the scans."""
+    is_theirs = F.col("customer_id") == customer_id
+    loans = materialize_if_large(book.loans.where(is_theirs))
+    theirs = Portfolio(lambda table: prune(book.table(table), loans, "loan_id"))
+    theirs = theirs.with_table(LOANS, loans).with_table(CUSTOMERS, book.customers.where(is_theirs))
+    return customer_scorecard(theirs, year)
+
+
 def avg_interest_rate_by_loan_type(book: Portfolio) -> DataFrame:
     """The unweighted mean nominal rate of each loan type, over loans in any status."""
     mean = rounded_quotient(F.sum(F.col("interest_rate").cast(MONEY)), F.count("interest_rate"))
@@ -106,21 +118,36 @@ def top_late_customers(book: Portfolio, n: int, year: int) -> DataFrame:
     return top_customers(sum_by_customer(per_loan, book.loans), book.customers, n)
 
 
+# The following give each fact its owner before they aggregate. A filter on customer_id then
+# reaches the loans, and only that customer's facts go on.
+
+
 def yearly_interest_by_customer(book: Portfolio) -> DataFrame:
     """(customer_id, year, amount): the interest booked for each known customer in each year."""
-    per_loan = (
-        book.ledger.where(is_entry(INTEREST))
-        .groupBy("loan_id", F.year("transaction_date").alias("year"))
-        .agg(F.sum("amount").alias("amount"))
-    )
-    yearly = sum_by_customer(per_loan, book.loans, "year")
-    return yearly.join(book.customers, "customer_id", "left_semi")
+    entries = _owned(book, book.ledger.where(is_entry(INTEREST)))
+    yearly = entries.groupBy("customer_id", F.year("transaction_date").alias("year"))
+    return yearly.agg(F.sum("amount").alias("amount"))
 
 
 def yearly_penalties_by_customer(book: Portfolio) -> DataFrame:
     """(customer_id, penalty_type, year, amount): each known customer's penalties."""
-    per_loan = book.penalties.groupBy(
-        "loan_id", "penalty_type", F.year("applied_date").alias("year")
-    ).agg(F.sum("penalty_amount").alias("amount"))
-    yearly = sum_by_customer(per_loan, book.loans, "penalty_type", "year")
-    return yearly.join(book.customers, "customer_id", "left_semi")
+    penalties = _owned(book, book.penalties)
+    yearly = penalties.groupBy("customer_id", "penalty_type", F.year("applied_date").alias("year"))
+    return yearly.agg(F.sum("penalty_amount").alias("amount"))
+
+
+def days_late_by_customer(book: Portfolio) -> DataFrame:
+    """(customer_id, avg_days_late) for each known customer with a late payment."""
+    late, schedule = _owned(book, book.repayments.where("is_late")), _owned(book, book.schedule)
+    return total_gaps(late, schedule, "customer_id", "loan_id").groupBy("customer_id").agg(_mean_gap())
+
+
+def punctuality_by_customer(book: Portfolio) -> DataFrame:
+    """(customer_id, on_time_ratio) for each known customer with a payment."""
+    ratio = percent(F.count_if(~F.col("is_late")), F.count("*")).alias("on_time_ratio")
+    return _owned(book, book.repayments).groupBy("customer_id").agg(ratio)
+
+
+def _owned(book: Portfolio, facts: DataFrame) -> DataFrame:
+    loans = book.loans.select("loan_id", "customer_id")
+    return facts.join(loans.join(book.customers, "customer_id", "left_semi"), "loan_id")

@@ -1,7 +1,8 @@
 """Offer the loan book to SQL callers as temporary views and functions.
 
 The functions are written in SQL over the library's own aggregates, so Spark inlines them. Calling
-one for every row of a table plans as a single join, and no Python runs.
+one for every row of a table plans as a single join, and calling it for one customer aggregates only
+that customer's facts. No Python runs, and registering them reads no data.
 """
 
 from datetime import datetime
@@ -74,14 +75,14 @@ def register_measures(book: Portfolio) -> None:
     )
     _register_lookup(
         "fn_avg_days_late_customer",
-        measures.avg_days_late_customer(book),
+        measures.days_late_by_customer(book),
         "avg_days_late",
         "DECIMAL(10, 2)",
         customer_id="BIGINT",
     )
     _register_lookup(
         "fn_repayment_on_time_ratio",
-        measures.repayment_on_time_ratio(book),
+        measures.punctuality_by_customer(book),
         "on_time_ratio",
         "DECIMAL(5, 2)",
         customer_id="BIGINT",
@@ -106,7 +107,7 @@ def register_top_late_customers(book: Portfolio) -> None:
     book.repayments.where("is_late").createOrReplaceTempView("late_repayments")
     book.loans.select("loan_id", "customer_id").createOrReplaceTempView("loan_owners")
     book.customers.select("customer_id", "full_name").createOrReplaceTempView("customer_names")
-    # LIMIT takes no parameter, but Spark plans this filter on row_number as the same top-k.
+    # LIMIT takes no parameter. Ranking within 64 buckets first bounds what the last task ranks.
     book.loans.sparkSession.sql(
         """
         CREATE OR REPLACE TEMPORARY FUNCTION fn_top_late_customers(how_many INT, in_year INT)
@@ -122,9 +123,14 @@ def register_top_late_customers(book: Portfolio) -> None:
             SELECT customer_id, sum(late_count) AS late_count
             FROM per_loan JOIN loan_owners USING (loan_id)
             GROUP BY customer_id
+        ), heats AS (
+            SELECT *, row_number() OVER (
+                PARTITION BY pmod(xxhash64(customer_id), 64) ORDER BY late_count DESC, customer_id
+            ) AS place_in_heat
+            FROM per_customer JOIN customer_names USING (customer_id)
         ), ranked AS (
             SELECT *, row_number() OVER (ORDER BY late_count DESC, customer_id) AS place
-            FROM per_customer JOIN customer_names USING (customer_id)
+            FROM heats WHERE place_in_heat <= how_many
         )
         SELECT customer_id, full_name, late_count FROM ranked WHERE place <= how_many
         """
