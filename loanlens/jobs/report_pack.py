@@ -1,15 +1,16 @@
 """Answer the standard portfolio questions in one run, and publish each answer as a folder."""
 
-import hashlib
 import json
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators import behaviour, exposure, income, risk
+from loanlens.operators.profile import digest_of
 from loanlens.plans.concurrency import together
 from loanlens.plans.unions import stack
 from loanlens.sources.files import Files, Scratch
@@ -78,22 +79,30 @@ def publish_reports(book: Portfolio, folder: str, as_of: datetime) -> DataFrame:
 
         reports = standard_reports(as_of)
         results = together(spark, *(partial(publish, *report) for report in reports.items()))
+        _pin_inputs(files, f"{folder}/{INPUTS_FILE}", book.reopened(), as_of)
         return publish(MANIFEST, lambda _: _manifest(spark, dict(zip(reports, results))))
 
 
 def _pin_inputs(files: Files, path: str, book: Portfolio, as_of: datetime) -> None:
     """Refuse to finish a pack that was begun with another clock or other input files."""
-    names = sorted(name for table in CORE_TABLES for name in book.table(table).inputFiles())
-    inputs = {
-        "as_of": as_of.isoformat(),
-        "file_names_sha256": hashlib.sha256("\n".join(names).encode()).hexdigest(),
-    }
+    versions = (partial(_version_of, book.table(table)) for table in CORE_TABLES)
+    inputs = {"as_of": as_of.isoformat(), "tables": together(book.loans.sparkSession, *versions)}
     if not files.exists(path):
         files.create_text(path, json.dumps(inputs))
     elif json.loads(files.read_text(path)) != inputs:
         raise ValueError(f"{path} names another clock or other input files; use a new folder")
 
 
+def _version_of(table: DataFrame) -> str:
+    """A digest of the path, size and time of a table's files, or of its rows if it has no files."""
+    try:
+        file = table.metadataColumn("_metadata")
+    except AnalysisException:
+        return digest_of(table)
+    described = (file[name] for name in ("file_path", "file_size", "file_modification_time"))
+    return digest_of(table.select(*described).distinct())
+
+
 def _manifest(spark: SparkSession, results: dict[str, DataFrame]) -> DataFrame:
     names = spark.range(1).select(F.explode(F.lit(list(results))).alias("report"))
     rows = [

@@ -15,6 +15,8 @@ from loanlens.sources.tables import CORE_TABLES
 # Amounts are summed in cents and texts in code points. Other types have no total.
 _TOTAL_UNITS = {DecimalType: "0.01", StringType: "1"}
 
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+
 
 def column_profile(book: Portfolio, tables: Sequence[Table] = CORE_TABLES) -> DataFrame:
     """Control figures for each column: rows, nulls, distinct values and a total.
@@ -78,3 +80,9 @@ def _cell(column: int, field: Field) -> Column:
         number.cast("long").alias("number"),
         text.cast("string").alias("text"),
     )
+
+
+def digest_of(rows: DataFrame) -> str:
+    """A short text that changes when any of the ``rows`` does, whatever their order."""
+    hashes = F.xxhash64(F.to_json(F.struct("*"), _EXACT_TIMES)).cast("decimal(20,0)")
+    return "{}:{}".format(*rows.agg(F.count("*"), F.sum(hashes)).first())
