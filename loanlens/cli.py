@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import date, datetime
 from functools import cached_property
 from uuid import uuid4
@@ -21,6 +22,7 @@ from loanlens.jobs import (
 from loanlens.jobs.month_end import month_end_close
 from loanlens.jobs.report_pack import publish_reports
 from loanlens.jobs.verification import verify_warehouse
+from loanlens.plans.lineage import staging
 from loanlens.queries.catalog import all_queries
 from loanlens.session import build_session
 from loanlens.sources import tables
@@ -72,19 +74,24 @@ _ARGUMENTS = {
     "--first-month": _A_DAY,
     "--last-month": _A_DAY,
     "--whole-batches": {"action": "store_true", "help": "one faulty row rejects its batch"},
+    "--crlf": {"action": "store_true", "help": "lines end as on Windows"},
+    "--single-line": {"action": "store_true", "help": "no value has a line break: split big files"},
     "--interval": {"help": 'keep running, with a batch every "5 minutes" or so'},
 }
 
 
-class Call:
-    """One call of a command: its arguments, and what they stand for."""
+class Call(ExitStack):
+    """One call of a command: its arguments, and what they stand for. It frees its staged data."""
 
     def __init__(self, arguments: argparse.Namespace) -> None:
+        super().__init__()
         self.arguments = arguments
 
     @cached_property
     def spark(self) -> SparkSession:
-        return SparkSession.getActiveSession() or build_session()
+        session = SparkSession.getActiveSession() or build_session()
+        self.enter_context(staging(session))
+        return session
 
     @cached_property
     def as_of(self) -> datetime:
@@ -158,10 +165,13 @@ def create(call: Call) -> None:
     Warehouse.over_extract(call.spark, call.arguments.warehouse, call.arguments.extract)
 
 
-@_job("--files")
+@_job("--files", "--crlf", "--single-line")
 def load_csv(call: Call) -> DataFrame:
     """Replace the core tables with CSV files, and report broken rules."""
-    return call.run(loading.load_portfolio_files, call.arguments.files)
+    dialect = {"lineSep": "\r\n"} if call.arguments.crlf else {}
+    if call.arguments.single_line:
+        dialect["multiLine"] = "false"
+    return call.run(loading.load_portfolio_files, call.arguments.files, **dialect)
 
 
 @_command("--book", "--to")
@@ -205,7 +215,7 @@ def append_ledger(call: Call) -> None:
 
 @_job("logs", "--incoming")
 def apply_changes(call: Call) -> None:
-    """Merge change logs, and refresh the stored aggregates."""
+    """Merge change logs, with their status history, alerts and aggregates."""
     logs = {f"{name}_log": call.incoming(_LOGS[name]) for name in call.arguments.logs}
     call.run(change_logs.apply_change_logs, **logs)
 
@@ -261,8 +271,9 @@ def backfill_statements(call: Call) -> None:
 
 @_command("--warehouse", "--incoming", "--as-of")
 def month_end(call: Call) -> DataFrame:
-    """Run the month end. Repeat it with the same --as-of to resume."""
-    return month_end_close(call.warehouse, call.incoming(tables.REPAYMENT_FEED), call.as_of)
+    """Run the month end. Repeat the command to resume it."""
+    feed = call.incoming(tables.REPAYMENT_FEED)
+    return month_end_close(call.warehouse, feed, call.arguments.as_of)
 
 
 @_job()
@@ -273,7 +284,7 @@ def build_aggregates(call: Call) -> None:
 
 @_job()
 def cluster(call: Call) -> None:
-    """Arrange the loans, payments and ledger for lookups."""
+    """Arrange the large tables for lookups and cheap updates."""
     call.run(loading.write_clustered_tables)
 
 
@@ -298,9 +309,9 @@ def verify(call: Call) -> DataFrame:
 
 
 @_command("--warehouse")
-def list_superseded(call: Call) -> None:
-    """List the warehouse's folders that only earlier commits use."""
-    print(*call.warehouse.superseded_folders(), sep="\n")
+def list_superseded(call: Call) -> DataFrame:
+    """List the warehouse's table files that the latest commit does not use."""
+    return loading.unused_files(call.warehouse)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -315,8 +326,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     arguments = parser.parse_args(argv)
     command, _ = _COMMANDS[arguments.command]
-    result = command(Call(arguments))
-    if result is not None and arguments.output:
-        result.write.parquet(arguments.output)
-    elif result is not None:
-        result.show(30, truncate=False)
+    with Call(arguments) as call:
+        result = command(call)
+        if result is not None and arguments.output:
+            result.write.parquet(arguments.output)
+        elif result is not None:
+            result.show(30, truncate=False)

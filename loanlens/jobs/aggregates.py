@@ -1,6 +1,8 @@
 """Store the dashboard aggregates, and keep them current when their inputs change."""
 
+from loanlens.jobs.writes import apply_row_changes, locate
 from loanlens.operators import incremental, views
+from loanlens.operators.changes import RowChanges
 from loanlens.operators.incremental import BookChanges
 from loanlens.sources.tables import DAILY_BALANCE, PENALTY_ANALYSIS
 from loanlens.sources.warehouse import Draft, periods_of
@@ -32,7 +34,7 @@ def maintain_aggregates(draft: Draft, changes: BookChanges) -> None:
 
 
 def maintain_daily_balance(draft: Draft, changes: BookChanges) -> None:
-    """Update the daily balance, rewriting only the months that the changes reach."""
+    """Update the daily balance, regrouping only the changed days and rewriting only their files."""
     delta = incremental.daily_balance_delta(changes)
     if not draft.has(DAILY_BALANCE):
         draft.replace(DAILY_BALANCE, delta)
@@ -40,8 +42,6 @@ def maintain_daily_balance(draft: Draft, changes: BookChanges) -> None:
     if changes.loans:
         delta = delta.union(incremental.handover_delta(draft.read(DAILY_BALANCE), changes.loans))
     staged = draft.stage(delta)
-    draft.rewrite(
-        DAILY_BALANCE,
-        periods_of(DAILY_BALANCE, staged),
-        lambda stored: incremental.refresh_daily_balance(stored, staged),
-    )
+    before = locate(draft, DAILY_BALANCE, staged, periods_of(DAILY_BALANCE, staged))
+    after = incremental.refresh_daily_balance(DAILY_BALANCE.conform(before), staged)
+    apply_row_changes(draft, DAILY_BALANCE, RowChanges(before, after))

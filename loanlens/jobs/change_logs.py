@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.money import or_zero
 from loanlens.jobs.aggregates import maintain_aggregates
+from loanlens.jobs.penalties import alert_on_logged_inserts
 from loanlens.jobs.statuses import log_transitions
-from loanlens.jobs.writes import apply_row_changes
-from loanlens.operators.changes import DELETE, RowChanges, latest_changes, status_transitions
+from loanlens.jobs.writes import apply_row_changes, locate, not_yet_stored
+from loanlens.operators.changes import DELETE, RowChanges, latest_changes, place_loan_changes
 from loanlens.operators.incremental import BookChanges
 from loanlens.plans.concurrency import together
-from loanlens.plans.joins import lookup, prune
+from loanlens.plans.joins import prune
 from loanlens.sources.schema import Table
-from loanlens.sources.tables import LEDGER, LOANS, PENALTIES, STATUS_HISTORY, versions_of
+from loanlens.sources.tables import (
+    LEDGER,
+    LOAN_STEPS,
+    LOANS,
+    PENALTIES,
+    STATUS_HISTORY,
+    versions_of,
+)
 from loanlens.sources.warehouse import Draft, Snapshot
 
 
@@ -24,54 +32,65 @@ def apply_change_logs(
     ledger_log: DataFrame | None = None,
     penalty_log: DataFrame | None = None,
 ) -> None:
-    """Merge the given logs, log the loans' status changes, and refresh the stored aggregates.
+    """Merge the given logs, with all their effects on the history, the alerts and the aggregates.
 
     The highest change_id decides each row. It is remembered, also for deleted rows, so an older
-    change that comes in a later delivery has no effect.
+    change that comes in a later delivery alters no row. It still takes its place in the status
+    history, and an oversized penalty that it inserted still raises its alert.
     """
     given = {LOANS: loan_log, LEDGER: ledger_log, PENALTIES: penalty_log}
     logs = {table: log for table, log in given.items() if log is not None}
     before = draft.portfolio()
-    resolved = together(draft.spark, *(partial(_resolve, draft, *item) for item in logs.items()))
 
-    effects, writes = {}, []
-    for table, (deciding, effect) in zip(logs, resolved):
-        effects[table] = effect
-        writes.append(partial(apply_row_changes, draft, table, effect))
-        writes.append(partial(draft.append, versions_of(table), deciding))
-    if loan_log is not None:
-        unapplied = _unapplied(draft, LOANS, loan_log.distinct(), loan_log)
-        writes.append(partial(log_transitions, draft, status_transitions(before.loans, unapplied)))
-    changes = BookChanges(before, effects.get(LOANS), effects.get(LEDGER), effects.get(PENALTIES))
-    together(draft.spark, partial(maintain_aggregates, draft, changes), *writes)
+    def merge() -> None:
+        resolving = (partial(_resolve, draft, *item) for item in logs.items())
+        effects, writes = {}, []
+        for table, (deciding, effect) in zip(logs, together(draft.spark, *resolving)):
+            effects[table] = effect
+            writes.append(partial(apply_row_changes, draft, table, effect))
+            writes.append(partial(draft.append, versions_of(table), deciding))
+        changes = BookChanges(before, *map(effects.get, given))
+        together(draft.spark, partial(maintain_aggregates, draft, changes), *writes)
+
+    def audit() -> None:
+        if loan_log is not None:
+            _audit_loan_changes(draft, before.loans, loan_log)
+        if penalty_log is not None:
+            alert_on_logged_inserts(draft, penalty_log, before.loans)
+
+    together(draft.spark, merge, audit)
+
+
+def _audit_loan_changes(draft: Draft, loans: DataFrame, log: DataFrame) -> None:
+    """Keep the step that each new change makes, and correct the steps that follow a late one."""
+    if draft.has(LOAN_STEPS):
+        unseen = draft.stage(not_yet_stored(draft, LOAN_STEPS, log.distinct(), "change_id"))
+        steps = draft.stage(place_loan_changes(loans, draft.read(LOAN_STEPS), unseen))
+        corrected = locate(draft, LOAN_STEPS, steps.where(~F.col("is_new")))
+        keep = partial(apply_row_changes, draft, LOAN_STEPS, RowChanges(corrected, steps))
+    else:
+        steps = draft.stage(place_loan_changes(loans, None, log.distinct()))
+        keep = partial(draft.append, LOAN_STEPS, steps)
+    together(draft.spark, keep, partial(log_transitions, draft, steps))
 
 
 def _resolve(draft: Draft, table: Table, log: DataFrame) -> tuple[DataFrame, RowChanges]:
     """The changes in ``log`` that decide a row, and their net effect on the stored table."""
-    deciding = draft.stage(_unapplied(draft, table, latest_changes(log, table.key), log))
-    keys = deciding.select(table.key)
-    replaced = prune(draft.read(table), keys, table.key).join(keys, table.key, "left_semi")
+    latest = latest_changes(log, table.key)
+    if draft.has(versions_of(table)):
+        applied = _last_applied(prune(draft.read(versions_of(table)), log, table.key), table.key)
+        last = F.col("last_change_id")
+        is_newer = last.isNull() | (F.col("change_id") > last)
+        latest = latest.join(applied, table.key, "left").where(is_newer)
+    deciding = draft.stage(latest)
     surviving = deciding.where(F.col("op") != DELETE) if "op" in log.columns else deciding
-    return deciding, RowChanges(draft.stage(replaced), table.conform(surviving))
+    return deciding, RowChanges(locate(draft, table, deciding), table.conform(surviving))
 
 
 def _last_applied(versions: DataFrame, key: str) -> DataFrame:
     return versions.groupBy(key).agg(F.max("change_id").alias("last_change_id"))
 
 
-def _unapplied(draft: Draft, table: Table, changes: DataFrame, log: DataFrame) -> DataFrame:
-    """Those ``changes``, drawn from ``log``, that are newer than their row's last applied one."""
-    if not draft.has(versions_of(table)):
-        return changes
-    applied = _last_applied(prune(draft.read(versions_of(table)), log, table.key), table.key)
-    last = F.col("last_change_id")
-    return (
-        lookup(changes, applied, table.key, "left", keys_from=log)
-        .where(last.isNull() | (F.col("change_id") > last))
-        .drop("last_change_id")
-    )
-
-
 def with_last_change(stored: Snapshot, table: Table) -> DataFrame:
     """A merged table with last_change_id: the change behind each row, null if it had none."""
     applied = _last_applied(stored.read(versions_of(table)), table.key)

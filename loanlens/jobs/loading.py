@@ -1,5 +1,6 @@
 """Bring whole tables into a warehouse, and arrange them for reading."""
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
@@ -17,6 +18,7 @@ from loanlens.operators.quality import table_rule_violations
 from loanlens.plans.concurrency import together
 from loanlens.plans.unions import stack
 from loanlens.sources.delimited import read_csv, write_csv
+from loanlens.sources.files import Files
 from loanlens.sources.layout import Spread
 from loanlens.sources.portfolio import Portfolio
 from loanlens.sources.schema import Table
@@ -25,13 +27,15 @@ from loanlens.sources.tables import (
     DAILY_BALANCE,
     LEDGER,
     LOANS,
+    PENALTIES,
     PENALTY_ANALYSIS,
     REPAYMENTS,
+    SCHEDULE,
     WAREHOUSE_TABLES,
 )
-from loanlens.sources.warehouse import Draft
+from loanlens.sources.warehouse import Draft, Warehouse
 
-LOOKUP_TABLES = (LOANS, REPAYMENTS, LEDGER)
+LOOKUP_TABLES = (LOANS, SCHEDULE, REPAYMENTS, PENALTIES, LEDGER)
 LEDGER_NUMBERING = ("transaction_date", "loan_id", "transaction_type", "amount")
 
 
@@ -97,10 +101,30 @@ def write_clustered_tables(draft: Draft, tables: Sequence[Table] = LOOKUP_TABLES
 
 
 def compact_tables(draft: Draft, most_appends: int = 32) -> None:
-    """Merge the appended folders of each table that has too many. Streams add one per batch."""
+    """Merge what too many separate writes have left in one period. Streams write once per batch."""
     for table in WAREHOUSE_TABLES:
-        if sum(part.period is None for part in draft.parts.get(table.name, [])) > most_appends:
-            draft.rewrite(table, periods=(), change=lambda rows: rows.hint("rebalance"))
+        writes = {(part.period, part.folder) for part in draft.parts.get(table.name, [])}
+        crowded = {p for p, n in Counter(period for period, _ in writes).items() if n > most_appends}
+        if crowded and table.layout:
+            draft.rewrite(table, crowded, lambda rows: rows, Spread.BY_RANGE)
+        elif crowded:
+            draft.rewrite(table, crowded, lambda rows: rows.hint("rebalance"))
+
+
+def unused_files(warehouse: Warehouse) -> DataFrame:
+    """The path, length and modificationTime of each table file that the latest commit lacks.
+
+    They can be removed once no job is running and nobody reads an older snapshot. That is left
+    to the operator.
+    """
+    spark, parts = warehouse.spark, warehouse.snapshot().parts
+    folders = [f"{warehouse.root}/{name}" for name in parts]
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(list(filter(Files(spark).exists, folders))).drop("content")
+    used = spark.createDataFrame([part[:1] for each in parts.values() for part in each], "used string")
+    for location in (F.col("path"), F.regexp_replace("path", "/[^/]*$", "")):
+        files = files.join(used, location == F.col("used"), "left_anti")
+    return files
 
 
 def contents_by_month(book: Portfolio) -> DataFrame:

@@ -13,17 +13,24 @@ from loanlens.jobs.servicing import (
     read_statements,
     write_monthly_statements,
 )
+from loanlens.operators.profile import digest_of
 from loanlens.operators.rules import status_changed
+from loanlens.sources.tables import MONTH_END_RUNS
 from loanlens.sources.warehouse import Warehouse
 
 
-def month_end_close(warehouse: Warehouse, feed: DataFrame, as_of: datetime) -> DataFrame:
+def month_end_close(
+    warehouse: Warehouse, feed: DataFrame, as_of: datetime | None = None
+) -> DataFrame:
     """Post ``feed``, close paid loans, charge prepayment fees and write the month's statements.
 
-    Calling it again with the same clock resumes after the last committed stage. It returns what
-    the whole run did to each loan.
+    A month is closed once, under the clock and with the feed of its first call. A later call
+    resumes after the last committed stage, and is refused if the feed has changed. Without
+    ``as_of``, it means the run that is unfinished or that had this feed, or else the present month.
+    The result says what the whole run did to each loan.
     """
-    run, today = f"month-end/{as_of.isoformat()}", as_of.date()
+    as_of = _begin_or_resume(warehouse, feed, as_of)
+    run, today = _run_name(f"{as_of:%Y-%m}"), as_of.date()
     payments = warehouse.run(f"{run}/payments", post_repayments, feed, as_of)
     closures = warehouse.run(f"{run}/closures", close_fully_paid_loans, as_of)
     fees = warehouse.run(f"{run}/fees", apply_prepayment_penalty, as_of)
@@ -50,3 +57,28 @@ def month_end_close(warehouse: Warehouse, feed: DataFrame, as_of: datetime) -> D
             "closing_balance",
         )
     )
+
+
+def _run_name(month: str) -> str:
+    return f"month-end/{month}"
+
+
+def _begin_or_resume(warehouse: Warehouse, feed: DataFrame, as_of: datetime | None) -> datetime:
+    """The clock of the run that a call belongs to. A new run is noted first, one row per month."""
+    digest = digest_of(feed.distinct())
+    begun = {run.month: run for run in warehouse.read(MONTH_END_RUNS).collect()}
+    if as_of is None and begun:
+        last = begun[max(begun)]
+        is_repeat = last.feed_digest == digest and not feed.isEmpty()
+        if is_repeat or not warehouse.has_run(f"{_run_name(last.month)}/statements"):
+            as_of = datetime.fromisoformat(last.as_of)
+    as_of = as_of or datetime.now()
+    month = f"{as_of:%Y-%m}"
+    if month not in begun:
+        values = map(F.lit, (month, as_of.isoformat(), digest))
+        row = warehouse.spark.range(1, numPartitions=1).select(*values).toDF(*MONTH_END_RUNS.columns)
+        warehouse.run(f"{_run_name(month)}/start", lambda draft: draft.append(MONTH_END_RUNS, row))
+        return as_of
+    if begun[month].feed_digest != digest:
+        raise ValueError(f"{month} was closed with another feed; post the new payments on their own")
+    return datetime.fromisoformat(begun[month].as_of)

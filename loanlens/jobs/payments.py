@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.jobs.statuses import set_statuses
-from loanlens.jobs.writes import quarantine
+from loanlens.jobs.writes import apply_row_changes, quarantine
 from loanlens.operators import allocation, rules
+from loanlens.operators.changes import RowChanges
 from loanlens.operators.screening import (
     POSTED,
     batch_outcomes,
@@ -16,7 +17,8 @@ from loanlens.operators.screening import (
 )
 from loanlens.plans.concurrency import together
 from loanlens.plans.joins import lookup, prune
-from loanlens.sources.tables import FLAGGED_REPAYMENTS, REPAYMENT_FEED, REPAYMENTS
+from loanlens.plans.sizing import is_small
+from loanlens.sources.tables import REPAYMENT_FEED, REPAYMENTS, SCHEDULE
 from loanlens.sources.warehouse import Draft
 
 
@@ -26,8 +28,8 @@ def post_repayments(draft: Draft, feed: DataFrame, as_of: datetime) -> None:
     For posted payments the report also has the partial flag, and the loan's status before
     (old_status) and after (loan_status) the whole feed.
     """
-    screened = draft.stage(screen_payments(feed, draft.portfolio()))
-    turned_overdue = post_screened(draft, screened, as_of)
+    screened, schedule = screen_feed(draft, feed)
+    turned_overdue = post_screened(draft, screened, schedule, as_of)
     posted = F.col("outcome") == POSTED
     draft.record(
         lookup(screened, turned_overdue, "loan_id", "left").select(
@@ -43,15 +45,29 @@ def post_repayments(draft: Draft, feed: DataFrame, as_of: datetime) -> None:
 
 def post_repayment_batches(draft: Draft, feed: DataFrame, as_of: datetime) -> None:
     """Post the batches of ``feed`` in which every payment is valid, and report on each batch."""
-    screened = draft.stage(screen_payments(feed, draft.portfolio()))
-    together(
-        draft.spark,
-        lambda: post_screened(draft, draft.stage(reject_faulty_batches(screened)), as_of),
-        lambda: draft.record(batch_outcomes(screened)),
-    )
+    screened, schedule = screen_feed(draft, feed)
+
+    def post() -> None:
+        post_screened(draft, draft.stage(reject_faulty_batches(screened)), schedule, as_of)
+
+    together(draft.spark, post, lambda: draft.record(batch_outcomes(screened)))
+
+
+def screen_feed(draft: Draft, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The screened payments, and a schedule with all the installments that bear on them.
 
+    For a small feed, the stored schedule is read only this once.
+    """
+    book = draft.portfolio()
+    schedule = book.schedule
+    if is_small(feed) and not is_small(schedule):
+        schedule = draft.stage(prune(schedule, feed, "schedule_id", "loan_id"))
+    return draft.stage(screen_payments(feed, book.with_table(SCHEDULE, schedule))), schedule
 
-def post_screened(draft: Draft, screened: DataFrame, as_of: datetime) -> DataFrame:
+
+def post_screened(
+    draft: Draft, screened: DataFrame, schedule: DataFrame, as_of: datetime
+) -> DataFrame:
     """Store screened payments with all their effects, and quarantine the rest.
 
     Returns (loan_id, new_status) for the loans that turned overdue.
@@ -60,7 +76,7 @@ def post_screened(draft: Draft, screened: DataFrame, as_of: datetime) -> DataFra
     posted = screened.where(is_posted).withColumn("is_partial", F.col("flagged_partial"))
     late = posted.where("is_late")
     loans = late.select("loan_id", F.col("loan_status").alias("status")).distinct()
-    schedule = prune(draft.portfolio().schedule, late, "loan_id")
+    schedule = prune(schedule, late, "loan_id")
     turned_overdue = draft.stage(
         rules.mark_overdue(loans, late, schedule).where("changed").select("loan_id", "new_status")
     )
@@ -74,9 +90,15 @@ def post_screened(draft: Draft, screened: DataFrame, as_of: datetime) -> DataFra
 
 
 def flag_stored_payments(draft: Draft) -> None:
-    """Apply the partial-payment rule to all stored payments, marking those that it changes."""
-    book = draft.portfolio()
-    draft.replace(FLAGGED_REPAYMENTS, rules.flag_partial_repayments(book.repayments, book.schedule))
+    """Apply the partial-payment rule to all stored payments, and report the ids that it flags."""
+    stored = draft.read_located(REPAYMENTS)
+    short = draft.stage(rules.unflagged_short_payments(stored, draft.read(SCHEDULE)))
+    changes = RowChanges(short, short.withColumn("is_partial", F.lit(True)))
+    together(
+        draft.spark,
+        lambda: apply_row_changes(draft, REPAYMENTS, changes),
+        lambda: draft.record(short.select("repayment_id")),
+    )
 
 
 def link_stored_payments(draft: Draft) -> None:

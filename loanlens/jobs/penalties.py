@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.jobs.aggregates import build_penalty_analysis, maintain_aggregates
-from loanlens.jobs.writes import append_with_defaults, not_yet_stored, quarantine
-from loanlens.operators.changes import RowChanges
+from loanlens.jobs.writes import not_yet_stored, quarantine, with_unique_ids
+from loanlens.operators.changes import INSERT, RowChanges, with_principal_then
 from loanlens.operators.incremental import BookChanges
-from loanlens.operators.rules import high_penalty_alerts
+from loanlens.operators.rules import high_penalty_alerts, oversized
 from loanlens.operators.screening import POSTED, screen_penalties
 from loanlens.plans.concurrency import together
-from loanlens.sources.tables import ALERTS, LOANS, PENALTIES, PENALTY_ANALYSIS, PENALTY_CHANGES
+from loanlens.sources.tables import (
+    ALERTS,
+    LOAN_STEPS,
+    LOANS,
+    PENALTIES,
+    PENALTY_ANALYSIS,
+    PENALTY_CHANGES,
+)
 from loanlens.sources.warehouse import Draft
 
 
@@ -33,9 +40,12 @@ def post_penalties(draft: Draft, log: DataFrame, as_of: datetime) -> None:
 
 
 def add_penalties(draft: Draft, penalties: DataFrame, as_of: datetime) -> DataFrame:
-    """Append valid ``penalties`` and bring the monthly totals up to date. Returns their alerts."""
-    penalties = PENALTIES.conform(penalties)
-    changes = BookChanges(draft.portfolio(), penalties=RowChanges.inserting(penalties))
+    """Append valid ``penalties`` and bring the monthly totals up to date. Returns their alerts.
+
+    Penalties that come from a log keep its change_id, by which other jobs know their alerts.
+    """
+    added = RowChanges.inserting(PENALTIES.conform(penalties))
+    changes = BookChanges(draft.portfolio(), penalties=added)
 
     def store() -> None:
         draft.append(PENALTIES, penalties)
@@ -49,14 +59,44 @@ def add_penalties(draft: Draft, penalties: DataFrame, as_of: datetime) -> DataFr
 
 
 def raise_alerts(draft: Draft, penalties: DataFrame, as_of: datetime) -> DataFrame:
-    """Append an alert for each oversized one of ``penalties`` that has none, and return those."""
-    amounts = penalties.select("penalty_id", "loan_id", "penalty_amount")
-    oversized = draft.stage(high_penalty_alerts(amounts, draft.read(LOANS)))
-    alerts = not_yet_stored(draft, ALERTS, oversized, "penalty_id")
-    append_with_defaults(draft, ALERTS, [alerts], as_of, ["penalty_id"])
+    """Return the oversized ones of ``penalties``, and append an alert for each that has none."""
+    needed = ["change_id", "penalty_id", "loan_id", "penalty_amount"]
+    amounts = penalties.select([name for name in needed if name in penalties.columns])
+    alerts = draft.stage(high_penalty_alerts(amounts, draft.read(LOANS)))
+    cause = "change_id" if "change_id" in alerts.columns else "penalty_id"
+    _append_new_alerts(draft, ALERTS.with_defaults(alerts, as_of), cause)
     return alerts
 
 
+def alert_on_logged_inserts(draft: Draft, log: DataFrame, loans: DataFrame | None = None) -> None:
+    """Raise one alert for each insert in a penalty ``log`` that was too large for its loan then.
+
+    Updates and deletes neither raise nor withdraw an alert.
+    """
+    inserts = (
+        log.where(F.col("op") == INSERT)
+        .select("change_id", "penalty_id", "loan_id", "penalty_amount", "changed_at")
+        .distinct()
+    )
+    steps = draft.read(LOAN_STEPS) if draft.has(LOAN_STEPS) else None
+    measured = with_principal_then(inserts, draft.read(LOANS) if loans is None else loans, steps)
+    alerts = oversized(measured).withColumnRenamed("changed_at", "created_at")
+    _append_new_alerts(draft, draft.stage(alerts), "change_id")
+
+
 def alert_on_stored_penalties(draft: Draft, as_of: datetime) -> None:
     """Raise the alerts that are missing for any stored penalty."""
     raise_alerts(draft, draft.read(PENALTIES), as_of)
+
+
+def _append_new_alerts(draft: Draft, alerts: DataFrame, cause: str) -> None:
+    """Store the ``alerts`` whose ``cause``, a change_id or a penalty_id, has none yet."""
+    if draft.has(ALERTS):
+        # An alert on a stored penalty names no change, but its text shows if it is the same.
+        same = ["penalty_id", "alert_message"]
+        unlogged = draft.read(ALERTS).where(F.isnull("change_id")).select(same)
+        new = not_yet_stored(draft, ALERTS, alerts, cause).join(unlogged, same, "left_anti")
+        alerts = draft.stage(new)
+        if alerts.isEmpty():
+            return
+    draft.append(ALERTS, with_unique_ids(draft, ALERTS, alerts, cause))

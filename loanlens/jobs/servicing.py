@@ -11,7 +11,7 @@ from loanlens.functions.dates import month_end, month_range, month_start
 from loanlens.functions.lending import PREPAYMENT_FEE
 from loanlens.jobs.penalties import add_penalties
 from loanlens.jobs.statuses import set_statuses
-from loanlens.jobs.writes import highest_stored_id, with_new_ids
+from loanlens.jobs.writes import highest_stored_id, with_unique_ids
 from loanlens.operators.rules import status_changed
 from loanlens.operators.servicing import (
     PREPAYMENT_FEE_RATE,
@@ -19,7 +19,7 @@ from loanlens.operators.servicing import (
     monthly_statements,
     prepayment_decisions,
 )
-from loanlens.plans.numbering import assign_surrogate_keys
+from loanlens.plans.numbering import assign_unique_ids
 from loanlens.sources.layout import Spread
 from loanlens.sources.tables import LEDGER, LOANS, MONTHLY_SUMMARY, PENALTIES, REPAYMENTS
 from loanlens.sources.warehouse import Draft, Snapshot, Warehouse
@@ -53,17 +53,17 @@ def apply_prepayment_penalty(
         .join(charged_today, "loan_id", "left_anti")
         .select("loan_id", "penalty_amount", F.lit(PREPAYMENT_FEE).alias("penalty_type"))
     )
-    numbered = with_new_ids(draft, PENALTIES, PENALTIES.with_defaults(fees, as_of), ["loan_id"])
-    add_penalties(draft, numbered, as_of)
+    numbered = with_unique_ids(draft, PENALTIES, PENALTIES.with_defaults(fees, as_of), "loan_id")
+    add_penalties(draft, draft.stage(numbered), as_of)
 
 
 def write_monthly_statements(draft: Draft, months: Sequence[date], as_of: datetime) -> None:
     """Store every loan's statement for the month of each date, replacing only those months."""
     labels = sorted({f"{month:%Y-%m}" for month in months})
     ledger = draft.read_between(LEDGER, month_start(min(months)), month_end(max(months)))
-    # Each loan takes a block of ids, so only the loans are sorted and not their statements.
+    # Each loan takes a block of ids, and is left in the partition where the joins need it.
     principals = draft.read(LOANS).select("loan_id", "loan_amount")
-    loans = assign_surrogate_keys(principals, "block", ["loan_id"], after=-1)
+    loans = assign_unique_ids(principals, "block", "loan_id", after=-1)
     summary_id = (
         highest_stored_id(draft, MONTHLY_SUMMARY)
         + F.col("block") * len(labels)

@@ -5,15 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.jobs.writes import (
-    append_with_defaults,
-    apply_row_changes,
-    not_yet_stored,
-    with_new_ids,
-)
+from loanlens.jobs.writes import apply_row_changes, not_yet_stored, with_unique_ids
 from loanlens.operators import rules
-from loanlens.operators.changes import RowChanges, status_transitions
+from loanlens.operators.changes import RowChanges, matching, status_transitions
 from loanlens.plans.concurrency import together
+from loanlens.plans.joins import prune
 from loanlens.sources.tables import LOANS, STATUS_HISTORY
 from loanlens.sources.warehouse import Draft
 
@@ -21,17 +17,17 @@ from loanlens.sources.warehouse import Draft
 def set_statuses(draft: Draft, statuses: DataFrame, as_of: datetime) -> None:
     """Give loans the status in ``statuses`` (loan_id, new_status), and log those that change."""
     loans = draft.stage(
-        draft.read(LOANS)
+        prune(draft.read_located(LOANS), statuses, "loan_id")
         .join(statuses.select("loan_id", "new_status"), "loan_id")
         .where(~F.col("status").eqNullSafe(F.col("new_status")))
     )
-    before = loans.drop("new_status")
-    after = loans.withColumn("status", F.col("new_status"))
-    history = rules.audit_status_changes(before, after, as_of)
+    changes = RowChanges(loans, loans.withColumn("status", F.col("new_status")))
+    steps = loans.select("loan_id", F.col("status").alias("old_status"), "new_status")
+    history = STATUS_HISTORY.with_defaults(steps.where(rules.status_changed()), as_of)
     together(
         draft.spark,
-        lambda: apply_row_changes(draft, LOANS, RowChanges(before, after)),
-        lambda: append_with_defaults(draft, STATUS_HISTORY, [history], as_of, ["loan_id"]),
+        lambda: apply_row_changes(draft, LOANS, changes),
+        lambda: draft.append(STATUS_HISTORY, _numbered(draft, history, "loan_id")),
     )
 
 
@@ -51,8 +47,24 @@ def audit_loan_log(draft: Draft, log: DataFrame) -> None:
     log_transitions(draft, draft.record(status_transitions(draft.read(LOANS), log)))
 
 
-def log_transitions(draft: Draft, transitions: DataFrame) -> None:
-    """Append the ``transitions`` whose change_id is not in the history yet."""
-    unlogged = not_yet_stored(draft, STATUS_HISTORY, transitions, "change_id")
-    rows = with_new_ids(draft, STATUS_HISTORY, unlogged, ["change_id"])
-    draft.append(STATUS_HISTORY, rows.withColumn("changed_by", F.lit(None)))
+def log_transitions(draft: Draft, steps: DataFrame) -> None:
+    """Make the history agree with ``steps``: logged changes, each with its old and new status.
+
+    A change that is in the history already stays as it is, unless a late delivery has shown that
+    another status came before it. Its row is then replaced, or withdrawn if nothing changed.
+    """
+    transitions = steps.where(rules.status_changed())
+    if not draft.has(STATUS_HISTORY):
+        draft.append(STATUS_HISTORY, _numbered(draft, transitions, "change_id"))
+        return
+    nearby = prune(draft.read_located(STATUS_HISTORY), steps, "change_id")
+    logged = draft.stage(nearby.join(steps, "change_id", "left_semi"))
+    story = ["change_id", "old_status", "new_status"]
+    wrong = matching(logged, transitions, story, "left_anti")
+    missing = _numbered(draft, matching(transitions, logged, story, "left_anti"), "change_id")
+    apply_row_changes(draft, STATUS_HISTORY, RowChanges(wrong, draft.stage(missing)))
+
+
+def _numbered(draft: Draft, history: DataFrame, unique: str) -> DataFrame:
+    numbered = with_unique_ids(draft, STATUS_HISTORY, history, unique)
+    return STATUS_HISTORY.conform(numbered.withColumn("changed_by", F.lit(None)))

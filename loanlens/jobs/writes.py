@@ -1,18 +1,20 @@
 """Ways of changing a table that several jobs need."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.operators.changes import RowChanges
+from loanlens.operators.changes import RowChanges, matching
 from loanlens.plans.joins import prune
-from loanlens.plans.numbering import assign_surrogate_keys
+from loanlens.plans.numbering import assign_surrogate_keys, assign_unique_ids
+from loanlens.plans.sizing import is_small
 from loanlens.plans.unions import stack
+from loanlens.sources.layout import Spread
 from loanlens.sources.schema import Table
 from loanlens.sources.tables import quarantine_of
-from loanlens.sources.warehouse import Draft, periods_of
+from loanlens.sources.warehouse import FILE, Draft
 
 
 def highest_stored_id(draft: Draft, table: Table) -> int:
@@ -27,6 +29,11 @@ def with_new_ids(draft: Draft, table: Table, rows: DataFrame, order: Sequence[st
     return assign_surrogate_keys(rows, table.key, order, after=highest_stored_id(draft, table))
 
 
+def with_unique_ids(draft: Draft, table: Table, rows: DataFrame, unique: str) -> DataFrame:
+    """``rows``, whose ``unique`` column tells them apart, with keys above those stored in ``table``."""
+    return assign_unique_ids(rows, table.key, unique, after=highest_stored_id(draft, table))
+
+
 def append_with_defaults(
     draft: Draft,
     table: Table,
@@ -61,10 +68,26 @@ def quarantine(draft: Draft, incoming: Table, rejected: DataFrame) -> None:
     draft.append(table, not_yet_stored(draft, table, rejected, incoming.key, "outcome"))
 
 
+def locate(
+    draft: Draft, table: Table, wanted: DataFrame, periods: Collection[int] | None = None
+) -> DataFrame:
+    """The stored rows that have the identity of a ``wanted`` one, each with its ``FILE``."""
+    nearby = prune(draft.read_located(table, periods), wanted, table.key)
+    return draft.stage(matching(nearby, wanted, table.identity, "left_semi"))
+
+
 def apply_row_changes(draft: Draft, table: Table, changes: RowChanges) -> None:
-    """Remove the deleted rows and add the inserted ones, rewriting only periods that lose a row."""
-    periods = periods_of(table, changes.deleted)
-    if periods:
-        draft.rewrite(table, periods, lambda rows: changes.applied_to(rows, table.key))
-    elif not changes.inserted.isEmpty():
-        draft.append(table, changes.inserted)
+    """Remove the deleted rows and add the inserted ones, rewriting only the files that lose a row.
+
+    The deleted rows need their ``FILE``. The other rows of those files keep their order: they are
+    not shuffled at all if the changes are few, and are sorted into ranges again if they are many.
+    """
+    files = changes.deleted.agg(F.collect_set(FILE)).first()[0]
+    if not files:
+        if not changes.inserted.isEmpty():
+            draft.append(table, changes.inserted)
+        return
+    spread = Spread.BY_RANGE
+    if is_small(changes.deleted) and is_small(changes.inserted):
+        spread, changes = Spread.AS_COMPUTED, changes._replace(inserted=changes.inserted.coalesce(1))
+    draft.rewrite_files(table, files, lambda rows: changes.applied_to(rows, *table.identity), spread)

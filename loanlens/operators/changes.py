@@ -1,14 +1,15 @@
 """Read change logs. change_id gives the order of changes, whatever order they arrive in."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.operators.rules import status_changed
-from loanlens.plans.joins import prune
-from loanlens.plans.lineage import materialize_if_large
-from loanlens.plans.ordered import with_previous
+from loanlens.plans.joins import lookup, prune
+from loanlens.plans.lineage import materialize, materialize_if_large
+from loanlens.plans.ordered import running_maximum, with_previous
 from loanlens.plans.unions import stack
 
 INSERT = "insert"
@@ -28,15 +29,21 @@ class RowChanges(NamedTuple):
 
     def signed(self) -> DataFrame:
         """All rows, with a ``sign`` of -1 if deleted and 1 if inserted."""
-        deleted = self.deleted.withColumn("sign", F.lit(-1))
+        deleted = self.deleted.select(*self.inserted.columns, F.lit(-1).alias("sign"))
         return deleted.unionByName(self.inserted.withColumn("sign", F.lit(1)))
 
-    def applied_to(self, rows: DataFrame, key: str) -> DataFrame:
-        """``rows`` without the deleted keys, and with the inserted rows."""
-        kept = rows.join(self.deleted.select(key), key, "left_anti")
+    def applied_to(self, rows: DataFrame, *identity: str) -> DataFrame:
+        """``rows`` without those that have the identity of a deleted one, and with the inserted."""
+        kept = matching(rows, self.deleted, identity, "left_anti")
         return kept.unionByName(self.inserted.select(rows.columns))
 
 
+def matching(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    """A left_semi or left_anti join in which null equals null."""
+    theirs = others.select(*(F.col(name).alias(f"_their_{name}") for name in columns))
+    return rows.join(theirs, [F.col(n).eqNullSafe(F.col(f"_their_{n}")) for n in columns], how)
+
+
 def latest_changes(log: DataFrame, key: str) -> DataFrame:
     """The deciding change of each ``key``: an aggregate, so a busy key shrinks before a shuffle."""
     others = [name for name in log.columns if name != key]
@@ -86,3 +93,71 @@ def status_periods(openings: DataFrame) -> DataFrame:
         F.col("changed_at").alias("valid_from"),
         F.col("previous.changed_at").alias("valid_to"),
     )
+
+
+def place_loan_changes(loans: DataFrame, steps: DataFrame | None, log: DataFrame) -> DataFrame:
+    """Fit the distinct, new changes of a ``log`` in among the ``steps`` of earlier deliveries.
+
+    A step is a change with the status and principal before and after it. The result has the steps
+    of the new changes, marked ``is_new``, and the corrected steps of known changes that now
+    follow one of them. A change after all known ones starts from the stored loan, which another
+    job may have changed meanwhile.
+    """
+
+    def state(status: str, amount: str) -> Column:
+        return F.struct(F.col(status).alias("status"), F.col(amount).alias("amount")).alias("state")
+
+    change, current = ["change_id", "loan_id", "changed_at"], state("status", "loan_amount")
+    timeline = [log.select(*change, current, F.lit(True).alias("is_new"))]
+    stored = prune(loans, log, "loan_id").select("loan_id", current, F.lit(True).alias("is_stored"))
+    if steps is not None:
+        oldest = log.groupBy("loan_id").agg(F.min("change_id").alias("oldest"))
+        recent = steps.where(F.col("change_id") > log.agg(F.min("change_id")).first()[0])
+        later = materialize(lookup(recent, oldest, "loan_id").where("change_id > oldest"))
+        ends = later.groupBy("loan_id").agg(
+            F.min_by(state("old_status", "old_amount"), "change_id").alias("state"),
+            F.max("change_id").alias("change_id"),
+        )
+        stored = stored.join(ends.drop("state"), "loan_id", "left")
+        known = later.select(*change, state("new_status", "new_amount"), F.lit(False).alias("is_new"))
+        timeline += [ends.drop("change_id"), known]
+    rows = materialize_if_large(stack([*timeline, stored]))
+    return (
+        with_previous(rows, ["loan_id"], ["change_id", "is_stored"], ["state", "is_new"])
+        .where(F.col("is_new") | (F.col("previous.is_new") & ~F.col("is_new")))
+        .select(
+            *change,
+            F.col("previous.state.status").alias("old_status"),
+            F.col("state.status").alias("new_status"),
+            F.col("previous.state.amount").alias("old_amount"),
+            F.col("state.amount").alias("new_amount"),
+            "is_new",
+        )
+    )
+
+
+def with_principal_then(events: DataFrame, loans: DataFrame, steps: DataFrame | None) -> DataFrame:
+    """Add to each event (change_id, loan_id, changed_at) the loan_amount that its loan had then.
+
+    That is the amount of the highest change not after the event, or else the amount from before
+    all of the loan's ``steps``, or else the stored one. It is null if the loan did not exist yet.
+    """
+    stored = lookup(events, loans.select("loan_id", "loan_amount"), "loan_id", "left")
+    if steps is None:
+        return stored
+    steps = prune(steps, events, "loan_id")
+    firsts = steps.groupBy("loan_id").agg(F.min(F.struct("change_id", "old_amount")).alias("first"))
+    step = F.struct("change_id", "new_amount").alias("step")
+    timeline = stack(
+        [
+            steps.select("loan_id", "changed_at", "change_id", step),
+            lookup(stored, firsts, "loan_id", "left", events).withColumn("is_event", F.lit(True)),
+        ]
+    )
+    order = ["changed_at", "is_event", "change_id"]
+    original = F.when(F.isnull("first"), F.col("loan_amount")).otherwise(F.col("first.old_amount"))
+    return (
+        running_maximum(materialize_if_large(timeline), ["loan_id"], order, latest=F.col("step"))
+        .where("is_event")
+        .select(*events.columns, F.coalesce("latest.new_amount", original).alias("loan_amount"))
+    )

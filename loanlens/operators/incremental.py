@@ -47,16 +47,16 @@ def daily_balance_delta(changes: BookChanges) -> DataFrame:
 
 def handover_delta(stored: DataFrame, loans: RowChanges) -> DataFrame:
     """What moves the ``stored`` daily balance rows of loans from their old owner to their new."""
-    weight = F.col("weight")
+    weight, handovers = F.col("weight"), _reassignments(loans, "customer_id")
     return DAILY_BALANCE.conform(
-        stored.drop("customer_id")
-        .join(_reassignments(loans, "customer_id"), "loan_id")
+        prune(stored.drop("customer_id"), handovers, "loan_id")
+        .join(handovers, "loan_id")
         .withColumns({name: F.col(name) * weight for name in ("net_change", "cnt")})
     )
 
 
 def refresh_daily_balance(stored: DataFrame, delta: DataFrame) -> DataFrame:
-    """``stored`` daily balance rows with ``delta`` added."""
+    """``stored`` daily balance rows with ``delta`` added. Only those of its days are needed."""
     return _added_up([stored, delta], "net_change")
 
 

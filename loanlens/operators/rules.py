@@ -26,14 +26,13 @@ def status_changed() -> Column:
     return F.col("old_status") != F.col("new_status")
 
 
-def flag_partial_repayments(payments: DataFrame, schedule: DataFrame) -> DataFrame:
-    """``payments`` with is_partial set on the short ones, and newly_flagged where that is news."""
-    expected = schedule.select("schedule_id", "expected_amount")
-    newly_flagged = partial_flag().eqNullSafe(True) & ~F.col("is_partial").eqNullSafe(True)
+def unflagged_short_payments(payments: DataFrame, schedule: DataFrame) -> DataFrame:
+    """The ``payments`` that fall short of the installment they name, and are not flagged yet."""
+    candidates = payments.where(F.isnotnull("schedule_id") & ~F.col("is_partial").eqNullSafe(True))
     return (
-        lookup(payments, expected, "schedule_id", "left")
-        .withColumns({"newly_flagged": newly_flagged, "is_partial": partial_flag()})
-        .select(*payments.columns, "newly_flagged")
+        lookup(candidates, schedule.select("schedule_id", "expected_amount"), "schedule_id")
+        .where(partial_flag())
+        .select(payments.columns)
     )
 
 
@@ -77,12 +76,14 @@ def high_penalty_alerts(
     penalties: DataFrame, loans: DataFrame, percent: Decimal = ALERT_PERCENT
 ) -> DataFrame:
     """The ``penalties`` that alone exceed ``percent`` of their loan's principal, with a message."""
+    principals = lookup(penalties, loans.select("loan_id", "loan_amount"), "loan_id")
+    return oversized(principals, percent).select(*penalties.columns, "alert_message")
+
+
+def oversized(penalties: DataFrame, percent: Decimal = ALERT_PERCENT) -> DataFrame:
+    """Like ``high_penalty_alerts``, for ``penalties`` that come with their loan_amount."""
     amount, principal = F.col("penalty_amount"), F.col("loan_amount")
     message = F.format_string(
         ALERT_MESSAGE, F.lit(str(percent)), amount.cast("string"), principal.cast("string")
     )
-    return (
-        lookup(penalties, loans.select("loan_id", "loan_amount"), "loan_id")
-        .where(amount * 100 > principal * percent)
-        .select(*penalties.columns, message.alias("alert_message"))
-    )
+    return penalties.where(amount * 100 > principal * percent).withColumn("alert_message", message)

@@ -17,8 +17,10 @@ from loanlens.sources.tables import (
     LEDGER,
     LEDGER_CHANGES,
     LOAN_CHANGES,
+    LOANS,
     PENALTY_ANALYSIS,
     PENALTY_CHANGES,
+    REPAYMENTS,
 )
 
 
@@ -132,7 +134,7 @@ REFRESH_PENALTY_ANALYSIS_SQL = penalty_analysis_sql(MERGED_LOANS, MERGED_PENALTI
 def write_clustered_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Arrange the loans, payments and ledger for lookups, and return what each month holds."""
     warehouse = trial_warehouse(spark, folder)
-    warehouse.run("cluster", loading.write_clustered_tables)
+    warehouse.run("cluster", loading.write_clustered_tables, (LOANS, REPAYMENTS, LEDGER))
     return loading.contents_by_month(warehouse.snapshot().portfolio())
 
 

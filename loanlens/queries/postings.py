@@ -1,12 +1,13 @@
 """Posting payments and penalties, and the rules that fire when they are stored."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlens.jobs import payments, penalties, statuses
 from loanlens.queries.defaults import AS_OF, trial_warehouse
 from loanlens.queries.sql_fragments import ALERT_TEXT, LATE_PAIRS, NOW, POSTING
 from loanlens.sources.parquet import read_table
-from loanlens.sources.tables import ALERTS, FLAGGED_REPAYMENTS, PENALTY_CHANGES, REPAYMENT_FEED
+from loanlens.sources.tables import ALERTS, PENALTY_CHANGES, REPAYMENT_FEED, REPAYMENTS
 
 
 def post_repayments(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,9 +58,12 @@ SELECT *, coalesce(old_status != new_status, false) AS changed FROM (
 def flag_partial_repayments(spark: SparkSession, folder: str) -> DataFrame:
     """Flag the stored payments that fall short of their installment, and return all payments."""
     warehouse = trial_warehouse(spark, folder)
-    warehouse.run("flag", payments.flag_stored_payments)
-    return warehouse.read(FLAGGED_REPAYMENTS).select(
-        "repayment_id", "loan_id", "schedule_id", "repayment_amount", "is_partial", "newly_flagged"
+    flagged = warehouse.run("flag", payments.flag_stored_payments)
+    return (
+        warehouse.read(REPAYMENTS)
+        .select("repayment_id", "loan_id", "schedule_id", "repayment_amount", "is_partial")
+        .join(flagged.withColumn("newly_flagged", F.lit(True)), "repayment_id", "left")
+        .fillna({"newly_flagged": False})
     )
 
 

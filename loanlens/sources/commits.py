@@ -1,20 +1,31 @@
-"""The numbered JSON files that say which folders make up a warehouse's tables."""
+"""The numbered JSON files that say which files make up a warehouse's tables."""
 
 import json
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
+from hashlib import sha256
+from typing import NamedTuple
 
 from loanlens.sources.files import Files
 from loanlens.sources.layout import Part
 
 
+class Run(NamedTuple):
+    """A finished piece of work, and the path and schema of its report if it made one."""
+
+    run_id: str
+    report_path: str | None = None
+    report_schema: str | None = None
+
+
 @dataclass(frozen=True)
 class Commit:
-    """Each table's folders, each finished run's report (path, schema), each stream's last batch."""
+    """Each table's parts, each stream's last batch, and the run that made this commit, if any."""
 
     number: int = 0
     tables: dict[str, list[Part]] = field(default_factory=dict)
-    reports: dict[str, tuple[str, str] | None] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    run: Run | None = None
 
 
 class CommitLog:
@@ -38,16 +49,28 @@ class CommitLog:
         """The commit with that number."""
         commit = Commit(**json.loads(self._files.read_text(self._path(number))))
         tables = {name: [Part(*part) for part in parts] for name, parts in commit.tables.items()}
-        return replace(commit, tables=tables)
+        return replace(commit, tables=tables, run=commit.run and Run(*commit.run))
 
-    def try_append(self, changed: Commit) -> bool:
-        """Publish ``changed`` under its next number. False if that number is already taken."""
-        commit = replace(changed, number=changed.number + 1)
-        try:
-            self._files.create_text(self._path(commit.number), json.dumps(asdict(commit)))
-        except FileExistsError:
-            return False
-        return True
+    def finished(self, run_id: str, latest: Commit) -> Run | None:
+        """The run with that id, if it was committed by the time of ``latest``."""
+        if latest.run and latest.run.run_id == run_id:
+            return latest.run
+        path = self._run_path(run_id)
+        return Run(*json.loads(self._files.read_text(path))) if self._files.exists(path) else None
+
+    def append(self, latest: Commit, changed: Commit) -> None:
+        """Publish ``changed`` after ``latest``. ``FileExistsError`` means that it no longer is.
+
+        The run of ``latest`` first gets a file of its own, so that commits do not grow with time.
+        """
+        if latest.run:
+            with suppress(FileExistsError):
+                self._files.create_text(self._run_path(latest.run.run_id), json.dumps(latest.run))
+        commit = replace(changed, number=latest.number + 1)
+        self._files.create_text(self._path(commit.number), json.dumps(asdict(commit)))
 
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:012d}.json"
+
+    def _run_path(self, run_id: str) -> str:
+        return f"{self._folder}/runs/{sha256(run_id.encode()).hexdigest()}.json"

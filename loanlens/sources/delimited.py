@@ -22,7 +22,8 @@ def read_csv(spark: SparkSession, path: str, table: Table, **dialect: str) -> Da
     """Read CSV files under the declared schema. A wrong header or a mistyped value is an error.
 
     ``dialect`` overrides reader options such as ``sep`` or ``lineSep``. Text can hold line
-    breaks, so a file with text columns is read by one task: deliver large tables in many files.
+    breaks, so a file with text columns is read by one task. Deliver large tables in many files,
+    or pass ``multiLine="false"`` if no value has a line break.
     """
     options = {
         **_DIALECT,

@@ -12,11 +12,16 @@ _PERIOD = "period"
 
 
 class Part(NamedTuple):
-    """A folder of Parquet files. Its rows are all of ``period``, or of any period if None."""
+    """A Parquet file or a folder of them. Its rows are all of ``period``, or of any period if None."""
 
     path: str
     period: int | None = None
 
+    @property
+    def folder(self) -> str:
+        """The folder that the part is, or lies in."""
+        return self.path.rpartition("/")[0] if self.path.endswith(".parquet") else self.path
+
 
 class Spread(Enum):
     """How rows are dealt to the tasks that write them. A large period always gets many tasks."""

@@ -59,17 +59,26 @@ class Layout:
 
 @dataclass(frozen=True)
 class Table:
-    """A declared table. Files are always read under this schema; nothing is inferred."""
+    """A declared table. Files are always read under this schema; nothing is inferred.
+
+    An aggregate table names the columns that it is ``grouped_by``.
+    """
 
     name: str
     fields: tuple[Field, ...]
     layout: Layout | None = None
+    grouped_by: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
         """The first column, which identifies a row in all but the aggregate tables."""
         return self.fields[0].name
 
+    @property
+    def identity(self) -> tuple[str, ...]:
+        """The columns that tell one row from all others, null being a value like any other."""
+        return self.grouped_by or (self.key,)
+
     @property
     def columns(self) -> list[str]:
         """The column names, in declared order."""

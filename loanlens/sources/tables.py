@@ -49,12 +49,7 @@ LOANS = Table(
         Field("due_date", DATE, required=True),
         Field("status", TEXT, max_length=20, default=ACTIVE),
     ),
-    Layout(
-        "due_date",
-        sort_by=("status", "customer_id", "loan_id"),
-        yearly=True,
-        bloom_filters=("loan_id",),
-    ),
+    Layout("due_date", sort_by=("status", "customer_id", "loan_id"), bloom_filters=("loan_id",)),
 )
 
 _OF_LOAN = Field("loan_id", LONG, required=True, references=LOANS.name)
@@ -68,6 +63,7 @@ SCHEDULE = Table(
         Field("due_date", DATE, required=True),
         Field("expected_amount", MONEY, required=True),
     ),
+    Layout("due_date", sort_by=("loan_id", "due_date"), yearly=True, bloom_filters=("schedule_id",)),
 )
 
 REPAYMENTS = Table(
@@ -87,10 +83,6 @@ REPAYMENTS = Table(
 # The payment table before it gained the partial flag and the installment link.
 LEGACY_REPAYMENTS = Table(REPAYMENTS.name, REPAYMENTS.fields[:5])
 
-# The payment table with a marker on the rows that a bulk flagging changed. The marker lasts until
-# its rows are next rewritten.
-FLAGGED_REPAYMENTS = replace(REPAYMENTS, fields=(*REPAYMENTS.fields, Field("newly_flagged", FLAG)))
-
 PENALTIES = Table(
     "bank_penalties",
     (
@@ -113,7 +105,11 @@ LEDGER = Table(
         Field("amount", MONEY, required=True),
         Field("transaction_date", DATE, default=CLOCK),
     ),
-    Layout("transaction_date", sort_by=("transaction_type", "loan_id", "transaction_id")),
+    Layout(
+        "transaction_date",
+        sort_by=("transaction_type", "loan_id", "transaction_id"),
+        bloom_filters=("transaction_id",),
+    ),
 )
 
 CORE_TABLES = (CUSTOMERS, LOANS, SCHEDULE, REPAYMENTS, PENALTIES, LEDGER)
@@ -208,6 +204,7 @@ DAILY_BALANCE = Table(
         Field("cnt", LONG),
     ),
     Layout("balance_date", sort_by=("loan_id", "balance_date")),
+    grouped_by=("loan_id", "balance_date"),
 )
 
 PENALTY_ANALYSIS = Table(
@@ -219,6 +216,7 @@ PENALTY_ANALYSIS = Table(
         Field("total_penalty", TOTAL),
         Field("cnt", LONG),
     ),
+    grouped_by=("loan_type", "penalty_year", "penalty_month"),
 )
 
 # Periods are filed by their end, so open ones share a folder and closed ones are left alone.
@@ -252,7 +250,33 @@ CUSTOMER_DECISIONS = Table(
     (_INTAKE_ID, _OUTCOME, *CUSTOMERS.fields[:4], CUSTOMERS.field("created_at")),
 )
 LOAN_DECISIONS = Table("loan_intake_decisions", (_INTAKE_ID, _OUTCOME, *LOANS.fields))
-PAYMENT_DECISIONS = Table("repayment_feed_decisions", (REPAYMENTS.fields[0], _OUTCOME))
+# For a streamed payment: the status that its loan had, and whether that commit made it overdue.
+PAYMENT_DECISIONS = Table(
+    "repayment_feed_decisions",
+    (
+        REPAYMENTS.fields[0],
+        _OUTCOME,
+        Field("commit_number", LONG),
+        Field("loan_status", TEXT),
+        Field("turned_overdue", FLAG),
+    ),
+)
+# Every loan change that was delivered, with the status and principal just before it.
+LOAN_STEPS = Table(
+    "loan_change_steps",
+    (
+        _CHANGE_ID,
+        LOANS.fields[0],
+        _CHANGED_AT,
+        Field("old_status", TEXT),
+        Field("new_status", TEXT),
+        Field("old_amount", MONEY),
+        Field("new_amount", MONEY),
+    ),
+)
+MONTH_END_RUNS = Table(
+    "month_end_runs", (Field("month", TEXT), Field("as_of", TEXT), Field("feed_digest", TEXT))
+)
 STATUS_UPDATES = Table("loan_status_updates", (*STATUS_PERIODS.fields[:3], _CHANGED_AT))
 STARTING_STATUSES = Table("loan_starting_statuses", STATUS_PERIODS.fields[1:3])
 
@@ -275,6 +299,8 @@ WAREHOUSE_TABLES = (
     CUSTOMER_DECISIONS,
     LOAN_DECISIONS,
     PAYMENT_DECISIONS,
+    LOAN_STEPS,
+    MONTH_END_RUNS,
     STATUS_UPDATES,
     STARTING_STATUSES,
     *map(quarantine_of, (CUSTOMER_INTAKE, LOAN_INTAKE, REPAYMENT_FEED, PENALTY_CHANGES)),

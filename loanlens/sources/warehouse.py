@@ -2,8 +2,8 @@
 
 Posting one payment can touch four tables, and a job can stop at any moment. So jobs only write
 new folders, and then publish them all at once in a small numbered file that lists the current
-folders of every table. A job that stops has changed nothing, and one that finished is not run
-again. No stored file is ever overwritten or deleted.
+parts of every table. A job that stops has changed nothing, and one that finished is not run again.
+No stored file is ever overwritten or deleted. A warehouse has one writer at a time.
 """
 
 from collections.abc import Callable, Collection
@@ -14,20 +14,21 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.plans.lineage import materialize, shared_folder
-from loanlens.sources.commits import Commit, CommitLog
-from loanlens.sources.files import Files, Scratch
+from loanlens.plans.lineage import materialize, new_staging_path, staging
+from loanlens.sources.commits import Commit, CommitLog, Run
+from loanlens.sources.files import Files, path_of
 from loanlens.sources.layout import Part, Spread, write_by_period, write_plain
 from loanlens.sources.parquet import table_path
 from loanlens.sources.portfolio import Portfolio
 from loanlens.sources.schema import Table
 from loanlens.sources.tables import CORE_TABLES
 
-_ATTEMPTS = 5
+# The column that says in which file a stored row lies.
+FILE = "_file"
 
 
 class ConcurrentRunError(RuntimeError):
-    """Other jobs kept committing first. Nothing was published, and the job can be run again."""
+    """Another job committed first. Nothing was published, and the job can be run again."""
 
 
 class Snapshot:
@@ -62,6 +63,12 @@ class Snapshot:
         rows = self._scan(table, self._parts_of(table, wanted))
         return rows.where(F.col(layout.date_column).cast("date").between(first, last))
 
+    def read_located(self, table: Table, periods: Collection[int] | None = None) -> DataFrame:
+        """The rows of ``table`` with their ``FILE``: all, or at least those of some ``periods``."""
+        parts = self._parts_of(table, periods)
+        file = F.col("_metadata.file_path") if parts else F.lit(None).cast("string")
+        return self._scan(table, parts).withColumn(FILE, file)
+
     def portfolio(self) -> Portfolio:
         """The loan book as it is now, unaffected by later changes."""
         return Portfolio(Snapshot(self.spark, self.parts).read)
@@ -85,16 +92,16 @@ class Draft(Snapshot):
     Different tables may be changed from different threads.
     """
 
-    def __init__(self, base: Snapshot, root: str, scratch: Scratch, report_path: str) -> None:
-        super().__init__(base.spark, base.parts)
+    def __init__(self, spark: SparkSession, base: Commit, root: str, report_path: str) -> None:
+        super().__init__(spark, base.tables)
         self._root = root
-        self._scratch = scratch
         self._report_path = report_path
+        self.commit_number = base.number + 1
         self.report: DataFrame | None = None
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once for the rest of the job, which also makes their size known."""
-        return materialize(rows, self._scratch.new_path())
+        return materialize(rows)
 
     def record(self, report: DataFrame) -> DataFrame:
         """Store the job's one report, and return it read back so that outputs can build on it."""
@@ -102,9 +109,8 @@ class Draft(Snapshot):
         return self.report
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows as one folder, however many periods they span. A rewrite sorts them in."""
-        added = write_plain(table.conform(rows), self._new_folder(table))
-        self.parts[table.name] = self._parts_of(table) + added
+        """Add rows. They are filed by period if the table is, and else written as they lie."""
+        self.rewrite_files(table, (), lambda _none: rows)
 
     def replace(self, table: Table, rows: DataFrame, spread: Spread = Spread.BALANCED) -> None:
         """Make ``rows`` the whole of ``table``."""
@@ -126,6 +132,28 @@ class Draft(Snapshot):
         written = self._write(table, change(self._scan(table, touched)), spread)
         self.parts[table.name] = kept + written
 
+    def rewrite_files(
+        self,
+        table: Table,
+        files: Collection[str],
+        change: Callable[[DataFrame], DataFrame],
+        spread: Spread = Spread.BALANCED,
+    ) -> None:
+        """Pass the rows of some ``FILE`` values through ``change``, and keep every other file."""
+        touched, kept = set(map(path_of, files)), []
+        folders = {file[:end] for file in touched for end, c in enumerate(file) if c == "/"}
+        for part in self._parts_of(table):
+            paths = [part.path]
+            if part.path in folders:
+                paths = sorted(map(path_of, self._scan(table, [part]).inputFiles()))
+            kept += [Part(path, part.period) for path in paths if path not in touched]
+        rows = change(self._scan(table, [Part(file) for file in sorted(touched)]))
+        if self.periods(table):
+            written = self._write(table, rows, spread)
+        else:
+            written = write_plain(table.conform(rows), self._new_folder(table))
+        self.parts[table.name] = kept + written
+
     def _write(self, table: Table, rows: DataFrame, spread: Spread) -> list[Part]:
         rows, folder = table.conform(rows), self._new_folder(table)
         if table.layout is None:
@@ -160,7 +188,7 @@ class Warehouse:
         """
         warehouse = cls(spark, root)
         if warehouse._log.latest().number == 0:
-            warehouse._log.try_append(Commit(tables=Snapshot.of_extract(spark, extract).parts))
+            warehouse._commit(Commit(), tables=Snapshot.of_extract(spark, extract).parts)
         return warehouse
 
     def snapshot(self) -> Snapshot:
@@ -177,34 +205,34 @@ class Warehouse:
         ``run_id`` names the piece of work, such as one delivery. If it is committed already,
         the job is skipped and the report of that run is returned, so retrying is always safe.
         """
-
-        def attempt(commit: Commit, scratch: Scratch) -> Commit | None:
-            if run_id in commit.reports:
-                return None
+        latest = self._log.latest()
+        run = self._log.finished(run_id, latest)
+        if run is None:
             path = f"{self.root}/reports/{uuid4().hex}"
-            draft = Draft(Snapshot(self.spark, commit.tables), self.root, scratch, path)
-            job(draft, *arguments, **options)
-            report = None if draft.report is None else (path, draft.report.schema.toDDL())
-            return replace(commit, tables=draft.parts, reports={**commit.reports, run_id: report})
-
-        report = self._advance(attempt).reports[run_id]
-        if report is None:
+            draft = Draft(self.spark, latest, self.root, path)
+            with staging(self.spark):
+                job(draft, *arguments, **options)
+            report = () if draft.report is None else (path, draft.report.schema.toDDL())
+            run = Run(run_id, *report)
+            self._commit(latest, tables=draft.parts, run=run)
+        if run.report_path is None:
             return None
-        path, schema = report
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(run.report_schema).parquet(run.report_path)
+
+    def has_run(self, run_id: str) -> bool:
+        """Whether a run was committed under ``run_id``."""
+        return self._log.finished(run_id, self._log.latest()) is not None
 
     def run_batch(self, stream: str, batch_id: int, job: Job, *arguments: object) -> None:
         """Commit one micro-batch of ``stream``, unless it is the replay of a committed one."""
-
-        def attempt(commit: Commit, scratch: Scratch) -> Commit | None:
-            if batch_id <= commit.batches.get(stream, -1):
-                return None
-            base = Snapshot(self.spark, commit.tables)
-            draft = Draft(base, self.root, scratch, scratch.new_path())
+        latest = self._log.latest()
+        if batch_id <= latest.batches.get(stream, -1):
+            return
+        with staging(self.spark):
+            draft = Draft(self.spark, latest, self.root, new_staging_path(self.spark))
             job(draft, *arguments)
-            return replace(commit, tables=draft.parts, batches={**commit.batches, stream: batch_id})
-
-        self._advance(attempt)
+        batches = {**latest.batches, stream: batch_id}
+        self._commit(latest, tables=draft.parts, batches=batches, run=None)
 
     def checkpoint_location(self, stream: str) -> str:
         """Where ``stream`` keeps its progress. Without it, batch numbers would start over."""
@@ -213,29 +241,8 @@ class Warehouse:
             raise FileNotFoundError(f"stream {stream!r} has committed batches but no checkpoint")
         return path
 
-    def superseded_folders(self, keep_commits: int = 1) -> list[str]:
-        """The warehouse's own folders that the last ``keep_commits`` commits no longer use.
-
-        They can be removed once nobody reads an older snapshot. That is left to the operator.
-        """
-        if keep_commits < 1:
-            raise ValueError("the latest commit must be kept")
-        latest = self._log.latest().number
-        last_used = {
-            part.path: number
-            for number in range(1, latest + 1)
-            for parts in self._log.read(number).tables.values()
-            for part in parts
-            if part.path.startswith(f"{self.root}/")
-        }
-        return sorted(path for path, number in last_used.items() if number <= latest - keep_commits)
-
-    def _advance(self, attempt: Callable[[Commit, Scratch], Commit | None]) -> Commit:
-        """Commit what ``attempt`` makes of the latest state, starting over if a rival is first."""
-        for _ in range(_ATTEMPTS):
-            latest = self._log.latest()
-            with Scratch(self.spark, shared_folder(self.spark)) as scratch:
-                changed = attempt(latest, scratch)
-            if changed is None or self._log.try_append(changed):
-                return changed or latest
-        raise ConcurrentRunError(f"other jobs changed {self.root} during {_ATTEMPTS} attempts")
+    def _commit(self, latest: Commit, **changes: object) -> None:
+        try:
+            self._log.append(latest, replace(latest, **changes))
+        except FileExistsError as error:
+            raise ConcurrentRunError(f"another job changed {self.root} meanwhile") from error

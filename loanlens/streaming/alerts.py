@@ -1,14 +1,10 @@
 """Raise alerts on oversized penalties as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanlens.jobs.writes import not_yet_stored, with_new_ids
-from loanlens.operators.changes import INSERT
-from loanlens.operators.rules import high_penalty_alerts
-from loanlens.sources.tables import ALERTS, LOANS
-from loanlens.sources.warehouse import Draft, Warehouse
+from loanlens.jobs.penalties import alert_on_logged_inserts
+from loanlens.sources.warehouse import Warehouse
 from loanlens.streaming.runner import follow
 
 
@@ -17,17 +13,6 @@ def start_penalty_alert_stream(
 ) -> StreamingQuery:
     """Append one alert for each insert in a penalty change ``log`` that is too large for its loan.
 
-    Updates and deletes neither raise nor withdraw an alert.
+    An insert that was posted or merged by another job has its alert already, and gets no second.
     """
-    created_at = F.col("changed_at").alias("created_at")
-    inserts = log.where(F.col("op") == INSERT).select(
-        "change_id", "penalty_id", "loan_id", "penalty_amount", created_at
-    )
-    return follow(warehouse, "penalty_alerts", inserts, _raise_alerts, interval)
-
-
-def _raise_alerts(draft: Draft, inserts: DataFrame) -> None:
-    oversized = draft.stage(high_penalty_alerts(inserts.distinct(), draft.read(LOANS)))
-    alerts = not_yet_stored(draft, ALERTS, oversized, "change_id")
-    if not alerts.isEmpty():
-        draft.append(ALERTS, with_new_ids(draft, ALERTS, alerts, ["change_id"]))
+    return follow(warehouse, "penalty_alerts", log, alert_on_logged_inserts, interval)

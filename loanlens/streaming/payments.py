@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanlens.functions.money import TOTAL, or_zero
-from loanlens.jobs.payments import post_screened
+from loanlens.functions.money import TOTAL
+from loanlens.jobs.payments import post_screened, screen_feed
 from loanlens.jobs.writes import not_yet_stored
-from loanlens.operators.screening import POSTED, screen_payments
-from loanlens.plans.concurrency import together
-from loanlens.plans.joins import prune
-from loanlens.sources.tables import LOANS, PAYMENT_DECISIONS, REPAYMENTS, STATUS_HISTORY
+from loanlens.operators.screening import POSTED
+from loanlens.plans.joins import lookup, prune
+from loanlens.sources.tables import LOANS, PAYMENT_DECISIONS, REPAYMENTS
 from loanlens.sources.warehouse import Draft, Snapshot, Warehouse
 from loanlens.streaming.runner import follow
 
@@ -33,41 +32,36 @@ def start_repayment_stream(
     def post(draft: Draft, batch: DataFrame) -> None:
         distinct = batch.dropDuplicates(["repayment_id"])
         unseen = draft.stage(not_yet_stored(draft, PAYMENT_DECISIONS, distinct, "repayment_id"))
-        screened = draft.stage(screen_payments(unseen, draft.portfolio()))
-        together(
-            draft.spark,
-            lambda: post_screened(draft, screened, clock()),
-            lambda: draft.append(PAYMENT_DECISIONS, screened),
-        )
+        screened, schedule = screen_feed(draft, unseen)
+        turned_overdue = post_screened(draft, screened, schedule, clock())
+        effects = {
+            "commit_number": F.lit(draft.commit_number),
+            "turned_overdue": F.isnotnull("new_status"),
+        }
+        decisions = lookup(screened, turned_overdue, "loan_id", "left").withColumns(effects)
+        draft.append(PAYMENT_DECISIONS, decisions)
 
     return follow(warehouse, "repayments", feed, post, interval)
 
 
 def streamed_payments_by_loan(stored: Snapshot) -> DataFrame:
-    """For each loan that the stream posted to: those payments, and its logged status changes."""
+    """For each loan that the stream posted to: those payments, and what they did to its status.
+
+    old_status is what the stream found, and n_history counts only the changes that it logged.
+    """
     posted = stored.read(PAYMENT_DECISIONS).where(F.col("outcome") == POSTED)
-    payments = (
+    return (
         prune(stored.read(REPAYMENTS), posted, "repayment_id")
-        .join(posted, "repayment_id", "left_semi")
+        .join(posted, "repayment_id")
         .groupBy("loan_id")
         .agg(
             F.count("*").alias("n_posted"),
             F.sum("repayment_amount").cast(TOTAL).alias("posted_amount"),
             F.count_if("is_partial").alias("n_partial"),
+            F.min_by("loan_status", "commit_number").alias("old_status"),
+            F.count_distinct(F.when(F.col("turned_overdue"), F.col("commit_number"))).alias("n"),
         )
-    )
-    history = (
-        stored.read(STATUS_HISTORY)
-        .groupBy("loan_id")
-        .agg(F.min_by("old_status", "history_id").alias("first_status"), F.count("*").alias("n"))
-    )
-    return (
-        payments.join(stored.read(LOANS), "loan_id")
-        .join(history, "loan_id", "left")
-        .select(
-            *payments.columns,
-            F.coalesce("first_status", "status").alias("old_status"),
-            F.col("status").alias("new_status"),
-            or_zero("n").alias("n_history"),
-        )
+        .join(stored.read(LOANS).select("loan_id", F.col("status").alias("new_status")), "loan_id")
+        .withColumn("n_history", F.col("n"))
+        .drop("n")
     )

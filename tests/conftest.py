@@ -44,14 +44,20 @@ def either_plan(request):
         request.getfixturevalue("large_plans")
 
 
+def given_extract(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_extract():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return given_extract("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_extract():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_extract("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -129,7 +129,7 @@ def stopping_after(publications):
     publish, allowed = Files.publish, iter(range(publications))
 
     def publish_or_stop(files, finished, path):
-        if next(allowed, None) is None:
+        if "/commits/runs/" not in path and next(allowed, None) is None:
             raise OSError("the job was stopped")
         publish(files, finished, path)
 

@@ -195,7 +195,7 @@ def test_a_month_end_stopped_at_every_stage_equals_an_unbroken_one(
     feed = incoming(tables.REPAYMENT_FEED)
     unbroken = Warehouse.over_extract(spark, str(tmp_path / "unbroken"), example_extract)
     expected = month_end_close(unbroken, feed, NOON)
-    for _ in range(3):
+    for _ in range(4):
         with stopping_after(1):
             month_end_close(warehouse, feed, NOON)
     assert_same_rows(month_end_close(warehouse, feed, NOON), expected)

@@ -2,14 +2,14 @@
 
 from datetime import date
 from pathlib import Path
-from uuid import uuid4
 
 import pytest
 
 from loanlens import Portfolio, Warehouse
-from loanlens.jobs.loading import compact_tables, store_table, write_clustered_tables
+from loanlens.jobs.loading import compact_tables, store_table, unused_files, write_clustered_tables
 from loanlens.jobs.writes import append_with_defaults
 from loanlens.sources.delimited import read_csv, write_csv
+from loanlens.sources.files import path_of
 from loanlens.sources.tables import CUSTOMERS, LEDGER, LOANS, PENALTIES, REPAYMENTS, SCHEDULE
 from loanlens.sources.warehouse import ConcurrentRunError
 from tests.example import NOON
@@ -68,23 +68,18 @@ def test_a_stopped_run_changes_nothing_and_a_finished_one_is_not_repeated(exampl
     assert sizes(earlier) == (2, 5)
 
 
-def test_an_overtaken_run_starts_over_from_the_newer_tables(example_warehouse):
+def test_an_overtaken_run_publishes_nothing_and_can_be_run_again(example_warehouse):
     def overtaken_once(draft):
         double_two_tables(draft)
         example_warehouse.run("faster", double_two_tables)
 
+    with pytest.raises(ConcurrentRunError):
+        example_warehouse.run("slower", overtaken_once)
+    assert sizes(example_warehouse) == (4, 10)
     assert plain(example_warehouse.run("slower", overtaken_once)) == [(8,)]
     assert sizes(example_warehouse) == (8, 20)
 
 
-def test_a_run_that_is_always_overtaken_gives_up(example_warehouse):
-    def overtaken(_draft):
-        example_warehouse.run(uuid4().hex, lambda _draft: None)
-
-    with pytest.raises(ConcurrentRunError):
-        example_warehouse.run("slower", overtaken)
-
-
 def test_compaction_merges_appended_folders_and_keeps_their_rows(example_warehouse):
     for run_id in "ab":
         example_warehouse.run(run_id, double_two_tables)
@@ -117,15 +112,15 @@ def test_reopening_over_the_extract_keeps_the_changes(spark, example_warehouse,
     assert sizes(Warehouse.over_extract(spark, example_warehouse.root, example_extract)) == (4, 10)
 
 
-def test_replaced_folders_are_listed_but_kept(example_warehouse):
+def test_replaced_files_are_listed_but_kept(example_warehouse):
     schedule = example_warehouse.read(SCHEDULE)
+    assert plain(unused_files(example_warehouse)) == []
     example_warehouse.run("first", store_table, SCHEDULE, schedule)
-    assert example_warehouse.superseded_folders() == []
-    (first,) = example_warehouse.snapshot().parts[SCHEDULE.name]
+    assert plain(unused_files(example_warehouse)) == []
+    (first,) = map(path_of, example_warehouse.read(SCHEDULE).inputFiles())
     example_warehouse.run("second", store_table, SCHEDULE, schedule)
-    assert example_warehouse.superseded_folders() == [first.path]
-    assert example_warehouse.superseded_folders(keep_commits=2) == []
-    assert Path(first.path.removeprefix("file:")).is_dir()
+    assert plain(unused_files(example_warehouse), "path") == [(first,)]
+    assert Path(first.removeprefix("file:")).is_file()
 
 
 def test_clustering_keeps_every_row_and_lets_a_date_range_skip_files(awkward_warehouse):
