@@ -4,17 +4,17 @@ Each stage takes the documents that the one before it kept. All but the last ret
 their input, with ``n_chars`` following any change to the text.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.de_bruijn import remove_repeated_spans
-from loanlens.llm.frames import revise, stage
+from loanlens.llm.frames import revise, stage_only_result
 from loanlens.llm.jaccard_join import drop_near_duplicates
 from loanlens.llm.quality_classifier import classify_quality
 from loanlens.llm.quality_rules import apply_quality_rules
 from loanlens.llm.queries import pack_for_training, quality_network, read_corpus_table
-from loanlens.plans.lineage import shared_folder
-from loanlens.sources.files import Scratch
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +54,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``, through Parquet in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir)
     *cleaning, (_, last) = STAGES
-    with Scratch(spark, shared_folder(spark)) as scratch:
+
+    def apply_stages() -> DataFrame:
+        docs = read_corpus_table(spark, sf_dir)
         for _, function in cleaning:
-            docs = stage(function(spark, docs, sf_dir), scratch.new_path())
-        return stage(last(spark, docs, sf_dir))
+            docs = stage_only_result(spark, partial(function, spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
+
+    return stage_only_result(spark, apply_stages)

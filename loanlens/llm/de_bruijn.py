@@ -27,11 +27,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm import arrays
-from loanlens.llm.frames import extend_from, for_python, named, stage, text_or_empty
+from loanlens.llm.frames import (
+    extend_from,
+    for_python,
+    named,
+    stage,
+    stage_only_result,
+    text_or_empty,
+)
 from loanlens.llm.repeats import repeated_runs
 from loanlens.llm.words import Words, window_hashes
-from loanlens.plans.lineage import shared_folder
-from loanlens.sources.files import Scratch
 
 _DOCUMENT = ["doc_id", "version"]
 _SPAN = [*_DOCUMENT, "starts", "n_words", "source_doc_id", "source_start"]
@@ -47,22 +52,23 @@ def repeated_spans(docs: DataFrame, window_words: int = 13) -> DataFrame:
     """
     if window_words < 2:
         raise ValueError("a window needs at least two words")
-    spark = docs.sparkSession
     texts = for_python(docs).select(*named(_document_key()), text_or_empty().alias("text"))
     texts = texts.where(F.isnotnull("doc_id"))
-    with Scratch(spark, shared_folder(spark)) as scratch:
-        runs = repeated_runs(texts, lambda batch: Words.of(batch).windows(window_words))
-        spelled = texts.join(stage(runs, scratch.new_path()), _DOCUMENT).mapInArrow(
+
+    def find() -> DataFrame:
+        runs = stage(repeated_runs(texts, lambda batch: Words.of(batch).windows(window_words)))
+        spelled = texts.join(runs, _DOCUMENT).mapInArrow(
             partial(_spell_walks, window_words), f"{_SPELLED}, words string"
         )
-        all_walks = _with_sources(stage(spelled, scratch.new_path()))
+        walks = _with_sources(stage(spelled))
         is_repeat = F.col("doc_id") > F.col("source_doc_id")
-        traced = all_walks.where(~is_repeat).select(
+        traced = walks.where(~is_repeat).select(
             F.monotonically_increasing_id().alias("walk"), *_DOCUMENT, "starts", "words"
         )
-        paths = _nonbranching_paths(stage(traced, scratch.new_path()), window_words)
-        all_paths = _with_sources(stage(paths, scratch.new_path()))
-        return stage(all_walks.select(_SPAN).union(all_paths.select(_SPAN)).where(is_repeat))
+        paths = _with_sources(stage(_nonbranching_paths(stage(traced), window_words)))
+        return walks.select(_SPAN).union(paths.select(_SPAN)).where(is_repeat)
+
+    return stage_only_result(docs.sparkSession, find)
 
 
 def remove_repeated_spans(docs: DataFrame, window_words: int = 13) -> DataFrame:

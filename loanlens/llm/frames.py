@@ -11,7 +11,8 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.plans.lineage import materialize, new_shared_path
+from loanlens.plans.joins import columns_of
+from loanlens.plans.lineage import materialize, new_shared_path, new_staging_path, staging
 from loanlens.plans.sizing import estimated_bytes, sql_settings
 from loanlens.sources.files import Files
 
@@ -69,11 +70,6 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def columns_of(rows: DataFrame) -> list[Column]:
-    """The columns of ``rows``, whatever characters their names hold."""
-    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
-
-
 def extend(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names.
 
@@ -136,3 +132,10 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
         return materialize(rows, path)
     finally:
         settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def stage_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Freeze what ``compute`` returns, and free everything that it staged on the way."""
+    path = new_staging_path(spark)
+    with staging(spark):
+        return stage(compute(), path)

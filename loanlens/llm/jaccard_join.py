@@ -29,14 +29,14 @@ from loanlens.llm.frames import (
     for_python,
     named,
     stage,
+    stage_only_result,
     text_key,
     text_or_empty,
 )
 from loanlens.llm.repeats import repeated_runs
 from loanlens.llm.words import shingle_sets
 from loanlens.plans.components import connected_components
-from loanlens.plans.lineage import shared_folder
-from loanlens.sources.files import Scratch
+from loanlens.plans.lineage import new_staging_path, staging
 
 # The sizes in one band differ by at most this factor.
 _BAND_RATIO = 1.25
@@ -73,15 +73,17 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     is null only if all ids of the component are. Pairs that are already connected are not
     compared, so a group of n near copies costs about n comparisons and not n squared.
     """
-    with Scratch(docs.sparkSession, shared_folder(docs.sparkSession)) as scratch:
-        join = _Join(docs, similarity, scratch)
+
+    def label_texts() -> DataFrame:
+        join = _Join(docs, similarity)
         linked = join.sets.join(join.components().toDF("set_id", "group"), "set_id")
         smallest = linked.groupBy("group").agg(F.min("doc_id").alias("linked_id"))
         labels = linked.select("digest", "group").join(smallest, "group")
         texts = join.classes().join(labels, "digest", "left")
         component_id = F.coalesce("linked_id", "class_id").alias("component_id")
-        result = stage(texts.select(*TEXT_KEY, "size", component_id))
-    return _extend_by_text(docs, result, "component_id")
+        return texts.select(*TEXT_KEY, "size", component_id)
+
+    return _extend_by_text(docs, stage_only_result(docs.sparkSession, label_texts), "component_id")
 
 
 def similar_pairs(
@@ -93,10 +95,12 @@ def similar_pairs(
     ``n_shingles`` and ``class_id``, the smallest doc_id with the same set. A group of n near copies
     has n squared links; use ``near_duplicate_groups`` if only the groups matter.
     """
-    with Scratch(docs.sparkSession, shared_folder(docs.sparkSession)) as scratch:
-        join = _Join(docs, similarity, scratch)
-        links = stage(join.all_links().select("class_a", "class_b", "n_shared", "n_union"))
-        return links, _extend_by_text(docs, stage(join.classes()), "class_id")
+    links_path, classes_path = (new_staging_path(docs.sparkSession) for _ in range(2))
+    with staging(docs.sparkSession):
+        join = _Join(docs, similarity)
+        links = join.all_links().select("class_a", "class_b", "n_shared", "n_union")
+        classes = stage(join.classes(), classes_path)
+        return stage(links, links_path), _extend_by_text(docs, classes, "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -125,18 +129,17 @@ def _extend_by_text(docs: DataFrame, texts: DataFrame, label: str) -> DataFrame:
 
 
 class _Join:
-    """The tables of one join, which live as long as ``scratch`` does.
+    """The staged tables of one join.
 
     - ``described``: for each row its text key, doc_id, size, digest, and the set if it may link.
     - ``sets``: each distinct set that may link, with a set_id and its smallest doc_id.
     - ``members``: tile, set_id and can_host. A pair is found if either of its sets hosts the other.
     """
 
-    def __init__(self, docs: DataFrame, similarity: Similarity, scratch: Scratch) -> None:
+    def __init__(self, docs: DataFrame, similarity: Similarity) -> None:
         self._percent = similarity.percent
-        self._scratch = scratch
-        self.described = self._stage(self._describe(docs, similarity))
-        self.sets = self._stage(
+        self.described = stage(self._describe(docs, similarity))
+        self.sets = stage(
             self.described.where(F.isnotnull("bitmap"))
             .groupBy("digest")
             .agg(
@@ -145,7 +148,7 @@ class _Join:
             )
             .withColumn("set_id", F.monotonically_increasing_id())
         )
-        self.members = self._stage(self._tiles(self._stage(self._rare_shingles())))
+        self.members = stage(self._tiles(stage(self._rare_shingles())))
 
     def classes(self) -> DataFrame:
         """For each text its size, digest and class_id: the smallest id with the same set."""
@@ -164,25 +167,22 @@ class _Join:
         in different components, and takes more of them per set, until a pass has taken all.
         """
         first_pairs = screen_tiles(self._first_seats(), self.sets, self._percent, limit=2)
-        links = self._stage(self._verify(first_pairs).select("a", "b"))
+        links = stage(self._verify(first_pairs).select("a", "b"))
         components = connected_components(links)
         for power in count(1):
             seats = self._open_seats(components)
-            pairs = self._stage(screen_tiles(seats, self.sets, self._percent, limit=16**power))
-            found = self._stage(self._verify(pairs).select("a", "b"))
+            pairs = stage(screen_tiles(seats, self.sets, self._percent, limit=16**power))
+            found = stage(self._verify(pairs).select("a", "b"))
             if not found.isEmpty():
                 components = connected_components(found.union(components))
             if pairs.where("has_more").isEmpty():
                 return components
 
-    def _stage(self, rows: DataFrame) -> DataFrame:
-        return stage(rows, self._scratch.new_path())
-
     def _describe(self, docs: DataFrame, similarity: Similarity) -> DataFrame:
         rows = for_python(docs).select(*named(text_key()), text_or_empty().alias("text"), "doc_id")
         runs = repeated_runs(rows.drop("doc_id"), lambda t: shingle_sets(t, similarity.shingle_words))
         n_shared = F.aggregate("sizes", F.lit(0), lambda total, size: total + size)
-        shared = self._stage(runs.select(*TEXT_KEY, n_shared.alias("n_shared")))
+        shared = stage(runs.select(*TEXT_KEY, n_shared.alias("n_shared")))
         describe = F.arrow_udf(
             lambda texts, counts: _descriptions(texts, counts, similarity),
             "size long, digest binary, bitmap binary, shingles array<long>",
@@ -241,7 +241,7 @@ class _Join:
             .withColumns({"rank": F.row_number().over(by_crowd), "group": F.col("set_id")})
             .where(F.col("rank") <= 2)
         )
-        return self._stage(_seats(chosen, F.col("can_host") & is_drawn))
+        return stage(_seats(chosen, F.col("can_host") & is_drawn))
 
     def _open_seats(self, components: DataFrame) -> DataFrame:
         """Seats for all pairs of a tile but those within its largest component.
@@ -249,7 +249,7 @@ class _Join:
         That takes two tiles for each: outsiders host everyone, and insiders host the outsiders.
         """
         grouped = self.members.join(components.toDF("set_id", "group"), "set_id", "left")
-        grouped = self._stage(grouped.withColumn("group", F.coalesce("group", "set_id")))
+        grouped = stage(grouped.withColumn("group", F.coalesce("group", "set_id")))
         divided = (
             grouped.groupBy("tile", "group")
             .count()
@@ -264,7 +264,7 @@ class _Join:
             .withColumn("tile", 2 * F.col("tile") + insiders_host.cast("long"))
         )
         is_host = F.col("can_host") & (is_outsider != insiders_host)
-        return self._stage(_seats(halves, is_host, is_outsider | ~insiders_host))
+        return stage(_seats(halves, is_host, is_outsider | ~insiders_host))
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         pairs = pairs.select("a", "b").distinct()

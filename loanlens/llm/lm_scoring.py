@@ -23,14 +23,13 @@ from loanlens.llm.frames import (
     extend_from,
     for_python,
     named,
-    stage,
+    stage_only_result,
     text_key,
     text_or_empty,
 )
 from loanlens.llm.subwords import LowerCasePieces
 from loanlens.llm.word_frequencies import frequency_scores
-from loanlens.plans.lineage import shared_folder
-from loanlens.sources.files import Scratch
+from loanlens.plans.lineage import new_staging_path
 
 _MODELS_PER_AVERAGE = 16
 _WARM_UP_STEPS = 10
@@ -75,12 +74,15 @@ def score_documents(
         F.lit(is_training).eqNullSafe(True).alias("is_training"),
     )
     tokenizer = LowerCasePieces(model_file)
-    with Scratch(spark, shared_folder(spark)) as scratch:
-        tokens = _tokenized(texts, tokenizer, schedule.phases, scratch.new_path())
-        model = train(tokens.where(F.col("phase") > 0), tokenizer, schedule)
-        scores = stage(_scores(tokens, model), scratch.new_path())
-        both = stage(frequency_scores(texts, scratch).join(scores, TEXT_KEY))
-    return extend_from(docs, both, text_key(), lambda match: match)
+
+    def attention_scores() -> DataFrame:
+        tokens = _tokenized(texts, tokenizer, schedule.phases)
+        return _scores(tokens, train(tokens.where(F.col("phase") > 0), tokenizer, schedule))
+
+    def both_scores() -> DataFrame:
+        return stage_only_result(spark, attention_scores).join(frequency_scores(texts), TEXT_KEY)
+
+    return extend_from(docs, stage_only_result(spark, both_scores), text_key(), lambda match: match)
 
 
 def train(tokens: DataFrame, tokenizer: LowerCasePieces, schedule: Schedule) -> AttentionModel:
@@ -97,20 +99,21 @@ def train(tokens: DataFrame, tokenizer: LowerCasePieces, schedule: Schedule) ->
     ] + [(tokens, 1.0)] * (n_passes - 1)
     done = 0.0
     for rows, share in phases:
-        rate = schedule.learning_rate * min(1, 2 * (1 - (done + share / 2) / max(n_passes, 1)))
+        rate = schedule.learning_rate * min(1, 2 * (1 - (done + share / 2) / n_passes))
         n_tasks = max(int(share * n_tokens) // schedule.min_task_tokens, 1)
         model = _learn(model, rows.coalesce(n_tasks), rate)
         done += share
     return model
 
 
-def _tokenized(texts: DataFrame, tokenizer: LowerCasePieces, phases: int, path: str) -> DataFrame:
+def _tokenized(texts: DataFrame, tokenizer: LowerCasePieces, phases: int) -> DataFrame:
     """Each row's ids, filed by the phase that learns from it. Phase 0 is only scored."""
     shared = texts.sparkSession.sparkContext.broadcast(tokenizer)
     encode = F.arrow_udf(lambda batch: arrays.as_binaries(*shared.value.encode(batch)), "binary")
     drawn_phase = F.length(F.bin(1 + F.pmod(TEXT_KEY[0], 2**phases - 1)))
     phase = F.when(F.col("is_training"), drawn_phase).otherwise(0)
     tokens = texts.select(*TEXT_KEY, encode("text").alias("ids"), phase.alias("phase"))
+    path = new_staging_path(texts.sparkSession)
     tokens.write.partitionBy("phase").parquet(path)
     return texts.sparkSession.read.schema(tokens.schema).parquet(path)
 

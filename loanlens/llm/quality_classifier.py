@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.byte_cnn import ByteConvNet
 from loanlens.llm.frames import extend, for_python, stage, text_or_empty
-from loanlens.plans.lineage import shared_folder
-from loanlens.sources.files import Scratch
+from loanlens.plans.lineage import staging
 
 
 @dataclass(frozen=True)
@@ -53,8 +52,8 @@ def train_quality_classifier(
         .where(F.col("label").isin(0, 1))
     )
     sizes = texts.select(*key, F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"))
-    with Scratch(spark, shared_folder(spark)) as scratch:
-        labelled = stage(sizes.distinct().join(agreed, "doc_id"), scratch.new_path())
+    with staging(spark):
+        labelled = stage(sizes.distinct().join(agreed, "doc_id"))
         counts = dict(labelled.groupBy("label").count().collect())
         drawn = [_draw(labelled.where(F.col("label") == value), training) for value in (0, 1)]
     prior = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)

@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from loanlens.llm.frames import extend, extend_from, for_python, stage, text_or_empty
+from loanlens.llm.frames import (
+    extend,
+    extend_from,
+    for_python,
+    stage,
+    stage_only_result,
+    text_or_empty,
+)
 from loanlens.llm.text_statistics import text_statistics
 from loanlens.plans.joins import lookup
 
@@ -83,9 +90,13 @@ def apply_quality_rules(
     - ``depleted``: too many of its words were in boilerplate.
     - ``kept``: neither of the two. Ids play no part, and equal rows get equal results.
     """
-    # A host's list has at most 100 / line_percent times the lines of its average document.
-    by_host = frequent_lines(docs, host, limits).groupBy("host_key")
-    boilerplate = stage(by_host.agg(F.collect_list("line").alias("lines")))
+
+    def lines_by_host() -> DataFrame:
+        # A host's list has at most 100 / line_percent times the lines of its average document.
+        by_host = frequent_lines(docs, host, limits).groupBy("host_key")
+        return by_host.agg(F.collect_list("line").alias("lines"))
+
+    boilerplate = stage_only_result(docs.sparkSession, lines_by_host)
     strip = F.arrow_udf(_strip, "clean_text string, n_removed_lines long, n_removed_words long")
 
     def measures(match: Column) -> Column:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from loanlens.llm import arrays
 from loanlens.llm.frames import TEXT_KEY, extend, stage
 from loanlens.llm.words import Words
-from loanlens.sources.files import Scratch
 
 SMOOTHING = 0.5
 # Tokens with at least one in this many occurrences are frequent. They take 64 MB at the most.
@@ -25,13 +24,13 @@ _BATCHES_COUNTED_TOGETHER = 16
 _END_TOKEN = 0
 
 
-def frequency_scores(texts: DataFrame, scratch: Scratch) -> DataFrame:
+def frequency_scores(texts: DataFrame) -> DataFrame:
     """For each text key: n_tokens, n_known, train_tokens and base_score.
 
-    ``texts`` has the text key, text and is_training. The result is valid while ``scratch`` lasts.
+    ``texts`` has the text key, text and is_training.
     """
     partial_counts = texts.where("is_training").select("text").mapInArrow(_count, "token long, n long")
-    counts = stage(partial_counts.groupBy("token").agg(F.sum("n").alias("n")), scratch.new_path())
+    counts = stage(partial_counts.groupBy("token").agg(F.sum("n").alias("n")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     table = counts.where(F.col("n") >= total / MAX_FREQUENT_TOKENS).toArrow().sort_by("token")
     frequent = texts.sparkSession.sparkContext.broadcast(
@@ -43,7 +42,7 @@ def frequency_scores(texts: DataFrame, scratch: Scratch) -> DataFrame:
         return _sum_frequent(batch, *frequent.value)
 
     summed = extend(texts, sum_frequent("text")).drop("text", "is_training")
-    summed = stage(summed.dropDuplicates(TEXT_KEY), scratch.new_path())
+    summed = stage(summed.dropDuplicates(TEXT_KEY))
     rare = (
         summed.select(*TEXT_KEY, F.explode("rare").alias("token"))
         .join(counts, "token", "left")
