@@ -27,6 +27,10 @@ INTEREST = "interest"
 LATE_FEE = "late_fee"
 PREPAYMENT_FEE = "prepayment_fee"
 
+# Resolution types.
+WRITE_OFF = "write_off"
+RECOVERY = "recovery"
+
 # Borrower age bands, youngest first.
 AGE_GROUPS = ("<30", "30-50", ">50")
 

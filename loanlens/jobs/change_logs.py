@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.money import or_zero
+from loanlens.functions.money import TOTAL, or_zero
 from loanlens.jobs.aggregates import maintain_aggregates
 from loanlens.jobs.penalties import alert_on_logged_inserts
 from loanlens.jobs.statuses import log_transitions
@@ -14,8 +14,11 @@ from loanlens.operators.changes import DELETE, RowChanges, latest_changes, place
 from loanlens.operators.incremental import BookChanges
 from loanlens.plans.concurrency import together
 from loanlens.plans.joins import prune
+from loanlens.plans.unions import stack
 from loanlens.sources.schema import Table
 from loanlens.sources.tables import (
+    ALERTS,
+    DAILY_BALANCE,
     LEDGER,
     LOAN_STEPS,
     LOANS,
@@ -112,3 +115,33 @@ def loan_change_counts(stored: Snapshot, log: DataFrame) -> DataFrame:
         .join(counts, "loan_id", "left")
         .withColumns({name: or_zero(name) for name in ("n_changes", "n_status_changes")})
     )
+
+
+def totals_by_loan(stored: Snapshot) -> DataFrame:
+    """Every loan with its logged status changes, its stored balance, its penalties and its alerts."""
+    totals = {
+        "n_status_changes": (STATUS_HISTORY, F.count("*")),
+        "balance": (DAILY_BALANCE, F.sum("net_change")),
+        "total_penalty": (PENALTIES, F.sum("penalty_amount").cast(TOTAL)),
+        "n_alerts": (ALERTS, F.count("*")),
+    }
+    loans = stored.read(LOANS).select("loan_id", "loan_amount", "status")
+    for name, (table, total) in totals.items():
+        per_loan = stored.read(table).groupBy("loan_id").agg(total.alias(name))
+        loans = loans.join(per_loan, "loan_id", "left").withColumn(name, or_zero(name))
+    return loans
+
+
+def ledger_by_day(stored: Snapshot) -> DataFrame:
+    """The merged ledger summed per loan and day, beside that day's row of the stored balance."""
+    entries = with_last_change(stored, LEDGER).withColumnRenamed("transaction_date", "balance_date")
+    return (
+        stack([entries, stored.read(DAILY_BALANCE)])
+        .groupBy("loan_id", "balance_date")
+        .agg(
+            F.count("transaction_id").alias("n_entries"),
+            F.sum("amount").cast(TOTAL).alias("gross_amount"),
+            *(F.max(name).alias(name) for name in ("last_change_id", "customer_id")),
+            *(F.sum(name).alias(name) for name in ("net_change", "cnt")),
+        )
+    )

@@ -1,4 +1,4 @@
-"""Servicing decisions for the whole book: closures, prepayment fees and monthly statements."""
+"""Servicing decisions for the whole book: closures, fees, maturities and monthly statements."""
 
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.dates import month_start
-from loanlens.functions.lending import CLOSED, INTEREST, PENALTY, PREPAID, is_entry
-from loanlens.functions.money import MONEY, from_cents, or_zero, sum_where, to_hundredths
+from loanlens.functions.lending import CLOSED, INTEREST, PENALTY, PREPAID, is_entry, is_running
+from loanlens.functions.money import MONEY, TOTAL, from_cents, or_zero, sum_where, to_hundredths
 from loanlens.operators.rollups import due_per_loan, paid_per_loan
-from loanlens.plans.joins import prune
+from loanlens.plans.joins import lookup, prune
+from loanlens.plans.lineage import materialize_if_large
 from loanlens.sources.portfolio import Portfolio
 from loanlens.sources.schema import Table
 from loanlens.sources.tables import LOANS
@@ -87,6 +88,28 @@ def prepayment_decisions(
     )
 
 
+def loans_falling_due(book: Portfolio, first: date, last: date) -> DataFrame:
+    """The running loans that mature in a range of days, by week, with what is left to pay."""
+    due = book.loans.where(is_running() & F.col("due_date").between(first, last))
+    loans = materialize_if_large(due.select("loan_id", "customer_id", "due_date"))
+    total_due, total_paid = or_zero("total_due").cast(TOTAL), or_zero("total_paid").cast(TOTAL)
+    return (
+        lookup(loans, book.customers.select("customer_id", "full_name"), "customer_id", "left")
+        .join(due_per_loan(prune(book.schedule, loans, "loan_id")), "loan_id", "left")
+        .join(paid_per_loan(prune(book.repayments, loans, "loan_id")), "loan_id", "left")
+        .select(
+            "loan_id",
+            "customer_id",
+            "full_name",
+            "due_date",
+            F.trunc("due_date", "week").alias("due_week"),
+            total_due.alias("total_due"),
+            total_paid.alias("total_paid"),
+            (total_due - total_paid).alias("left_to_pay"),
+        )
+    )
+
+
 def monthly_statements(
     loans: DataFrame, repayments: DataFrame, ledger: DataFrame, months: Sequence[date]
 ) -> DataFrame:

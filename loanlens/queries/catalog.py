@@ -10,6 +10,7 @@ from loanlens.queries import (
     balances,
     behaviour,
     customers,
+    enquiries,
     exposure,
     income,
     intake,
@@ -28,6 +29,7 @@ _MODULES = (
     income,
     behaviour,
     customers,
+    enquiries,
     balances,
     schedules,
     quality,

@@ -131,6 +131,35 @@ def refresh_penalty_analysis(spark: SparkSession, folder: str) -> DataFrame:
 REFRESH_PENALTY_ANALYSIS_SQL = penalty_analysis_sql(MERGED_LOANS, MERGED_PENALTIES)
 
 
+def replay_change_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all three logs with their history, alerts and aggregates, and sum up each loan."""
+    warehouse = trial_warehouse(spark, folder)
+    warehouse.run("build", aggregates.build_aggregates)
+    logs = (read_table(spark, folder, log) for log in (LOAN_CHANGES, LEDGER_CHANGES, PENALTY_CHANGES))
+    warehouse.run("replay", change_logs.apply_change_logs, *logs)
+    return change_logs.totals_by_loan(warehouse.snapshot())
+
+
+REPLAY_CHANGE_LOGS_SQL = f"""
+WITH alerted AS (
+    SELECT DISTINCT change_id, loan_id FROM penalty_changes p
+    WHERE op = 'insert' AND penalty_amount::DECIMAL(24, 2) * 10 > coalesce(
+        (SELECT arg_max(loan_amount, c.change_id) FROM loan_changes c
+         WHERE c.loan_id = p.loan_id AND c.changed_at <= p.changed_at),
+        (SELECT loan_amount FROM bank_loan_accounts s WHERE s.loan_id = p.loan_id))
+)
+SELECT loan_id, loan_amount, status,
+    (SELECT count(*) FROM {STATUS_STEPS} f WHERE f.loan_id = m.loan_id AND old_status != new_status)
+        AS n_status_changes,
+    (SELECT coalesce(sum({MOVEMENT}), 0) FROM {MERGED_LEDGER} f WHERE f.loan_id = m.loan_id)
+        AS balance,
+    (SELECT coalesce(sum(penalty_amount), 0) FROM {MERGED_PENALTIES} f WHERE f.loan_id = m.loan_id)
+        AS total_penalty,
+    (SELECT count(*) FROM alerted f WHERE f.loan_id = m.loan_id) AS n_alerts
+FROM {MERGED_LOANS} m
+"""
+
+
 def write_clustered_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Arrange the loans, payments and ledger for lookups, and return what each month holds."""
     warehouse = trial_warehouse(spark, folder)

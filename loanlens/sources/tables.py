@@ -114,6 +114,18 @@ LEDGER = Table(
 
 CORE_TABLES = (CUSTOMERS, LOANS, SCHEDULE, REPAYMENTS, PENALTIES, LEDGER)
 
+# Early settlements, write-offs and recoveries. Only the recovery analysis needs this table.
+RESOLUTIONS = Table(
+    "loan_resolutions",
+    (
+        Field("resolution_id", LONG, required=True, unique=True),
+        _OF_LOAN,
+        Field("resolution_type", TEXT, max_length=50),
+        Field("amount", MONEY, required=True),
+        Field("resolution_date", DATE, required=True),
+    ),
+)
+
 # Rows waiting to be applied. They are delivered at least once and in any order; rows that share
 # their first column are copies.
 
@@ -232,7 +244,23 @@ STATUS_PERIODS = Table(
     Layout("valid_to", sort_by=("loan_id", "change_id")),
 )
 
+CUSTOMER_STATEMENTS = Table(
+    "customer_statements",
+    (
+        Field("customer_id", LONG),
+        Field("line_no", LONG),
+        Field("loan_id", LONG),
+        Field("kind", TEXT),
+        Field("source_id", LONG),
+        Field("line_date", DATE),
+        Field("amount", MONEY),
+        Field("balance", TOTAL),
+    ),
+    grouped_by=("customer_id", "line_no"),
+)
+
 OUTPUT_TABLES = (
+    CUSTOMER_STATEMENTS,
     MONTHLY_SUMMARY,
     STATUS_HISTORY,
     ALERTS,

@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from loanlens.jobs.aggregates import build_penalty_analysis, maintain_daily_balance
+from loanlens.jobs.aggregates import (
+    build_daily_balance,
+    build_penalty_analysis,
+    maintain_daily_balance,
+)
 from loanlens.jobs.change_logs import apply_change_logs
 from loanlens.operators.changes import RowChanges
 from loanlens.operators.incremental import BookChanges
-from loanlens.sources.tables import PENALTY_ANALYSIS
+from loanlens.sources.tables import DAILY_BALANCE, PENALTY_ANALYSIS
 from loanlens.sources.warehouse import Draft, Warehouse
 from loanlens.streaming.runner import follow
 
@@ -31,6 +35,8 @@ def start_ledger_change_stream(
     warehouse: Warehouse, log: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Merge a ledger change ``log`` into the warehouse's own ledger and its daily balance."""
+    if not warehouse.snapshot().has(DAILY_BALANCE):
+        warehouse.run("streams/ledger_changes/start", build_daily_balance)
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         apply_change_logs(draft, ledger_log=batch)

@@ -23,6 +23,7 @@ LOAN_TYPES = ["personal", "mortgage"] * 3 + ["business", None, "", "Personal", "
 ENTRY_TYPES = ["disbursement", "repayment", "interest", "penalty"] * 3
 ENTRY_TYPES += [None, "", "Interest", "😀", "ｚ"]
 PENALTY_TYPES = ["late_fee", "late_fee", "prepayment_fee", None, "Late_Fee", "x" * 51]
+RESOLUTION_TYPES = ["write_off", "recovery"] * 3 + ["settlement", None, "Write_off"]
 NAMES = ["An", "An", "", " pad ", 'q"uo,te\\', "two\r\nlines", "😀" * 200, "😀" * 201, "é", "\\N"]
 CARDS = [None, "", "a1", "A1", "c" * 21, *map(str, range(150))]
 BIRTHS = [None, *"1900-01-01 1974-12-31 1975-01-01 1995-12-31 1996-01-01 2030-01-01".split()]
@@ -140,4 +141,7 @@ def write_awkward_extract(folder, seed=7):
         loan_changes=delivered([(i, pick(TIMES), changed_loan(), *loan_terms()) for i in ids(150)]),
         ledger_changes=log(300, changed_entry, entry_terms),
         penalty_changes=log(250, changed_penalty, penalty_terms),
+        loan_resolutions=[
+            (key, loan(), pick(RESOLUTION_TYPES), pick(AMOUNTS), pick(DAYS)) for key in ids(200)
+        ],
     )

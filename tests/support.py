@@ -12,13 +12,14 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from loanlens.plans.hot_keys import MIN_ROWS_SETTING
 from loanlens.sources.files import Files
-from loanlens.sources.tables import CORE_TABLES, INCOMING_TABLES
+from loanlens.sources.tables import CORE_TABLES, INCOMING_TABLES, RESOLUTIONS
 
-EXTRACT_TABLES = CORE_TABLES + INCOMING_TABLES
+EXTRACT_TABLES = (*CORE_TABLES, *INCOMING_TABLES, RESOLUTIONS)
 
 _PARSERS = {
     "date": date.fromisoformat,
@@ -119,6 +120,42 @@ def large_data_plans(spark):
     return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_ROWS_SETTING: "50"})
 
 
+def delivery_plans(spark):
+    """Treat the sample tables as large, but the keys of a delivery as small enough to broadcast."""
+    return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "3k"})
+
+
+def rows_through(result, operator, metric="numOutputRows"):
+    """Run ``result``, and give the row count of each plan node whose text holds ``operator``."""
+    result.collect()
+    counts, pending = [], [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        else:
+            for inputs in (node.children(), node.subqueries()):
+                pending += [inputs.apply(i) for i in range(inputs.size())]
+            if operator in node.simpleString(5) and node.metrics().contains(metric):
+                counts.append(node.metrics().apply(metric).value())
+    return counts
+
+
+@contextmanager
+def written_plans():
+    """Collect the physical plan of everything that the block writes as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
