@@ -7,6 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from loanlens import Portfolio
+from loanlens.operators import yields
 from loanlens.operators.amortization import amortize_schedule
 from loanlens.operators.yields import loan_effective_yield
 from tests.support import plain, rows_of, write_extract
@@ -112,3 +113,9 @@ def test_yields_equal_bisection(spark, request, extract):
     expected = {loan.loan_id: bisect(loan, rows) for loan, rows in schedules_of(book)}
     found = dict(rows_of(loan_effective_yield(book), "loan_id", "yield_factor"))
     assert found == {loan: f and pytest.approx(f, rel=1e-8) for loan, f in expected.items()}
+
+
+def test_a_yield_that_has_not_converged_is_an_error(spark, example_extract, monkeypatch):
+    monkeypatch.setattr(yields, "_MAX_STEPS", 1)
+    with pytest.raises(Exception, match="not found within 1 steps"):
+        loan_effective_yield(Portfolio.from_folder(spark, example_extract)).collect()

@@ -1,13 +1,14 @@
 """Merging change logs in several deliveries, in the wrong order."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from loanlens.jobs import aggregates, loading, statuses
+from loanlens.jobs import aggregates, loading, penalties, statuses
 from loanlens.jobs.change_logs import apply_change_logs, with_last_change
 from loanlens.queries import maintenance
 from loanlens.sources import tables
 from loanlens.sources.parquet import read_table
-from tests.example import SENT
+from tests.example import NOON, SENT
 from tests.support import assert_same_rows, frame, plain, run_sql
 
 LOGS = {
@@ -15,6 +16,12 @@ LOGS = {
     "ledger_log": tables.LEDGER_CHANGES,
     "penalty_log": tables.PENALTY_CHANGES,
 }
+TRANSITION = ["change_id", "loan_id", "old_status", "new_status", "changed_at"]
+
+
+def loan_change(change_id, status, amount=1000):
+    terms = (1, "personal", amount, 12, "2024-01-01", "2025-09-30")
+    return change_id, f"2025-09-{change_id:02d} 09:00:00", 1, *terms, status
 
 
 def test_shuffled_and_repeated_deliveries_end_like_one(spark, awkward_warehouse, awkward_extract):
@@ -26,12 +33,15 @@ def test_shuffled_and_repeated_deliveries_end_like_one(spark, awkward_warehouse,
         awkward_warehouse.run(run_id, apply_change_logs, **delivery)
 
     stored = awkward_warehouse.snapshot()
+    history = stored.read(tables.STATUS_HISTORY).select(TRANSITION)
     for rows, sql in (
+        (history, maintenance.AUDIT_STATUS_CHANGES_SQL),
         (with_last_change(stored, tables.LEDGER), maintenance.MERGE_LEDGER_CHANGES_SQL),
         (stored.read(tables.DAILY_BALANCE), maintenance.REFRESH_DAILY_BALANCE_SQL),
         (stored.read(tables.PENALTY_ANALYSIS), maintenance.REFRESH_PENALTY_ANALYSIS_SQL),
     ):
         assert_same_rows(rows, run_sql(awkward_extract, sql))
+    assert stored.read(tables.STATUS_HISTORY).select("history_id").distinct().count() == history.count()
 
 
 def test_moving_an_entry_rewrites_only_the_months_involved(spark, example_warehouse):
@@ -68,3 +78,49 @@ def test_auditing_a_log_and_then_applying_it_logs_each_change_once(
     assert_same_rows(history.select(expected.column_names), expected)
     numbered = [(n + 1, None) for n in range(len(expected))]
     assert plain(history, "history_id", "changed_by") == numbered
+
+
+def test_late_changes_take_their_place_in_the_history(spark, example_warehouse):
+    def history_after(*change):
+        log = frame(spark, tables.LOAN_CHANGES, [loan_change(*change)])
+        example_warehouse.run(str(change), apply_change_logs, log)
+        history = example_warehouse.read(tables.STATUS_HISTORY).where("change_id IS NOT NULL")
+        return plain(history, "change_id", "old_status", "new_status")
+
+    assert history_after(5, "closed") == [(5, "active", "closed")]
+    assert history_after(1, "overdue") == [(1, "active", "overdue"), (5, "overdue", "closed")]
+    assert history_after(3, "closed")[1:] == [(3, "overdue", "closed")]
+    by_hand = spark.createDataFrame([(1, "prepaid")], "loan_id long, new_status string")
+    example_warehouse.run("by hand", statuses.set_statuses, by_hand, NOON)
+    assert history_after(9, "active")[2:] == [(9, "prepaid", "active")]
+    assert history_after(7, None)[2:] == []
+
+
+WAYS_IN = {
+    "post": lambda draft, log: penalties.post_penalties(draft, log, NOON),
+    "merge": lambda draft, log: apply_change_logs(draft, penalty_log=log),
+    "stream": penalties.alert_on_logged_inserts,
+    "sweep": lambda draft, _log: penalties.alert_on_stored_penalties(draft, NOON),
+}
+
+
+@pytest.mark.parametrize("ways", ["post stream merge sweep", "merge sweep stream", "stream post"])
+def test_an_oversized_insert_alerts_once_however_it_comes(
+    spark, example_warehouse, example_extract, ways
+):
+    log = read_table(spark, example_extract, tables.PENALTY_CHANGES)
+    for way in ways.split():
+        example_warehouse.run(way, WAYS_IN[way], log)
+        alerts = example_warehouse.read(tables.ALERTS).where("penalty_id = 3")
+        assert plain(alerts, "loan_id", "change_id") == [(4, 1)]
+
+
+def test_a_fee_is_measured_against_the_principal_of_its_time(spark, example_warehouse):
+    changes = [loan_change(10, "active", amount=100), loan_change(20, "active", amount=9000)]
+    example_warehouse.run("loans", apply_change_logs, frame(spark, tables.LOAN_CHANGES, changes))
+    fees = [(d, f"2025-09-{d:02d} 09:00:00", "insert", d, 1, None, 150) for d in (9, 10, 19, 20)]
+    log = frame(spark, tables.PENALTY_CHANGES, fees)
+    example_warehouse.run("fees", apply_change_logs, penalty_log=log)
+    alerts = plain(example_warehouse.read(tables.ALERTS), "penalty_id", "alert_message")
+    principals = [(penalty, message.split()[-1]) for penalty, message in alerts]
+    assert principals == [(9, "1000.00"), (10, "100.00"), (19, "100.00")]

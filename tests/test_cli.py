@@ -1,11 +1,14 @@
 """The command line, driven the way an operator would."""
 
+from pathlib import Path
+
 import pytest
 
-from loanlens import Warehouse
+from loanlens import Portfolio, Warehouse
 from loanlens.cli import main
+from loanlens.plans.lineage import shared_folder
 from loanlens.sources import tables
-from tests.support import plain
+from tests.support import assert_same_rows, plain, stopping_after
 
 
 def test_queries_can_be_listed_and_written(spark, example_extract, tmp_path, capsys):
@@ -45,3 +48,34 @@ def test_a_day_in_a_warehouse(spark, example_extract, tmp_path, capsys):
     capsys.readouterr()
     main(["sql", "SELECT fn_total_penalty_by_type(2, 'prepayment_fee', 2025)", "--book", root])
     assert "23.81" in capsys.readouterr().out
+
+
+def test_a_month_end_restarted_without_a_clock_resumes(spark, example_warehouse, example_extract):
+    command = ["month-end", "--warehouse", example_warehouse.root, "--incoming", example_extract]
+    with stopping_after(2):
+        main([*command, "--as-of", "2025-09-30T12:00"])
+    for _ in range(2):
+        main(command)
+    rejected = example_warehouse.read(tables.quarantine_of(tables.REPAYMENT_FEED))
+    assert plain(rejected, "repayment_id", "outcome") == [(9, "unknown_loan")]
+    assert set(plain(example_warehouse.read(tables.MONTHLY_SUMMARY), "report_month")) == {("2025-09",)}
+
+
+@pytest.mark.parametrize("flags", [["--crlf"], ["--crlf", "--single-line"]])
+def test_files_with_windows_line_ends_load(spark, example_extract, tmp_path, flags):
+    files, root = str(tmp_path / "csv"), str(tmp_path / "warehouse")
+    main(["export-csv", "--book", example_extract, "--to", str(tmp_path / "unix")])
+    for file in (tmp_path / "unix").glob("*/*.csv"):
+        Path(files, file.parent.name).mkdir(parents=True)
+        Path(files, file.parent.name, "rows.csv").write_bytes(file.read_bytes().replace(b"\n", b"\r\n"))
+    main(["load-csv", "--warehouse", root, "--files", files, *flags])
+    for table in tables.CORE_TABLES:
+        source = Portfolio.from_folder(spark, example_extract).table(table)
+        assert_same_rows(Warehouse(spark, root).read(table), source)
+
+
+def test_a_command_frees_what_it_staged(spark, awkward_extract, large_plans):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("*.parquet"))
+    main(["query", "allocate_payments", "--extract", awkward_extract])
+    assert set(shared.rglob("*.parquet")) <= before

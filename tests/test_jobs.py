@@ -15,8 +15,8 @@ from loanlens.operators import views
 from loanlens.sources import tables
 from loanlens.sources.parquet import read_table
 from loanlens.sources.tables import quarantine_of
-from tests.example import NOON, REQUEST, STAMP
-from tests.support import assert_same_rows, frame, plain, stopping_after
+from tests.example import NOON, REQUEST, STAMP, write_example_extract
+from tests.support import assert_same_rows, frame, plain, stopping_after, write_extract
 
 
 @pytest.fixture
@@ -211,6 +211,16 @@ def test_a_month_end_stopped_at_every_stage_equals_an_unbroken_one(
     assert verify_warehouse(warehouse.snapshot()).isEmpty()
 
 
+def test_a_month_end_keeps_its_first_clock_and_refuses_another_feed(warehouse, incoming):
+    feed, evening = incoming(tables.REPAYMENT_FEED), datetime(2025, 9, 30, 20)
+    with stopping_after(2):
+        month_end_close(warehouse, feed, NOON)
+    with pytest.raises(ValueError, match="another feed"):
+        month_end_close(warehouse, feed.where("repayment_id != 7"), NOON)
+    month_end_close(warehouse, feed.distinct(), evening)
+    assert statement_stamps(warehouse) == [("2025-09", STAMP, 6)]
+
+
 def test_loaded_files_replace_the_tables_and_keep_rows_that_break_rules(
     spark, warehouse, awkward_extract, tmp_path
 ):
@@ -283,3 +293,12 @@ def test_a_stopped_report_pack_has_no_manifest_and_is_completed(spark, example_e
     manifest = plain(analysis_report_pack(spark, example_extract, str(tmp_path), NOON))
     assert len(manifest) == 22 and ("outstanding_by_loan_type", 3, 11000) in manifest
     assert before < published()
+
+
+def test_a_report_pack_refuses_files_that_were_replaced_under_their_names(spark, tmp_path):
+    extract, pack = write_example_extract(tmp_path / "extract"), str(tmp_path / "pack")
+    with stopping_after(3):
+        analysis_report_pack(spark, extract, pack, NOON)
+    write_extract(extract)
+    with pytest.raises(ValueError, match="other input files"):
+        analysis_report_pack(spark, extract, pack, NOON)

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlens import Portfolio
-from loanlens.functions.dates import month_start
+from loanlens.functions.dates import month_end, month_start
 from loanlens.models import credit_loss, scoring, segments
 from loanlens.operators.aging import days_past_due_on
-from loanlens.sources.tables import CORE_TABLES
+from loanlens.sources.tables import CORE_TABLES, RESOLUTIONS
 from tests.example import NOON
 from tests.support import plain, write_extract
 
@@ -137,14 +137,39 @@ def test_losses_follow_what_defaulted_loans_went_on_to_pay(spark, tmp_path):
     assert 0 < sound[1] < 0.75 * 300
 
 
+def test_a_loan_without_a_schedule_defaults_91_days_after_maturity(spark, tmp_path):
+    maturities = {1: "2025-07-01", 2: "2025-07-02", 3: "2025-07-01"}
+    write_extract(
+        tmp_path,
+        bank_loan_accounts=[
+            (loan, 1, "personal", 1000, 0, "2025-01-01", due, "active")
+            for loan, due in maturities.items()
+        ],
+        bank_repayments=[(1, 1, "2025-06-01", 400), (2, 3, "2025-07-01", 1000)],
+    )
+    losses = credit_loss.expected_credit_loss(Portfolio.from_folder(spark, str(tmp_path)), NOON)
+    assert plain(losses, "loan_id", "stage", "exposure") == [(1, 3, 600), (2, 2, 1000), (3, 1, 0)]
+    assert plain(losses.where("loan_id = 1"), "pd_lifetime", "expected_loss") == [(1, 270)]
+
+
 def test_last_years_default_chances_predict_this_years_defaults(book):
     a_year_ago = datetime(2024, 9, 30, 12)
-    then = altered(book, bank_loan_accounts=book.loans.where("start_date <= '2024-09-30'"))
-    predicted = credit_loss.expected_credit_loss(then, a_year_ago).where("stage < 3")
-    since = days_past_due_on(book, [month_start(date(2024, 11, 1), month) for month in range(12)])
-    outcomes = predicted.join(since, "loan_id").select(
-        "pd_12m", (F.array_max("days_past_due") > 90).alias("defaulted")
+    settlements = book.table(RESOLUTIONS).where("resolution_type = 'settlement'")
+    settled = settlements.groupBy("loan_id").agg(F.min("resolution_date").alias("settled"))
+    # Today's statuses would give away the outcome, so those of a year ago are rebuilt from dates.
+    loans = book.loans.where(F.col("start_date") <= a_year_ago.date()).join(settled, "loan_id", "left")
+    status = F.when(F.col("settled") <= a_year_ago.date(), "prepaid").otherwise("active")
+    then = altered(book, bank_loan_accounts=loans.withColumn("status", status))
+    predicted = credit_loss.expected_credit_loss(then, a_year_ago).where("stage < 3 AND exposure > 0")
+    days = [month_end(a_year_ago, month) for month in range(1, 13)]
+    unsettled = F.zip_with(
+        "days_past_due", F.lit(days), lambda late, day: F.when(F.col("settled") <= day, 0).otherwise(late)
+    )
+    outcomes = (
+        predicted.join(days_past_due_on(book, days), "loan_id")
+        .join(settled, "loan_id", "left")
+        .select("pd_12m", (F.array_max(unsettled) > 90).alias("defaulted"))
     )
     frame = outcomes.toPandas()
     assert area_under_roc(frame.defaulted, frame.pd_12m) >= 0.70
-    assert frame.pd_12m.mean() == pytest.approx(frame.defaulted.mean(), rel=0.5)
+    assert frame.pd_12m.mean() == pytest.approx(frame.defaulted.mean(), rel=0.3)

@@ -11,8 +11,8 @@ from loanlens.plans.components import connected_components
 from loanlens.plans.concurrency import together
 from loanlens.plans.joins import lookup, prune
 from loanlens.plans.lineage import shared_folder
-from loanlens.plans.numbering import assign_surrogate_keys
-from loanlens.plans.ordered import carry_forward, running_totals, with_previous
+from loanlens.plans.numbering import assign_surrogate_keys, assign_unique_ids
+from loanlens.plans.ordered import carry_forward, running_maximum, running_totals, with_previous
 from tests.support import assert_same_rows, physical_plan, plain, settings
 
 N_ROWS = 30_000
@@ -118,6 +118,20 @@ def test_components_equal_a_flood_fill(spark):
     assert sorted(sorted(nodes) for _, nodes in groups) == expected
 
 
+def test_running_maxima_equal_a_plain_window(skewed, either_plan):
+    found = running_maximum(skewed, ["key"], ["day", "id"], most=F.col("value"))
+    so_far = Window.partitionBy("key").orderBy("day", "id")
+    assert_same_rows(found, skewed.withColumn("most", F.max("value").over(so_far)))
+
+
+def test_unique_ids_are_nearly_dense_and_do_not_depend_on_row_order(skewed, either_plan):
+    one, other = (assign_unique_ids(r, "n", "id", 50) for r in (skewed, skewed.repartition(5)))
+    assert "rangepartitioning" not in physical_plan(one)
+    assert_same_rows(one, other)
+    ids = {n for (n,) in plain(one, "n")}
+    assert len(ids) == N_ROWS and min(ids) == 51 and max(ids) < 1.1 * N_ROWS
+
+
 def test_a_failure_surfaces_after_the_other_actions_have_ended(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

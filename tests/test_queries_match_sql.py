@@ -6,30 +6,52 @@ from contextlib import nullcontext
 import pytest
 
 from loanlens.queries.catalog import all_queries
-from tests.support import assert_same_rows, large_data_plans, physical_plan, run_sql
+from tests.support import (
+    assert_same_rows,
+    delivery_plans,
+    large_data_plans,
+    physical_plan,
+    run_sql,
+    written_plans,
+)
 
 QUERIES = all_queries()
 SLOW_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "InArrow")
+CASES = {
+    "small tables": ("sample_extract", nullcontext),
+    "small deliveries": ("awkward_extract", delivery_plans),
+    "large tables": ("awkward_extract", large_data_plans),
+    "no rows": ("empty_extract", nullcontext),
+}
 
 
-@pytest.fixture(scope="module", params=["sample_extract", "awkward_extract", "empty_extract"])
+@pytest.fixture(scope="module", params=CASES)
 def runs(request, spark):
-    """The extract, and each query's pending plan and rows. The queries run side by side."""
-    folder = request.getfixturevalue(request.param)
+    """The extract, each query's pending plan and rows, and the plans that their jobs wrote."""
+    extract, plan_settings = CASES[request.param]
+    folder = request.getfixturevalue(extract)
 
     def run(query):
         result = query.run(spark, folder)
         return physical_plan(result), result.toArrow()
 
-    plans = large_data_plans(spark) if request.param == "awkward_extract" else nullcontext()
-    with plans, ThreadPoolExecutor(6) as pool:
-        return folder, {name: pool.submit(run, query) for name, query in QUERIES.items()}
+    with plan_settings(spark), written_plans() as written, ThreadPoolExecutor(6) as pool:
+        return folder, {name: pool.submit(run, query) for name, query in QUERIES.items()}, written
+
+
+def slow_operators(*plans):
+    return [operator for operator in SLOW_OPERATORS if any(operator in plan for plan in plans)]
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(runs, name):
-    folder, results = runs
+    folder, results, _ = runs
     plan, rows = results[name].result()
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    assert not slow_operators(plan)
     if QUERIES[name].sql:
         assert_same_rows(rows, run_sql(folder, QUERIES[name].sql))
+
+
+def test_jobs_write_through_no_slow_operator(runs):
+    *_, written = runs
+    assert written and not slow_operators(*written)

@@ -1,11 +1,25 @@
 """The views and functions that SQL callers use."""
 
+from uuid import uuid4
+
+import pytest
+
 from loanlens import Portfolio
 from loanlens.jobs.aggregates import build_penalty_analysis
 from loanlens.operators import measures
+from loanlens.plans.sizing import estimated_bytes
+from loanlens.sources.tables import CORE_TABLES, CUSTOMERS, LOANS
 from loanlens.sql import register_all, register_stored
 from tests.example import NOON
-from tests.support import assert_same_rows, physical_plan, plain
+from tests.support import (
+    assert_same_rows,
+    frame,
+    physical_plan,
+    plain,
+    rows_through,
+    settings,
+    write_extract,
+)
 
 
 def test_functions_take_literals_and_give_zero_for_unknown_keys(spark, example_extract):
@@ -64,3 +78,61 @@ def test_views_and_stored_tables_are_readable_by_name(spark, example_warehouse):
     }
     assert {name: spark.table(name).count() for name in sizes} == sizes
     assert "Aggregate" not in physical_plan(spark.table("mv_penalty_analysis"))
+
+
+@pytest.mark.parametrize("small", ["both tables", "only the loans", "neither"])
+def test_views_read_no_data_when_registered_and_see_later_rows(spark, example_extract, small):
+    database, example = f"book_{uuid4().hex}", Portfolio.from_folder(spark, example_extract)
+    spark.sql(f"CREATE DATABASE {database}")
+
+    def insert(table, rows):
+        rows.write.mode("append").saveAsTable(f"{database}.{table.name}")
+
+    for table in CORE_TABLES:
+        insert(table, example.table(table))
+    insert(CUSTOMERS, frame(spark, CUSTOMERS, [(-i, uuid4().hex) for i in range(500)]))
+    book = Portfolio.from_catalog(spark, database)
+    limits = {"both tables": 10**7, "only the loans": estimated_bytes(book.loans), "neither": -1}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limits[small])}):
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", database)
+        register_all(book, NOON)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        insert(CUSTOMERS, frame(spark, CUSTOMERS, [(900, "Newcomer")]))
+        loan = (900, 900, None, 1, 1, "2025-01-01", "2026-01-01", "overdue")
+        insert(LOANS, frame(spark, LOANS, [loan]))
+        assert (900, "Newcomer") in plain(spark.table("vw_overdue_loans"), "loan_id", "full_name")
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(database)
+
+
+@pytest.fixture
+def many_customers(spark, tmp_path):
+    """20,000 customers, each with one loan, installment, late payment, fee and interest entry."""
+    ids, day = range(20_000), "2024-05-01"
+    write_extract(
+        tmp_path,
+        bank_customers=[(i, "Name") for i in ids],
+        bank_loan_accounts=[(i, i) for i in ids],
+        bank_loan_schedule=[(i, i, 1, day, 1) for i in ids],
+        bank_repayments=[(i, i, day, 1, True) for i in ids],
+        bank_penalties=[(i, i, i, 1, "late_fee", day) for i in ids],
+        bank_transactions=[(i, i, "interest", 1, day) for i in ids],
+    )
+    register_all(Portfolio.from_folder(spark, str(tmp_path)), NOON)
+
+
+def test_a_call_for_one_customer_shuffles_only_their_facts(spark, many_customers):
+    call = spark.sql(
+        """
+        SELECT fn_total_interest_paid(7, 2024), fn_total_penalty_by_type(7, 'late_fee', 2024),
+            fn_avg_days_late_customer(7), fn_repayment_on_time_ratio(7)
+        """
+    )
+    assert max(rows_through(call, "Exchange", "shuffleRecordsWritten")) <= 2
+
+
+def test_a_long_ranking_sends_few_rows_to_its_last_task(spark, many_customers):
+    # Beyond this setting, Spark no longer makes a top-k of a filter on row_number.
+    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "10"}):
+        ranking = spark.sql("SELECT * FROM fn_top_late_customers(50, 2024)")
+        assert rows_through(ranking, "Exchange SinglePartition", "shuffleRecordsWritten") == [64 * 50]
+        assert plain(ranking, "customer_id") == [(i,) for i in range(50)]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loanlens import Warehouse
+from loanlens.jobs.statuses import set_statuses
 from loanlens.queries import maintenance, streams
 from loanlens.queries.postings import POST_REPAYMENTS_SQL
 from loanlens.sources import tables
@@ -20,7 +21,8 @@ from loanlens.streaming.aggregates import (
 from loanlens.streaming.alerts import start_penalty_alert_stream
 from loanlens.streaming.payments import start_repayment_stream, streamed_payments_by_loan
 from loanlens.streaming.status_periods import start_status_period_stream
-from tests.support import assert_same_rows, run_sql
+from tests.example import NOON
+from tests.support import assert_same_rows, plain, run_sql
 
 N_BATCHES = 3
 STREAMS = {
@@ -123,3 +125,18 @@ def test_the_newest_change_decides_each_ledger_entry(outcome_of, awkward_extract
 def test_a_late_change_revives_no_deleted_penalty(outcome_of, awkward_extract):
     expected = run_sql(awkward_extract, streams.PENALTY_ANALYSIS_STREAM_SQL)
     assert_same_rows(outcome_of("penalties").read(tables.PENALTY_ANALYSIS), expected)
+
+
+def test_the_payment_summary_ignores_history_that_other_jobs_wrote(
+    spark, example_warehouse, example_extract
+):
+    earlier = spark.createDataFrame([(1, "prepaid"), (3, "active")], "loan_id long, new_status string")
+    example_warehouse.run("earlier", set_statuses, earlier, NOON)
+    feed = stream_table(spark, example_extract, tables.REPAYMENT_FEED)
+    start_repayment_stream(example_warehouse, feed).awaitTermination()
+    summary = streamed_payments_by_loan(example_warehouse.snapshot())
+    assert plain(summary, "loan_id", "old_status", "new_status", "n_history") == [
+        (1, "prepaid", "overdue", 1),
+        (3, "active", "active", 0),
+        (4, "closed", "overdue", 1),
+    ]
