@@ -118,7 +118,7 @@ def loan_change_counts(stored: Snapshot, log: DataFrame) -> DataFrame:
 
 
 def totals_by_loan(stored: Snapshot) -> DataFrame:
-    """Every loan with its logged status changes, its stored balance, its penalties and its alerts."""
+    """Every loan with its logged status changes, stored balance, penalties and alerts."""
     totals = {
         "n_status_changes": (STATUS_HISTORY, F.count("*")),
         "balance": (DAILY_BALANCE, F.sum("net_change")),

@@ -104,7 +104,8 @@ def compact_tables(draft: Draft, most_appends: int = 32) -> None:
     """Merge what too many separate writes have left in one period. Streams write once per batch."""
     for table in WAREHOUSE_TABLES:
         writes = {(part.period, part.folder) for part in draft.parts.get(table.name, [])}
-        crowded = {p for p, n in Counter(period for period, _ in writes).items() if n > most_appends}
+        per_period = Counter(period for period, _ in writes)
+        crowded = {period for period, n in per_period.items() if n > most_appends}
         if crowded and table.layout:
             draft.rewrite(table, crowded, lambda rows: rows, Spread.BY_RANGE)
         elif crowded:
@@ -121,7 +122,8 @@ def unused_files(warehouse: Warehouse) -> DataFrame:
     folders = [f"{warehouse.root}/{name}" for name in parts]
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.load(list(filter(Files(spark).exists, folders))).drop("content")
-    used = spark.createDataFrame([part[:1] for each in parts.values() for part in each], "used string")
+    paths = [part.path for table_parts in parts.values() for part in table_parts]
+    used = spark.createDataFrame(zip(paths), "used string")
     for location in (F.col("path"), F.regexp_replace("path", "/[^/]*$", "")):
         files = files.join(used, location == F.col("used"), "left_anti")
     return files

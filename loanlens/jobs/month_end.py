@@ -76,9 +76,10 @@ def _begin_or_resume(warehouse: Warehouse, feed: DataFrame, as_of: datetime | No
     month = f"{as_of:%Y-%m}"
     if month not in begun:
         values = map(F.lit, (month, as_of.isoformat(), digest))
-        row = warehouse.spark.range(1, numPartitions=1).select(*values).toDF(*MONTH_END_RUNS.columns)
+        one_row = warehouse.spark.range(1, numPartitions=1)
+        row = one_row.select(*values).toDF(*MONTH_END_RUNS.columns)
         warehouse.run(f"{_run_name(month)}/start", lambda draft: draft.append(MONTH_END_RUNS, row))
         return as_of
     if begun[month].feed_digest != digest:
-        raise ValueError(f"{month} was closed with another feed; post the new payments on their own")
+        raise ValueError(f"{month} was begun with another feed; post new payments on their own")
     return datetime.fromisoformat(begun[month].as_of)

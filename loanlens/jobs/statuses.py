@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.jobs.writes import apply_row_changes, not_yet_stored, with_unique_ids
+from loanlens.jobs.writes import apply_row_changes, with_unique_ids
 from loanlens.operators import rules
 from loanlens.operators.changes import RowChanges, matching, status_transitions
 from loanlens.plans.concurrency import together

@@ -30,7 +30,7 @@ def with_new_ids(draft: Draft, table: Table, rows: DataFrame, order: Sequence[st
 
 
 def with_unique_ids(draft: Draft, table: Table, rows: DataFrame, unique: str) -> DataFrame:
-    """``rows``, whose ``unique`` column tells them apart, with keys above those stored in ``table``."""
+    """``rows`` with keys above those stored in ``table``. Their ``unique`` column must be so."""
     return assign_unique_ids(rows, table.key, unique, after=highest_stored_id(draft, table))
 
 
@@ -89,5 +89,6 @@ def apply_row_changes(draft: Draft, table: Table, changes: RowChanges) -> None:
         return
     spread = Spread.BY_RANGE
     if is_small(changes.deleted) and is_small(changes.inserted):
-        spread, changes = Spread.AS_COMPUTED, changes._replace(inserted=changes.inserted.coalesce(1))
-    draft.rewrite_files(table, files, lambda rows: changes.applied_to(rows, *table.identity), spread)
+        spread = Spread.AS_COMPUTED
+        changes = changes._replace(inserted=changes.inserted.coalesce(1))
+    draft.rewrite_files(table, files, lambda old: changes.applied_to(old, *table.identity), spread)

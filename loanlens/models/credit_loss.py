@@ -109,7 +109,8 @@ def outcome_curves(counts: np.ndarray, horizon: int) -> np.ndarray:
 
 def _with_maturity_installments(book: Portfolio) -> Portfolio:
     """``book`` with one installment, of the whole principal, for each loan that has none."""
-    unscheduled = book.loans.join(book.schedule.select("loan_id").distinct(), "loan_id", "left_anti")
+    scheduled = book.schedule.select("loan_id").distinct()
+    unscheduled = book.loans.join(scheduled, "loan_id", "left_anti")
     principal = F.col("loan_amount").alias("expected_amount")
     at_maturity = materialize(unscheduled.select("loan_id", "due_date", principal))
     return book.with_table(SCHEDULE, stack([book.schedule, at_maturity]))

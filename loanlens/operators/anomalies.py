@@ -38,7 +38,7 @@ def double_postings(book: Portfolio) -> DataFrame:
 
 
 def implausible_interest(book: Portfolio, factor: float = 20) -> DataFrame:
-    """Interest entries that are far too large for their loan, most likely by a slipped decimal point.
+    """Interest entries far too large for their loan, most likely by a slipped decimal point.
 
     An entry is listed if it exceeds a whole year's interest on the original principal, or
     ``factor`` times the loan's usual entry. The second test catches loans that book many small

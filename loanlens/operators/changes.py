@@ -119,7 +119,8 @@ def place_loan_changes(loans: DataFrame, steps: DataFrame | None, log: DataFrame
             F.max("change_id").alias("change_id"),
         )
         stored = stored.join(ends.drop("state"), "loan_id", "left")
-        known = later.select(*change, state("new_status", "new_amount"), F.lit(False).alias("is_new"))
+        known = later.select(*change, state("new_status", "new_amount"))
+        known = known.withColumn("is_new", F.lit(False))
         timeline += [ends.drop("change_id"), known]
     rows = materialize_if_large(stack([*timeline, stored]))
     return (

@@ -93,7 +93,7 @@ def customer_scorecard(book: Portfolio, year: int) -> DataFrame:
 
 
 def scorecard_of(book: Portfolio, customer_id: int, year: int) -> DataFrame:
-    """One customer's row of the scorecard. Their loan ids are found first, and pushed to the scans."""
+    """One customer's row of the scorecard. Their loan ids are found first, to narrow the scans."""
     is_theirs = F.col("customer_id") == customer_id
     loans = materialize_if_large(book.loans.where(is_theirs))
     theirs = Portfolio(lambda table: prune(book.table(table), loans, "loan_id"))
@@ -139,7 +139,8 @@ def yearly_penalties_by_customer(book: Portfolio) -> DataFrame:
 def days_late_by_customer(book: Portfolio) -> DataFrame:
     """(customer_id, avg_days_late) for each known customer with a late payment."""
     late, schedule = _owned(book, book.repayments.where("is_late")), _owned(book, book.schedule)
-    return total_gaps(late, schedule, "customer_id", "loan_id").groupBy("customer_id").agg(_mean_gap())
+    per_loan = total_gaps(late, schedule, "customer_id", "loan_id")
+    return per_loan.groupBy("customer_id").agg(_mean_gap())
 
 
 def punctuality_by_customer(book: Portfolio) -> DataFrame:

@@ -34,7 +34,8 @@ def recovery_curves(book: Portfolio, as_of: datetime) -> DataFrame:
         .withColumn("cohort", first_write_off.over(Window.partitionBy("loan_id")))
         .where(F.isnotnull("cohort"))
         .join(book.loans.select("loan_id", "loan_type"), "loan_id")
-        .groupBy(*curve, F.greatest(months_apart("month", "cohort"), F.lit(0)).alias("months_since"))
+        .withColumn("months_since", F.greatest(months_apart("month", "cohort"), F.lit(0)))
+        .groupBy(*curve, "months_since")
         .agg(
             F.count_if(F.col("month") == F.col("cohort")).alias("n_loans"),
             *(F.sum(name).alias(name) for name in ("written_off", "recovered")),
@@ -57,6 +58,6 @@ def recovery_curves(book: Portfolio, as_of: datetime) -> DataFrame:
             written_off,
             recovered,
             (written_off - recovered).alias("net_loss"),
-            F.try_divide(recovered.cast("double"), written_off.cast("double")).alias("recovery_rate"),
+            F.try_divide(recovered.cast("double"), written_off).alias("recovery_rate"),
         )
     )

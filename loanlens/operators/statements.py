@@ -16,7 +16,7 @@ KINDS = ["loan", "interest", "penalty", "payment"]
 
 
 def customer_statements(book: Portfolio) -> DataFrame:
-    """Every known customer's numbered lines with the balance after each. Undated lines come last."""
+    """Every known customer's numbered lines with the balance after each. Undated ones are last."""
 
     def lines(rows: DataFrame, kind: str, key: str, day: str, amount: Column) -> DataFrame:
         rank = F.lit(KINDS.index(kind))

@@ -135,7 +135,8 @@ def replay_change_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all three logs with their history, alerts and aggregates, and sum up each loan."""
     warehouse = trial_warehouse(spark, folder)
     warehouse.run("build", aggregates.build_aggregates)
-    logs = (read_table(spark, folder, log) for log in (LOAN_CHANGES, LEDGER_CHANGES, PENALTY_CHANGES))
+    incoming = LOAN_CHANGES, LEDGER_CHANGES, PENALTY_CHANGES
+    logs = (read_table(spark, folder, table) for table in incoming)
     warehouse.run("replay", change_logs.apply_change_logs, *logs)
     return change_logs.totals_by_loan(warehouse.snapshot())
 

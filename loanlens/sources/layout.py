@@ -12,7 +12,7 @@ _PERIOD = "period"
 
 
 class Part(NamedTuple):
-    """A Parquet file or a folder of them. Its rows are all of ``period``, or of any period if None."""
+    """A Parquet file or a folder of them. Its rows are all of ``period``, or of any if None."""
 
     path: str
     period: int | None = None

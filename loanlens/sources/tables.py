@@ -63,7 +63,7 @@ SCHEDULE = Table(
         Field("due_date", DATE, required=True),
         Field("expected_amount", MONEY, required=True),
     ),
-    Layout("due_date", sort_by=("loan_id", "due_date"), yearly=True, bloom_filters=("schedule_id",)),
+    Layout("due_date", sort_by=("loan_id",), yearly=True, bloom_filters=("schedule_id",)),
 )
 
 REPAYMENTS = Table(

@@ -41,7 +41,8 @@ def test_shuffled_and_repeated_deliveries_end_like_one(spark, awkward_warehouse,
         (stored.read(tables.PENALTY_ANALYSIS), maintenance.REFRESH_PENALTY_ANALYSIS_SQL),
     ):
         assert_same_rows(rows, run_sql(awkward_extract, sql))
-    assert stored.read(tables.STATUS_HISTORY).select("history_id").distinct().count() == history.count()
+    ids = stored.read(tables.STATUS_HISTORY).select("history_id")
+    assert ids.distinct().count() == history.count()
 
 
 def test_moving_an_entry_rewrites_only_the_months_involved(spark, example_warehouse):

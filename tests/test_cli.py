@@ -58,7 +58,8 @@ def test_a_month_end_restarted_without_a_clock_resumes(spark, example_warehouse,
         main(command)
     rejected = example_warehouse.read(tables.quarantine_of(tables.REPAYMENT_FEED))
     assert plain(rejected, "repayment_id", "outcome") == [(9, "unknown_loan")]
-    assert set(plain(example_warehouse.read(tables.MONTHLY_SUMMARY), "report_month")) == {("2025-09",)}
+    months = example_warehouse.read(tables.MONTHLY_SUMMARY).select("report_month")
+    assert plain(months.distinct()) == [("2025-09",)]
 
 
 @pytest.mark.parametrize("flags", [["--crlf"], ["--crlf", "--single-line"]])
@@ -67,7 +68,8 @@ def test_files_with_windows_line_ends_load(spark, example_extract, tmp_path, fla
     main(["export-csv", "--book", example_extract, "--to", str(tmp_path / "unix")])
     for file in (tmp_path / "unix").glob("*/*.csv"):
         Path(files, file.parent.name).mkdir(parents=True)
-        Path(files, file.parent.name, "rows.csv").write_bytes(file.read_bytes().replace(b"\n", b"\r\n"))
+        content = file.read_bytes().replace(b"\n", b"\r\n")
+        Path(files, file.parent.name, "rows.csv").write_bytes(content)
     main(["load-csv", "--warehouse", root, "--files", files, *flags])
     for table in tables.CORE_TABLES:
         source = Portfolio.from_folder(spark, example_extract).table(table)

@@ -157,13 +157,17 @@ def test_last_years_default_chances_predict_this_years_defaults(book):
     settlements = book.table(RESOLUTIONS).where("resolution_type = 'settlement'")
     settled = settlements.groupBy("loan_id").agg(F.min("resolution_date").alias("settled"))
     # Today's statuses would give away the outcome, so those of a year ago are rebuilt from dates.
-    loans = book.loans.where(F.col("start_date") <= a_year_ago.date()).join(settled, "loan_id", "left")
+    started = book.loans.where(F.col("start_date") <= a_year_ago.date())
+    loans = started.join(settled, "loan_id", "left")
     status = F.when(F.col("settled") <= a_year_ago.date(), "prepaid").otherwise("active")
     then = altered(book, bank_loan_accounts=loans.withColumn("status", status))
-    predicted = credit_loss.expected_credit_loss(then, a_year_ago).where("stage < 3 AND exposure > 0")
+    losses = credit_loss.expected_credit_loss(then, a_year_ago)
+    predicted = losses.where("stage < 3 AND exposure > 0")
     days = [month_end(a_year_ago, month) for month in range(1, 13)]
     unsettled = F.zip_with(
-        "days_past_due", F.lit(days), lambda late, day: F.when(F.col("settled") <= day, 0).otherwise(late)
+        "days_past_due",
+        F.lit(days),
+        lambda late, day: F.when(F.col("settled") <= day, 0).otherwise(late),
     )
     outcomes = (
         predicted.join(days_past_due_on(book, days), "loan_id")

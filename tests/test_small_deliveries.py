@@ -47,7 +47,7 @@ def arranged(spark, tmp_path_factory):
         folder,
         bank_customers=[(i, "Name", None, str(i)) for i in range(300)],
         bank_loan_accounts=[loan(i) for i in LOANS],
-        bank_loan_schedule=[(n, i, month + 1, due, 100) for n, (i, month, due) in enumerate(entries)],
+        bank_loan_schedule=[(n, i, m + 1, due, 100) for n, (i, m, due) in enumerate(entries)],
         bank_repayments=[
             (n, i, due, 100 - (n == 9), False, False, n) for n, (i, _, due) in enumerate(entries)
         ],
@@ -110,7 +110,8 @@ def test_flagging_rewrites_one_file_and_then_none(warehouse, arranged):
     flagged = warehouse.snapshot()
     assert files_replaced(arranged, flagged) == {"bank_repayments": 1}
     for file in flagged.read(tables.REPAYMENTS).inputFiles():
-        assert pq.read_schema(path_of(file).removeprefix("file:")).names == tables.REPAYMENTS.columns
+        stored = pq.read_schema(path_of(file).removeprefix("file:"))
+        assert stored.names == tables.REPAYMENTS.columns
     assert plain(warehouse.run("flag again", payments.flag_stored_payments)) == []
     assert warehouse.snapshot().parts == flagged.parts
 

@@ -134,5 +134,6 @@ def test_a_long_ranking_sends_few_rows_to_its_last_task(spark, many_customers):
     # Beyond this setting, Spark no longer makes a top-k of a filter on row_number.
     with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "10"}):
         ranking = spark.sql("SELECT * FROM fn_top_late_customers(50, 2024)")
-        assert rows_through(ranking, "Exchange SinglePartition", "shuffleRecordsWritten") == [64 * 50]
+        sent = rows_through(ranking, "Exchange SinglePartition", "shuffleRecordsWritten")
+        assert sent == [64 * 50]
         assert plain(ranking, "customer_id") == [(i,) for i in range(50)]

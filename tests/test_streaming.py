@@ -130,7 +130,8 @@ def test_a_late_change_revives_no_deleted_penalty(outcome_of, awkward_extract):
 def test_the_payment_summary_ignores_history_that_other_jobs_wrote(
     spark, example_warehouse, example_extract
 ):
-    earlier = spark.createDataFrame([(1, "prepaid"), (3, "active")], "loan_id long, new_status string")
+    changes = [(1, "prepaid"), (3, "active")]
+    earlier = spark.createDataFrame(changes, "loan_id long, new_status string")
     example_warehouse.run("earlier", set_statuses, earlier, NOON)
     feed = stream_table(spark, example_extract, tables.REPAYMENT_FEED)
     start_repayment_stream(example_warehouse, feed).awaitTermination()

@@ -66,7 +66,10 @@ def extract(tmp_path_factory):
             (7, 99, "write_off", 9, "2025-09-01"),
         ],
         customer_intake=[(1, None)],
-        loan_intake=[(1, None, '{"interest_rate": "999.995"}'), (2, 9, '{"interest_rate": 999.994}')],
+        loan_intake=[
+            (1, None, '{"interest_rate": "999.995"}'),
+            (2, 9, '{"interest_rate": 999.994}'),
+        ],
         repayment_feed=[(7, None, "2025-09-01", 1, False, False, None, 1, FIRST)] * 2,
         loan_changes=[
             (1, FIRST, 1, *TERMS, "active"),
@@ -88,7 +91,10 @@ EXPECTED = {
         (7, None, 4, 30, None),
         (7, 5, 4, 100, -14),
     ],
-    "arrears_aging": [(1, 300, 130, 170, "2025-08-01", 60, "31-60"), (3, 0, 0, 0, None, 0, "current")],
+    "arrears_aging": [
+        (1, 300, 130, 170, "2025-08-01", 60, "31-60"),
+        (3, 0, 0, 0, None, 0, "current"),
+    ],
     "delinquency_roll_rates": [
         ("2025-07", "current", "1-30", 1, 300, 1),
         ("2025-08", "1-30", "1-30", 1, 300, 1),
@@ -139,7 +145,11 @@ EXPECTED = {
         (6, None, None, ">50", 1, 1, 200, 1, 7),
         (7, None, None, None, 3, 2, 600, 82, 19),
     ],
-    "customer_totals_counted_once": [(1, 400, 48, 12, 3, 12), (2, 0, 0, 7, 1, 0), (3, 0, 0, 0, 0, 0)],
+    "customer_totals_counted_once": [
+        (1, 400, 48, 12, 3, 12),
+        (2, 0, 0, 7, 1, 0),
+        (3, 0, 0, 0, 0, 0),
+    ],
     # One income of 81 in the last of 81 months: the mean is 1, and the slope 40 * 81 / 44,280.
     "interest_income_forecast": [("personal", "2025-10", pytest.approx(4), pytest.approx(3 / 41))],
     "loan_consistency_audit": [
@@ -172,7 +182,11 @@ EXPECTED = {
         ("loan_intake", 1, "interest_rate", "out_of_range"),
         ("repayment_feed", 7, "loan_id", "not_null"),
     ],
-    "check_unique_keys": [("id_card", None, 2, 1), ("id_card", "A", 2, 2), ("repayment_id", "7", 3, 1)],
+    "check_unique_keys": [
+        ("id_card", None, 2, 1),
+        ("id_card", "A", 2, 2),
+        ("repayment_id", "7", 3, 1),
+    ],
     "check_foreign_keys": [
         ("bank_loan_accounts", 3, "customer_id", 9),
         ("bank_penalties", 4, "repayment_id", 77),
@@ -218,4 +232,5 @@ def test_a_slipped_decimal_point_is_found_among_many_small_entries(spark, tmp_pa
         bank_loan_accounts=[(1, *TERMS, "active")],
         bank_transactions=[(i, 1, "interest", amount) for i, amount in enumerate(amounts)],
     )
-    assert plain(implausible_interest(Portfolio.from_folder(spark, str(tmp_path))), "amount") == [(10,)]
+    found = implausible_interest(Portfolio.from_folder(spark, str(tmp_path)))
+    assert plain(found, "amount") == [(10,)]
