@@ -149,7 +149,8 @@ class AttentionModel:
         d_embedded[:, OVERLAP:] += d_current.reshape(seen.queries.shape)
         cells = np.arange(weights["embedding"].size).reshape(-1, _WIDTH)
         d_embedding = np.zeros(cells.size, hidden.dtype)
-        np.add.at(d_embedding, cells.take(batch.symbols[:, :-1], axis=0).ravel(), d_embedded.ravel())
+        read_from = cells.take(batch.symbols[:, :-1], axis=0)
+        np.add.at(d_embedding, read_from.ravel(), d_embedded.ravel())
         return {
             **gradients,
             "embedding": d_embedding.reshape(cells.shape),

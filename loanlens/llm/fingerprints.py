@@ -42,7 +42,8 @@ class OnePermutationHash:
         lowest_bits = sum(1 << place for place in range(0, 32, self.bits))
 
         def add_differing_bins(total: Column, byte: Column) -> Column:
-            a, b = (F.conv(F.hex(F.substring(f, byte, 4)), 16, 10).cast("long") for f in (one, other))
+            digits = (F.hex(F.substring(each, byte, 4)) for each in (one, other))
+            a, b = (F.conv(word, 16, 10).cast("long") for word in digits)
             return total + F.bit_count(self._any_bit(a.bitwiseXOR(b)).bitwiseAND(lowest_bits))
 
         word_starts = F.sequence(F.lit(1), F.lit(self.bins * self.bits // 8), F.lit(4))
@@ -84,4 +85,5 @@ class OnePermutationHash:
 
 def add_fingerprints(docs: DataFrame, kind: OnePermutationHash = OnePermutationHash()) -> DataFrame:
     """Add ``fingerprint``. It depends only on the text's shingles, and is never null."""
-    return extend(for_python(docs), F.struct(kind.fingerprint(text_or_empty()).alias("fingerprint")))
+    fingerprint = kind.fingerprint(text_or_empty()).alias("fingerprint")
+    return extend(for_python(docs), F.struct(fingerprint))

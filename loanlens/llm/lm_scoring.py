@@ -154,7 +154,8 @@ def _learn(model: AttentionModel, rows: DataFrame, rate: float) -> AttentionMode
     replicas = rows.select("ids").mapInArrow(learn, _REPLICAS)
     n_replicas = rows.rdd.getNumPartitions()
     while n_replicas > _MODELS_PER_AVERAGE:
-        merged = replicas.withColumn("replica", (F.col("replica") / _MODELS_PER_AVERAGE).cast("int"))
+        parent = (F.col("replica") / _MODELS_PER_AVERAGE).cast("int")
+        merged = replicas.withColumn("replica", parent)
         replicas = merged.groupBy("replica").applyInArrow(_average, _REPLICAS)
         n_replicas = -(-n_replicas // _MODELS_PER_AVERAGE)
     last = replicas.toArrow()

@@ -82,7 +82,7 @@ def train_quality_classifier(
 
 
 def classify_quality(docs: DataFrame, network: ByteConvNet, threshold: float = 0.3) -> DataFrame:
-    """Add ``score``, the probability of label 1, and ``predicted``: 1 from ``threshold`` on, else 0.
+    """Add ``score``, the chance of label 1, and ``predicted``: 1 from ``threshold`` on, else 0.
 
     A null text is scored as the empty text.
     """

@@ -26,7 +26,7 @@ class WordTokenizer:
         sample = "It's two  lines,\n\tof 12 words. "
         whole = self._tokenizer.encode(sample, add_special_tokens=False).ids
         if b"".join(self._encode_words(sample.split())) != np.array(whole, "<u4").tobytes():
-            raise ValueError(f"{tokenizer_file} makes tokens of white space, which is not supported")
+            raise ValueError(f"{tokenizer_file} must not make tokens of white space")
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, with ``end_id`` after each, and the offsets of the texts."""

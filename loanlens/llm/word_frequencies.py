@@ -29,7 +29,8 @@ def frequency_scores(texts: DataFrame) -> DataFrame:
 
     ``texts`` has the text key, text and is_training.
     """
-    partial_counts = texts.where("is_training").select("text").mapInArrow(_count, "token long, n long")
+    training = texts.where("is_training").select("text")
+    partial_counts = training.mapInArrow(_count, "token long, n long")
     counts = stage(partial_counts.groupBy("token").agg(F.sum("n").alias("n")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     table = counts.where(F.col("n") >= total / MAX_FREQUENT_TOKENS).toArrow().sort_by("token")

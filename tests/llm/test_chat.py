@@ -40,7 +40,8 @@ def test_rendering_of_odd_turns(spark):
         (None, 0, "user", "lost"),
     ]
     extras = dict.fromkeys(["position", "content", "part", "n_copies"], F.lit("extra"))
-    [found] = format_conversations(spark.createDataFrame(rows, SCHEMA).withColumns(extras)).collect()
+    turns = spark.createDataFrame(rows, SCHEMA).withColumns(extras)
+    [found] = format_conversations(turns).collect()
     assert found[:4] == (1, 0, 4, 1)
     assert found.text == (
         "<|im_start|>system\nBe brief.<|im_end|>\n"

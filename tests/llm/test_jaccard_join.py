@@ -69,7 +69,7 @@ def test_groups_match_brute_force(spark, similarity):
     assert groups(frame(spark, rows), similarity) == groups_by_hand(rows, similarity)
 
 
-def test_groups_are_whole_in_small_blocks_without_the_first_pass(spark, many_partitions, monkeypatch):
+def test_groups_are_whole_in_small_blocks_without_a_first_pass(spark, many_partitions, monkeypatch):
     monkeypatch.setattr(bitmaps, "BLOCK_SETS", 40)
     monkeypatch.setattr(jaccard_join, "_CROWDED", 10_000)
     rows = related_rows()

@@ -33,7 +33,9 @@ def test_each_document_goes_where_the_sum_of_squares_is_least(sizes):
         open_levels = after(best)
 
 
-@given(strategies.lists(strategies.integers(1, 90), max_size=60), strategies.sampled_from([0, 0.1, 1]))
+@given(
+    strategies.lists(strategies.integers(1, 90), max_size=60), strategies.sampled_from([0, 0.1, 1])
+)
 @settings(deadline=None)
 def test_every_token_is_placed_once_within_the_allowed_padding(sizes, max_padding):
     windows = list(pack(documents(sizes), 32, max_padding))
@@ -78,7 +80,10 @@ def test_odd_rows_hold_the_librarys_ids(odd_docs):
 def test_the_order_of_rows_does_not_matter(spark):
     rows = [(i, prose(i, 5 + i % 40)) for i in range(100)]
     file = tokenizer_file(WORD_TOKENIZER)
-    one, other = (pack_documents(frame(spark, r), file, 2, 128).collect() for r in (rows, rows[::-1]))
+    one, other = (
+        pack_documents(frame(spark, ordered), file, 2, 128).collect()
+        for ordered in (rows, rows[::-1])
+    )
     assert unordered(one) == unordered(other)
 
 

@@ -77,5 +77,6 @@ def test_exactly_the_kept_documents_are_packed(stages):
 
 def test_an_empty_corpus_gives_no_pieces(spark, sample_extract, tmp_path):
     for name in ("documents", "labels"):
-        read_corpus_table(spark, sample_extract, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+        no_rows = read_corpus_table(spark, sample_extract, name).limit(0)
+        no_rows.write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -11,7 +11,8 @@ def counts_by_hand(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     triples = list(zip(words, words[1:], words[2:]))
     seen = Counter(triples)
-    repeated = {i + step for i, triple in enumerate(triples) if seen[triple] > 1 for step in range(3)}
+    starts = [start for start, triple in enumerate(triples) if seen[triple] > 1]
+    repeated = {start + step for start in starts for step in range(3)}
     n_symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 

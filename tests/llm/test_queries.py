@@ -40,7 +40,8 @@ def test_round_trip_digests(spark, sample_extract, texts, sentencepiece):
 
 def test_packed_checksums_and_padding(spark, sample_extract, texts):
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER))
-    ids = {i: tokenizer.encode(text, add_special_tokens=False).ids + [2] for i, text in texts.items()}
+    encodings = tokenizer.encode_batch(list(texts.values()), add_special_tokens=False)
+    ids = {doc_id: encoding.ids + [2] for doc_id, encoding in zip(texts, encodings)}
     pieces = queries.packed_sequences(spark, sample_extract).collect()
     for piece in pieces:
         own = np.array(ids[piece.doc_id][piece.start :][: piece.length], "<u4")
@@ -52,7 +53,8 @@ def test_packed_checksums_and_padding(spark, sample_extract, texts):
 
 def test_the_language_model_fits_held_out_text(spark, medium_extract):
     scores = queries.language_model_scores(spark, medium_extract).where("held_out")
-    score, by_frequency, n_subwords = scores.groupBy().sum("score", "base_score", "n_subwords").first()
+    totals = scores.groupBy().sum("score", "base_score", "n_subwords")
+    score, by_frequency, n_subwords = totals.first()
     assert 10 ** (-score / n_subwords) < 80
     # The yardstick does not pay for spelling the words that it has never seen, and the model does.
     assert score > 1.15 * by_frequency

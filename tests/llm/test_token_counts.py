@@ -44,7 +44,9 @@ def test_counts_equal_the_librarys(counter, library_count, texts):
 
 
 @given(
-    strategies.dictionaries(strategies.text("ab", min_size=2, max_size=4), strategies.integers(1, 4)),
+    strategies.dictionaries(
+        strategies.text("ab", min_size=2, max_size=4), strategies.integers(1, 4)
+    ),
     strategies.text("aaabbb c", max_size=30),
 )
 @settings(deadline=None, max_examples=500)
