@@ -1,50 +1,91 @@
 """Tokenize each distinct word once. Most words of a corpus have been seen many times before."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from loanlens.llm import arrays
+from loanlens.llm.words import span_hashes
 
-# About 100 MB in a Python worker.
-MAX_WORDS = 690_000
-_MAX_WORD_BYTES = 48
+MAX_BYTES = 64 << 20
+_SLOTS = 1 << 23
 
 
 class WordMemo:
     """Remembers the array of ``dtype`` that ``compute`` gives, as bytes, for each of some words.
 
-    When it is full it forgets the words that came last, since frequent words show up early.
+    A word's hash leads to the one entry that may be its own. When the entries exceed ``max_bytes``,
+    only the first quarter is kept, since frequent words show up early.
     """
 
     def __init__(
         self,
-        compute: Callable[[list[str]], Iterable[bytes]],
+        compute: Callable[[list[str]], list[bytes]],
         dtype: np.typing.DTypeLike,
-        max_words: int = MAX_WORDS,
+        max_bytes: int = MAX_BYTES,
     ) -> None:
         self._compute = compute
         self._dtype = dtype
-        self._max_words = max_words
-        self._known: dict[str, bytes] = {}
+        self._max_bytes = max_bytes
+        self._words, self._results = _GrowingBinaries(), _GrowingBinaries()
+        self._slots: np.ndarray | None = None
+
+    @property
+    def n_bytes(self) -> int:
+        """The size of the entries."""
+        return self._words.view().nbytes + self._results.view().nbytes
 
     def expand(self, words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Replace each word of some texts by its values. Returns them with each text's offsets."""
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        results = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        missing = np.flatnonzero(np.equal(results, None))
-        computed = self._compute(distinct[missing].tolist())
-        results[missing] = np.fromiter(computed, object, len(missing))
-
-        sizes = np.diff(arrays.flat_bytes(coded.dictionary)[1])
-        new = missing[sizes[missing] <= _MAX_WORD_BYTES][: self._max_words // 8]
-        if len(self._known) + len(new) > self._max_words:
-            for _ in range(self._max_words // 8):
-                self._known.popitem()
-        self._known.update(zip(distinct[new], results[new]))
-
-        in_order = pa.array(results, pa.large_binary()).take(coded.indices)
+        entries = self._entries_of(coded.dictionary)
+        in_order = self._results.view().take(entries).take(coded.indices)
+        while self.n_bytes > self._max_bytes:
+            self._words.size = self._results.size = 1 + self._words.size // 4
+            self._slots[self._slots >= self._words.size] = 0
         values, word_offsets = arrays.flat_values(in_order, self._dtype)
         return values, word_offsets[offsets]
+
+    def _entries_of(self, distinct: pa.Array) -> np.ndarray:
+        if self._slots is None:
+            self._slots = np.zeros(_SLOTS, np.int32)
+        data, bounds = arrays.flat_bytes(distinct)
+        slots = span_hashes(data, bounds[:-1], bounds[1:]).view(np.int64) & (_SLOTS - 1)
+        entries = self._slots.take(slots)
+        differs = pc.not_equal(self._words.view().take(entries), distinct.cast(pa.binary()))
+        missing = np.flatnonzero(differs.to_numpy(zero_copy_only=False))
+        new_words = distinct.take(missing)
+        results = self._compute(new_words.to_numpy(zero_copy_only=False).tolist())
+        self._slots[slots[missing]] = entries[missing] = self._words.size + np.arange(len(missing))
+        self._words.extend(new_words)
+        self._results.extend(pa.array(results, pa.large_binary()))
+        return entries
+
+
+class _GrowingBinaries:
+    """A list of binaries in two flat arrays. Entry 0 is empty, and so matches no word."""
+
+    def __init__(self) -> None:
+        self.size = 1
+        self._data, self._offsets = np.zeros(0, np.uint8), np.zeros(2, np.int64)
+
+    def view(self) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), self.size, buffers)
+
+    def extend(self, binaries: pa.Array) -> None:
+        data, offsets = arrays.flat_bytes(binaries)
+        used = self._offsets[self.size]
+        self._data = _written(self._data, used, data)
+        self._offsets = _written(self._offsets, self.size, used + offsets)
+        self.size += len(binaries)
+
+
+def _written(space: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    end = start + len(values)
+    if end > len(space):
+        space = np.pad(space, (0, end + end // 4 - len(space)))
+    space[start:end] = values
+    return space

@@ -49,28 +49,33 @@ class Words:
         return arrays.as_binaries(self.data[self.in_word], offsets).view(pa.string())
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, read eight bytes at a time."""
-        padded = np.append(self.data, np.zeros(8, np.uint8))
-        eight_bytes = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-
-        def hash_block(at: np.ndarray, left: np.ndarray) -> np.ndarray:
-            block = eight_bytes[at] & _LOW_BYTES.take(left, mode="clip")
-            return mix(block + left.view(np.uint64) * GOLDEN_GAMMA)
-
-        sizes = self.ends - self.starts
-        hashes = hash_block(self.starts, sizes)
-        longer = np.flatnonzero(sizes > 8)
-        more_blocks = (sizes[longer] - 1) // 8
-        word = np.repeat(longer, more_blocks)
-        at = self.starts[word] + 8 * arrays.ranges(1, more_blocks)
-        np.add.at(hashes, word, hash_block(at, self.ends[word] - at))
-        return hashes
+        """A 64-bit hash of each word."""
+        return span_hashes(self.data, self.starts, self.ends)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The hash of every run of ``width`` words within a text, and each text's offsets."""
         return window_hashes(self.hashes(), self.offsets, width)
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of ``data``, which is read eight bytes at a time."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eight_bytes = np.ndarray(len(data), "<u8", padded, strides=(1,))
+
+    def hash_block(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        block = eight_bytes[at] & _LOW_BYTES.take(left, mode="clip")
+        return mix(block + left.view(np.uint64) * GOLDEN_GAMMA)
+
+    sizes = ends - starts
+    hashes = hash_block(starts, sizes)
+    longer = np.flatnonzero(sizes > 8)
+    more_blocks = (sizes[longer] - 1) // 8
+    span = np.repeat(longer, more_blocks)
+    at = starts[span] + 8 * arrays.ranges(1, more_blocks)
+    np.add.at(hashes, span, hash_block(at, ends[span] - at))
+    return hashes
+
+
 def window_hashes(
     hashes: np.ndarray, offsets: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:

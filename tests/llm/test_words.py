@@ -37,12 +37,17 @@ def test_shingle_sets_overlap_as_the_shingles_do(texts):
 
 def test_a_full_memo_stays_bounded_and_right():
     asked = []
-    memo = WordMemo(lambda words: asked.extend(words) or map(str.encode, words), "u1", max_words=64)
+
+    def spell(words):
+        asked.extend(words)
+        return [word.encode() for word in words]
+
+    memo = WordMemo(spell, "u1", max_bytes=3000)
     for seed in range(30):
         text = "common " + prose(seed, 40)
         words = Words.of(pa.array([text]))
         values, offsets = memo.expand(words.strings(), words.offsets)
         assert values.tobytes() == text.replace(" ", "").encode()
         assert offsets.tolist() == [0, len(values)]
+        assert memo.n_bytes <= 3000
     assert asked.count("common") == 1
-    assert len(memo._known) <= 64
