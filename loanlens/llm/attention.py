@@ -21,13 +21,16 @@ from numpy.lib.stride_tricks import sliding_window_view
 from loanlens.llm import arrays
 from loanlens.llm.adam import Weights
 
-STRIDE, OVERLAP = 16, 8
+STRIDE, OVERLAP = 12, 4
 WINDOW = OVERLAP + STRIDE
-WINDOWS_PER_BATCH = 512
-_WIDTH, _HIDDEN, _CLASSES = 16, 16, 48
+WINDOWS_PER_BATCH = 1024
+# The logits of this many tokens stay within the processor's cache.
+_TOKENS_AT_ONCE = 1900
+_WIDTH, _HIDDEN, _CLASSES = 8, 16, 24
 
 # With scores and output weights within these bounds, no exponential overflows in single precision.
 _MAX_SCORE, _MAX_OUTPUT_WEIGHT = 30.0, 4.0
+_LEAST_CHANCE = 1e-90
 
 _DISTANCE = np.arange(OVERLAP, WINDOW)[:, None] - np.arange(WINDOW)
 _IS_VISIBLE = _DISTANCE >= 0
@@ -42,14 +45,16 @@ class Windows(NamedTuple):
     def batches(self, order: np.ndarray) -> Iterator["Windows"]:
         """The rows in ``order``, in batches of nearly equal size."""
         for rows in np.array_split(order, max(-(-len(order) // WINDOWS_PER_BATCH), 1)):
-            yield Windows(self.symbols[rows], self.is_scored[rows])
+            yield Windows(self.symbols.take(rows, axis=0), self.is_scored.take(rows, axis=0))
 
 
 class _Activations(NamedTuple):
     embedded: np.ndarray
+    keys: np.ndarray
     current: np.ndarray
     queries: np.ndarray
-    attention: np.ndarray
+    affinities: np.ndarray
+    scale: np.ndarray
     context: np.ndarray
     hidden: np.ndarray
 
@@ -113,14 +118,13 @@ class AttentionModel:
         windows, results = self.windows(ids, offsets), []
         for batch in windows.batches(np.arange(len(windows.symbols))):
             places, hidden, targets = self._by_class(batch, self._attend(batch).hidden)
-            in_place = np.empty(batch.is_scored.size, hidden.dtype)
-            total = np.zeros(len(places), hidden.dtype)
-            for _, _, tokens, choices, logits in self._decisions(hidden, targets):
-                total[tokens] += logits.take(choices)
-                total[tokens] -= np.log(np.exp(logits, out=logits).sum(0))
-            in_place[places] = total
+            chances = np.ones(len(places))
+            for _, _, tokens, choices, odds in self._decisions(hidden, targets):
+                chances[tokens] *= odds.take(choices) / odds.sum(0)
+            in_place = np.empty(batch.is_scored.size)
+            in_place[places] = chances
             results.append(in_place[batch.is_scored.ravel()])
-        return np.concatenate(results) + self.share.take(ids)
+        return np.log(np.concatenate(results).clip(_LEAST_CHANCE)) + self.share.take(ids)
 
     def gradients(self, batch: Windows) -> Weights:
         """The gradient of the summed negative log probability of a batch's tokens."""
@@ -128,36 +132,38 @@ class AttentionModel:
         gradients = {name: np.zeros_like(weights[name]) for name in ("classes", "members")}
         places, hidden, targets = self._by_class(batch, seen.hidden)
         d_sorted = np.zeros((len(places) + 1, _HIDDEN), hidden.dtype)
-        for layer, rows, tokens, choices, logits in self._decisions(hidden, targets):
-            errors = np.exp(logits, out=logits)
+        for layer, rows, tokens, choices, errors in self._decisions(hidden, targets):
             errors *= 1 / errors.sum(0)
             errors.ravel()[choices] -= 1
-            gradients[layer][rows] = errors @ hidden[tokens]
+            gradients[layer][rows] += errors @ hidden[tokens]
             d_sorted[tokens] += errors.T @ weights[layer][rows]
-        source = np.full(len(seen.hidden), len(places))
-        source[places] = np.arange(len(places))
-        d_hidden = d_sorted.take(source, axis=0) * (1 - seen.hidden * seen.hidden)
-
-        d_context = (d_hidden @ weights["from_context"].T).reshape(seen.queries.shape)
-        d_scores = d_context @ seen.embedded.mT
-        d_scores -= np.einsum("nsd,nsd->ns", d_context, seen.context)[..., None]
-        d_scores *= seen.attention
-        d_queries = (d_scores @ seen.embedded).reshape(-1, _WIDTH)
-        d_embedded = seen.attention.mT @ d_context
+        source = np.full(batch.is_scored.shape, len(places))
+        source.ravel()[places] = np.arange(len(places))
+        d_hidden = d_sorted.take(source, axis=0)
+        d_hidden *= np.subtract(1, np.square(seen.hidden, out=seen.hidden), out=seen.hidden)
+
+        def back(through: str, gradient: np.ndarray) -> np.ndarray:
+            return _times(gradient, weights[through].T.copy())
+
+        d_context = back("from_context", d_hidden)
+        d_context *= seen.scale
+        d_scores = d_context @ seen.keys
+        d_scores -= _times(d_context * seen.context, np.ones((_WIDTH, WINDOW), hidden.dtype))
+        d_scores *= seen.affinities
+        d_queries = d_scores @ seen.embedded
+        d_embedded = seen.affinities.mT @ d_context
         d_embedded += d_scores.mT @ seen.queries
-        d_current = d_hidden @ weights["from_current"].T + d_queries @ weights["query"].T
-        d_embedded[:, OVERLAP:] += d_current.reshape(seen.queries.shape)
-        cells = np.arange(weights["embedding"].size).reshape(-1, _WIDTH)
-        d_embedding = np.zeros(cells.size, hidden.dtype)
-        read_from = cells.take(batch.symbols[:, :-1], axis=0)
-        np.add.at(d_embedding, read_from.ravel(), d_embedded.ravel())
+        d_embedded[:, OVERLAP:] += back("from_current", d_hidden) + back("query", d_queries)
+        symbols = batch.symbols[:, :-1].ravel().astype(np.int64)
+        columns = np.ascontiguousarray(d_embedded.reshape(-1, _WIDTH).T, np.float64)
+        d_embedding = [np.bincount(symbols, c, len(weights["embedding"])) for c in columns]
         return {
             **gradients,
-            "embedding": d_embedding.reshape(cells.shape),
-            "query": seen.current.T @ d_queries,
+            "embedding": np.stack(d_embedding, axis=1, dtype=hidden.dtype),
+            "query": _summed_products(seen.current, d_queries),
             "distance": np.bincount(_DISTANCE[_IS_VISIBLE], d_scores.sum(0)[_IS_VISIBLE]),
-            "from_current": seen.current.T @ d_hidden,
-            "from_context": seen.context.reshape(-1, _WIDTH).T @ d_hidden,
+            "from_current": _summed_products(seen.current, d_hidden),
+            "from_context": _summed_products(seen.context, d_hidden),
         }
 
     def keep_in_bounds(self) -> None:
@@ -169,42 +175,56 @@ class AttentionModel:
     def _attend(self, batch: Windows) -> _Activations:
         weights = self.weights
         embedded = weights["embedding"].take(batch.symbols[:, :-1], axis=0)
-        current = embedded[:, OVERLAP:].reshape(-1, _WIDTH)
-        queries = (current @ weights["query"]).reshape(-1, STRIDE, _WIDTH)
-        scores = queries @ embedded.mT
+        keys, current = embedded.mT.copy(), embedded[:, OVERLAP:].copy()
+        queries = _times(current, weights["query"])
+        scores = queries @ keys
         scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores)
         scores += np.where(_IS_VISIBLE, weights["distance"][_DISTANCE], -np.inf)
-        attention = np.exp(scores, out=scores)
-        rows = attention.reshape(-1, WINDOW)
+        affinities = np.exp(scores, out=scores)
         # A product with ones sums and spreads such short rows faster than broadcasting does.
-        rows /= rows @ np.ones((WINDOW, WINDOW), rows.dtype)
-        context = attention @ embedded
-        hidden = current @ weights["from_current"]
-        hidden += context.reshape(-1, _WIDTH) @ weights["from_context"]
+        scale = 1 / _times(affinities, np.ones((WINDOW, _WIDTH), scores.dtype))
+        context = affinities @ embedded
+        context *= scale
+        hidden = _times(current, weights["from_current"])
+        hidden += _times(context, weights["from_context"])
         np.tanh(hidden, out=hidden)
         # The last unit is constant, which makes the last output weight a bias.
-        hidden[:, -1] = 1
-        return _Activations(embedded, current, queries, attention, context, hidden)
+        hidden[..., -1] = 1
+        return _Activations(embedded, keys, current, queries, affinities, scale, context, hidden)
 
     def _by_class(self, batch: Windows, hidden: np.ndarray) -> tuple[np.ndarray, ...]:
         """The places, hidden states and symbols of the scored tokens, in order of symbol."""
-        places = np.flatnonzero(batch.is_scored)
-        targets = batch.symbols[:, -STRIDE:].ravel().take(places)
-        order = np.argsort(targets, kind="stable")
-        places = places.take(order)
-        return places, hidden.take(places, axis=0), targets.take(order).astype(np.int64)
+        places = np.flatnonzero(batch.is_scored).astype(np.uint32)
+        symbols = batch.symbols[:, -STRIDE:][batch.is_scored]
+        ordered = np.sort(symbols.astype(np.uint32) << 16 | places)
+        targets, places = (ordered >> 16).astype(np.int64), (ordered & 0xFFFF).astype(np.int64)
+        return places, hidden.reshape(-1, _HIDDEN).take(places, axis=0), targets
 
     def _decisions(self, hidden: np.ndarray, targets: np.ndarray) -> Iterator[tuple]:
-        """Each softmax: its layer, rows and tokens, the right logits' places, and the logits."""
+        """Each softmax: its layer, rows and tokens, where the right choices lie, and the odds."""
+        counting = np.arange(_TOKENS_AT_ONCE)
 
-        def decide(layer: str, rows: slice, tokens: slice, chosen: np.ndarray) -> tuple:
-            choices = chosen * len(chosen) + np.arange(len(chosen))
-            return layer, rows, tokens, choices, self.weights[layer][rows] @ hidden[tokens].T
+        def decide(layer: str, rows: slice, chosen: np.ndarray, start: int, end: int):
+            for low in range(start, end, _TOKENS_AT_ONCE):
+                size = min(end - low, _TOKENS_AT_ONCE)
+                tokens = slice(low, low + size)
+                logits = self.weights[layer][rows] @ hidden[tokens].T
+                choices = chosen[tokens] * size + counting[:size]
+                yield layer, rows, tokens, choices, np.exp(logits, out=logits)
 
         bounds = targets.searchsorted(self.class_offsets)
-        yield decide("classes", slice(None), slice(len(targets)), arrays.owners(bounds))
+        yield from decide("classes", slice(None), arrays.owners(bounds), 0, len(targets))
+        members = targets - self.class_offsets[:-1].repeat(np.diff(bounds))
         spans = zip(pairwise(self.class_offsets.tolist()), pairwise(bounds.tolist()))
         for (first, last), (start, end) in spans:
-            if last - first > 1 and end > start:
-                tokens = slice(start, end)
-                yield decide("members", slice(first, last), tokens, targets[tokens] - first)
+            if last - first > 1:
+                yield from decide("members", slice(first, last), members, start, end)
+
+
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``rows @ matrix`` as one product, and not one for each window."""
+    return (rows.reshape(-1, len(matrix)) @ matrix).reshape(len(rows), STRIDE, -1)
+
+
+def _summed_products(inputs: np.ndarray, gradients: np.ndarray) -> np.ndarray:
+    return inputs.reshape(-1, inputs.shape[-1]).T @ gradients.reshape(-1, gradients.shape[-1])
