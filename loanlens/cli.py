@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.jobs import (
     aggregates,
     change_logs,
+    enquiries,
     intake,
     loading,
     payments,
@@ -73,6 +74,9 @@ _ARGUMENTS = {
     "--month": _A_DAY,
     "--first-month": _A_DAY,
     "--last-month": _A_DAY,
+    "--first-day": _A_DAY,
+    "--last-day": _A_DAY,
+    "--customer-id": {"type": int, "required": True},
     "--whole-batches": {"action": "store_true", "help": "one faulty row rejects its batch"},
     "--crlf": {"action": "store_true", "help": "lines end as on Windows"},
     "--single-line": {"action": "store_true", "help": "no value has a line break: split big files"},
@@ -276,6 +280,26 @@ def month_end(call: Call) -> DataFrame:
     return month_end_close(call.warehouse, feed, call.arguments.as_of)
 
 
+@_job()
+def write_customer_statements(call: Call) -> None:
+    """Replace every customer's statement."""
+    call.run(enquiries.write_customer_statements)
+
+
+@_command("--warehouse", "--customer-id")
+def customer_statement(call: Call) -> DataFrame:
+    """Show one customer's stored statement."""
+    lines = enquiries.statement_of(call.warehouse.snapshot(), call.arguments.customer_id)
+    return lines.orderBy("line_no")
+
+
+@_command("--book", "--first-day", "--last-day")
+def falling_due(call: Call) -> DataFrame:
+    """List the running loans that mature in a range of days."""
+    first, last = call.arguments.first_day, call.arguments.last_day
+    return enquiries.loans_falling_due(call.stored_book(), first, last)
+
+
 @_job()
 def build_aggregates(call: Call) -> None:
     """Store the daily balance and the penalty totals. Later jobs keep them current."""

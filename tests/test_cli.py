@@ -36,6 +36,7 @@ def test_a_day_in_a_warehouse(spark, example_extract, tmp_path, capsys):
         f"close-loans {clock} --loan-ids 5",
         f"charge-prepayments {clock}",
         f"write-statements {clock} --month 2024-03-09",
+        "write-customer-statements",
     ):
         main([*command.split(), "--warehouse", root])
     main(["--output", f"{tmp_path}/findings", "verify", "--warehouse", root])
@@ -48,6 +49,10 @@ def test_a_day_in_a_warehouse(spark, example_extract, tmp_path, capsys):
     capsys.readouterr()
     main(["sql", "SELECT fn_total_penalty_by_type(2, 'prepayment_fee', 2025)", "--book", root])
     assert "23.81" in capsys.readouterr().out
+    main(["customer-statement", "--warehouse", root, "--customer-id", "2"])
+    assert "23.81" in capsys.readouterr().out
+    main(["falling-due", "--book", root, "--first-day", "2026-09-01", "--last-day", "2026-09-01"])
+    assert "2026-08-31" in capsys.readouterr().out
 
 
 def test_a_month_end_restarted_without_a_clock_resumes(spark, example_warehouse, example_extract):
