@@ -140,20 +140,30 @@ class Draft(Snapshot):
         spread: Spread = Spread.BALANCED,
     ) -> None:
         """Pass the rows of some ``FILE`` values through ``change``, and keep every other file."""
-        touched, kept = set(map(path_of, files)), []
-        folders = {file[:end] for file in touched for end, c in enumerate(file) if c == "/"}
-        for part in self._parts_of(table):
-            paths = [part.path]
-            if part.path in folders:
-                paths = sorted(map(path_of, self._scan(table, [part]).inputFiles()))
-            kept += [Part(path, part.period) for path in paths if path not in touched]
-        rows = change(self._scan(table, [Part(file) for file in sorted(touched)]))
+        touched = set(map(path_of, files))
+        parts = self._parts_down_to(table, touched)
+        if strays := touched - {part.path for part in parts}:
+            raise ValueError(f"{min(strays)} is not a current file of {table.name}")
+        kept = [part for part in parts if part.path not in touched]
+        rows = change(self._scan(table, [part for part in parts if part.path in touched]))
         if self.periods(table):
             written = self._write(table, rows, spread)
         else:
             written = write_plain(table.conform(rows), self._new_folder(table))
         self.parts[table.name] = kept + written
 
+    def _parts_down_to(self, table: Table, files: Collection[str]) -> list[Part]:
+        """The parts of ``table``, with each folder that holds one of ``files`` split up."""
+        folders = {file[:end] for file in files for end, c in enumerate(file) if c == "/"}
+        parts = []
+        for part in self._parts_of(table):
+            if part.path in folders:
+                inside = sorted(map(path_of, self._scan(table, [part]).inputFiles()))
+                parts += [Part(path, part.period) for path in inside]
+            else:
+                parts.append(part)
+        return parts
+
     def _write(self, table: Table, rows: DataFrame, spread: Spread) -> list[Part]:
         rows, folder = table.conform(rows), self._new_folder(table)
         if table.layout is None:

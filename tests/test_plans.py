@@ -80,10 +80,14 @@ def test_a_small_delivery_narrows_a_large_table_without_shuffling_it(spark, tmp_
     spark.range(200_000).toDF("key").write.parquet(str(tmp_path / "table"))
     table, wanted = spark.read.parquet(str(tmp_path / "table")), spark.range(70, 91, 10).toDF("key")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
-        narrowed = prune(table, wanted, "key")
-        assert "GreaterThanOrEqual(key,70), LessThanOrEqual(key,90)" in physical_plan(narrowed)
+        listed = prune(table, wanted, "key")
+        assert "In(key, [70,80,90])" in physical_plan(listed)
+        assert "Join" not in physical_plan(listed)
+        assert plain(listed) == [(70,), (80,), (90,)]
+        narrowed = prune(table, spark.range(70, 7001, 10).toDF("key"), "key")
+        assert "GreaterThanOrEqual(key,70), LessThanOrEqual(key,7000)" in physical_plan(narrowed)
         assert "BroadcastHashJoin" in physical_plan(narrowed)
-        assert plain(narrowed) == [(70,), (80,), (90,)]
+        assert plain(narrowed) == [(key,) for key in range(70, 7001, 10)]
         assert prune(table, wanted.limit(0), "key").isEmpty()
 
 

@@ -123,6 +123,12 @@ def test_replaced_files_are_listed_but_kept(example_warehouse):
     assert Path(first.removeprefix("file:")).is_file()
 
 
+def test_rewriting_a_file_that_the_table_lacks_is_refused(example_warehouse):
+    files = example_warehouse.read(LEDGER).inputFiles()
+    with pytest.raises(ValueError, match="not a current file"):
+        example_warehouse.run("stray", lambda draft: draft.rewrite_files(LOANS, files, lambda r: r))
+
+
 def test_clustering_keeps_every_row_and_lets_a_date_range_skip_files(awkward_warehouse):
     source = awkward_warehouse.snapshot()
     for run_id in ("cluster", "cluster again"):
