@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, tokenize and pack.
 
 Each stage takes the documents that the one before it kept. All but the last return the columns of
-their input, with ``n_chars`` following any change to the text.
+their input, whatever those are named, with ``n_chars`` following any change to the text. Texts are
+processed whole, a null text counts as empty, and no rows in give no rows out.
 """
 
 from functools import partial
@@ -18,28 +19,43 @@ from loanlens.llm.queries import pack_for_training, quality_network, read_corpus
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip each host's boilerplate, and drop short, repetitive and depleted documents."""
+    """Strip each host's boilerplate, and drop short, repetitive and depleted documents.
+
+    Empty texts are too short. Null sources are one host, and repeated rows stay or go together.
+    """
     return revise(docs, apply_quality_rules, keep=F.col("kept"), text=F.col("clean_text"))
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that has learned from the labels in ``sf_dir``."""
+    """Drop what a classifier rejects that has learned from the labels in ``sf_dir``.
+
+    Only the text decides, also if it is empty. Without any labels, every document stays.
+    """
     network = quality_network(spark, sf_dir)
     return revise(docs, lambda rows: classify_quality(rows, network), keep=F.col("predicted") == 1)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    A repeated row stays once, null ids come last, and empty texts are like no other.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut from each document the passages that an earlier one has."""
+    """Cut from each document the passages that an earlier one has.
+
+    Every row stays, even if it is left empty. Equal ids and null ids are not earlier or later.
+    """
     return revise(docs, remove_repeated_spans, text=F.col("clean_text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and place their pieces in training sequences."""
+    """Tokenize the documents, and place their pieces in training sequences.
+
+    Every row is packed, also a repeated one or one without an id. An empty text is one end token.
+    """
     return pack_for_training(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -75,6 +75,17 @@ def test_exactly_the_kept_documents_are_packed(stages):
     assert stages[4].select("doc_id").exceptAll(packed).isEmpty()
 
 
+def test_each_stage_takes_odd_rows_directly(spark, odd_docs, sample_extract):
+    by_rules, by_classifier, distinct, cut, pieces = (
+        apply(spark, odd_docs, sample_extract).collect() for _, apply in corpus_pipeline.STAGES
+    )
+    assert sorted(len(words_of(row.text)) for row in by_rules) == [70, 70, 70, 70, 30_000]
+    assert {(row.doc_id, row.text) for row in by_classifier} <= set(odd_rows())
+    assert len(distinct) == len(set(odd_rows())) - 1
+    assert sorted(row.text for row in cut) == sorted(text or "" for _, text in odd_rows())
+    assert sum(piece.start == 0 for piece in pieces) == len(odd_rows())
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, sample_extract, tmp_path):
     for name in ("documents", "labels"):
         no_rows = read_corpus_table(spark, sample_extract, name).limit(0)
