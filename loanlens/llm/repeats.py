@@ -4,17 +4,18 @@ There is a key for every word and most occur once, so this sieve comes before an
 It never misses a repeat. About one place in two thousand is reported wrongly, at any corpus size,
 which the exact steps that follow sort out.
 
-Keys are shuffled as packed records, about ten compressed bytes each, to buckets of bounded size. A
-key that repeats within one batch of texts is sent to its bucket only once, so a passage that is in
-a third of all documents does not crowd a bucket.
+Each batch of texts sends its keys to buckets of bounded size, as packed records of about ten
+compressed bytes. The buckets send the repeats on to the batch's home bucket, where the names of its
+texts await them. A key that repeats within one batch goes to its bucket only once, so a passage
+that is in a third of all documents does not crowd a bucket.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,38 +31,39 @@ _BUCKETS_PER_TASK = 4
 MAX_DIRECT_BUCKETS = 1 << 14
 
 _PACKS = "stop int, records binary"
+# A place counts the keys of one batch. The fields that vary come first, which helps compression.
 _RECORD = np.dtype(
-    [("check", "<u4"), ("place", "<i4"), ("bucket", "<i4"), ("id", "<i8"), ("tag", "<i8")]
+    [("check", "<u4"), ("place", "<i4"), ("bucket", "<i4"), ("batch", "<i8"), ("name", "<i8")]
 )
-# The check of a record that is known to repeat. All others are odd.
-_KNOWN = 0
+# A key's check is odd. Even checks mark the two halves of the name of the text that starts at a
+# place, and a place that is known to repeat.
+_FIRST_NAME, _SECOND_NAME, _REPEAT = 0, 2, 4
 
 
 def repeated_runs(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
     """For each text with repeated keys, the ``starts`` and ``sizes`` of its runs of them.
 
     ``texts`` has three columns: two non-null numbers that together name a text, and the text.
-    Rows with one name are one text. ``keys_of`` gives the 64-bit keys and offsets of a batch.
+    Rows with one name may or may not count as repeating each other. ``keys_of`` gives the 64-bit
+    keys and the offsets of a batch of texts.
     """
-    id_column, tag_column, text_column = texts.columns
-    n_bytes = texts.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    *name, text = texts.columns
+    n_bytes = texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
     n_buckets = max(shuffle_partitions(texts), math.ceil(n_bytes / _TEXT_BYTES_PER_BUCKET))
     route = _Route(n_buckets, 1 if n_buckets <= MAX_DIRECT_BUCKETS else math.isqrt(n_buckets))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from route.pack(_records(batch, keys_of, n_buckets)).to_batches()
+        for number, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
+            yield from route.pack(_records(batch, number, keys_of, n_buckets)).to_batches()
 
     def answer(records: np.ndarray) -> pa.Table:
-        repeats = _repeats(records)
-        repeats["check"], repeats["bucket"] = _KNOWN, _bucket(_name_hash(repeats), n_buckets)
-        return route.pack(repeats)
+        return route.pack(_homeward(records, n_buckets))
 
     # Sorting makes a retried task form the same batches, and so send the same records.
-    sent = texts.sortWithinPartitions(id_column, tag_column).mapInArrow(send, _PACKS)
+    sent = texts.sortWithinPartitions(name).mapInArrow(send, _PACKS)
     answers = route.receive(sent, answer, _PACKS)
-    runs = route.receive(answers, _runs, "id long, tag long, starts array<int>, sizes array<int>")
-    return runs.toDF(id_column, tag_column, "starts", "sizes")
+    runs = route.receive(answers, _runs, "a long, b long, starts array<int>, sizes array<int>")
+    return runs.toDF(*name, "starts", "sizes").dropDuplicates(name)
 
 
 class _Route:
@@ -72,8 +74,8 @@ class _Route:
         self._n_relays = n_relays
 
     def pack(self, records: np.ndarray) -> pa.Table:
-        """One row of records for each first stop."""
-        relay = int(_name_hash(records[:1]).sum() + records["place"][:1].sum()) % self._n_relays
+        """One row of records for each first stop. The choice of relay ignores their order."""
+        relay = int(records["place"].sum() + records["batch"].sum()) % self._n_relays
         return _pack(records, records["bucket"] // self._n_relays * self._n_relays + relay)
 
     def receive(
@@ -88,8 +90,8 @@ class _Route:
         self, packs: DataFrame, work: Callable[[np.ndarray], pa.Table], schema: str
     ) -> DataFrame:
         def unpack(group: pa.Table) -> pa.Table:
-            parts = map(partial(arrays.flat_values, dtype=_RECORD), group["records"].chunks)
-            return work(np.concatenate([records for records, _ in parts]))
+            chunks = group["records"].chunks
+            return work(np.concatenate([arrays.flat_bytes(c)[0] for c in chunks]).view(_RECORD))
 
         n_tasks = max(shuffle_partitions(packs), self._n_buckets // _BUCKETS_PER_TASK)
         return packs.repartitionById(n_tasks, "stop").groupBy("stop").applyInArrow(unpack, schema)
@@ -103,62 +105,63 @@ def _pack(records: np.ndarray, stops: np.ndarray) -> pa.Table:
     return pa.table({"stop": stops[offsets[:-1]], "records": packed})
 
 
-def _records(batch: pa.RecordBatch, keys_of: KeysOf, n_buckets: int) -> np.ndarray:
-    ids, tags, texts = batch.columns
-    ids, tags = ids.to_numpy(), tags.to_numpy()
-    distinct = arrays.starts_run(ids, tags)
-    keys, offsets = keys_of(texts.filter(distinct))
-    keys, counts = keys.view(np.uint64), np.diff(offsets)
-    records = np.empty(len(keys), _RECORD)
-    records["check"], records["bucket"] = keys.astype(np.uint32) | 1, _bucket(keys, n_buckets)
-    records["place"] = arrays.ranges(0, counts)
-    records["id"], records["tag"] = ids[distinct].repeat(counts), tags[distinct].repeat(counts)
-
-    order = np.argsort(keys)
+def _records(batch: pa.RecordBatch, number: int, keys_of: KeysOf, n_buckets: int) -> np.ndarray:
+    """A batch's distinct keys for their buckets, and its names and own repeats for its home."""
+    first_names, second_names, texts = batch.columns
+    keys, offsets = keys_of(texts)
+    keys, order = keys.view(np.uint64), np.argsort(keys)
     is_first = arrays.starts_run(keys[order])
-    is_repeat = arrays.in_long_run(is_first)
-    delegates, known = records.take(order[is_first & is_repeat]), order[is_repeat]
-    records["check"][known] = _KNOWN
-    records["bucket"][known] = _bucket(_name_hash(records.take(known)), n_buckets)
-    return np.concatenate([records, delegates])
-
-
-def _repeats(records: np.ndarray) -> np.ndarray:
-    """The distinct records of a bucket that are known to repeat or share their check."""
-
-    def shared(some: np.ndarray) -> np.ndarray:
-        checks = np.ascontiguousarray(some["check"])
-        order = _stable_order(checks)
-        is_shared = checks == _KNOWN
-        is_shared[order[arrays.in_long_run(arrays.starts_run(checks[order]))]] = True
-        return some.compress(is_shared)
-
-    return shared(_distinct(shared(records)))
+    delegates, repeats = np.sort(order[is_first]), np.sort(order[arrays.in_long_run(is_first)])
+    home, named = _home(np.array([number]), n_buckets), np.flatnonzero(np.diff(offsets))
+
+    def make(check: np.ndarray | int, places: np.ndarray, bucket: np.ndarray, name=0) -> np.ndarray:
+        records = np.empty(len(places), _RECORD)
+        for field, values in zip(_RECORD.names, (check, places, bucket, number, name)):
+            records[field] = values
+        return records.view(np.uint8)
+
+    parts = [
+        make(keys[delegates].astype(np.uint32) | 1, delegates, _bucket(keys[delegates], n_buckets)),
+        make(_REPEAT, repeats, home),
+        make(_FIRST_NAME, offsets[named], home, first_names.to_numpy()[named]),
+        make(_SECOND_NAME, offsets[named], home, second_names.to_numpy()[named]),
+    ]
+    return np.concatenate(parts).view(_RECORD)
+
+
+def _homeward(records: np.ndarray, n_buckets: int) -> np.ndarray:
+    """All records of a bucket but the keys that are alone in it, addressed to their homes."""
+    checks = np.ascontiguousarray(records["check"])
+    order = _stable_order(checks)
+    goes_on = checks % 2 == 0
+    goes_on[order[arrays.in_long_run(arrays.starts_run(checks[order]))]] = True
+    found = records.compress(goes_on)
+    found["check"][found["check"] % 2 == 1] = _REPEAT
+    found["bucket"] = _home(found["batch"], n_buckets)
+    return found
 
 
 def _runs(records: np.ndarray) -> pa.Table:
-    records = _distinct(records)
-    ids, tags, places = records["id"], records["tag"], records["place"]
-    offsets = arrays.run_offsets(arrays.starts_run(ids, tags, places - np.arange(len(places))))
-    firsts = records[offsets[:-1]]
-    texts = arrays.run_offsets(arrays.starts_run(firsts["id"], firsts["tag"]))
+    """Sort the repeats of some batches in behind the names of their texts, and form runs."""
+    records = records.take(np.lexsort([records[field] for field in ("check", "place", "batch")]))
+    opens_text, is_repeat = records["check"] == _FIRST_NAME, records["check"] == _REPEAT
+    text = opens_text.cumsum()[is_repeat] - 1
+    places = records["place"][is_repeat] - records["place"][opens_text][text]
+    starts_run = arrays.starts_run(text)
+    starts_run[1:] |= np.diff(places) > 1
+    bounds = arrays.run_offsets(starts_run)
+    starts, owners = places[bounds[:-1]], text[bounds[:-1]]
+    offsets = arrays.run_offsets(arrays.starts_run(owners))
     return pa.table(
         {
-            "id": firsts["id"][texts[:-1]],
-            "tag": firsts["tag"][texts[:-1]],
-            "starts": arrays.as_lists(firsts["place"].copy(), texts),
-            "sizes": arrays.as_lists(np.diff(offsets).astype(np.int32), texts),
+            "a": records["name"][opens_text][owners[offsets[:-1]]],
+            "b": records["name"][records["check"] == _SECOND_NAME][owners[offsets[:-1]]],
+            "starts": arrays.as_lists(starts, offsets),
+            "sizes": arrays.as_lists(places[bounds[1:] - 1] - starts + 1, offsets),
         }
     )
 
 
-def _distinct(records: np.ndarray) -> np.ndarray:
-    """``records`` in order of text and place, each once."""
-    fields = ["check", "place", "tag", "id"]
-    records = records.take(np.lexsort([records[field] for field in fields]))
-    return records.compress(arrays.starts_run(*(records[field] for field in fields)))
-
-
 def _stable_order(values: np.ndarray) -> np.ndarray:
     """A stable argsort of unsigned 32-bit numbers, by way of the much faster plain sort."""
     numbered = values.astype(np.uint64) << 32 | np.arange(len(values), dtype=np.uint64)
@@ -169,5 +172,6 @@ def _bucket(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     return (hashes >> 32) * np.uint64(n_buckets) >> 32
 
 
-def _name_hash(records: np.ndarray) -> np.ndarray:
-    return arrays.mix(arrays.mix(records["id"].view(np.uint64)) ^ records["tag"].view(np.uint64))
+def _home(batches: np.ndarray, n_buckets: int) -> np.ndarray:
+    # Multiples of the golden ratio spread consecutive numbers more evenly than a random hash.
+    return _bucket(batches.view(np.uint64) * arrays.GOLDEN_GAMMA, n_buckets)
