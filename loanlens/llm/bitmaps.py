@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm import arrays
+from loanlens.llm.frames import join_summary
 
 # A task compares about this many sets with as many others at a time.
 BLOCK_SETS = 1024
@@ -54,7 +55,7 @@ def screen_tiles(seats: DataFrame, sets: DataFrame, percent: int, limit: int | N
         return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
     return (
-        seats.join(grids, "tile")
+        join_summary(seats, grids, "tile")
         .join(sets.select("set_id", "size", "bitmap"), "set_id")
         .withColumn("row", places(is_host, "rows"))
         .withColumn("column", places(~is_host, "columns"))

@@ -12,7 +12,7 @@ Every window of k words is an edge, from the node of its first k - 1 words to th
    collision in the graph therefore never removes a word.
 
 No path is followed step by step, so the number of shuffles does not depend on passage length. All
-aggregates combine before the shuffle, and all joins are of the kind that Spark splits when skewed.
+aggregates combine before the shuffle, and busy nodes and paths are split in every join.
 """
 
 from collections import defaultdict
@@ -30,6 +30,7 @@ from loanlens.llm import arrays
 from loanlens.llm.frames import (
     extend_from,
     for_python,
+    join_summary,
     named,
     stage,
     stage_only_result,
@@ -96,9 +97,10 @@ def _document_key() -> dict[str, Column]:
 
 def _with_sources(spelled: DataFrame) -> DataFrame:
     """Add the earliest coordinates at which the same words were spelled."""
-    place = F.struct(F.col("doc_id").alias("source_doc_id"), F.col("starts")[0].alias("source_start"))
+    first_start = F.col("starts")[0].alias("source_start")
+    place = F.struct(F.col("doc_id").alias("source_doc_id"), first_start)
     sources = spelled.groupBy("digest").agg(F.min(place).alias("source"))
-    return spelled.join(sources.select("digest", "source.*"), "digest")
+    return join_summary(spelled, sources.select("digest", "source.*"), "digest")
 
 
 def _nonbranching_paths(walks: DataFrame, k: int) -> DataFrame:
@@ -111,8 +113,7 @@ def _nonbranching_paths(walks: DataFrame, k: int) -> DataFrame:
         .where("branches")
     )
     cuts = (
-        visits.select("walk", "node")
-        .join(junctions, "node", "left_semi")
+        join_summary(visits.select("walk", "node"), junctions, "node")
         .groupBy("walk")
         .agg(F.collect_list("node").alias("junctions"))
     )

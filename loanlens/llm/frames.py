@@ -134,6 +134,16 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, *on: str) -> DataFrame:
+    """Join ``rows`` to an aggregate of them, so that adaptive execution can split a large group.
+
+    A plain join would reuse the aggregate's partitions, which cannot be split. One more key gives
+    the join a shuffle of its own.
+    """
+    rows, summary = (side.withColumn("_group", F.hash(*on)) for side in (rows, summary))
+    return rows.join(summary, ["_group", *on]).drop("_group")
+
+
 def stage_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Freeze what ``compute`` returns, and free everything that it staged on the way."""
     path = new_staging_path(spark)

@@ -27,6 +27,7 @@ from loanlens.llm.frames import (
     extend,
     extend_from,
     for_python,
+    join_summary,
     named,
     stage,
     stage_only_result,
@@ -76,9 +77,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     def label_texts() -> DataFrame:
         join = _Join(docs, similarity)
-        linked = join.sets.join(join.components().toDF("set_id", "group"), "set_id")
+        sets = join.sets.select("set_id", "digest", "doc_id")
+        linked = sets.join(join.components().toDF("set_id", "group"), "set_id")
         smallest = linked.groupBy("group").agg(F.min("doc_id").alias("linked_id"))
-        labels = linked.select("digest", "group").join(smallest, "group")
+        labels = join_summary(linked.select("digest", "group"), smallest, "group")
         texts = join.classes().join(labels, "digest", "left")
         component_id = F.coalesce("linked_id", "class_id").alias("component_id")
         return texts.select(*TEXT_KEY, "size", component_id)
@@ -104,9 +106,10 @@ def similar_pairs(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep exactly one row of each group of near duplicates: one with the group's smallest id.
+    """Keep, of each group of near duplicates, the row with the smallest id.
 
-    Rows without words link with nothing, but of those equal in id and text only one stays.
+    Of rows that are equal in id and text only one stays, also if they have no words. Different
+    texts that share the smallest id all stay, a null id being the smallest only among nulls.
     """
     groups = near_duplicate_groups(docs.select("doc_id", "text"), similarity)
     key = {"id": F.struct("doc_id"), **text_key()}
@@ -153,7 +156,8 @@ class _Join:
     def classes(self) -> DataFrame:
         """For each text its size, digest and class_id: the smallest id with the same set."""
         smallest = self.described.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
-        return self.described.select(*TEXT_KEY, "size", "digest").distinct().join(smallest, "digest")
+        rows = self.described.select(*TEXT_KEY, "size", "digest", "doc_id")
+        return join_summary(rows, smallest, "digest").drop("doc_id").distinct()
 
     def all_links(self) -> DataFrame:
         """Every similar pair of sets."""
@@ -171,7 +175,7 @@ class _Join:
         components = connected_components(links)
         for power in count(1):
             seats = self._open_seats(components)
-            pairs = stage(screen_tiles(seats, self.sets, self._percent, limit=16**power))
+            pairs = stage(screen_tiles(seats, self.sets, self._percent, limit=64**power))
             found = stage(self._verify(pairs).select("a", "b"))
             if not found.isEmpty():
                 components = connected_components(found.union(components))
@@ -180,7 +184,8 @@ class _Join:
 
     def _describe(self, docs: DataFrame, similarity: Similarity) -> DataFrame:
         rows = for_python(docs).select(*named(text_key()), text_or_empty().alias("text"), "doc_id")
-        runs = repeated_runs(rows.drop("doc_id"), lambda t: shingle_sets(t, similarity.shingle_words))
+        width = similarity.shingle_words
+        runs = repeated_runs(rows.drop("doc_id"), lambda texts: shingle_sets(texts, width))
         n_shared = F.aggregate("sizes", F.lit(0), lambda total, size: total + size)
         shared = stage(runs.select(*TEXT_KEY, n_shared.alias("n_shared")))
         describe = F.arrow_udf(
@@ -204,7 +209,7 @@ class _Join:
         bands = F.sequence(_band(F.ceil(size * percent / 100)), _band(size))
         can_host = (F.col("band") == _band(size)) & ((100 + percent) * depth >= 2 * percent * size)
         return (
-            postings.join(frequencies, "shingle")
+            join_summary(postings, frequencies, "shingle")
             .withColumn("depth", F.row_number().over(commonest_first).cast("long"))
             .where(100 * depth >= percent * size)
             .withColumn("band", F.explode(bands))
@@ -222,7 +227,7 @@ class _Join:
             .agg(F.min_by("set_id", F.xxhash64("set_id")).alias("tile"))
         )
         return (
-            rare.join(tiles, ["shingle", "band"])
+            join_summary(rare, tiles, "shingle", "band")
             .groupBy("tile", "set_id")
             .agg(F.bool_or("can_host").alias("can_host"))
         )
@@ -237,7 +242,7 @@ class _Join:
         by_crowd = Window.partitionBy("set_id").orderBy(F.desc("n_sets"), "tile")
         is_drawn = F.pmod(F.xxhash64("tile", "set_id"), "n_hosts") < _FIRST_HOSTS
         chosen = (
-            self.members.join(crowds, "tile")
+            join_summary(self.members, crowds, "tile")
             .withColumns({"rank": F.row_number().over(by_crowd), "group": F.col("set_id")})
             .where(F.col("rank") <= 2)
         )
@@ -254,12 +259,15 @@ class _Join:
             grouped.groupBy("tile", "group")
             .count()
             .groupBy("tile")
-            .agg(F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*").alias("n"))
+            .agg(
+                F.max(F.struct("count", "group"))["group"].alias("largest"),
+                F.count("*").alias("n"),
+            )
             .where(F.col("n") > 1)
         )
         is_outsider, insiders_host = F.col("group") != F.col("largest"), F.col("insiders_host")
         halves = (
-            grouped.join(divided, "tile")
+            join_summary(grouped, divided, "tile")
             .withColumn("insiders_host", F.explode(F.lit([False, True])))
             .withColumn("tile", 2 * F.col("tile") + insiders_host.cast("long"))
         )
