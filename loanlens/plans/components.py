@@ -1,9 +1,10 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-Every node merges into the first of its neighbours, itself included, in an order that is drawn
-afresh for each pass. The graph shrinks by a constant factor per pass, so a chain of n nodes
-takes about log n passes. A pass is an aggregate and two skew-safe joins; no component is ever
-gathered in one place.
+Every node merges into the first of its neighbours, itself included, in a random order. The graph
+shrinks by a constant factor with each new order, so a chain of n nodes takes about log n passes.
+An order serves for two passes: a hub moves far forward in the first, and so takes in all its
+remaining neighbours in the second. A pass is an aggregate and two skew-safe joins; no component is
+ever gathered in one place.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from loanlens.plans.joins import lookup
 from loanlens.plans.lineage import materialize, shared_folder
 from loanlens.sources.files import Scratch
 
+_PASSES_PER_ORDER = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected ``edges`` (a, b) as (node, component).
@@ -24,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         remaining = materialize(_simplified(edges), scratch.new_path())
         merges = []
         while not remaining.isEmpty():
-            merge = materialize(_choose_targets(remaining, seed=len(merges)), scratch.new_path())
+            targets = _choose_targets(remaining, seed=len(merges) // _PASSES_PER_ORDER)
+            merge = materialize(targets, scratch.new_path())
             remaining = materialize(_contracted(remaining, merge), scratch.new_path())
             merges.append(merge)
 
