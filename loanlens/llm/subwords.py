@@ -1,7 +1,7 @@
 """Subword ids from the public tokenizer libraries, asked once for each distinct word."""
 
+import re
 from array import array
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,36 +12,59 @@ from loanlens.llm import arrays
 from loanlens.llm.word_memo import WordMemo
 from loanlens.llm.words import Words
 
-_WORDS_PER_CALL = 200
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = "!#$%&*,.:;?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]{{0,3}})")
 
 
 class WordTokenizer:
-    """A ``tokenizers`` file that drops white space, so that a text's ids are those of its words."""
+    """A ``tokenizers`` file that drops white space, so that a text's ids are those of its words.
+
+    Most of the library's time goes into normalising and splitting. A plain word, of Latin-1
+    letters and closing marks, skips those steps if a probe shows that they only respell each letter
+    and part the letters from the marks.
+    """
 
     def __init__(self, tokenizer_file: str) -> None:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(self._encode_words, "<u4")
+        self._marks = {"": b""}
         sample = "It's two  lines,\n\tof 12 words. "
-        whole = self._tokenizer.encode(sample, add_special_tokens=False).ids
-        if b"".join(self._encode_words(sample.split())) != np.array(whole, "<u4").tobytes():
+        if b"".join(self._in_full(sample.split())) != self._in_full([sample])[0]:
             raise ValueError(f"{tokenizer_file} must not make tokens of white space")
+        self._spellings = {ord(letter): self._respelled(letter) for letter in _LETTERS}
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = [_LETTERS, *added, *(f"aWord{a}{b}" for a in _MARKS for b in _MARKS)]
+        may_skip = self._skipping_steps(probe) == self._in_full(probe)
+        self._memo = WordMemo(self._skipping_steps if may_skip else self._in_full, np.uint32)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, with ``end_id`` after each, and the offsets of the texts."""
         words = Words.of(texts)
         return arrays.end_rows_with(*self._memo.expand(words.strings(), words.offsets), end_id)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        groups = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
-        return list(chain.from_iterable(map(self._encode_group, groups)))
-
-    def _encode_group(self, words: list[str]) -> np.ndarray:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        per_word = arrays.as_binaries(np.array(encoding.ids, "<u4"), offsets)
-        return per_word.to_numpy(zero_copy_only=False)
+    def _respelled(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(p for p, _ in splitter.pre_tokenize_str(text))
+
+    def _in_full(self, words: list[str]) -> list[bytes]:
+        encodings = (self._tokenizer.encode(word, add_special_tokens=False) for word in words)
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+    def _skipping_steps(self, words: list[str]) -> list[bytes]:
+        tokenize, results = self._tokenizer.model.tokenize, []
+        for word in words:
+            if plain := _PLAIN_WORD.fullmatch(word):
+                letters, marks = plain.groups()
+                if marks not in self._marks:
+                    [self._marks[marks]] = self._in_full([marks])
+                ids = [token.id for token in tokenize(letters.translate(self._spellings))]
+                results.append(array("I", ids).tobytes() + self._marks[marks])
+            else:
+                results += self._in_full([word])
+        return results
 
 
 class LowerCasePieces:

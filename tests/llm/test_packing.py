@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
 from tokenizers import Tokenizer
@@ -8,8 +9,9 @@ from tokenizers import Tokenizer
 from loanlens.llm import packing
 from loanlens.llm.packing import Piece, SumOfSquaresPacker, pack, pack_documents
 from loanlens.llm.queries import WORD_TOKENIZER
+from loanlens.llm.subwords import WordTokenizer
 from loanlens.llm.vocabulary import tokenizer_file
-from tests.llm.corpus import frame, odd_rows, prose, unordered
+from tests.llm.corpus import ANY_TEXT, frame, odd_rows, prose, unordered
 
 
 def documents(sizes):
@@ -57,6 +59,20 @@ def test_open_windows_are_bounded_when_nothing_fits_together(monkeypatch):
     assert len(list(remaining)) == 990
 
 
+@pytest.fixture(scope="module")
+def both_tokenizers():
+    file = tokenizer_file(WORD_TOKENIZER)
+    return WordTokenizer(file), Tokenizer.from_file(file)
+
+
+@given(ANY_TEXT | strategies.text(strategies.characters(max_codepoint=255), max_size=6))
+@settings(deadline=None, max_examples=1000)
+def test_word_by_word_gives_the_ids_of_the_whole_text(both_tokenizers, text):
+    by_word, library = both_tokenizers
+    expected = library.encode(f"{text} {text}.", add_special_tokens=False).ids + [2]
+    assert by_word.encode(pa.array([f"{text} {text}."]), 2)[0].tolist() == expected
+
+
 def test_odd_rows_hold_the_librarys_ids(odd_docs):
     file = tokenizer_file(WORD_TOKENIZER)
     pieces = pack_documents(odd_docs, file, end_id=2, capacity=256).collect()
