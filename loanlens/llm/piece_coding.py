@@ -59,6 +59,21 @@ def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
     return extend(rows, F.struct(decode("ids").alias("decoded")))
 
 
+def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
+    """``encode_pieces`` and then ``decode_pieces``, in one Python worker per task and not two."""
+    vocabulary = PieceVocabulary.load(model_file)
+    coders = PrefixTable(vocabulary), PieceDecoder(vocabulary)
+    both = docs.sparkSession.sparkContext.broadcast(coders)
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        table, decoder = both.value
+        ids = table.encode(texts, add_end=True)
+        return arrays.as_struct(ids=ids, decoded=decoder.decode(ids))
+
+    return extend(for_python(docs), round_trip(text_or_empty()))
+
+
 class _Step(NamedTuple):
     """A moment while a piece is merged from its characters: its outer parts, and the next score."""
 

@@ -13,7 +13,7 @@ from loanlens.llm.de_bruijn import remove_repeated_spans
 from loanlens.llm.jaccard_join import near_duplicate_groups
 from loanlens.llm.lm_scoring import score_documents
 from loanlens.llm.packing import pack_documents
-from loanlens.llm.piece_coding import decode_pieces, encode_pieces
+from loanlens.llm.piece_coding import encode_and_decode
 from loanlens.llm.quality_classifier import classify_quality, train_quality_classifier
 from loanlens.llm.quality_rules import apply_quality_rules
 from loanlens.llm.token_counts import count_tokens
@@ -99,7 +99,7 @@ FROM docs JOIN by_lines USING (r) LEFT JOIN repeats USING (r)
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's SentencePiece ids, and of the text that they decode to."""
     model = tokenizer_file(PIECE_MODEL)
-    return decode_pieces(encode_pieces(read_corpus_table(spark, folder), model), model).select(
+    return encode_and_decode(read_corpus_table(spark, folder), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
@@ -148,7 +148,8 @@ WITH docs AS MATERIALIZED (
     FROM windows
 ), kept AS (
     SELECT r, count(*) AS n, string_agg(word, ' ' ORDER BY i) AS text
-    FROM (FROM judged QUALIFY NOT bool_or(repeats) OVER (PARTITION BY r ORDER BY i ROWS 12 PRECEDING))
+    FROM (FROM judged
+          QUALIFY NOT bool_or(repeats) OVER (PARTITION BY r ORDER BY i ROWS 12 PRECEDING))
     GROUP BY r
 )
 SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n, 0) AS n_removed,
