@@ -4,6 +4,9 @@ A service that logs the whole history with every request stores a conversation o
 turns. A rolling hash gives every prefix of every conversation a 128-bit name. A conversation whose
 own name is that of a proper prefix is a snapshot, and an anti-join drops it.
 
+Only hashes are shuffled to decide. The texts are then shuffled once, to gather their conversations.
+A conversation of any length is hashed in parallel slices, and gathered in parts of bounded size.
+
 The input has one row per turn: conv_id, turn, role and text. Rows that are equal in all four count
 once. Turns go by ``turn``, nulls first and ties by a hash of their content; gaps do not matter. A
 null role is "unknown" and a null text is empty. Rows with a null conv_id belong to no conversation
@@ -15,10 +18,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.plans.joins import lookup
-from loanlens.plans.lineage import materialize
+from loanlens.llm.frames import stage
+from loanlens.plans.joins import lookup, prune
 from loanlens.plans.ordered import running_totals
 
+TURNS_PER_PART = 1000
 _TURN_KEY = ["conv_id", "turn", "content"]
 
 
@@ -36,34 +40,78 @@ class ChatTemplate:
             text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}"))
         return text
 
+    def written(self, turn: Column) -> Column:
+        """A turn's ``text`` in this template, and the length of its ``trained`` body, if any."""
+        header = F.concat(F.lit(self.start), self.disarmed(turn["role"]), F.lit("\n"))
+        body = F.concat(self.disarmed(turn["text"]), F.lit(self.end))
+        return F.struct(
+            F.concat(header, body, F.lit("\n")).alias("text"),
+            F.when(turn["role"] == self.trained_role, F.length(body)).alias("trained"),
+        )
+
 
 def collapse_snapshots(turns: DataFrame) -> DataFrame:
     """The turns of the maximal conversations: conv_id, position (from 1), role, text, n_copies.
 
-    Of equal conversations the smallest id stays, and ``n_copies`` says how many there were. Only
-    hashes are shuffled to decide. A conversation of any length is hashed in parallel slices.
+    Of equal conversations the smallest id stays, and ``n_copies`` says how many there were.
     """
+    parts = _maximal_parts(turns, TURNS_PER_PART)
+    position = F.col("part") * TURNS_PER_PART + F.col("index") + 1
+    return parts.select("*", F.posexplode("turns").alias("index", "said")).select(
+        "conv_id", position.alias("position"), "said.role", "said.text", "n_copies"
+    )
+
+
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Render the maximal conversations: conv_id, part, n_turns, n_copies, text, trained_spans.
+
+    A conversation is one row, part 0, unless it is longer than ``turns_per_part``; its parts then
+    join up to the whole. ``trained_spans`` lists the (start, end) code points within ``text`` of
+    each turn of the trained role, with its end marker, for the loss mask.
+    """
+    parts = _maximal_parts(turns, turns_per_part)
+    return parts.withColumn("written", F.transform("turns", template.written)).select(
+        "conv_id",
+        "part",
+        F.size("written").cast("long").alias("n_turns"),
+        "n_copies",
+        F.array_join("written.text", "").alias("text"),
+        _trained_spans(F.col("written")).alias("trained_spans"),
+    )
+
+
+def _maximal_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """One row for each part of a maximal conversation: conv_id, part, its turns and n_copies."""
+    if turns_per_part < 1:
+        raise ValueError("a part needs at least one turn")
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
+    digest = F.sha2(F.concat_ws(":", F.length(role), role, text), 256)
     tidy = turns.where(F.isnotnull("conv_id")).select(
         "conv_id",
         F.coalesce(F.col("turn").cast("long"), F.lit(-(1 << 63))).alias("turn"),
-        F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("content"),
+        F.substring(F.unhex(digest), 1, 16).alias("content"),
         role.alias("role"),
         text.alias("text"),
     )
-    prefixes = materialize(_prefix_names(tidy.select(_TURN_KEY).distinct()))
-    maximal = (
+    prefixes = stage(_prefix_names(tidy.select(_TURN_KEY).distinct()))
+    prefixes = prefixes.withColumn("part", F.floor((F.col("position") - 1) / turns_per_part))
+    maximal = stage(
         prefixes.groupBy("conv_id")
-        .agg(F.max_by("through", "position").alias("name"))
-        .groupBy("name")
+        .agg(F.max_by("through", "position").alias("name"), F.max("part").alias("last_part"))
+        .groupBy("name", "last_part")
         .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
         .join(prefixes.select(F.col("before").alias("name")).distinct(), "name", "left_anti")
+        .select("conv_id", F.explode(F.sequence(F.lit(0), "last_part")).alias("part"), "n_copies")
     )
-    kept = lookup(prefixes.select(*_TURN_KEY, "position"), maximal.drop("name"), "conv_id")
+    in_order = F.sort_array(F.collect_set(F.struct("turn", "content", "role", "text")))
+    # The join has the keys of the aggregate, so the texts stay where that has put them.
     return (
-        tidy.dropDuplicates(_TURN_KEY)
-        .join(kept, _TURN_KEY)
-        .select("conv_id", "position", "role", "text", "n_copies")
+        _with_parts(prune(tidy, maximal, "conv_id"), prefixes)
+        .groupBy("conv_id", "part")
+        .agg(in_order.alias("turns"))
+        .join(maximal, ["conv_id", "part"])
     )
 
 
@@ -88,36 +136,26 @@ def _prefix_names(turns: DataFrame) -> DataFrame:
     )
 
 
-def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1000
-) -> DataFrame:
-    """Render the maximal conversations: conv_id, part, n_turns, n_copies, text, trained_spans.
-
-    A conversation is one row, part 0, unless it is longer than ``turns_per_part``; its parts then
-    join up to the whole. ``trained_spans`` lists the (start, end) code points within ``text`` of
-    each turn of the trained role, with its end marker, for the loss mask.
-    """
-    header = F.concat(F.lit(template.start), template.disarmed(F.col("role")), F.lit("\n"))
-    body = F.concat(template.disarmed(F.col("text")), F.lit(template.end))
-    written = collapse_snapshots(turns).select(
-        "conv_id",
-        F.floor((F.col("position") - 1) / turns_per_part).alias("part"),
-        "position",
-        "n_copies",
-        F.concat(header, body, F.lit("\n")).alias("written"),
-        F.when(F.col("role") == template.trained_role, F.length(body)).alias("trained"),
-    )
-    in_part = Window.partitionBy("conv_id", "part").orderBy("position")
-    end = F.sum(F.length("written")).over(in_part) - 1
-    span = F.struct((end - F.col("trained")).alias("start"), end.alias("end"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "written")))
+def _with_parts(turns: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Add each turn's part. Only conversations of several parts are joined turn by turn."""
+    divided = stage(prefixes.where(F.col("part") == 1).select("conv_id").distinct())
+    parts = lookup(prefixes.select(*_TURN_KEY, "part"), divided, "conv_id", "left_semi")
+    whole = lookup(turns, divided, "conv_id", "left_anti").withColumn("part", F.lit(0))
     return (
-        written.withColumn("span", F.when(F.isnotnull("trained"), span))
-        .groupBy("conv_id", "part")
-        .agg(
-            F.count("*").alias("n_turns"),
-            F.max("n_copies").alias("n_copies"),
-            F.array_join(in_order["written"], "").alias("text"),
-            F.sort_array(F.collect_list("span")).alias("trained_spans"),
-        )
+        lookup(turns, divided, "conv_id", "left_semi")
+        .dropDuplicates(_TURN_KEY)
+        .join(parts, _TURN_KEY)
+        .unionByName(whole)
     )
+
+
+def _trained_spans(written: Column) -> Column:
+    def advance(so_far: Column, turn: Column) -> Column:
+        length, spans = so_far["length"] + F.length(turn["text"]), so_far["spans"]
+        span = F.struct((length - 1 - turn["trained"]).alias("start"), (length - 1).alias("end"))
+        spans = F.when(F.isnull(turn["trained"]), spans).otherwise(F.array_append(spans, span))
+        return F.struct(length.alias("length"), spans.alias("spans"))
+
+    no_spans = F.array().cast("array<struct<start: long, end: long>>")
+    nothing = F.struct(F.lit(0).cast("long").alias("length"), no_spans.alias("spans"))
+    return F.aggregate(written, nothing, advance)["spans"]

@@ -1,6 +1,7 @@
 """All conversations here are made up for the tests."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -63,5 +64,23 @@ def test_tied_turns_have_one_order_and_long_conversations_come_in_parts(spark):
     assert "".join(part.text for part in parts) == whole.text
 
 
+def test_short_and_divided_conversations_side_by_side(spark, either_plan):
+    lengths = {1: ("a", 7), 2: ("a", 5), 3: ("a", 2), 4: ("b", 3), 5: ("c", 4), 6: ("d", 1)}
+    rows = [(i, n, "user", f"{word}{n}") for i, (word, k) in lengths.items() for n in range(k)]
+    table = spark.createDataFrame(rows * 3, SCHEMA)
+    parts = format_conversations(table, turns_per_part=3).orderBy("conv_id", "part").collect()
+    found = [(p.conv_id, p.part, "".join(re.findall(r"[a-d]\d", p.text))) for p in parts]
+    assert found == [
+        (1, 0, "a0a1a2"),
+        (1, 1, "a3a4a5"),
+        (1, 2, "a6"),
+        (4, 0, "b0b1b2"),
+        (5, 0, "c0c1c2"),
+        (5, 1, "c3"),
+        (6, 0, "d0"),
+    ]
+    assert all(part.trained_spans == [] and part.n_copies == 1 for part in parts)
+
+
 def test_no_conversations(spark):
     assert format_conversations(spark.createDataFrame([], SCHEMA)).collect() == []
