@@ -11,15 +11,21 @@ from pyspark.sql import functions as F
 
 from loanlens.operators import behaviour, exposure, income, risk
 from loanlens.operators.profile import digest_of
+from loanlens.operators.rollups import income_totals
 from loanlens.plans.concurrency import together
+from loanlens.plans.lineage import materialize
 from loanlens.plans.unions import stack
 from loanlens.sources.files import Files, Scratch
 from loanlens.sources.portfolio import Portfolio
-from loanlens.sources.tables import CORE_TABLES
+from loanlens.sources.tables import CORE_TABLES, LEDGER
 
 MANIFEST = "manifest"
 INPUTS_FILE = "inputs.json"
 
+# These reports only add up ledger amounts, so totals serve them as well as the entries do.
+_FROM_DAILY_TOTALS = ("interest_collected", "trailing_penalties", "monthly_net_interest")
+_FROM_LOAN_TOTALS = ("interest_margin_by_loan_type", "top_customers_by_profit", "rate_cut_impact")
+
 
 def standard_reports(as_of: datetime) -> dict[str, Callable[[Portfolio], DataFrame]]:
     """The reports in the pack, by name. Yearly figures are for the last complete year."""
@@ -67,12 +73,14 @@ def publish_reports(book: Portfolio, folder: str, as_of: datetime) -> DataFrame:
     _pin_inputs(files, f"{folder}/{INPUTS_FILE}", book, as_of)
 
     with Scratch(spark, folder) as scratch:
+        written = (files.exists(f"{folder}/{n}") for n in _FROM_DAILY_TOTALS + _FROM_LOAN_TOTALS)
+        condensed = {} if all(written) else _condensed_books(book, scratch.new_path())
 
         def publish(name: str, compute: Callable[[Portfolio], DataFrame]) -> DataFrame:
             path = f"{folder}/{name}"
             if files.exists(path):
                 return spark.read.parquet(path)
-            rows, unfinished = compute(book), scratch.new_path()
+            rows, unfinished = compute(condensed.get(name, book)), scratch.new_path()
             rows.write.parquet(unfinished)
             files.publish(unfinished, path)
             return spark.read.schema(rows.schema).parquet(path)
@@ -83,6 +91,14 @@ def publish_reports(book: Portfolio, folder: str, as_of: datetime) -> DataFrame:
         return publish(MANIFEST, lambda _: _manifest(spark, dict(zip(reports, results))))
 
 
+def _condensed_books(book: Portfolio, path: str) -> dict[str, Portfolio]:
+    """By report, the book with totals in place of its ledger, which is scanned once for all."""
+    totals, is_daily = materialize(income_totals(book.ledger), path), F.col("is_daily")
+    by_day = book.with_table(LEDGER, totals.where(is_daily).drop("loan_id"))
+    by_loan = book.with_table(LEDGER, totals.where(~is_daily).drop("transaction_date"))
+    return dict.fromkeys(_FROM_DAILY_TOTALS, by_day) | dict.fromkeys(_FROM_LOAN_TOTALS, by_loan)
+
+
 def _pin_inputs(files: Files, path: str, book: Portfolio, as_of: datetime) -> None:
     """Refuse to finish a pack that was begun with another clock or other input files."""
     versions = (partial(_version_of, book.table(table)) for table in CORE_TABLES)

@@ -7,7 +7,7 @@ loans reaches every join as a single row.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.lending import INTEREST, is_entry
+from loanlens.functions.lending import INTEREST, PENALTY, is_entry
 from loanlens.functions.money import or_zero
 
 
@@ -17,6 +17,16 @@ def interest_per_loan(ledger: DataFrame) -> DataFrame:
     return entries.groupBy("loan_id").agg(F.sum("amount").alias("interest"))
 
 
+def income_totals(ledger: DataFrame) -> DataFrame:
+    """The ledger's interest and penalties, summed in one scan per day (is_daily) and per loan."""
+    kind, day = "transaction_type", "transaction_date"
+    return (
+        ledger.where(is_entry(INTEREST) | is_entry(PENALTY))
+        .groupingSets([[kind, day], [kind, "loan_id"]], kind, day, "loan_id")
+        .agg(F.sum("amount").alias("amount"), (F.grouping("loan_id") == 1).alias("is_daily"))
+    )
+
+
 def penalties_per(key: str, penalties: DataFrame) -> DataFrame:
     """(key, n_penalties, penalties) for each loan_id or repayment_id that a penalty names."""
     return (

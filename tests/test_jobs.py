@@ -8,7 +8,7 @@ import pytest
 from loanlens import Portfolio, Warehouse
 from loanlens.jobs import aggregates, intake, loading, payments, penalties, servicing, statuses
 from loanlens.jobs.month_end import month_end_close
-from loanlens.jobs.report_pack import analysis_report_pack
+from loanlens.jobs.report_pack import analysis_report_pack, standard_reports
 from loanlens.jobs.verification import verify_warehouse
 from loanlens.jobs.writes import append_with_defaults
 from loanlens.operators import views
@@ -16,7 +16,15 @@ from loanlens.sources import tables
 from loanlens.sources.parquet import read_table
 from loanlens.sources.tables import quarantine_of
 from tests.example import NOON, REQUEST, STAMP, write_example_extract
-from tests.support import assert_same_rows, frame, plain, stopping_after, write_extract
+from tests.support import (
+    assert_same_rows,
+    frame,
+    physical_plan,
+    plain,
+    stopping_after,
+    write_extract,
+    written_plans,
+)
 
 
 @pytest.fixture
@@ -295,6 +303,28 @@ def test_a_stopped_report_pack_has_no_manifest_and_is_completed(spark, example_e
     assert before < published()
 
 
+@pytest.mark.parametrize("extract", ["awkward_extract", "empty_extract"])
+def test_a_report_pack_reads_the_ledger_twice_and_gives_the_same_reports(
+    spark, request, extract, tmp_path
+):
+    def reads_ledger(plan):
+        return "transaction_type:string,amount:decimal(18,2)" in plan
+
+    folder = request.getfixturevalue(extract)
+    with written_plans() as plans:
+        analysis_report_pack(spark, folder, str(tmp_path), NOON)
+    assert sum(map(reads_ledger, plans)) == 2
+
+    book = Portfolio.from_folder(spark, folder)
+    alone = {name: report(book) for name, report in standard_reports(NOON).items()}
+    from_ledger = {name: rows for name, rows in alone.items() if reads_ledger(physical_plan(rows))}
+    assert len(from_ledger) == 7
+    for name, expected in from_ledger.items():
+        published = spark.read.parquet(f"{tmp_path}/{name}")
+        assert published.dtypes == expected.dtypes
+        assert_same_rows(published, expected)
+
+
 def test_a_report_pack_refuses_files_that_were_replaced_under_their_names(spark, tmp_path):
     extract, pack = write_example_extract(tmp_path / "extract"), str(tmp_path / "pack")
     with stopping_after(3):
