@@ -10,6 +10,7 @@ softmax has two levels, a frequency class and then a token within it (Mikolov et
 so probabilities are exact at the cost of about a hundred logits per token.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -24,13 +25,15 @@ from loanlens.llm.adam import Weights
 STRIDE, OVERLAP = 12, 4
 WINDOW = OVERLAP + STRIDE
 WINDOWS_PER_BATCH = 1024
-# The logits of this many tokens stay within the processor's cache.
-_TOKENS_AT_ONCE = 1900
+# The arrays of this many windows, or the logits of this many tokens, fit the processor's cache.
+_WINDOWS_AT_ONCE, _TOKENS_AT_ONCE = 256, 2512
 _WIDTH, _HIDDEN, _CLASSES = 8, 16, 24
 
 # With scores and output weights within these bounds, no exponential overflows in single precision.
 _MAX_SCORE, _MAX_OUTPUT_WEIGHT = 30.0, 4.0
 _LEAST_CHANCE = 1e-90
+# Powers of two are cheaper than powers of e.
+_BITS_PER_NAT = math.log2(math.e)
 
 _DISTANCE = np.arange(OVERLAP, WINDOW)[:, None] - np.arange(WINDOW)
 _IS_VISIBLE = _DISTANCE >= 0
@@ -47,6 +50,11 @@ class Windows(NamedTuple):
         for rows in np.array_split(order, max(-(-len(order) // WINDOWS_PER_BATCH), 1)):
             yield Windows(self.symbols.take(rows, axis=0), self.is_scored.take(rows, axis=0))
 
+    def blocks(self) -> list[slice]:
+        """The runs of rows that go through attention together."""
+        starts = range(0, len(self.symbols), _WINDOWS_AT_ONCE)
+        return [slice(start, start + _WINDOWS_AT_ONCE) for start in starts]
+
 
 class _Activations(NamedTuple):
     embedded: np.ndarray
@@ -117,9 +125,12 @@ class AttentionModel:
         """The natural logarithm of each token's probability, given those before it in its text."""
         windows, results = self.windows(ids, offsets), []
         for batch in windows.batches(np.arange(len(windows.symbols))):
-            places, hidden, targets = self._by_class(batch, self._attend(batch).hidden)
+            states = self._unset_states(batch)
+            for block in batch.blocks():
+                self._attend(batch.symbols[block], states[block])
+            places, targets = _by_symbol(batch)
             chances = np.ones(len(places))
-            for _, _, tokens, choices, odds in self._decisions(hidden, targets):
+            for _, _, tokens, _, choices, odds in self._decisions(states, places, targets):
                 chances[tokens] *= odds.take(choices) / odds.sum(0)
             in_place = np.empty(batch.is_scored.size)
             in_place[places] = chances
@@ -128,43 +139,28 @@ class AttentionModel:
 
     def gradients(self, batch: Windows) -> Weights:
         """The gradient of the summed negative log probability of a batch's tokens."""
-        weights, seen = self.weights, self._attend(batch)
-        gradients = {name: np.zeros_like(weights[name]) for name in ("classes", "members")}
-        places, hidden, targets = self._by_class(batch, seen.hidden)
-        d_sorted = np.zeros((len(places) + 1, _HIDDEN), hidden.dtype)
-        for layer, rows, tokens, choices, errors in self._decisions(hidden, targets):
+        weights, states = self.weights, self._unset_states(batch)
+        seen = [self._attend(batch.symbols[block], states[block]) for block in batch.blocks()]
+        gradients = {name: np.zeros_like(values) for name, values in weights.items()}
+        places, targets = _by_symbol(batch)
+        d_sorted = np.zeros((len(places) + 1, _HIDDEN), states.dtype)
+        decisions = self._decisions(states, places, targets)
+        for layer, rows, tokens, hidden, choices, errors in decisions:
             errors *= 1 / errors.sum(0)
             errors.ravel()[choices] -= 1
-            gradients[layer][rows] += errors @ hidden[tokens]
+            gradients[layer][rows] += errors @ hidden
             d_sorted[tokens] += errors.T @ weights[layer][rows]
         source = np.full(batch.is_scored.shape, len(places))
         source.ravel()[places] = np.arange(len(places))
-        d_hidden = d_sorted.take(source, axis=0)
-        d_hidden *= np.subtract(1, np.square(seen.hidden, out=seen.hidden), out=seen.hidden)
-
-        def back(through: str, gradient: np.ndarray) -> np.ndarray:
-            return _times(gradient, weights[through].T.copy())
 
-        d_context = back("from_context", d_hidden)
-        d_context *= seen.scale
-        d_scores = d_context @ seen.keys
-        d_scores -= _times(d_context * seen.context, np.ones((_WIDTH, WINDOW), hidden.dtype))
-        d_scores *= seen.affinities
-        d_queries = d_scores @ seen.embedded
-        d_embedded = seen.affinities.mT @ d_context
-        d_embedded += d_scores.mT @ seen.queries
-        d_embedded[:, OVERLAP:] += back("from_current", d_hidden) + back("query", d_queries)
+        columns = np.empty((_WIDTH, len(batch.symbols), WINDOW), states.dtype)
+        for block, activations in zip(batch.blocks(), seen):
+            d_hidden = d_sorted.take(source[block], axis=0)
+            columns[:, block] = self._back(activations, d_hidden, gradients).transpose(2, 0, 1)
         symbols = batch.symbols[:, :-1].ravel().astype(np.int64)
-        columns = np.ascontiguousarray(d_embedded.reshape(-1, _WIDTH).T, np.float64)
-        d_embedding = [np.bincount(symbols, c, len(weights["embedding"])) for c in columns]
-        return {
-            **gradients,
-            "embedding": np.stack(d_embedding, axis=1, dtype=hidden.dtype),
-            "query": _summed_products(seen.current, d_queries),
-            "distance": np.bincount(_DISTANCE[_IS_VISIBLE], d_scores.sum(0)[_IS_VISIBLE]),
-            "from_current": _summed_products(seen.current, d_hidden),
-            "from_context": _summed_products(seen.context, d_hidden),
-        }
+        for d_embedding, column in zip(gradients["embedding"].T, columns):
+            np.add.at(d_embedding, symbols, column.ravel())
+        return gradients
 
     def keep_in_bounds(self) -> None:
         """Clip the output weights, which a trainer must do after each step."""
@@ -172,53 +168,81 @@ class AttentionModel:
             values = self.weights[layer][:, :-1]
             values.clip(-_MAX_OUTPUT_WEIGHT, _MAX_OUTPUT_WEIGHT, out=values)
 
-    def _attend(self, batch: Windows) -> _Activations:
+    def _unset_states(self, batch: Windows) -> np.ndarray:
+        return np.empty((len(batch.symbols), STRIDE, _HIDDEN), self.weights["embedding"].dtype)
+
+    def _attend(self, symbols: np.ndarray, hidden: np.ndarray) -> _Activations:
+        """Take some windows through attention, and write their states into ``hidden``."""
         weights = self.weights
-        embedded = weights["embedding"].take(batch.symbols[:, :-1], axis=0)
-        keys, current = embedded.mT.copy(), embedded[:, OVERLAP:].copy()
+        embedded = weights["embedding"].take(symbols[:, :-1], axis=0)
+        # A product with the identity transposes such small matrices faster than a copy does.
+        keys = embedded.mT @ np.eye(WINDOW, dtype=hidden.dtype)
+        current = embedded[:, OVERLAP:].copy()
         queries = _times(current, weights["query"])
         scores = queries @ keys
-        scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores)
+        if max(scores.max(), -scores.min()) > _MAX_SCORE:
+            scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores)
         scores += np.where(_IS_VISIBLE, weights["distance"][_DISTANCE], -np.inf)
         affinities = np.exp(scores, out=scores)
         # A product with ones sums and spreads such short rows faster than broadcasting does.
         scale = 1 / _times(affinities, np.ones((WINDOW, _WIDTH), scores.dtype))
         context = affinities @ embedded
         context *= scale
-        hidden = _times(current, weights["from_current"])
-        hidden += _times(context, weights["from_context"])
-        np.tanh(hidden, out=hidden)
+        inputs = _times(current, weights["from_current"])
+        inputs += _times(context, weights["from_context"])
+        np.tanh(inputs, out=hidden)
         # The last unit is constant, which makes the last output weight a bias.
         hidden[..., -1] = 1
         return _Activations(embedded, keys, current, queries, affinities, scale, context, hidden)
 
-    def _by_class(self, batch: Windows, hidden: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The places, hidden states and symbols of the scored tokens, in order of symbol."""
-        places = np.flatnonzero(batch.is_scored).astype(np.uint32)
-        symbols = batch.symbols[:, -STRIDE:][batch.is_scored]
-        ordered = np.sort(symbols.astype(np.uint32) << 16 | places)
-        targets, places = (ordered >> 16).astype(np.int64), (ordered & 0xFFFF).astype(np.int64)
-        return places, hidden.reshape(-1, _HIDDEN).take(places, axis=0), targets
+    def _back(self, seen: _Activations, d_hidden: np.ndarray, gradients: Weights) -> np.ndarray:
+        """Add some windows' share to ``gradients``, and return that of their embedded symbols."""
 
-    def _decisions(self, hidden: np.ndarray, targets: np.ndarray) -> Iterator[tuple]:
-        """Each softmax: its layer, rows and tokens, where the right choices lie, and the odds."""
-        counting = np.arange(_TOKENS_AT_ONCE)
-
-        def decide(layer: str, rows: slice, chosen: np.ndarray, start: int, end: int):
-            for low in range(start, end, _TOKENS_AT_ONCE):
-                size = min(end - low, _TOKENS_AT_ONCE)
-                tokens = slice(low, low + size)
-                logits = self.weights[layer][rows] @ hidden[tokens].T
-                choices = chosen[tokens] * size + counting[:size]
-                yield layer, rows, tokens, choices, np.exp(logits, out=logits)
+        def back(through: str, gradient: np.ndarray) -> np.ndarray:
+            return _times(gradient, self.weights[through].T.copy())
 
+        d_hidden *= np.subtract(1, np.square(seen.hidden, out=seen.hidden), out=seen.hidden)
+        d_context = back("from_context", d_hidden)
+        d_context *= seen.scale
+        d_scores = d_context @ seen.keys
+        d_scores -= _times(d_context * seen.context, np.ones((_WIDTH, WINDOW), d_hidden.dtype))
+        d_scores *= seen.affinities
+        d_queries = d_scores @ seen.embedded
+        d_embedded = seen.affinities.mT @ d_context
+        d_embedded += d_scores.mT @ seen.queries
+        d_embedded[:, OVERLAP:] += back("from_current", d_hidden) + back("query", d_queries)
+        gradients["query"] += _summed_products(seen.current, d_queries)
+        gradients["distance"] += np.bincount(_DISTANCE[_IS_VISIBLE], d_scores.sum(0)[_IS_VISIBLE])
+        gradients["from_current"] += _summed_products(seen.current, d_hidden)
+        gradients["from_context"] += _summed_products(seen.context, d_hidden)
+        return d_embedded
+
+    def _decisions(self, states: np.ndarray, places: np.ndarray, targets: np.ndarray) -> Iterator:
+        """Each softmax: its layer, rows, tokens and their states, right choices, and odds."""
         bounds = targets.searchsorted(self.class_offsets)
-        yield from decide("classes", slice(None), arrays.owners(bounds), 0, len(targets))
-        members = targets - self.class_offsets[:-1].repeat(np.diff(bounds))
-        spans = zip(pairwise(self.class_offsets.tolist()), pairwise(bounds.tolist()))
-        for (first, last), (start, end) in spans:
-            if last - first > 1:
-                yield from decide("members", slice(first, last), members, start, end)
+        classes = arrays.owners(bounds)
+        chosen = {"classes": classes, "members": targets - self.class_offsets.take(classes)}
+        class_rows = [slice(*ends) for ends in pairwise(self.class_offsets.tolist())]
+        counting = np.arange(_TOKENS_AT_ONCE)
+        for first in range(0, len(places), _TOKENS_AT_ONCE):
+            some = places[first : first + _TOKENS_AT_ONCE]
+            hidden = states.reshape(-1, _HIDDEN).take(some, axis=0)
+            features = hidden.T.copy()
+            spans = zip(class_rows, pairwise((bounds - first).clip(0, len(some)).tolist()))
+            within = [("members", rows, low, high) for rows, (low, high) in spans if low < high]
+            for layer, rows, low, high in [("classes", slice(None), 0, len(some)), *within]:
+                tokens, size = slice(first + low, first + high), high - low
+                choices = chosen[layer][tokens] * size + counting[:size]
+                bits = (self.weights[layer][rows] * _BITS_PER_NAT) @ features[:, low:high]
+                yield layer, rows, tokens, hidden[low:high], choices, np.exp2(bits, out=bits)
+
+
+def _by_symbol(batch: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """The places and symbols of the scored tokens, in order of symbol."""
+    places = np.flatnonzero(batch.is_scored).astype(np.uint32)
+    symbols = batch.symbols[:, -STRIDE:].ravel()[batch.is_scored.ravel()]
+    ordered = np.sort(symbols.astype(np.uint32) << 16 | places)
+    return (ordered & 0xFFFF).astype(np.int64), (ordered >> 16).astype(np.int64)
 
 
 def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens.llm import lm_scoring, word_frequencies
+from loanlens.llm import attention, lm_scoring, word_frequencies
 from loanlens.llm.attention import OVERLAP, STRIDE, WINDOW, AttentionModel
 from loanlens.llm.lm_scoring import Schedule, score_documents
 from tests.llm.corpus import ascii_lower, frame, odd_rows, prose, words_of
@@ -59,6 +59,20 @@ def test_gradients_match_finite_differences(model):
     assert_gradients(model.weights, gradients, lambda: -model.log_probabilities(ids, offsets).sum())
 
 
+def test_block_sizes_change_neither_scores_nor_gradients(model, monkeypatch):
+    ids, offsets = random_ids(500).astype(np.uint16), np.array([0, 5, 90, 500])
+
+    def results():
+        gradients = model.gradients(model.windows(ids, offsets))
+        return [model.log_probabilities(ids, offsets), *gradients.values()]
+
+    at_once = results()
+    monkeypatch.setattr(attention, "_WINDOWS_AT_ONCE", 3)
+    monkeypatch.setattr(attention, "_TOKENS_AT_ONCE", 7)
+    for found, expected in zip(results(), at_once, strict=True):
+        assert found == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("max_frequent_tokens", [1 << 22, 100, 1])
 def test_word_frequency_scores_of_odd_rows(odd_docs, piece_model, monkeypatch, max_frequent_tokens):
     monkeypatch.setattr(word_frequencies, "MAX_FREQUENT_TOKENS", max_frequent_tokens)
