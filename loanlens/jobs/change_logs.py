@@ -14,6 +14,8 @@ from loanlens.operators.changes import DELETE, RowChanges, latest_changes, place
 from loanlens.operators.incremental import BookChanges
 from loanlens.plans.concurrency import together
 from loanlens.plans.joins import prune
+from loanlens.plans.sieve import sieve
+from loanlens.plans.sizing import is_small
 from loanlens.plans.unions import stack
 from loanlens.sources.schema import Table
 from loanlens.sources.tables import (
@@ -96,8 +98,12 @@ def _last_applied(versions: DataFrame, key: str) -> DataFrame:
 
 def with_last_change(stored: Snapshot, table: Table) -> DataFrame:
     """A merged table with last_change_id: the change behind each row, null if it had none."""
-    applied = _last_applied(stored.read(versions_of(table)), table.key)
-    return stored.read(table).join(applied, table.key, "left")
+    rows, versions = stored.read(table), stored.read(versions_of(table))
+    applied = _last_applied(versions, table.key)
+    if is_small(rows) or is_small(applied):
+        return rows.join(applied, table.key, "left")
+    possible, untouched = sieve(rows, versions, [table.key])
+    return stack([possible.join(applied, table.key, "left"), untouched])
 
 
 def loan_change_counts(stored: Snapshot, log: DataFrame) -> DataFrame:
@@ -135,13 +141,21 @@ def totals_by_loan(stored: Snapshot) -> DataFrame:
 def ledger_by_day(stored: Snapshot) -> DataFrame:
     """The merged ledger summed per loan and day, beside that day's row of the stored balance."""
     entries = with_last_change(stored, LEDGER).withColumnRenamed("transaction_date", "balance_date")
+    day = DAILY_BALANCE.identity
+    summed = entries.groupBy(*day).agg(
+        F.count("transaction_id").alias("n_entries"),
+        F.sum("amount").cast(TOTAL).alias("gross_amount"),
+        F.max("last_change_id").alias("last_change_id"),
+    )
+    # The balance has one row per day already, so grouping it ahead of its shuffle would only spill.
+    balances = stored.read(DAILY_BALANCE).repartition(*day)
+    of_one_side = ("gross_amount", "last_change_id", "customer_id")
     return (
-        stack([entries, stored.read(DAILY_BALANCE)])
-        .groupBy("loan_id", "balance_date")
+        stack([summed, balances])
+        .groupBy(*day)
         .agg(
-            F.count("transaction_id").alias("n_entries"),
-            F.sum("amount").cast(TOTAL).alias("gross_amount"),
-            *(F.max(name).alias(name) for name in ("last_change_id", "customer_id")),
+            or_zero(F.max("n_entries")).alias("n_entries"),
+            *(F.max(name).alias(name) for name in of_one_side),
             *(F.sum(name).alias(name) for name in ("net_change", "cnt")),
         )
     )

@@ -156,6 +156,19 @@ def written_plans():
         yield plans
 
 
+@contextmanager
+def shuffled_by_writes():
+    """Collect the row count of each shuffle behind everything that the block writes as Parquet."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def count_and_write(writer, *arguments, **options):
+        counts.extend(rows_through(writer._df, "Exchange", "shuffleRecordsWritten"))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", count_and_write):
+        yield counts
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -13,6 +13,7 @@ from loanlens.plans.joins import lookup, prune
 from loanlens.plans.lineage import shared_folder
 from loanlens.plans.numbering import assign_surrogate_keys, assign_unique_ids
 from loanlens.plans.ordered import carry_forward, running_maximum, running_totals, with_previous
+from loanlens.plans.sieve import sieve
 from tests.support import assert_same_rows, physical_plan, plain, settings
 
 N_ROWS = 30_000
@@ -153,3 +154,13 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:/shared"})) == "hdfs:/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster({}))
+
+
+@pytest.mark.parametrize("keys", [["id"], ["key", "day"]])
+def test_a_sieve_keeps_every_row_and_lets_few_others_pass_with_the_matches(skewed, keys):
+    wanted = skewed.where("id % 50 = 0").select(*(F.col(key).cast("int") for key in keys))
+    listed = set(plain(wanted))
+    possible, unmatched = sieve(skewed, wanted, keys)
+    assert_same_rows(possible.union(unmatched), skewed)
+    assert listed.isdisjoint(plain(unmatched, *keys))
+    assert sum(key not in listed for key in plain(possible, *keys)) < N_ROWS / 50
