@@ -14,7 +14,7 @@ from loanlens.sources.parquet import read_table, stream_table
 from loanlens.sources.tables import DAILY_BALANCE, LEDGER, LEDGER_CHANGES
 from loanlens.streaming.aggregates import start_ledger_change_stream
 from tests.example import SENT
-from tests.support import assert_same_rows, run_sql, shuffled_by_writes, write_extract
+from tests.support import assert_same_rows, rows_through, run_sql, shuffled_by_writes, write_extract
 
 N_ENTRIES = 12_000
 N_LOANS = 1000
@@ -77,3 +77,16 @@ def test_a_rewrite_in_portions_leaves_each_row_once_in_a_sorted_file_of_its_mont
         rows = file.read()
         assert rows == rows.sort_by([(name, "ascending") for name in LEDGER.layout.sort_by])
         assert file.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_merge_and_reading_it_back_shuffle_little_of_the_ledger(spark, warehouse, extract):
+    log = read_table(spark, extract, LEDGER_CHANGES)
+    with shuffled_by_writes() as shuffled:
+        warehouse.run("merge", apply_change_logs, ledger_log=log)
+    merged = with_last_change(warehouse.snapshot(), LEDGER)
+    shuffled += rows_through(merged, "Exchange", "shuffleRecordsWritten")
+    assert sum(shuffled) < N_ENTRIES / 4
+    assert_same_rows(merged, run_sql(extract, MERGE_LEDGER_CHANGES_SQL))
+
+    warehouse.run("merge again", apply_change_logs, ledger_log=log)
+    assert_same_rows(with_last_change(warehouse.snapshot(), LEDGER), merged)
