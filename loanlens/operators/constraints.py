@@ -6,9 +6,13 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from loanlens.functions.bits import bit_of, word_of
+from loanlens.functions.money import or_zero
 from loanlens.plans.joins import lookup
 from loanlens.plans.lineage import materialize
+from loanlens.plans.sieve import sieve
 from loanlens.plans.sizing import is_small
 from loanlens.plans.unions import stack
 from loanlens.sources.portfolio import Portfolio
@@ -74,6 +78,8 @@ def repeated_values(column: str, stored: DataFrame, waiting: DataFrame | None =
     values = stored.select(column, F.lit(True).alias("stored"))
     if waiting is not None:
         values = stack([values, waiting.select(column)])
+    if isinstance(values.schema[column].dataType, LongType) and not is_small(values):
+        values = _near_repeats(values, column)
     return (
         values.groupBy(column)
         .agg(F.count("*").alias("n"), F.count("stored").alias("n_stored"))
@@ -87,6 +93,21 @@ def repeated_values(column: str, stored: DataFrame, waiting: DataFrame | None =
     )
 
 
+def _near_repeats(values: DataFrame, column: str) -> DataFrame:
+    """All rows of each id that repeats, and few others, found without a group for every id.
+
+    Neighbouring ids share a word, which holds a repeat if it has more rows than bits set.
+    """
+    number = or_zero(column)
+    placed = values.withColumn("_word", word_of(number))
+    crowded = (
+        placed.groupBy("_word")
+        .agg((F.count("*") > F.bit_count(F.bit_or(bit_of(number)))).alias("has_repeat"))
+        .where("has_repeat")
+    )
+    return sieve(placed, materialize(crowded), ["_word"]).possible.drop("_word")
+
+
 def dangling_references(book: Portfolio, children: Iterable[Table]) -> DataFrame:
     """(table_name, row_id, column_name, missing_value) for each reference without a parent row.
 

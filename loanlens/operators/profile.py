@@ -6,15 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, TimestampNTZType
 
+from loanlens.functions.bits import bit_of, word_of
 from loanlens.functions.money import TOTAL, or_zero, to_hundredths
 from loanlens.plans.unions import stack
 from loanlens.sources.portfolio import Portfolio
 from loanlens.sources.schema import Field, Table
 from loanlens.sources.tables import CORE_TABLES
 
-# Amounts are summed in cents and texts in code points. Other types have no total.
-_TOTAL_UNITS = {DecimalType: "0.01", StringType: "1"}
-
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
@@ -23,52 +21,55 @@ def column_profile(book: Portfolio, tables: Sequence[Table] = CORE_TABLES) -> Da
 
     The total sums amounts, or the lengths of texts. Compare it with the source after a load.
     """
-    n, number, text = F.col("n"), F.col("number"), F.col("text")
-    is_null = number.isNull() & text.isNull()
     profiled = [(table, field) for table in tables for field in table.fields]
-    cells = stack(
-        book.table(table).select(
-            F.inline(F.array(*(_cell(profiled.index((table, f)), f) for f in table.fields)))
-        )
-        for table in tables
+    totals, cells = [], []
+    for table in tables:
+        rows = book.table(table)
+        columns = [(profiled.index((table, field)), field) for field in table.fields]
+        summed = rows.agg(F.array(*(_totals(*column) for column in columns)).alias("columns"))
+        totals.append(summed.select(F.lit(table.name).alias("table_name"), F.inline("columns")))
+        cells.append(rows.select(F.inline(F.array(*(_cell(*column) for column in columns)))))
+    return (
+        stack(totals)
+        .join(_distinct_counts(stack(cells)), "column", "left")
+        .withColumn("n_distinct", or_zero("n_distinct"))
+        .select("table_name", "column_name", "n_rows", "n_null", "n_distinct", "total")
     )
-    figures = (
-        cells.groupBy("column", "number", "text")
-        .agg(F.count("*").alias("n"))
-        .groupBy("column")
-        .agg(
-            F.sum(n).alias("n_rows"),
-            F.sum(F.when(is_null, n)).alias("n_null"),
-            F.count_if(~is_null).alias("n_distinct"),
-            F.sum(F.coalesce(F.length(text), number).cast("decimal(19)") * n).alias("total"),
-        )
+
+
+def _totals(column: int, field: Field) -> Column:
+    """Aggregate: the figures of one column that need no grouping by value."""
+    value, total = F.col(field.name), F.lit(None)
+    if isinstance(field.type, DecimalType):
+        total = or_zero(F.sum(value))
+    elif isinstance(field.type, StringType):
+        total = or_zero(F.sum(F.length(value)))
+    return F.struct(
+        F.lit(column).alias("column"),
+        F.lit(field.name).alias("column_name"),
+        F.count("*").alias("n_rows"),
+        F.count_if(value.isNull()).alias("n_null"),
+        total.cast(TOTAL).alias("total"),
     )
-    labels = [
-        F.struct(
-            F.lit(index).alias("column"),
-            F.lit(table.name).alias("table_name"),
-            F.lit(field.name).alias("column_name"),
-            F.lit(_TOTAL_UNITS.get(type(field.type))).cast("decimal(3, 2)").alias("unit"),
-        )
-        for index, (table, field) in enumerate(profiled)
-    ]
+
+
+def _distinct_counts(cells: DataFrame) -> DataFrame:
+    """Count exactly, with one group for up to 64 neighbouring ids, days or amounts in cents."""
+    number = F.col("number")
     return (
-        cells.sparkSession.tvf.inline(F.array(*labels))
-        .join(figures, "column", "left")
-        .select(
-            "table_name",
-            "column_name",
-            *(or_zero(name).alias(name) for name in ("n_rows", "n_null", "n_distinct")),
-            (or_zero("total") * F.col("unit")).cast(TOTAL).alias("total"),
-        )
+        cells.where(number.isNotNull())
+        .groupBy("column", word_of(number), "text")
+        .agg(F.bit_or(bit_of(number)).alias("seen"))
+        .groupBy("column")
+        .agg(F.sum(F.bit_count("seen")).alias("n_distinct"))
     )
 
 
 def _cell(column: int, field: Field) -> Column:
-    """A value of any type, as a number or a text, so that all columns share one aggregate."""
-    value, number, text = F.col(field.name), F.lit(None), F.lit(None)
+    """A value of any type as a number, or as 0 and a text, so that all share one aggregate."""
+    value, text = F.col(field.name), F.lit(None)
     if isinstance(field.type, (StringType, TimestampNTZType)):
-        text = value
+        number, text = F.when(value.isNotNull(), 0), value
     elif isinstance(field.type, DecimalType):
         number = to_hundredths(value)
     elif isinstance(field.type, DateType):
