@@ -11,11 +11,15 @@ from loanlens.plans.sizing import shuffle_partitions
 from loanlens.sources.tables import CUSTOMER_STATEMENTS, LOANS
 from loanlens.sources.warehouse import Draft, Snapshot
 
+# Only a statement with more lines than this can be cut between files.
+_LINES_KEPT_TOGETHER = 1000
+
 
 def write_customer_statements(draft: Draft) -> None:
     """Replace all statements. Each file holds one range of customers, so a lookup opens few."""
     statements, order = customer_statements(draft.portfolio()), CUSTOMER_STATEMENTS.identity
-    in_ranges = statements.repartitionByRange(shuffle_partitions(statements), *order)
+    page = F.ceil(F.col("line_no") / _LINES_KEPT_TOGETHER)
+    in_ranges = statements.repartitionByRange(shuffle_partitions(statements), "customer_id", page)
     draft.replace(CUSTOMER_STATEMENTS, in_ranges.sortWithinPartitions(*order))
 
 
