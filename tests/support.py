@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from loanlens.plans.hot_keys import MIN_ROWS_SETTING
@@ -169,6 +170,19 @@ def shuffled_by_writes():
         yield counts
 
 
+@contextmanager
+def written_per_task():
+    """Collect the row count of each task behind everything that the block writes as Parquet."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def count_and_write(writer, *arguments, **options):
+        counts.extend(n for _, n in writer._df.groupBy(F.spark_partition_id()).count().collect())
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", count_and_write):
+        yield counts
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
